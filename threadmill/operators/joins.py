@@ -1,0 +1,53 @@
+"""Ways of combining tables that stay balanced when one key holds most of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadmill.session import shuffle_partitions
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``frames``, with nulls in the columns that a frame lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
+def known(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is an ``id`` of ``parent``."""
+    ids = parent.selectExpr("id AS _parent")
+    return rows.join(ids, F.expr(f"{column} = _parent"), "left_semi")
+
+
+def splittable(per_key: DataFrame) -> DataFrame:
+    """An aggregate, made fit to be joined on its key to rows among which that key is skewed.
+
+    Spark splits a join's hot partition only if both sides come straight from a shuffle, and an
+    aggregate would be joined where it lies. This moves no rows but hides their partitioning.
+    """
+    return per_key.coalesce(max(2, shuffle_partitions(per_key.sparkSession)))
+
+
+def tiled_pairs(rows: DataFrame, group: Sequence[str], item: str, block_size: int) -> DataFrame:
+    """Set the rows of each group side by side, as structs ``a`` and ``b`` in both orders.
+
+    Each row must carry its ``group_size``, and ``item`` must tell a group's rows apart. A group
+    is dealt into blocks of about ``block_size`` rows, and every two blocks make a join key of
+    their own, so no task's share grows with the group.
+    """
+    fields = [name for name in rows.columns if name not in (*group, "group_size")]
+    blocks = f"int(ceil(group_size / {block_size}))"
+    tile = [*group, "block_a", "block_b"]
+    left, right = (
+        rows.selectExpr(
+            *group,
+            f"struct({', '.join(fields)}) AS {own}",
+            f"int(pmod(xxhash64({item}), {blocks})) AS block_{own}",
+            f"explode(sequence(0, {blocks} - 1)) AS block_{other}",
+        ).repartition(shuffle_partitions(rows.sparkSession), *tile)
+        for own, other in ("ab", "ba")
+    )
+    return left.join(right.hint("merge"), tile).drop("block_a", "block_b")
