@@ -16,7 +16,6 @@ from threadmill.operators.deletes import account_deletion, content_deletion
 from threadmill.operators.joins import union_all
 from threadmill.operators.sessions import session_changes
 from threadmill.schema import KINDS
-from threadmill.sources.changes import preview
 
 _JOURNALS = (SUBMISSIONS, VOTE_LOG, SESSION_LOG, DELETIONS)
 
@@ -32,21 +31,18 @@ def replay_change_logs(
     with job(spark, source, target) as (logs, forum):
         fresh = {each.log: each.unseen(forum, logs.table(each.log)) for each in _JOURNALS}
         judged, deleted = judge_change_logs(forum, ChangeLogs(**fresh))
-        arrivals = [
-            *insert_changes(judged.submissions, KINDS, as_of),
-            vote_upsert(merged_votes(forum, judged.vote_log)),
-            *session_changes(judged.session_log),
-        ]
-        forum = forum.commit(
+        grown = forum.stage(
             [
-                *arrivals,
-                *account_deletion(preview(forum, arrivals), deleted["user"]),
-                *content_deletion(deleted["community"], deleted["post"]),
+                *insert_changes(judged.submissions, KINDS, as_of),
+                vote_upsert(merged_votes(forum, judged.vote_log)),
+                *session_changes(judged.session_log),
                 *VOTE_LOG.record(judged.vote_log),
                 *SESSION_LOG.record(judged.session_log),
                 *DELETIONS.record(judged.deletions),
             ]
         )
+        accounts = account_deletion(grown, deleted["user"])
+        forum = grown.commit([*accounts, *content_deletion(deleted["community"], deleted["post"])])
     outcomes = (each.outcomes(forum).withColumn("log", F.lit(each.log)) for each in _JOURNALS)
     return union_all(outcomes).selectExpr(
         "log", "seq", "coalesce(kind, 'vote') AS kind", "outcome", "id AS new_id"

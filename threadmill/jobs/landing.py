@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from threadmill.operators.joins import no_rows
 from threadmill.schema import BIGINT, LOGS, TEXT, struct_of
 from threadmill.sources import files
 from threadmill.sources.scratch import materialize, scratch_scope
@@ -18,7 +19,7 @@ _QUARANTINED = struct_of(file=TEXT, line=TEXT, copies=BIGINT)
 
 def _read(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     if not files.exists(spark, folder):
-        return spark.range(0).select().to(schema)
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(folder)
 
 

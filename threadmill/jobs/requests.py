@@ -44,7 +44,7 @@ from threadmill.operators.write_requests import (
     judge_signups,
     judge_vote_requests,
 )
-from threadmill.schema import COMMENTS, POSTS, SESSIONS, TABLES, USERS, Table
+from threadmill.schema import COMMENTS, COMMUNITIES, POSTS, SESSIONS, USERS, Table
 from threadmill.sources.changes import Change, append, replace
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.scratch import materialize
@@ -87,16 +87,16 @@ def filter_authenticated(spark: SparkSession, source: str, target: str | None =
     return outcomes.select("seq", "method", "path", "outcome", "user_id")
 
 
-def signup_changes(forum: Dataset, request_log: DataFrame) -> list[Change]:
+def stage_signups(forum: Dataset, request_log: DataFrame) -> Dataset:
     """Insert the users of the signups that ``forum`` has not seen yet, and journal those."""
     judged = judge_signups(forum, decode(_unseen(forum, request_log, SIGNUP)).distinct())
-    return [_inserted(judged, USERS), *REQUESTS.record(judged)]
+    return forum.stage([_inserted(judged, USERS), *REQUESTS.record(judged)])
 
 
 def signup_requests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Turn signup requests into users, refusing malformed bodies and taken names."""
     with job(spark, source, target) as (logs, forum):
-        forum = forum.commit(signup_changes(forum, logs.table("request_log")))
+        forum = stage_signups(forum, logs.table("request_log")).commit()
     return _outcomes(forum, SIGNUP).select("seq", "username", "outcome", "id", "created_at")
 
 
@@ -168,7 +168,7 @@ def judge_new_requests(forum: Dataset, request_log: DataFrame, session_log: Data
 def request_changes(forum: Dataset, judged: DataFrame) -> list[Change]:
     """Carry out judged requests of all write routes on the six tables, and journal them."""
     return [
-        *forum.adopt(TABLES),
+        *forum.adopt([COMMUNITIES.name]),
         _inserted(judged.where(is_route(SIGNUP)), USERS),
         *session_changes(judged.where(is_route(LOGIN, LOGOUT))),
         _inserted(judged.where(is_route(CREATE_POST)), POSTS),

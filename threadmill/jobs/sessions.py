@@ -23,11 +23,15 @@ def history_changes(forum: Dataset, history: DataFrame) -> list[Change]:
     return [*session_changes(numbered), *SESSION_LOG.record(numbered)]
 
 
+def stage_session_log(forum: Dataset, session_log: DataFrame) -> Dataset:
+    """Apply the logins and logouts that ``forum`` has not seen yet."""
+    return forum.stage(history_changes(forum, new_history(forum, session_log)))
+
+
 def insert_sessions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Record each logged login as a session. A user may hold many, but a token exists once."""
     with job(spark, source, target) as (logs, forum):
-        history = new_history(forum, of_kind(logs.table("session_log"), "login"))
-        forum = forum.commit(history_changes(forum, history))
+        forum = stage_session_log(forum, of_kind(logs.table("session_log"), "login")).commit()
     logins = of_kind(SESSION_LOG.outcomes(forum), "login")
     return logins.select("seq", "token", "user_id", "outcome", "id")
 

@@ -27,19 +27,19 @@ def insert_changes(judged: DataFrame, kinds: Collection[str], as_of: datetime) -
     return [*inserts, *SUBMISSIONS.record(stamped)]
 
 
-def submission_changes(
+def stage_submissions(
     forum: Dataset, submissions: DataFrame, kinds: Collection[str], as_of: datetime
-) -> list[Change]:
+) -> Dataset:
     """Judge and insert the submissions of ``kinds`` that ``forum`` has not seen yet."""
     fresh = SUBMISSIONS.unseen(forum, submissions.where(F.col("kind").isin(*kinds)))
-    return insert_changes(judge_submissions(forum, fresh, kinds), kinds, as_of)
+    return forum.stage(insert_changes(judge_submissions(forum, fresh, kinds), kinds, as_of))
 
 
 def _insert(
     spark: SparkSession, source: str, target: str | None, as_of: datetime, *kinds: str
 ) -> DataFrame:
     with job(spark, source, target) as (logs, forum):
-        forum = forum.commit(submission_changes(forum, logs.table("submissions"), kinds, as_of))
+        forum = stage_submissions(forum, logs.table("submissions"), kinds, as_of).commit()
     return SUBMISSIONS.outcomes(forum).where(F.col("kind").isin(*kinds))
 
 

@@ -8,15 +8,9 @@ from threadmill.jobs.journal import VOTE_LOG, job
 from threadmill.operators.constraints import accepted
 from threadmill.operators.feeds import tally_table
 from threadmill.operators.vote_timeline import vote_versions
-from threadmill.operators.votes import (
-    COUNTS,
-    adjust_tallies,
-    judge_votes,
-    latest_votes,
-    merge_votes,
-)
+from threadmill.operators.votes import COUNTS, adjust_tallies, judge_votes, merge_votes
 from threadmill.schema import COMMUNITIES, POSTS, USERS, VOTES
-from threadmill.sources.changes import Change, apply_changes, replace, upsert
+from threadmill.sources.changes import Change, replace, upsert
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.scratch import materialize
 
@@ -26,7 +20,7 @@ TALLY_INPUTS = (USERS.name, COMMUNITIES.name, POSTS.name, VOTES.name)
 
 def merged_votes(forum: Dataset, judged: DataFrame) -> DataFrame:
     """The new state of each vote that the accepted rows of ``judged`` touch."""
-    return merge_votes(forum.votes, latest_votes(accepted(judged)))
+    return materialize(merge_votes(forum.votes, accepted(judged)))
 
 
 def vote_upsert(merged: DataFrame) -> Change:
@@ -38,45 +32,45 @@ def judge_new_votes(forum: Dataset, vote_log: DataFrame) -> DataFrame:
     return materialize(judge_votes(VOTE_LOG.unseen(forum, vote_log), forum.users, forum.posts))
 
 
-def vote_changes(forum: Dataset, vote_log: DataFrame) -> list[Change]:
+def stage_votes(forum: Dataset, vote_log: DataFrame) -> Dataset:
     """Merge a batch of logged votes into the votes table, and journal them."""
     judged = judge_new_votes(forum, vote_log)
-    return [vote_upsert(merged_votes(forum, judged)), *VOTE_LOG.record(judged)]
+    return forum.stage([vote_upsert(merged_votes(forum, judged)), *VOTE_LOG.record(judged)])
 
 
-def tallied_vote_changes(forum: Dataset, vote_log: DataFrame) -> tuple[list[Change], DataFrame]:
-    """Merge a batch of logged votes and move the tallies by the difference. Also gives the tallies.
+def stage_tallied_votes(forum: Dataset, vote_log: DataFrame) -> Dataset:
+    """Merge a batch of logged votes and move the stored tallies by the difference.
 
     All votes are counted only if the tallies are missing or another job has left them behind.
     ``tally_changes`` is left holding the touched posts with their old and new scores.
     """
+    if not forum.is_current(TALLIES, TALLY_INPUTS):
+        forum = forum.stage([replace(TALLIES, tally_table(forum))])
     judged = judge_new_votes(forum, vote_log)
-    merged = materialize(merged_votes(forum, judged))
-    is_current = forum.is_current(TALLIES, TALLY_INPUTS)
-    old = forum.table(TALLIES) if is_current else materialize(tally_table(forum))
-    adjusted = materialize(adjust_tallies(old, merged))
-    update = upsert(TALLIES, adjusted.select(old.columns), ["post_id"])
-    tallies = apply_changes(old, [update])
-    changes = [
-        vote_upsert(merged),
-        update if is_current else replace(TALLIES, tallies),
-        replace("tally_changes", adjusted.select("post_id", "old_score", *COUNTS, "changed_votes")),
-        *VOTE_LOG.record(judged),
-    ]
-    return changes, tallies
+    merged = merged_votes(forum, judged)
+    tallies = forum.table(TALLIES)
+    adjusted = materialize(adjust_tallies(tallies, merged))
+    report = adjusted.select("post_id", "old_score", *COUNTS, "changed_votes")
+    return forum.stage(
+        [
+            vote_upsert(merged),
+            upsert(TALLIES, adjusted.select(tallies.columns), ["post_id"]),
+            replace("tally_changes", report),
+            *VOTE_LOG.record(judged),
+        ]
+    )
 
 
 def upsert_votes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the vote log into the votes table, where the last valid vote wins, and return it."""
     with job(spark, source, target) as (logs, forum):
-        return forum.commit(vote_changes(forum, logs.table("vote_log"))).votes
+        return stage_votes(forum, logs.table("vote_log")).commit().votes
 
 
 def refresh_tallies(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Bring the stored tallies up to date with the vote log, and report the posts it touched."""
     with job(spark, source, target) as (logs, forum):
-        changes, _ = tallied_vote_changes(forum, logs.table("vote_log"))
-        return forum.commit(changes).table("tally_changes")
+        return stage_tallied_votes(forum, logs.table("vote_log")).commit().table("tally_changes")
 
 
 def vote_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from threadmill.operators.sessions import logged_events, number_sessions, unsett
 from threadmill.operators.timeline import AFTER_ALL, Timeline
 from threadmill.operators.votes import judge_votes
 from threadmill.schema import COMMENTS, COMMUNITIES, KINDS, POSTS, SESSIONS, USERS
-from threadmill.session import concurrently
+from threadmill.session import concurrently, together
 from threadmill.sources.scratch import materialize
 
 
@@ -49,14 +49,11 @@ def judge_change_logs(forum: Forum, logs: ChangeLogs) -> tuple[ChangeLogs, dict[
     posts = parents[POSTS.name] = _post_lifetimes(forum, new_posts, communities, logs.deletions)
 
     comments = of_kind(logs.submissions, "comment").distinct()
-    new_comments, votes, sessions = concurrently(
+    new_comments, votes, sessions = together(
         spark,
-        lambda stage: stage(),
-        (
-            lambda: judge_inserts(forum, comments, COMMENTS, parents),
-            lambda: materialize(judge_votes(logs.vote_log, users, posts)),
-            lambda: _judge_sessions(forum, logs.session_log, users),
-        ),
+        lambda: judge_inserts(forum, comments, COMMENTS, parents),
+        lambda: materialize(judge_votes(logs.vote_log, users, posts)),
+        lambda: _judge_sessions(forum, logs.session_log, users),
     )
     deleted = {kind: _dead(rows) for kind, rows in zip(DELETABLE_KINDS, (users, communities, posts))}
     inserts = [new_users, new_communities, new_posts, new_comments]

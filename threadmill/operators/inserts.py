@@ -21,7 +21,8 @@ from threadmill.operators.constraints import (
     refuse,
 )
 from threadmill.operators.joins import union_all
-from threadmill.schema import KINDS, POSTS, Table
+from threadmill.schema import KINDS, POSTS, TABLES, Table, parents_first
+from threadmill.session import concurrently
 
 
 def check_values(rows: DataFrame, table: Table) -> DataFrame:
@@ -64,13 +65,17 @@ def judge_submissions(
     A table's fate depends only on its parents', so the tables are settled one after another,
     parents first, and a reference holds if its parent arrived before it.
     """
-    judged: list[DataFrame] = []
-    grown: dict[str, DataFrame] = {}
-    for kind, table in KINDS.items():
-        if kind in kinds:
-            judged.append(judge_inserts(forum, of_kind(submissions, kind).distinct(), table, grown))
-            grown[table.name] = lifetimes(forum.table(table.name), judged[-1])
-    return union_all(judged)
+    kind_of = {KINDS[kind].name: kind for kind in kinds}
+    judged: dict[str, DataFrame] = {}
+
+    def judge(name: str) -> DataFrame:
+        grown = {parent: lifetimes(forum.table(parent), new) for parent, new in judged.items()}
+        rows = of_kind(submissions, kind_of[name]).distinct()
+        return judge_inserts(forum, rows, TABLES[name], grown)
+
+    for generation in parents_first(kind_of):
+        judged.update(zip(generation, concurrently(submissions.sparkSession, judge, generation)))
+    return union_all(judged.values())
 
 
 def stamp_times(judged: DataFrame, as_of: datetime | None = None) -> DataFrame:

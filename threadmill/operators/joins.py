@@ -5,12 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threadmill.session import shuffle_partitions
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table with this schema."""
+    return spark.range(0).select().to(schema.toNullable())
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``frames``, with nulls in the columns that a frame lacks."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.values import name_key
-from threadmill.sources.scratch import materialize
+from threadmill.operators.joins import splittable
 
 
 def with_holder(rows: DataFrame, name: str, holders: DataFrame, held: str) -> DataFrame:
     """Add ``holder``: the row of ``holders``, as a struct, that has the name in column ``name``.
 
     The names in column ``held`` match regardless of case, accents and trailing spaces, and the
-    lowest ``id`` wins. The winners are stored before they are joined back, which lets Spark
-    broadcast them if they are few and split the join if one name is asked for very often.
+    lowest ``id`` wins. Rows without a holder get null.
     """
     key = name_key(F.col(f"holder.{held}"))
     matches = key == name_key(F.col(name))
     candidates = holders.select(F.struct(*holders.columns).alias("holder"))
     wanted = candidates.join(rows.select(name).distinct(), matches, "left_semi")
     winners = wanted.groupBy(key).agg(F.min_by("holder", "holder.id").alias("holder"))
-    return rows.join(materialize(winners.select("holder")), matches, "left")
+    return rows.join(splittable(winners.select("holder")), matches, "left")

@@ -169,5 +169,5 @@ def session_changes(numbered: DataFrame) -> list[Change]:
     still_live = effective.groupBy("token").agg(last_event).where("last.claims")
     return [
         delete(SESSIONS.name, effective.where("NOT claims").select("token").distinct()),
-        append(SESSIONS.name, still_live.select("last.id", "last.user_id", "token")),
+        append(SESSIONS.name, still_live.select("last.id", "last.user_id", "token"), effective),
     ]

@@ -62,7 +62,7 @@ def valid_votes(vote_log: DataFrame, users: DataFrame, posts: DataFrame) -> Data
     return known(known(parsed, "post_id", posts), "user_id", users)
 
 
-def latest_votes(valid: DataFrame) -> DataFrame:
+def _latest_votes(valid: DataFrame) -> DataFrame:
     """Reduce valid votes to rows of the votes table: the last direction of each user and post."""
     return valid.groupBy(VOTE_KEY).agg(
         F.max_by("direction", "seq").alias("vote_direction"),
@@ -72,13 +72,14 @@ def latest_votes(valid: DataFrame) -> DataFrame:
     )
 
 
-def merge_votes(votes: DataFrame, latest: DataFrame) -> DataFrame:
-    """The new state of each vote that ``latest`` touches, with ``is_new`` and ``old_direction``.
+def merge_votes(votes: DataFrame, valid: DataFrame) -> DataFrame:
+    """The new state of each vote that ``valid`` touches, with ``is_new`` and ``old_direction``.
 
     The greater seq decides the direction, the stored row on a tie, and the times only widen.
     Merging is thus indifferent to order, repeats and batching. The stored votes are first cut
     down to the touched keys, so that a small batch does not shuffle the table.
     """
+    latest = _latest_votes(valid)
     stored = votes.join(latest, VOTE_KEY, "left_semi").selectExpr(
         *VOTE_KEY, "struct(vote_direction, seq, created_at, updated_at) AS old"
     )

@@ -38,6 +38,7 @@ from threadmill.operators.sessions import (
 )
 from threadmill.operators.timeline import Timeline
 from threadmill.schema import COMMENTS, POSTS, SESSIONS, USERS
+from threadmill.session import together
 from threadmill.sources.scratch import materialize
 
 
@@ -143,6 +144,9 @@ def judge_all_requests(forum: Forum, request_log: DataFrame, session_log: DataFr
     sent = materialize(attribute(requests.where(is_route(*CONTENT_ROUTES)), history))
     new_posts = judge_post_requests(forum, sent.where(is_route(CREATE_POST)))
     posts = lifetimes(forum.posts, new_posts)
-    comments = judge_comment_requests(forum, sent.where(is_route(CREATE_COMMENT)), posts)
-    votes = judge_vote_requests(sent.where(is_route(VOTE)), posts)
+    comments, votes = together(
+        sent.sparkSession,
+        lambda: judge_comment_requests(forum, sent.where(is_route(CREATE_COMMENT)), posts),
+        lambda: judge_vote_requests(sent.where(is_route(VOTE)), posts),
+    )
     return union_all([signups, history.where(is_logged()), new_posts, comments, votes])

@@ -12,7 +12,6 @@ from threadmill.operators.joins import union_all
 from threadmill.operators.names import with_holder
 from threadmill.operators.votes import judge_votes
 from threadmill.schema import KINDS, TABLES, Table
-from threadmill.session import concurrently
 from threadmill.sources.dataset import Dataset
 
 
@@ -44,8 +43,7 @@ def _column_check(kind: str, table: Table, column: str) -> Column:
 def check_unique(spark: SparkSession, source: str) -> DataFrame:
     """Each submitted user or community name that is already taken, and who holds it."""
     forum = Dataset.open(spark, source)
-    kinds = [kind for kind, table in KINDS.items() if table.unique_name]
-    return union_all(concurrently(spark, lambda kind: _taken_names(forum, kind), kinds))
+    return union_all(_taken_names(forum, kind) for kind in KINDS if KINDS[kind].unique_name)
 
 
 def _taken_names(forum: Forum, kind: str) -> DataFrame:

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.times import month_start, seconds_between
 from threadmill.operators.activity import ACTION_KINDS, actions, in_community
-from threadmill.operators.joins import union_all
-from threadmill.session import shuffle_partitions
+from threadmill.operators.joins import tiled_pairs, union_all
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.scratch import materialize
 
@@ -97,28 +94,16 @@ def approx_audience_overlap(spark: SparkSession, source: str) -> DataFrame:
     forum = Dataset.open(spark, source)
     votes = in_community(forum.votes.where("vote_direction IN (1, -1)"), forum)
     audience = F.theta_sketch_agg("user_id", _AUDIENCE_BITS).alias("audience")
-    pairs = _pair_up(materialize(votes.groupBy("community_id").agg(audience)))
-    either = pairs.withColumn("either", F.theta_union("audience_a", "audience_b", _AUDIENCE_BITS))
-    both = F.theta_intersection(F.theta_intersection("audience_a", "audience_b"), "either")
-    overlap = F.theta_sketch_estimate(both) / F.theta_sketch_estimate("either")
-    return either.select("community_a", "community_b", overlap.alias("overlap"))
-
-
-def _pair_up(audiences: DataFrame) -> DataFrame:
-    """Every two audiences side by side.
-
-    Communities are dealt into blocks and each pair of blocks meets in one task, so a sketch is
-    shuffled once per block rather than once per partner.
-    """
-    blocks = max(1, math.ceil(audiences.count() / _COMMUNITIES_PER_BLOCK))
-    tile = ["block_a", "block_b"]
-    left, right = (
-        audiences.selectExpr(
-            f"community_id AS community_{own}",
-            f"audience AS audience_{own}",
-            f"int(pmod(xxhash64(community_id), {blocks})) AS block_{own}",
-            f"explode(sequence(0, {blocks - 1})) AS block_{other}",
-        ).repartition(shuffle_partitions(audiences.sparkSession), *tile)
-        for own, other in ("ab", "ba")
+    audiences = materialize(votes.groupBy("community_id").agg(audience))
+    sized = audiences.withColumn("group_size", F.lit(audiences.count()))
+    pairs = (
+        tiled_pairs(sized, [], "community_id", _COMMUNITIES_PER_BLOCK)
+        .where("a.community_id < b.community_id")
+        .withColumn("either", F.theta_union("a.audience", "b.audience", _AUDIENCE_BITS))
+    )
+    both = F.theta_intersection(F.theta_intersection("a.audience", "b.audience"), "either")
+    return pairs.select(
+        F.col("a.community_id").alias("community_a"),
+        F.col("b.community_id").alias("community_b"),
+        (F.theta_sketch_estimate(both) / F.theta_sketch_estimate("either")).alias("overlap"),
     )
-    return left.join(right.hint("merge"), tile).where("community_a < community_b")

@@ -19,6 +19,7 @@ from threadmill.operators.feeds import (
 )
 from threadmill.operators.names import with_holder
 from threadmill.operators.ranking import top_per_group, with_position
+from threadmill.operators.rendering import EmojiDictionary
 from threadmill.operators.requests import community_page_views
 from threadmill.operators.threads import newest_first
 from threadmill.operators.votes import COUNTS, tally, with_counts
@@ -41,6 +42,20 @@ _FLAT_PAGE = (
 )
 
 
+def feed_page(
+    spark: SparkSession,
+    source: str,
+    sort_method: str = "new",
+    community_id: int | None = None,
+    size: int = PAGE_SIZE,
+    as_of: datetime = EXPORT_TIME,
+) -> DataFrame:
+    """Any one feed as nested records with rendered titles, for the site or for one community."""
+    forum = Dataset.open(spark, source)
+    page = feed(forum, sort_method, community_id, size, as_of).drop("hot_score")
+    return EmojiDictionary(forum.table("emoji_codes")).render(page, "title", "title_html", ["id"])
+
+
 def feed_new(spark: SparkSession, source: str, size: int = PAGE_SIZE) -> DataFrame:
     """The home page: the newest posts with their author, community and vote counts."""
     return feed(Dataset.open(spark, source), "new", size=size).selectExpr(*_FLAT_PAGE)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from threadmill.defaults import PAGE_SIZE
 from threadmill.functions.display import community_link, post_link, score_line, user_link
 from threadmill.operators.feeds import all_post_views, posts_by_id
+from threadmill.operators.joins import splittable
+from threadmill.operators.rendering import EmojiDictionary
 from threadmill.operators.requests import post_page_views
-from threadmill.operators.threads import newest_comments, with_comments
+from threadmill.operators.threads import COMMENT_VIEW, newest_comments, with_comments
 from threadmill.operators.votes import COUNTS, tally
 from threadmill.sources.dataset import Dataset
 
@@ -51,6 +53,15 @@ def comments_per_post(spark: SparkSession, source: str, size: int = PAGE_SIZE) -
     )
 
 
+def post_comments(spark: SparkSession, source: str, size: int = PAGE_SIZE) -> DataFrame:
+    """The newest comments of every post that the request log asks for, nested and rendered."""
+    forum = Dataset.open(spark, source)
+    requested = post_page_views(forum.table("request_log")).select("post_id").distinct()
+    comments = forum.comments.join(splittable(requested), "post_id", "left_semi")
+    newest = newest_comments(comments, forum.users, size).select("post_id", "rank", *COMMENT_VIEW)
+    return EmojiDictionary(forum.table("emoji_codes")).render(newest, "text", "html", ["id"])
+
+
 def display_columns(spark: SparkSession, source: str) -> DataFrame:
     """Each visible post's page links and score line, as ready-made text."""
     forum = Dataset.open(spark, source)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.times import hour_start, period_number
 from threadmill.functions.web import route
-from threadmill.operators.joins import known
+from threadmill.operators.joins import known, splittable
 from threadmill.operators.requests import (
     CREATE_COMMENT,
     VOTE,
@@ -21,7 +21,6 @@ from threadmill.operators.requests import (
     with_token,
 )
 from threadmill.sources.dataset import Dataset
-from threadmill.sources.scratch import materialize
 
 _REACTIONS = {"voted": VOTE, "commented": CREATE_COMMENT}
 
@@ -100,7 +99,7 @@ def post_view_conversion(spark: SparkSession, source: str, within_minutes: int =
         for name, (_, path) in _REACTIONS.items()
         for ahead, (pick, when) in enumerate((("max", "last"), ("min", "next")))
     ]
-    reach = materialize(reactions.groupBy(key).agg(*nearest))
+    reach = splittable(reactions.groupBy(key).agg(*nearest))
 
     views = with_token(post_page_views(request_log)).select("seq", "ts", "token", "post_id", period)
     deadline = f"ts + INTERVAL {within_minutes} MINUTES"

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field
+from graphlib import TopologicalSorter
 
 from pyspark.sql.types import (
     ByteType,
@@ -84,10 +85,9 @@ COMMENTS = Table(
     parents={"user_id": "users", "post_id": "posts"},
 )
 
-# Parents come before the tables that refer to them.
 TABLES = {table.name: table for table in (USERS, COMMUNITIES, SESSIONS, POSTS, VOTES, COMMENTS)}
 
-# The table that each kind of submission is inserted into, parents first.
+# The table that each kind of submission is inserted into.
 KINDS = {"user": USERS, "community": COMMUNITIES, "post": POSTS, "comment": COMMENTS}
 
 # In every log ``seq`` is the order of arrival, and rows with the same ``seq`` are copies.
@@ -118,3 +118,12 @@ SCHEMAS = {
     **LOGS,
     "emoji_codes": struct_of(code=TEXT, emoji=TEXT),
 }
+
+
+def parents_first(names: Collection[str]) -> Iterator[list[str]]:
+    """The named tables in generations. No table refers to one of its own or a later generation."""
+    order = TopologicalSorter({name: table.parents.values() for name, table in TABLES.items()})
+    order.prepare()
+    while ready := order.get_ready():
+        yield [name for name in ready if name in names]
+        order.done(*ready)

@@ -21,11 +21,15 @@ class Change:
     adds: bool = True
     replaces: bool = False
     partition_by: tuple[str, ...] = ()
+    ids_given: DataFrame | None = None
 
 
-def append(table: str, rows: DataFrame) -> Change:
-    """Add ``rows`` to the table, creating it if need be."""
-    return Change(table, rows)
+def append(table: str, rows: DataFrame, ids_given: DataFrame | None = None) -> Change:
+    """Add ``rows`` to the table, creating it if need be.
+
+    ``ids_given`` holds every ``id`` that was used up, where that is more than those of ``rows``.
+    """
+    return Change(table, rows, ids_given=rows if ids_given is None else ids_given)
 
 
 def upsert(table: str, rows: DataFrame, key: Sequence[str]) -> Change:
@@ -40,7 +44,7 @@ def delete(table: str, keys: DataFrame) -> Change:
 
 def replace(table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Change:
     """Make ``rows`` the whole table."""
-    return Change(table, rows, replaces=True, partition_by=tuple(partition_by))
+    return Change(table, rows, replaces=True, partition_by=tuple(partition_by), ids_given=rows)
 
 
 def apply_changes(stored: DataFrame | None, changes: Iterable[Change]) -> DataFrame:

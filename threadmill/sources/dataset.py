@@ -16,13 +16,14 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from threadmill.forum import Forum, greatest_id
 from threadmill.schema import SCHEMAS, TABLES
-from threadmill.session import concurrently, split_skewed_joins
+from threadmill.session import concurrently, split_skewed_joins, together
 from threadmill.sources import files
 from threadmill.sources.changes import Change, apply_changes, replace
 from threadmill.sources.scratch import new_folder
@@ -165,34 +166,44 @@ class Dataset(Forum):
             if (actual := found.get(column.name, "missing")) != declared:
                 raise ValueError(f"{name}.{column.name} should be {declared} but is {actual}")
 
-    def commit(self, changes: Iterable[Change], marks: Mapping[str, int] | None = None) -> Dataset:
-        """Write ``changes`` and make them all visible at once, as the next version."""
+    def stage(self, changes: Iterable[Change], marks: Mapping[str, int] | None = None) -> Dataset:
+        """Write ``changes`` and return the tables with them. Nobody else sees them before a commit."""
         by_table: dict[str, list[Change]] = {}
         for change in changes:
             by_table.setdefault(change.table, []).append(change)
         tables, last_ids = dict(self._tables), dict(self._last_ids)
 
         def write(name: str) -> None:
-            kept, written = self._write_changes(name, by_table[name])
-            tables[name] = _Stored(_joined(kept + written), self.version + 1)
-            if name in _NUMBERED:
-                last_ids[name] = self._last_id_after(name, written)
+            tables[name] = _Stored(self._parts_after(name, by_table[name]), self.version + 1)
 
-        concurrently(self.spark, write, by_table)
-        marks = {**self.marks, **(marks or {})}
-        commit = {"tables": tables, "last_ids": last_ids, "marks": marks}
-        text = json.dumps(commit, default=asdict)
-        files.create_text(self.spark, _commit_file(self.location, self.version + 1), text)
-        return Dataset(self.spark, self.location, self.version + 1, tables, last_ids, marks)
+        def count_ids(name: str) -> None:
+            last_ids[name] = self._last_id_after(name, by_table[name])
 
-    def _write_changes(self, name: str, changes: list[Change]) -> tuple[list[_Part], list[_Part]]:
-        """Write only the changed rows if possible, else the whole table. Gives old and new parts."""
+        together(
+            self.spark,
+            *(partial(write, name) for name in by_table),
+            *(partial(count_ids, name) for name in by_table if name in _NUMBERED),
+        )
+        marks = {**self.marks, **(marks or {})}
+        return Dataset(self.spark, self.location, self.version, tables, last_ids, marks)
+
+    def commit(self, changes: Iterable[Change] = (), marks: Mapping[str, int] | None = None) -> Dataset:
+        """Make ``changes``, and all that were staged before, visible at once as the next version."""
+        staged = self.stage(changes, marks)
+        state = {"tables": staged._tables, "last_ids": staged._last_ids, "marks": staged.marks}
+        version = self.version + 1
+        text = json.dumps(state, default=asdict)
+        files.create_text(self.spark, _commit_file(self.location, version), text)
+        return Dataset(self.spark, self.location, version, **state)
+
+    def _parts_after(self, name: str, changes: list[Change]) -> list[_Part]:
+        """Write only the changed rows if the table is already here, else the whole table."""
         stored = self._tables.get(name)
         if stored and not stored.home and not any(change.replaces for change in changes):
             if sum(bool(step.key) for step in [*stored.parts, *changes]) <= MAX_PENDING_CHANGES:
-                return stored.parts, [self._write(change) for change in changes]
+                return _joined(stored.parts + concurrently(self.spark, self._write, changes))
         rows = apply_changes(self.table(name) if stored else None, changes)
-        return [], [self._write(replace(name, rows, changes[-1].partition_by))]
+        return [self._write(replace(name, rows, changes[-1].partition_by))]
 
     def _write(self, change: Change) -> _Part:
         folder = f"{change.table}/{self.version + 1}-{files.unique_name()}"
@@ -200,8 +211,8 @@ class Dataset(Forum):
         schema = change.rows.schema.jsonValue()
         return _Part([folder], schema, list(change.key), change.adds, bool(change.partition_by))
 
-    def _last_id_after(self, name: str, written: list[_Part]) -> int:
-        ids = [greatest_id(self._read(part)) for part in written if part.adds]
+    def _last_id_after(self, name: str, changes: list[Change]) -> int:
+        ids = [greatest_id(each.ids_given) for each in changes if each.ids_given is not None]
         ids.append(self.last_id(name) if self.has(name) else None)
         return max((value for value in ids if value is not None), default=0)
 

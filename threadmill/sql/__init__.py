@@ -13,10 +13,12 @@ from importlib.resources import files
 _PACKAGES = ("plans", "jobs", "streaming")
 
 
-def _expand(statement: str) -> str:
+def expand(statement: str) -> str:
+    """``statement`` with its shared subqueries written out."""
+
     def subquery(match: re.Match[str]) -> str:
         text = (files(__name__) / f"{match[1]}.sql").read_text(encoding="utf-8")
-        return f"(\n{_expand(text)})"
+        return f"(\n{expand(text)})"
 
     return re.sub(r"\{\{(\w+)\}\}", subquery, statement)
 
@@ -24,7 +26,7 @@ def _expand(statement: str) -> str:
 def statements() -> dict[str, str]:
     """Every statement, complete and ready to run, by the name of its query."""
     return {
-        file.name.removesuffix(".sql"): _expand(file.read_text(encoding="utf-8"))
+        file.name.removesuffix(".sql"): expand(file.read_text(encoding="utf-8"))
         for package in _PACKAGES
         for file in (files("threadmill") / package / "sql").iterdir()
     }

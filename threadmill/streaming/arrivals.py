@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadmill.schema import SCHEMAS
 from threadmill.session import concurrently, shuffle_partitions
@@ -15,6 +16,7 @@ from threadmill.sources import files
 from threadmill.sources.dataset import Dataset
 
 BACKFILL_BATCHES = 3
+_MIN_ROWS_PER_FILE = 5000
 
 
 @dataclass(frozen=True)
@@ -33,17 +35,21 @@ class Arrivals:
 
     def read(self, spark: SparkSession, log: str) -> DataFrame:
         """A log's files as a stream with its declared schema."""
-        reader = spark.readStream.schema(SCHEMAS[log])
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder(log))
+        reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.schema(SCHEMAS[log]).parquet(f"{self.inbox}/{log}")
 
-    def folder(self, log: str) -> str:
-        return f"{self.inbox}/{log}"
+    def read_all(self, spark: SparkSession, log: str) -> DataFrame:
+        """All of a log that has arrived so far."""
+        return spark.read.schema(SCHEMAS[log]).parquet(f"{self.inbox}/{log}")
 
     @classmethod
     def backfill(
         cls, source: Dataset, logs: Sequence[str], inbox: str, batches: int = BACKFILL_BATCHES
     ) -> Arrivals:
-        """Deliver stored logs to ``inbox``, unchanged and in order, unless they are there already."""
+        """Deliver stored logs to ``inbox``, unchanged and in order, unless they are there already.
+
+        The order is given by the files' modification times, so the file system must keep those.
+        """
         sizes = concurrently(
             source.spark, lambda log: _deliver(source.table(log), inbox, log, batches), logs
         )
@@ -55,8 +61,11 @@ def _deliver(rows: DataFrame, inbox: str, log: str, batches: int) -> int:
     spark, folder = rows.sparkSession, f"{inbox}/{log}"
     if not files.exists(spark, folder):
         draft = f"{inbox}/_{log}-{files.unique_name()}"
-        ranges = rows.repartitionByRange(batches * shuffle_partitions(spark), rows.columns[0])
-        ranges.write.parquet(draft)
+        per_batch = min(1 + rows.count() // (batches * _MIN_ROWS_PER_FILE), shuffle_partitions(spark))
+        # Copies share their first column, so the split that they were read from spreads them.
+        ranges = rows.withColumn("_split", F.spark_partition_id())
+        ranges = ranges.repartitionByRange(batches * per_batch, rows.columns[0], "_split")
+        ranges.drop("_split").write.parquet(draft)
         now = int(time.time())
         for age, name in enumerate(reversed(_data_files(spark, draft))):
             files.set_modified(spark, f"{draft}/{name}", 1000 * (now - age))

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from threadmill.defaults import LOG_END, PAGE_SIZE
 from threadmill.jobs.journal import REQUESTS, SUBMISSIONS
-from threadmill.jobs.requests import signup_changes
-from threadmill.jobs.submissions import submission_changes
+from threadmill.jobs.requests import stage_signups
+from threadmill.jobs.submissions import stage_submissions
 from threadmill.operators.deletes import deletion_changes
 from threadmill.operators.joins import known
 from threadmill.operators.requests import SIGNUP, is_route
 from threadmill.operators.threads import thread_summaries
-from threadmill.sources.changes import Change, upsert
+from threadmill.sources.changes import upsert
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.scratch import materialize
 from threadmill.streaming.arrivals import Arrivals
@@ -33,7 +33,7 @@ def stream_ingest(
     """Check and append submitted posts and comments, so a new post takes comments at once."""
     kinds = ("post", "comment")
     stream = LogStream(spark, source, target, arrivals, "ingest", ["submissions"])
-    forum = stream.run(partial(submission_changes, kinds=kinds, as_of=as_of))
+    forum = stream.run(partial(stage_submissions, kinds=kinds, as_of=as_of))
     outcomes = SUBMISSIONS.outcomes(forum).where(F.col("kind").isin(*kinds))
     return outcomes.select("seq", "kind", "outcome", "id", "created_at")
 
@@ -42,7 +42,8 @@ def stream_signups(
     spark: SparkSession, source: str, target: str | None = None, arrivals: Arrivals | None = None
 ) -> DataFrame:
     """Register users as signup requests arrive. Returns all users, new ones with their seq."""
-    forum = LogStream(spark, source, target, arrivals, "signups", ["request_log"]).run(signup_changes)
+    stream = LogStream(spark, source, target, arrivals, "signups", ["request_log"])
+    forum = stream.run(stage_signups)
     signups = forum.table(REQUESTS.accepted_table).where(is_route(SIGNUP))
     return forum.users.join(signups.selectExpr("id", "seq AS signup_seq"), "id", "left")
 
@@ -56,11 +57,12 @@ def stream_threads(
 ) -> DataFrame:
     """Keep each post's comment count and newest comments current, in whatever order they come."""
 
-    def extend_threads(forum: Dataset, comments: DataFrame) -> list[Change]:
+    def extend_threads(forum: Dataset, comments: DataFrame) -> Dataset:
         shown = known(known(comments, "post_id", forum.posts), "user_id", forum.users)
         arrived = materialize(shown.select("post_id", "created_at", "id"))
         earlier = forum.table("threads") if forum.has("threads") else None
-        return [upsert("threads", thread_summaries(arrived, earlier, size), ["post_id"])]
+        summaries = thread_summaries(arrived, earlier, size)
+        return forum.stage([upsert("threads", summaries, ["post_id"])])
 
     stream = LogStream(spark, source, target, arrivals, "threads", ["post_comments"])
     threads = stream.run(extend_threads).table("threads")
@@ -77,7 +79,7 @@ def stream_deletions(
 ) -> DataFrame:
     """Carry out deletion orders as they arrive. Returns what is left of each remaining post."""
     stream = LogStream(spark, source, target, arrivals, "deletions", ["deletions"])
-    forum = stream.run(deletion_changes)
+    forum = stream.run(lambda tables, orders: tables.stage(deletion_changes(tables, orders)))
     votes = forum.votes.groupBy("post_id").agg(
         F.count("*").alias("vote_count"), F.sum("vote_direction").alias("vote_score")
     )

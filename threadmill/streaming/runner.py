@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.operators.joins import union_all
+from threadmill.operators.joins import no_rows, union_all
 from threadmill.operators.timeline import AFTER_ALL, BEFORE_ALL
 from threadmill.schema import SCHEMAS
-from threadmill.sources.changes import Change, replace
+from threadmill.sources.changes import replace
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.scratch import scratch_scope
 from threadmill.streaming.arrivals import Arrivals
 
-# Takes the current tables and one DataFrame of new rows per log.
-Step = Callable[..., Sequence[Change]]
+# Takes the current tables and one DataFrame of new rows per log, and stages its changes.
+Step = Callable[..., Dataset]
 
 
 class LogStream:
@@ -51,52 +51,8 @@ class LogStream:
         return self._arrivals.read(self._spark, log)
 
     def run(self, step: Step, rows: DataFrame | None = None) -> Dataset:
-        """Commit ``step``'s changes for each batch of the log, or of ``rows`` derived from it."""
+        """Commit what ``step`` stages for each batch of the log, or of ``rows`` derived from it."""
         rows = self.rows() if rows is None else rows
-        return self._run(rows, lambda forum, batch: (step(forum, batch), {}))
-
-    def run_in_step(self, step: Step) -> Dataset:
-        """Like ``run``, for several logs that share one seq but arrive at their own pace.
-
-        ``step`` gets a row only once every log has reached its seq. Until then the row waits in
-        a table, which is emptied at the end if the arrivals are ``complete``.
-        """
-        tagged = union_all(
-            self._arrivals.read(self._spark, log).withColumn("log", F.lit(log)) for log in self._logs
-        )
-
-        def advance(forum: Dataset, batch: DataFrame) -> tuple[Sequence[Change], Mapping[str, int]]:
-            newest = dict(batch.groupBy("log").max("seq").collect())
-            reached = {}
-            for log in self._logs:
-                mark = f"{self._name}.{log}"
-                reached[mark] = max(forum.marks.get(mark, BEFORE_ALL), newest.get(log, BEFORE_ALL))
-            return self._release(forum, [batch], min(reached.values()), step), reached
-
-        forum = self._run(tagged, advance)
-        if self._arrivals.complete and any(not rows.isEmpty() for rows in self._waiting(forum)):
-            with scratch_scope():
-                return forum.commit(self._release(forum, [], AFTER_ALL, step))
-        return forum
-
-    def _waiting(self, forum: Dataset) -> list[DataFrame]:
-        table = f"{self._name}_waiting"
-        return [forum.table(table)] if forum.has(table) else []
-
-    def _release(
-        self, forum: Dataset, arrived: Sequence[DataFrame], up_to: int, step: Step
-    ) -> list[Change]:
-        rows = union_all([*arrived, *self._waiting(forum)])
-        ready = rows.where(F.col("seq") <= up_to)
-        by_log = [ready.where(F.col("log") == log).select(SCHEMAS[log].names) for log in self._logs]
-        waiting = replace(f"{self._name}_waiting", rows.where(F.col("seq") > up_to))
-        return [*step(forum, *by_log), waiting]
-
-    def _run(
-        self,
-        rows: DataFrame,
-        advance: Callable[[Dataset, DataFrame], tuple[Sequence[Change], Mapping[str, int]]],
-    ) -> Dataset:
         last_batch = f"{self._name}.batch"
 
         def commit_batch(batch: DataFrame, number: int) -> None:
@@ -106,8 +62,7 @@ class LogStream:
                 batch.write.format("noop").mode("append").save()
                 return
             with scratch_scope():
-                changes, marks = advance(forum, batch)
-                forum.commit(changes, {**marks, last_batch: number})
+                step(forum, batch).commit(marks={last_batch: number})
 
         interval = self._arrivals.interval
         query = (
@@ -121,4 +76,47 @@ class LogStream:
             query.awaitTermination()
         finally:
             query.stop()
+        if last_batch not in self.tables().marks:
+            # No file has ever arrived. An empty batch creates the job's tables all the same.
+            commit_batch(no_rows(self._spark, rows.schema), -1)
         return self.tables()
+
+    def run_in_step(self, step: Step) -> Dataset:
+        """Like ``run``, for several logs that share one seq but arrive at their own pace.
+
+        ``step`` gets a row only once every log has reached its seq or, if the arrivals are
+        ``complete``, has reached its own end. Until then the row waits in a table.
+        """
+        waiting = f"{self._name}_waiting"
+        mark_of = {log: f"{self._name}.{log}" for log in self._logs}
+        complete = self._arrivals.complete
+        ends = self._newest(self._tagged(self._arrivals.read_all)) if complete else {}
+
+        def advance(forum: Dataset, batch: DataFrame) -> Dataset:
+            reached = {
+                log: max(seq, forum.marks.get(mark_of[log], seq))
+                for log, seq in self._newest(batch).items()
+            }
+            unfinished = (seq for log, seq in reached.items() if seq != ends.get(log))
+            is_ready = F.col("seq") <= min(unfinished, default=AFTER_ALL)
+            rows = batch.unionByName(forum.table(waiting)) if forum.has(waiting) else batch
+            ready = (
+                rows.where(is_ready & (F.col("log") == log)).select(SCHEMAS[log].names)
+                for log in self._logs
+            )
+            marks = {mark_of[log]: seq for log, seq in reached.items()}
+            return step(forum, *ready).stage([replace(waiting, rows.where(~is_ready))], marks)
+
+        tagged = self._tagged(self._arrivals.read)
+        forum = self.run(advance, tagged)
+        if complete and not forum.table(waiting).isEmpty():
+            with scratch_scope():
+                return advance(forum, no_rows(self._spark, tagged.schema)).commit()
+        return forum
+
+    def _tagged(self, read: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        return union_all(read(self._spark, log).withColumn("log", F.lit(log)) for log in self._logs)
+
+    def _newest(self, tagged: DataFrame) -> dict[str, int]:
+        found = dict(tagged.groupBy("log").max("seq").collect())
+        return {log: found.get(log, BEFORE_ALL) for log in self._logs}

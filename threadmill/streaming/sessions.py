@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.jobs.journal import SESSION_LOG, without_seen
-from threadmill.jobs.sessions import history_changes, new_history
+from threadmill.jobs.sessions import history_changes, new_history, stage_session_log
 from threadmill.operators.inserts import of_kind
 from threadmill.operators.requests import with_token
 from threadmill.operators.sessions import attribute
-from threadmill.sources.changes import Change, append, upsert
+from threadmill.session import together
+from threadmill.sources.changes import append, upsert
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.scratch import materialize
 from threadmill.streaming.arrivals import Arrivals
@@ -25,7 +26,7 @@ def stream_sessions(
 ) -> DataFrame:
     """Keep the sessions table current. Returns the live tokens and the logins that opened them."""
     stream = LogStream(spark, source, target, arrivals, "sessions", ["session_log"])
-    forum = stream.run(lambda tables, log: history_changes(tables, new_history(tables, log)))
+    forum = stream.run(stage_session_log)
     logins = of_kind(forum.table(SESSION_LOG.accepted_table), "login")
     live = forum.sessions.where("token IS NOT NULL")
     opened = live.join(logins.selectExpr("id", "seq AS opened_seq"), "id", "left")
@@ -38,22 +39,21 @@ def stream_attribute_requests(
     """Append each arriving request with its user, if any, and keep every user's running counts."""
     logs = ["request_log", "session_log"]
     stream = LogStream(spark, source, target, arrivals, "attribution", logs)
-    return stream.run_in_step(_attribution_changes).table(USER_TRAFFIC)
+    return stream.run_in_step(_stage_attribution).table(USER_TRAFFIC)
 
 
-def _attribution_changes(
-    forum: Dataset, request_log: DataFrame, session_log: DataFrame
-) -> list[Change]:
+def _stage_attribution(forum: Dataset, request_log: DataFrame, session_log: DataFrame) -> Dataset:
     history = new_history(forum, session_log)
     requests = with_token(request_log).drop("body")
     if forum.has(ATTRIBUTED):
         requests = without_seen(requests, forum.table(ATTRIBUTED))
-    attributed = materialize(attribute(requests, history).drop("token"))
-    return [
-        *history_changes(forum, history),
-        append(ATTRIBUTED, attributed),
-        upsert(USER_TRAFFIC, _user_traffic(forum, attributed), ["user_id"]),
-    ]
+    attributed, sessions = together(
+        forum.spark,
+        lambda: materialize(attribute(requests, history).drop("token")),
+        lambda: history_changes(forum, history),
+    )
+    traffic = upsert(USER_TRAFFIC, _user_traffic(forum, attributed), ["user_id"])
+    return forum.stage([*sessions, append(ATTRIBUTED, attributed), traffic])
 
 
 def _user_traffic(forum: Dataset, attributed: DataFrame) -> DataFrame:

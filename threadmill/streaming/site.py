@@ -18,7 +18,7 @@ from threadmill.operators.pages import front_pages, thread_pages
 from threadmill.operators.rendering import EmojiDictionary
 from threadmill.operators.requests import CREATE_COMMENT, CREATE_POST, SIGNUP, VOTE, is_route
 from threadmill.schema import COMMENTS, POSTS, TABLES, VOTES
-from threadmill.sources.changes import Change, apply_changes, preview, replace, upsert
+from threadmill.sources.changes import replace, upsert
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.scratch import materialize
 from threadmill.streaming.arrivals import Arrivals
@@ -44,21 +44,20 @@ def stream_site(
     stream = LogStream(spark, source, target, arrivals, "site", ["request_log", "session_log"])
     emoji = EmojiDictionary(stream.tables().table("emoji_codes"))
 
-    def serve(forum: Dataset, request_log: DataFrame, session_log: DataFrame) -> list[Change]:
+    def serve(forum: Dataset, request_log: DataFrame, session_log: DataFrame) -> Dataset:
         judged = judge_new_requests(forum, request_log, session_log)
-        writes = request_changes(forum, judged)
-        site = preview(forum, writes)
+        site = forum.stage(request_changes(forum, judged))
         if all(forum.is_current(table, _PAGE_INPUTS) for table in (TALLIES, THREAD_PAGES)):
             touched = _only_posts(site, _touched_posts(forum, accepted(judged)))
-            counted = upsert(TALLIES, materialize(tally_table(touched)), ["post_id"])
-            threads = upsert(THREAD_PAGES, thread_pages(touched, counted.rows, emoji, size), ["id"])
-            tallies = apply_changes(forum.table(TALLIES), [counted])
+            tallies = materialize(tally_table(touched))
+            threads = upsert(THREAD_PAGES, thread_pages(touched, tallies, emoji, size), ["id"])
+            site = site.stage([upsert(TALLIES, tallies, ["post_id"])])
         else:
-            tallies = materialize(tally_table(site))
-            counted = replace(TALLIES, tallies)
-            threads = replace(THREAD_PAGES, thread_pages(site, tallies, emoji, size))
-        feeds = front_pages(site, scores_from_table(tallies, as_of), emoji, PUBLISHED_ORDERS, size)
-        return [*writes, counted, threads, replace(FRONT_PAGES, feeds, ["sort_method"])]
+            site = site.stage([replace(TALLIES, tally_table(site))])
+            threads = replace(THREAD_PAGES, thread_pages(site, site.table(TALLIES), emoji, size))
+        scored = scores_from_table(site.table(TALLIES), as_of)
+        feeds = front_pages(site, scored, emoji, PUBLISHED_ORDERS, size)
+        return site.stage([threads, replace(FRONT_PAGES, feeds, ["sort_method"])])
 
     return front_page_lines(stream.run_in_step(serve).table(FRONT_PAGES))
 

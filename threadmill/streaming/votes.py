@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.defaults import LOG_END, PAGE_SIZE
-from threadmill.jobs.votes import tallied_vote_changes, vote_changes
+from threadmill.jobs.votes import TALLIES, stage_tallied_votes, stage_votes
 from threadmill.operators.feeds import rank_feeds, scores_from_table
 from threadmill.operators.ranking import top_per_group
 from threadmill.operators.votes import COUNTS, valid_votes
-from threadmill.sources.changes import Change, replace
+from threadmill.sources.changes import replace
 from threadmill.sources.dataset import Dataset
 from threadmill.streaming.arrivals import Arrivals
 from threadmill.streaming.runner import LogStream
@@ -22,7 +22,7 @@ def stream_votes(
     spark: SparkSession, source: str, target: str | None = None, arrivals: Arrivals | None = None
 ) -> DataFrame:
     """Keep each user's current vote on each post, however late a vote arrives."""
-    return LogStream(spark, source, target, arrivals, "votes", ["vote_log"]).run(vote_changes).votes
+    return LogStream(spark, source, target, arrivals, "votes", ["vote_log"]).run(stage_votes).votes
 
 
 def stream_feed(
@@ -35,10 +35,11 @@ def stream_feed(
 ) -> DataFrame:
     """Keep the tallies and the top and hot pages current as votes are cast and changed."""
 
-    def count_and_publish(forum: Dataset, vote_log: DataFrame) -> list[Change]:
-        changes, tallies = tallied_vote_changes(forum, vote_log)
-        pages = rank_feeds(scores_from_table(tallies, as_of), ("top", "hot"), size)
-        return [*changes, replace("feeds", pages.select("sort_method", "rank", "post_id", *COUNTS))]
+    def count_and_publish(forum: Dataset, vote_log: DataFrame) -> Dataset:
+        counted = stage_tallied_votes(forum, vote_log)
+        ranked = rank_feeds(scores_from_table(counted.table(TALLIES), as_of), ("top", "hot"), size)
+        pages = ranked.select("sort_method", "rank", "post_id", *COUNTS)
+        return counted.stage([replace("feeds", pages)])
 
     stream = LogStream(spark, source, target, arrivals, "feed", ["vote_log"])
     return stream.run(count_and_publish).table("feeds")
@@ -63,7 +64,7 @@ def stream_trending_posts(
     start = stream.tables()
     counts = _window_counts(valid_votes(stream.rows(), start.users, start.posts), window, slide)
 
-    def publish(forum: Dataset, changed: DataFrame) -> list[Change]:
+    def publish(forum: Dataset, changed: DataFrame) -> Dataset:
         if forum.has("trending_posts"):
             changed = changed.unionByName(forum.table("trending_posts").drop("rank"))
         current = changed.groupBy("window_start", "post_id").agg(
@@ -72,7 +73,7 @@ def stream_trending_posts(
         order = [F.desc("upvoters"), F.desc("post_id")]
         ranked = top_per_group(current.where("upvoters > 0"), ["window_start"], order, size)
         columns = ["window_start", "rank", "post_id", "upvoters", "vote_events"]
-        return [replace("trending_posts", ranked.select(columns))]
+        return forum.stage([replace("trending_posts", ranked.select(columns))])
 
     return stream.run(publish, counts).table("trending_posts")
 
