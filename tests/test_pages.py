@@ -16,7 +16,6 @@ from threadmill.operators.threads import comments_of_post
 from threadmill.plans.feeds import feed_page
 from threadmill.plans.posts import post_comments
 from threadmill.plans.text import expand_emoji, render_markup
-from threadmill.sources.changes import preview
 from threadmill.sources.dataset import Dataset
 from threadmill.sql import statements
 from threadmill.sql.__init__ import expand
@@ -102,8 +101,8 @@ def test_a_comment_without_author_takes_no_slot(worked):
     assert ids(comments_of_post(worked, 1)) == list(range(29, 4, -1))
 
 
-def test_deleting_a_user_changes_other_peoples_scores(spark, worked):
-    afterwards = preview(worked, account_deletion(worked, spark.range(1, 2)))
+def test_deleting_a_user_changes_other_peoples_scores(spark, worked, target):
+    afterwards = worked.continued_at(target).commit(account_deletion(worked, spark.range(1, 2)))
     page = feed(afterwards, "top").select("id", "vote_score")
     assert page.collect() == [(8, 1), (7, 1), (3, 0), (2, 0)]
 

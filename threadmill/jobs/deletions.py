@@ -6,13 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.jobs.journal import job
-from threadmill.operators.deletes import (
-    account_deletion,
-    content_deletion,
-    doomed_ids,
-    doomed_posts,
-    rows_of_users,
-)
+from threadmill.operators.deletes import account_deletion, content_deletion, doomed_ids
 from threadmill.operators.joins import known, union_all
 from threadmill.schema import COMMENTS, COMMUNITIES, POSTS, SESSIONS, USERS, VOTES, Table
 from threadmill.sources.changes import append
@@ -31,8 +25,7 @@ def _entries(rows: DataFrame, table: Table, **details: Column) -> DataFrame:
 def delete_cascade(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Delete communities and posts with their dependants, and list every removed row."""
     with job(spark, source, target) as (logs, forum):
-        communities = doomed_ids(forum, logs.table("deletions"), "community")
-        posts = doomed_posts(forum, logs.table("deletions"), communities)
+        communities, posts = doomed_ids(forum, logs.table("deletions"), "community", "post")
         direct, cascade = F.lit("direct"), F.lit("cascade")
         removed = [
             _entries(communities, COMMUNITIES, cause=direct),
@@ -47,10 +40,10 @@ def delete_cascade(spark: SparkSession, source: str, target: str | None = None)
 def delete_users(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Delete accounts with their sessions and votes; their posts and comments stay, authorless."""
     with job(spark, source, target) as (logs, forum):
-        users = doomed_ids(forum, logs.table("deletions"), "user")
+        (users,) = doomed_ids(forum, logs.table("deletions"), "user")
         affected = [_entries(users, USERS, action=F.lit("deleted"), user_id=F.col("id"))]
         for table, action in _ON_USER_DELETION.items():
-            rows = rows_of_users(forum.table(table.name), users)
+            rows = known(forum.table(table.name), "user_id", users)
             affected.append(_entries(rows, table, action=F.lit(action), user_id=F.col("user_id")))
         record = append("account_deletions", union_all(affected))
         return forum.commit([*account_deletion(forum, users), record]).table(record.table)

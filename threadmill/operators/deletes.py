@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadmill.forum import Forum
 from threadmill.operators.inserts import of_kind
+from threadmill.operators.joins import known, splittable
 from threadmill.schema import COMMENTS, COMMUNITIES, KINDS, POSTS, SESSIONS, USERS, VOTES
 from threadmill.session import concurrently
 from threadmill.sources.changes import Change, delete, upsert
@@ -21,22 +22,24 @@ def deletion_orders(deletions: DataFrame, kind: str) -> DataFrame:
     return orders.where("id IS NOT NULL")
 
 
-def _named(forum: Forum, deletions: DataFrame, kind: str) -> DataFrame:
+def ordered_ids(forum: Forum, deletions: DataFrame, kind: str) -> DataFrame:
+    """The ids of the stored rows that an order names. Unknown ids cascade to nothing."""
     ordered = deletion_orders(deletions, kind).select("id").distinct()
     return forum.table(KINDS[kind].name).select("id").join(ordered, "id", "left_semi")
 
 
-def doomed_ids(forum: Forum, deletions: DataFrame, kind: str) -> DataFrame:
-    """The stored rows of that kind that an order names. Unknown ids cascade to nothing."""
-    return materialize(_named(forum, deletions, kind))
+def doomed_ids(forum: Forum, deletions: DataFrame, *kinds: str) -> list[DataFrame]:
+    """For each kind, the stored ids that go. ``direct`` is false for a post that no order names."""
 
+    def of_one_kind(kind: str) -> DataFrame:
+        ids = ordered_ids(forum, deletions, kind).withColumn("direct", F.lit(True))
+        if kind == "post":
+            closed = splittable(ordered_ids(forum, deletions, "community"))
+            inside = known(forum.posts, "community_id", closed).selectExpr("id", "false AS direct")
+            ids = ids.unionByName(inside).groupBy("id").agg(F.bool_or("direct").alias("direct"))
+        return materialize(ids)
 
-def doomed_posts(forum: Forum, deletions: DataFrame, communities: DataFrame) -> DataFrame:
-    """The posts that an order names (``direct``) or that lie in one of the ``communities``."""
-    inside = forum.posts.join(_as(communities, "community_id"), "community_id", "left_semi")
-    named = _named(forum, deletions, "post").selectExpr("id", "true AS direct")
-    both = named.unionByName(inside.selectExpr("id", "false AS direct"))
-    return materialize(both.groupBy("id").agg(F.bool_or("direct").alias("direct")))
+    return concurrently(deletions.sparkSession, of_one_kind, kinds)
 
 
 def content_deletion(communities: DataFrame, posts: DataFrame) -> list[Change]:
@@ -49,10 +52,6 @@ def content_deletion(communities: DataFrame, posts: DataFrame) -> list[Change]:
     ]
 
 
-def rows_of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
-    return rows.join(_as(users, "user_id"), "user_id", "left_semi")
-
-
 def account_deletion(forum: Forum, users: DataFrame) -> list[Change]:
     """Remove the users with these ids, their sessions and votes, and their name from the rest.
 
@@ -64,7 +63,7 @@ def account_deletion(forum: Forum, users: DataFrame) -> list[Change]:
         delete(VOTES.name, _as(users, "user_id")),
     ]
     for table in (POSTS, COMMENTS):
-        written = rows_of_users(forum.table(table.name), users)
+        written = known(forum.table(table.name), "user_id", users)
         authorless = written.withColumn("user_id", F.lit(None).cast("long"))
         changes.append(upsert(table.name, authorless.select(table.columns), table.key))
     return changes
@@ -72,10 +71,7 @@ def account_deletion(forum: Forum, users: DataFrame) -> list[Change]:
 
 def deletion_changes(forum: Forum, deletions: DataFrame) -> list[Change]:
     """Carry out deletion orders of all kinds. Their order does not matter."""
-    users, communities = concurrently(
-        deletions.sparkSession, lambda kind: doomed_ids(forum, deletions, kind), ("user", "community")
-    )
-    posts = doomed_posts(forum, deletions, communities)
+    users, communities, posts = doomed_ids(forum, deletions, *DELETABLE_KINDS)
     return [*account_deletion(forum, users), *content_deletion(communities, posts)]
 
 

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from threadmill.session import shuffle_partitions
 
+_MORE_THAN_ANY_STAGE_HAS = 10_000_000
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table with this schema."""
@@ -29,12 +31,12 @@ def known(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
 
 
 def splittable(per_key: DataFrame) -> DataFrame:
-    """An aggregate, made fit to be joined on its key to rows among which that key is skewed.
+    """The result of a grouping or join, fit to be joined to rows among which its key is skewed.
 
-    Spark splits a join's hot partition only if both sides come straight from a shuffle, and an
-    aggregate would be joined where it lies. This moves no rows but hides their partitioning.
+    Spark splits a join's hot partition only if both sides come straight from a shuffle, and such
+    a result would be joined where it lies. This moves no rows but hides their partitioning.
     """
-    return per_key.coalesce(max(2, shuffle_partitions(per_key.sparkSession)))
+    return per_key.coalesce(_MORE_THAN_ANY_STAGE_HAS)
 
 
 def tiled_pairs(rows: DataFrame, group: Sequence[str], item: str, block_size: int) -> DataFrame:

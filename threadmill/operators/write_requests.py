@@ -32,7 +32,7 @@ from threadmill.operators.requests import (
 )
 from threadmill.operators.sessions import (
     attribute,
-    is_logged,
+    number_sessions,
     settle_logout_requests,
     unsettled_history,
 )
@@ -135,13 +135,19 @@ def judge_all_requests(forum: Forum, request_log: DataFrame, session_log: DataFr
     logouts = _check_body(requests.where(is_route(LOGOUT)))
     events = union_all([logins, logouts]).withColumn("claims", is_route(LOGIN))
     timeline = Timeline.of(union_all([session_log, logouts]), "token")
-    history = assign_ids(
-        settle_logout_requests(unsettled_history(forum.sessions, events, users), timeline),
-        forum.last_id(SESSIONS.name),
-        inserts=F.col("claims") & is_logged(),
+    unsettled = unsettled_history(forum.sessions, events, users)
+    history = materialize(settle_logout_requests(unsettled, timeline))
+
+    sessions, content = together(
+        requests.sparkSession,
+        lambda: number_sessions(history, forum.last_id(SESSIONS.name)),
+        lambda: _judge_content(forum, attribute(requests.where(is_route(*CONTENT_ROUTES)), history)),
     )
+    return union_all([signups, sessions, content])
+
 
-    sent = materialize(attribute(requests.where(is_route(*CONTENT_ROUTES)), history))
+def _judge_content(forum: Forum, attributed: DataFrame) -> DataFrame:
+    sent = materialize(attributed)
     new_posts = judge_post_requests(forum, sent.where(is_route(CREATE_POST)))
     posts = lifetimes(forum.posts, new_posts)
     comments, votes = together(
@@ -149,4 +155,4 @@ def judge_all_requests(forum: Forum, request_log: DataFrame, session_log: DataFr
         lambda: judge_comment_requests(forum, sent.where(is_route(CREATE_COMMENT)), posts),
         lambda: judge_vote_requests(sent.where(is_route(VOTE)), posts),
     )
-    return union_all([signups, history.where(is_logged()), new_posts, comments, votes])
+    return union_all([new_posts, comments, votes])

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from threadmill.defaults import EXPORT_TIME, LOG_END, PAGE_SIZE
 from threadmill.forum import Forum
-from threadmill.operators.deletes import deletion_changes
+from threadmill.operators.deletes import DELETABLE_KINDS, deletion_orders, ordered_ids
 from threadmill.operators.feeds import sort_order, visible_posts
+from threadmill.operators.joins import known, splittable
 from threadmill.operators.ranking import top_per_group
 from threadmill.operators.requests import post_page_views
 from threadmill.operators.vote_timeline import counts_as_of, daily_top
 from threadmill.operators.votes import tally, with_counts
-from threadmill.sources.changes import preview
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.scratch import materialize
 
@@ -24,7 +24,7 @@ _LAST_LOG_DAY = LOG_END.date() - timedelta(days=1)
 
 
 def _visible_counts(forum: Forum) -> DataFrame:
-    return with_counts(visible_posts(forum).select("post_id", "community_id"), tally(forum.votes))
+    return with_counts(visible_posts(forum), tally(forum.votes))
 
 
 def post_tallies(spark: SparkSession, source: str) -> DataFrame:
@@ -78,13 +78,26 @@ def feeds_after_deletions(spark: SparkSession, source: str, size: int = PAGE_SIZ
     posts is compared with the at most ``size`` listed ones, and those ahead are counted.
     """
     forum = Dataset.open(spark, source)
-    afterwards = preview(forum, deletion_changes(forum, forum.table("deletions")))
+    deletions = forum.table("deletions")
+    lost_votes = known(forum.votes, "user_id", ordered_ids(forum, deletions, "user"))
+    lost = tally(lost_votes).selectExpr("post_id", "vote_score AS lost")
+    scores = _visible_counts(forum).join(lost, "post_id", "left")
     before = materialize(
-        _visible_counts(forum).selectExpr("community_id", "post_id", "vote_score AS old_score")
+        scores.selectExpr(
+            "community_id",
+            "post_id",
+            "user_id",
+            "vote_score - coalesce(lost, 0) AS vote_score",
+            "vote_score AS old_score",
+        )
     )
-    pages = top_per_group(_visible_counts(afterwards), ["community_id"], sort_order("top"), size)
+    remaining = before
+    for kind in DELETABLE_KINDS:
+        orders = deletion_orders(deletions, kind).selectExpr(f"id AS {kind}_id").distinct()
+        remaining = remaining.join(splittable(orders), f"{kind}_id", "left_anti")
     columns = ["community_id", "rank", "post_id", "vote_score", "old_score"]
-    listed = materialize(pages.join(before.drop("community_id"), "post_id").select(columns))
+    pages = top_per_group(remaining, ["community_id"], sort_order("top"), size)
+    listed = splittable(pages.select(columns))
     rivals = before.selectExpr("community_id", "struct(old_score, post_id) AS rival")
     not_behind = rivals.join(listed, "community_id").where("rival >= struct(old_score, post_id)")
     return not_behind.groupBy(columns).agg(F.count("*").cast("int").alias("old_rank"))

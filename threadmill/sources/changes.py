@@ -7,8 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from threadmill.forum import Forum
-from threadmill.schema import TABLES
+from threadmill.operators.joins import splittable
 
 
 @dataclass(frozen=True)
@@ -56,17 +55,8 @@ def apply_changes(stored: DataFrame | None, changes: Iterable[Change]) -> DataFr
             stored = change.rows
             continue
         if key := list(change.key):
-            stored = stored.join(change.rows.select(key), key, "left_anti").select(stored.columns)
+            kept = stored.join(change.rows.select(key), key, "left_anti")
+            stored = splittable(kept.select(stored.columns))
         if change.adds:
             stored = stored.unionByName(change.rows)
     return stored
-
-
-def preview(forum: Forum, changes: Sequence[Change]) -> Forum:
-    """The six tables as they will be after ``changes``. Nothing is written."""
-    return Forum(
-        {
-            name: apply_changes(forum.table(name), (own for own in changes if own.table == name))
-            for name in TABLES
-        }
-    )
