@@ -69,7 +69,7 @@ def test_recommendations_are_short_only_when_posts_run_out(spark, awkward):
 
 def test_suggestions_beat_the_commonest_community(spark, source):
     labelled = "community_id IN (SELECT id FROM communities)"
-    ((commonest,),) = run_sql(source, f"SELECT mode(community_id) FROM posts WHERE id % 5 <> 0")
+    ((commonest,),) = run_sql(source, "SELECT mode(community_id) FROM posts WHERE id % 5 <> 0")
     returned = f"""SELECT id, if({labelled}, community_id, NULL) FROM posts
                    WHERE id % 5 = 0 OR ({labelled}) IS NOT TRUE"""
     rows = suggest_community(spark, source).collect()
@@ -131,3 +131,20 @@ def test_audiences_are_tight_and_distances_are_true(spark, source):
     assert [row.distance for row in rows] == pytest.approx(own, abs=1e-7)
     assert (own**2).sum() <= ((profiles - profiles.mean(axis=0)) ** 2).sum() / 2
     assert (own <= distances.min(axis=1)).mean() >= 0.9
+
+
+def test_fewer_different_profiles_than_audiences(spark, tmp_path):
+    source = write_export(
+        tmp_path,
+        users=[{"id": user} for user in range(20)],
+        communities=[{"id": 0}, {"id": 1}],
+        posts=[{"id": post, "user_id": 0, "community_id": post % 2} for post in range(10)],
+        votes=[
+            {"user_id": user, "post_id": post, "vote_direction": 1}
+            for user in range(20)
+            for post in range(user % 2, 10, 2)
+        ],
+    )
+    rows = cluster_users(spark, source).collect()
+    assert len({(row.user_id % 2, row.cluster_id) for row in rows}) == 2
+    assert [row.distance for row in rows] == [0] * 20

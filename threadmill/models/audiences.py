@@ -25,7 +25,8 @@ def cluster_profiles(shares: DataFrame, clusters: int, seed: int) -> DataFrame:
     if not dimensions:
         return shares.selectExpr("user_id", "0 AS cluster_id", "0D AS distance")
     profiles = materialize(_sparse_vectors(shares.join(axes, "community_id"), dimensions))
-    model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(profiles)
+    # The block solver fails when there are fewer different profiles than clusters.
+    model = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_id").fit(profiles)
     return _with_distance(materialize(model.transform(profiles).drop("features")), shares)
 
 

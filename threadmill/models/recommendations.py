@@ -22,6 +22,8 @@ from threadmill.sources.scratch import materialize
 # The site's shelf counts for every user as if they had given this many upvotes there.
 _SITE_WEIGHT = 3
 
+_PLACES_PER_ROW = 100
+
 
 def recommend(votes: DataFrame, posts: DataFrame, users: DataFrame, size: int) -> DataFrame:
     """For each ``id`` in ``users`` with a vote, ``size`` ranked posts that they have not voted on.
@@ -46,11 +48,18 @@ def recommend(votes: DataFrame, posts: DataFrame, users: DataFrame, size: int) -
         F.expr(f"IF(shelf IS NULL, {_SITE_WEIGHT}, count_if(vote_direction = 1)) AS weight"),
     )
     # Reaching past as many posts as the user has seen on a shelf leaves ``size`` unseen ones.
-    reach = f"sequence(front, least(back, front + seen + {size} - 1))"
-    scores = (
+    reaches = (
         tastes.where("weight > 0")
         .join(splittable(shelves), F.expr("shelf <=> name"))
-        .selectExpr("user_id", "weight / shelf_upvotes AS pull", f"explode({reach}) AS place")
+        .selectExpr(
+            "user_id",
+            "weight / shelf_upvotes AS pull",
+            "front",
+            f"least(back, front + seen + {size} - 1) AS back",
+        )
+    )
+    scores = (
+        _each_place(reaches)
         .join(shelved, "place")
         .groupBy(VOTE_KEY)
         .agg(F.expr("sum(pull * num_upvotes) AS score"))
@@ -60,6 +69,13 @@ def recommend(votes: DataFrame, posts: DataFrame, users: DataFrame, size: int) -
     return ranked.select("user_id", "rank", "post_id", "score")
 
 
+def _each_place(reaches: DataFrame) -> DataFrame:
+    """One row per ``place`` from ``front`` to ``back``. A very long reach is spread over tasks."""
+    starts = F.expr(f"explode(sequence(front, back, {_PLACES_PER_ROW}))")
+    places = F.expr(f"explode(sequence(front, least(back, front + {_PLACES_PER_ROW} - 1)))")
+    return reaches.withColumn("front", starts).hint("rebalance").withColumn("place", places)
+
+
 def recommend_posts(
     spark: SparkSession, source: str, size: int = 10, min_upvotes: int = 5
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.joins import splittable
-from threadmill.sources.scratch import materialize
+from threadmill.sources.scratch import LatestPass, materialize
 
 _STEPS_PER_PASS = 9
 
@@ -30,7 +30,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
         "src", "dst", (F.expr("weight / total") * damping).alias("share")
     )
     received = shares.groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("residual"))
-    state = materialize(received.withColumn("value", F.lit(1.0)))
+    passes = LatestPass()
+    state = passes.store(received.withColumn("value", F.lit(1.0)))
 
     # A node that receives nothing stays at 1, so its edges have done their work already.
     inner = shares.join(state.selectExpr("id AS src"), "src", "left_semi")
@@ -38,7 +39,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
     links = materialize(inner.unionByName(loops))
     worst = float("inf")
     while worst > tolerance / (2 + tolerance):
-        state, worst = _best_correction(_spread_residual(state, links), damping)
+        state, worst = _best_correction(passes.store(_spread_residual(state, links)), damping)
 
     values = nodes.join(state.select("id", "value"), "id", "left").fillna(1.0, ["value"])
     return values.withColumn("value", F.col("value") / values.agg(F.avg("value")).scalar())
@@ -55,7 +56,7 @@ def _spread_residual(state: DataFrame, links: DataFrame) -> DataFrame:
         passed = f"coalesce(sum(share * r{step}), 0) AS r{step + 1}"
         sent = links.join(splittable(terms).withColumnRenamed("id", "src"), "src")
         terms = sent.groupBy(F.col("dst").alias("id")).agg(*map(F.expr, [*kept, passed]))
-    return materialize(terms)
+    return terms
 
 
 def _best_correction(terms: DataFrame, damping: float) -> tuple[DataFrame, float]:
@@ -96,12 +97,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithm of the longest chain rather than with its length.
     """
     pointing_down = edges.selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low")
-    links = materialize(pointing_down.where("high > low").distinct())
+    links, passes = pointing_down.where("high > low"), LatestPass()
     while not _are_stars(links):
         shortened = links.join(_lowest_neighbour(links, "low"), "low", "left")
-        links = materialize(shortened.selectExpr("high", "coalesce(lowest, low) AS low").distinct())
+        links = passes.store(shortened.selectExpr("high", "nvl(lowest, low) AS low").distinct())
         gathered = links.join(_lowest_neighbour(links, "high"), "high")
-        links = materialize(gathered.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low"))
+        rehung = gathered.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
+        links = passes.store(rehung)
     return links.selectExpr("explode(array(high, low)) AS id", "low AS component").distinct()
 
 
@@ -117,12 +119,12 @@ def _are_stars(links: DataFrame) -> bool:
 
 def bipartite_core(edges: DataFrame, sides: Sequence[str], min_degree: int) -> DataFrame:
     """The largest set of ``edges`` in which every node of both ``sides`` has ``min_degree``."""
-    size = edges.count()
+    size, passes = edges.count(), LatestPass()
     while True:
         for side in sides:
             weak = edges.groupBy(side).count().where(F.col("count") < min_degree)
             edges = edges.join(splittable(weak), side, "left_anti")
-        edges = materialize(edges)
+        edges = passes.store(edges)
         size, before = edges.count(), size
         if size in (before, 0):
             return edges

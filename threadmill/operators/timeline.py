@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import operator
+from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -26,7 +27,7 @@ BEFORE_ALL = -(2**63)
 AFTER_ALL = 2**63 - 1
 
 _SLICES_PER_PARTITION = 4
-_MAX_SKETCH_ITEMS = 1_000_000
+_SAMPLE_ROWS_PER_SLICE = 25
 
 
 @dataclass(frozen=True)
@@ -39,22 +40,21 @@ class Timeline:
 
     @classmethod
     def of(cls, events: DataFrame, *keys: str) -> Timeline:
-        """Find the hot keys and the slice bounds in one pass, with sketches of fixed size.
+        """Find the hot keys and the slice bounds from a sample that does not grow with the data.
 
-        They affect only the balance of the work, so ``events`` may be a cheap stand-in for the
-        real rows, such as the raw log.
+        They affect only the balance of the work, never its result, so ``events`` may be a cheap
+        stand-in for the real rows, such as the raw log.
         """
         partitions = shuffle_partitions(events.sparkSession)
         slices = _SLICES_PER_PARTITION * partitions
-        tracked = F.lit(min(32 * partitions, _MAX_SKETCH_ITEMS))
-        total, frequent, quantiles = events.agg(
-            F.count("*"),
-            F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(2 * partitions), tracked),
-            F.percentile_approx("seq", [cut / slices for cut in range(1, slices)], 10 * slices),
-        ).first()
-        too_many = max(total / (2 * partitions), slices)
-        hot = tuple(key_hash for key_hash, count in frequent if count >= too_many)
-        return cls(keys, hot, tuple(sorted({float(seq) for seq in quantiles or ()})))
+        share = min(1.0, slices * _SAMPLE_ROWS_PER_SLICE / max(1, events.count()))
+        sample = events.select(F.xxhash64(*keys), "seq").sample(share, seed=0).collect()
+        too_many = max(len(sample) / (2 * partitions), slices * share)
+        sizes = Counter(key_hash for key_hash, _ in sample)
+        hot = sorted(key_hash for key_hash, size in sizes.items() if size >= too_many)
+        step = 1 + len(sample) // slices
+        cuts = sorted(float(seq) for _, seq in sample)[step::step]
+        return cls(keys, tuple(hot), tuple(dict.fromkeys(cuts)))
 
     def staged(self, events: DataFrame) -> DataFrame:
         """``events``, stored first if hot keys would have each pass compute them twice."""

@@ -16,7 +16,7 @@ from threadmill.sources.scratch import materialize
 _USER_COUNT_BITS = 13
 _AUDIENCE_BITS = 13
 
-_QUANTILE_ACCURACY = 5000
+_QUANTILE_ACCURACY = 2000
 _COMMUNITIES_PER_BLOCK = 32
 
 

@@ -20,6 +20,7 @@ from threadmill.operators.requests import (
     with_form_values,
     with_token,
 )
+from threadmill.session import shuffle_partitions
 from threadmill.sources.dataset import Dataset
 
 _REACTIONS = {"voted": VOTE, "commented": CREATE_COMMENT}
@@ -121,14 +122,20 @@ def post_view_conversion(spark: SparkSession, source: str, within_minutes: int =
 def approx_busiest_pages(spark: SparkSession, source: str, share: float = 0.001) -> DataFrame:
     """The paths that take at least ``share`` of all GET requests, as candidates for caching.
 
-    A frequent-items sketch counts them in one pass without shuffling any request. With 20 / share
-    counters it errs by less than a fifth of that share, so a cut at three quarters of it keeps
-    every path that reaches the share and none below half of it.
+    Each slice of the log is counted by a frequent-items sketch, and only the slices' leading paths
+    are shuffled and added up. At these sizes the sums err by less than a quarter of the share, so
+    a cut at three quarters of it keeps every path that reaches it and none below half of it.
     """
     pages = Dataset.open(spark, source).table("request_log").where("method = 'GET'")
-    listed, counters = math.ceil(2 / share), math.ceil(20 / share)
-    sketched = pages.selectExpr(
-        f"approx_top_k(path, {listed}, {counters}) AS busiest", "count(*) AS total_requests"
+    total = pages.count()
+    leading = f"approx_top_k(path, {math.ceil(10 / share)}, {math.ceil(20 / share)}) AS leaders"
+    return (
+        pages.withColumn("slice", F.spark_partition_id() % shuffle_partitions(spark))
+        .groupBy("slice")
+        .agg(F.expr(leading))
+        .selectExpr("inline(leaders) AS (path, requests)")
+        .groupBy("path")
+        .agg(F.sum("requests").alias("approx_requests"))
+        .where(F.col("approx_requests") >= 0.75 * share * total)
+        .withColumn("total_requests", F.lit(total).cast("long"))
     )
-    busiest = sketched.selectExpr("inline(busiest) AS (path, approx_requests)", "total_requests")
-    return busiest.where(F.col("approx_requests") >= F.col("total_requests") * (0.75 * share))

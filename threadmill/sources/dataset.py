@@ -107,20 +107,28 @@ class Dataset(Forum):
         there = self._at(target)
         if there.version:
             return there
-        borrowed = {
-            name: _Stored(table.parts, table.changed_in - self.version, table.home or self.location)
-            for name, table in self._tables.items()
-        }
-        return Dataset(self.spark, there.location, 0, borrowed, self._last_ids, {})
+        return Dataset(self.spark, there.location, 0, self._lent(self._tables), self._last_ids, {})
 
     def blank_at(self, target: str | None, overwrite: bool = False) -> Dataset:
-        """A data set without tables at ``target``, which must be unused unless ``overwrite``."""
+        """A fresh start at ``target`` that shares only this data set's logs and dictionary.
+
+        ``target`` must not hold a data set yet, unless ``overwrite`` is set.
+        """
         there = self._at(target)
         exported = {f"{name}.parquet" for name in TABLES}
         in_use = there.version or exported.intersection(files.names_in(self.spark, there.location))
         if in_use and not overwrite:
             raise FileExistsError(f"{there.location} already holds a data set")
-        return Dataset(self.spark, there.location, there.version, {}, {}, {})
+        shared = self._lent(name for name in SCHEMAS if name not in TABLES)
+        return Dataset(self.spark, there.location, there.version, shared, {}, {})
+
+    def _lent(self, names: Iterable[str]) -> dict[str, _Stored]:
+        """These tables as another data set refers to them. Their versions count back from 0."""
+        tables = {name: self._tables[name] for name in names}
+        return {
+            name: _Stored(table.parts, table.changed_in - self.version, table.home or self.location)
+            for name, table in tables.items()
+        }
 
     def _at(self, target: str | None) -> Dataset:
         return Dataset.open(self.spark, target or new_folder(self.spark).location)
@@ -208,7 +216,7 @@ class Dataset(Forum):
     def _write(self, change: Change) -> _Part:
         folder = f"{change.table}/{self.version + 1}-{files.unique_name()}"
         change.rows.write.partitionBy(*change.partition_by).parquet(f"{self.location}/{folder}")
-        schema = change.rows.schema.jsonValue()
+        schema = change.rows.schema.toNullable().jsonValue()
         return _Part([folder], schema, list(change.key), change.adds, bool(change.partition_by))
 
     def _last_id_after(self, name: str, changes: list[Change]) -> int:
@@ -220,8 +228,8 @@ class Dataset(Forum):
         return [f"{home or self.location}/{folder}" for folder in part.folders]
 
     def _read(self, part: _Part, home: str | None = None) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(part.schema))
-        return reader.parquet(*self._paths(part, home))
+        schema = StructType.fromJson(part.schema)
+        return self.spark.read.schema(schema).parquet(*self._paths(part, home)).to(schema)
 
 
 def _joined(parts: list[_Part]) -> list[_Part]:

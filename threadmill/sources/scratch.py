@@ -42,12 +42,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     A Parquet table is used rather than a checkpoint because later plans can prune its columns
     and choose their joins by its true size.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark)
+    return _store(rows, new_folder(rows.sparkSession))
+
+
+class LatestPass:
+    """Materializes the passes of an iteration, removing each once the next has been written."""
+
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        earlier, self._folder = self._folder, new_folder(rows.sparkSession)
+        stored = _store(rows, self._folder)
+        if earlier:
+            earlier.remove()
+        return stored
+
+
+def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
     rows.write.parquet(folder.location)
-    return spark.read.schema(rows.schema).parquet(folder.location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.location)
 
 
 @contextmanager

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,7 +14,6 @@ from threadmill.session import concurrently, shuffle_partitions
 from threadmill.sources import files
 from threadmill.sources.dataset import Dataset
 
-BACKFILL_BATCHES = 3
 _MIN_ROWS_PER_FILE = 5000
 
 
@@ -43,35 +41,33 @@ class Arrivals:
         return spark.read.schema(SCHEMAS[log]).parquet(f"{self.inbox}/{log}")
 
     @classmethod
-    def backfill(
-        cls, source: Dataset, logs: Sequence[str], inbox: str, batches: int = BACKFILL_BATCHES
-    ) -> Arrivals:
+    def backfill(cls, source: Dataset, logs: Sequence[str], inbox: str, batches: int) -> Arrivals:
         """Deliver stored logs to ``inbox``, unchanged and in order, unless they are there already.
 
         The order is given by the files' modification times, so the file system must keep those.
         """
-        sizes = concurrently(
-            source.spark, lambda log: _deliver(source.table(log), inbox, log, batches), logs
-        )
-        return cls(inbox, max(1, math.ceil(max(sizes) / batches)), complete=True)
-
-
-def _deliver(rows: DataFrame, inbox: str, log: str, batches: int) -> int:
-    """Write ``rows`` as files that are older the lower their first column is. Gives their number."""
-    spark, folder = rows.sparkSession, f"{inbox}/{log}"
-    if not files.exists(spark, folder):
-        draft = f"{inbox}/_{log}-{files.unique_name()}"
-        per_batch = min(1 + rows.count() // (batches * _MIN_ROWS_PER_FILE), shuffle_partitions(spark))
-        # Copies share their first column, so the split that they were read from spreads them.
-        ranges = rows.withColumn("_split", F.spark_partition_id())
-        ranges = ranges.repartitionByRange(batches * per_batch, rows.columns[0], "_split")
-        ranges.drop("_split").write.parquet(draft)
-        now = int(time.time())
-        for age, name in enumerate(reversed(_data_files(spark, draft))):
-            files.set_modified(spark, f"{draft}/{name}", 1000 * (now - age))
-        files.rename(spark, draft, folder)
-    return len(_data_files(spark, folder))
-
-
-def _data_files(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in files.names_in(spark, folder) if name.endswith(".parquet")]
+        spark = source.spark
+        longest = max(concurrently(spark, lambda log: source.table(log).count(), logs))
+        per_batch = min(1 + longest // (batches * _MIN_ROWS_PER_FILE), shuffle_partitions(spark))
+
+        def deliver(log: str) -> None:
+            if not files.exists(spark, f"{inbox}/{log}"):
+                draft = f"{inbox}/_{log}-{files.unique_name()}"
+                _write_in_order(source.table(log), draft, batches * per_batch)
+                files.rename(spark, draft, f"{inbox}/{log}")
+
+        concurrently(spark, deliver, logs)
+        return cls(inbox, per_batch, complete=True)
+
+
+def _write_in_order(rows: DataFrame, folder: str, file_count: int) -> None:
+    """Write ``rows`` as files that are the older the lower their first column is."""
+    spark = rows.sparkSession
+    # Copies share their first column, so the split that they were read from spreads them.
+    ranges = rows.withColumn("_split", F.spark_partition_id())
+    ranges = ranges.repartitionByRange(file_count, rows.columns[0], "_split")
+    ranges.drop("_split").write.parquet(folder)
+    written = [name for name in files.names_in(spark, folder) if name.endswith(".parquet")]
+    now = int(time.time())
+    for age, name in enumerate(reversed(written)):
+        files.set_modified(spark, f"{folder}/{name}", 1000 * (now - age))

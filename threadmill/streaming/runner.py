@@ -34,12 +34,15 @@ class LogStream:
         arrivals: Arrivals | None,
         name: str,
         logs: Sequence[str],
+        backfill_batches: int = 3,
     ) -> None:
         self._spark, self._name, self._logs = spark, name, logs
         self._origin = Dataset.open(spark, source)
         self._target = self._origin.continued_at(target).location
         self._home = f"{self._target}/_streams/{name}"
-        self._arrivals = arrivals or Arrivals.backfill(self._origin, logs, f"{self._home}/inbox")
+        self._arrivals = arrivals or Arrivals.backfill(
+            self._origin, logs, f"{self._home}/inbox", backfill_batches
+        )
 
     def tables(self) -> Dataset:
         """The latest version of the tables."""

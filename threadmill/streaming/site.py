@@ -41,7 +41,8 @@ def stream_site(
     batch only the posts that a batch touched are counted and rendered again. Returns what the
     front pages print.
     """
-    stream = LogStream(spark, source, target, arrivals, "site", ["request_log", "session_log"])
+    logs = ["request_log", "session_log"]
+    stream = LogStream(spark, source, target, arrivals, "site", logs, backfill_batches=2)
     emoji = EmojiDictionary(stream.tables().table("emoji_codes"))
 
     def serve(forum: Dataset, request_log: DataFrame, session_log: DataFrame) -> Dataset:
