@@ -63,7 +63,7 @@ def target(tmp_path) -> str:
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Plan as for large tables: nothing is broadcast by size, and no shuffle shrinks to one task."""
+    """Plan as for large tables: no broadcasts by size, and no shuffle shrunk to one task."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

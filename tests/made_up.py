@@ -21,8 +21,8 @@ _TEXT_PIECES = (
 )
 _URLS = (
     *("https://a.test/x", " HTTPS://A.test/x/ ", "https://a.test/x#top", "https://a.test/X"),
-    *("http://www.B.test:80?Q", "http://WWW.www.b.test", "http://É.test/", "http://www.", "http://"),
-    *("https://a.test/x/\n", "\thttp://a.test", "ftp://a.test", "", None),
+    *("http://www.B.test:80?Q", "http://WWW.www.b.test", "http://É.test/", "http://www."),
+    *("http://", "https://a.test/x/\n", "\thttp://a.test", "ftp://a.test", "", None),
 )
 _DIRECTIONS = ("1",) * 9 + ("-1",) * 6 + ("0", "+1", " -01 ", "-0", "2", "257", "1.0", "1\n", "")
 
@@ -151,7 +151,8 @@ class _Maker:
             clock += timedelta(minutes=self.sometimes(0.03, 250, self.chance.choice((0, 0, 5))))
             late = timedelta(minutes=self.sometimes(0.05, self.chance.randrange(3000), 0))
             fraction = timedelta(microseconds=self.chance.choice((0, 0, 1, 999_999)))
-            arrival = {"seq": seq, "ts": self.sometimes(0.02, _STORED_TIMES[1], clock - late) + fraction}
+            time = self.sometimes(0.02, _STORED_TIMES[1], clock - late)
+            arrival = {"seq": seq, "ts": time + fraction}
             (name,) = self.chance.choices(list(makers), weights=(50, 9, 22, 16, 3))
             logs[name].append({**arrival, **makers[name]()})
             kind = {"/auth/login": "login", "/logout": "logout"}.get(logs[name][-1].get("path"))
@@ -175,14 +176,16 @@ class _Maker:
     def submission(self) -> dict:
         kind = self.chance.choice(("user", "user", "community", "post", "comment", "poll"))
         names = {column: self.sometimes(0.05, None, self.name()) for column in ("username", "name")}
-        return {"kind": kind, **names, "description": self.text(1000), **self.comment(), **self.post()}
+        description = self.text(1000)
+        return {"kind": kind, **names, "description": description, **self.comment(), **self.post()}
 
     def deletion(self) -> dict:
-        ids = {
-            f"{kind}_id": self.sometimes(0.05, None, first + self.chance.randrange(2, 2 * _STORED[kind]))
-            for kind, first in _FIRST_ID.items()
-        }
-        return {"kind": self.chance.choice(("user",) * 6 + ("post",) * 3 + ("community", "vote")), **ids}
+        order = {}
+        for kind, first in _FIRST_ID.items():
+            any_but_hot = first + self.chance.randrange(2, 2 * _STORED[kind])
+            order[f"{kind}_id"] = self.sometimes(0.05, None, any_but_hot)
+        kinds = ("user",) * 6 + ("post",) * 3 + ("community", "vote")
+        return {"kind": self.chance.choice(kinds), **order}
 
     def number_text(self, kind: str) -> str:
         number = self.reference(kind)

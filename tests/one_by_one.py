@@ -19,7 +19,12 @@ _LIMITS = {
     "text": 10000,
 }
 _PARENTS = {"user_id": "users", "community_id": "communities", "post_id": "posts"}
-_TABLE_OF = {"user": "users", "community": "communities", "post": "posts", "comment": "post_comments"}
+_TABLE_OF = {
+    "user": "users",
+    "community": "communities",
+    "post": "posts",
+    "comment": "post_comments",
+}
 
 
 def _has_broken_escape(text: str) -> bool:
@@ -59,8 +64,9 @@ def rendered(text: str | None) -> str | None:
     html = ""
     for paragraph in re.split("\n{2,}", escaped(text.replace("\r\n", "\n"))):
         parts = re.split("`([^`\n]+)`", paragraph.strip(" \n"))
-        inline = [f"<code>{part}</code>" if i % 2 else _inline(part) for i, part in enumerate(parts)]
-        html += f"<p>{''.join(inline)}</p>\n" if parts != [""] else ""
+        parts[0::2] = map(_inline, parts[0::2])
+        parts[1::2] = (f"<code>{code}</code>" for code in parts[1::2])
+        html += f"<p>{''.join(parts)}</p>\n" if parts != [""] else ""
     return html
 
 
@@ -111,9 +117,12 @@ class Site:
         return [{column: row[column] for column in columns} for row in self.tables[table].values()]
 
     def find(self, table: str, column: str, value: str | None) -> dict | None:
-        same = (lambda text: text) if column == "token" else folded
-        rows = (row for _, row in sorted(self.tables[table].items()) if row[column] is not None)
-        return next((row for row in rows if value is not None and same(row[column]) == same(value)), None)
+        """The row with the lowest id that has this token, or a matching name."""
+        key = str if column == "token" else folded
+        for _, row in sorted(self.tables[table].items()):
+            if None not in (value, row[column]) and key(value) == key(row[column]):
+                return row
+        return None
 
     def _check_parents(self, row: dict) -> None:
         for column, parent in _PARENTS.items():
@@ -127,7 +136,8 @@ class Site:
         if any(len(row.get(column) or "") > limit for column, limit in _LIMITS.items()):
             raise Refused("too_long")
         self._check_parents(row)
-        if any(self.find(table, key, row[key]) for key in ("username", "name", "token") if key in row):
+        unique_columns = row.keys() & {"username", "name", "token"}
+        if any(self.find(table, column, row[column]) for column in unique_columns):
             raise Refused("duplicate")
         self.last_ids[table] += 1
         time = (values["ts"] or datetime(2024, 7, 15)).replace(microsecond=0)
@@ -212,7 +222,8 @@ class Site:
             number = integer_of(form.get(field))
             row[column] = form.get(field) if number is None else number
         if request["path"] == "/vote":
-            return self.vote({**row, "community_id": None, "vote_direction": form.get("voteDirection")})
+            row.update(community_id=None, vote_direction=form.get("voteDirection"))
+            return self.vote(row)
         if request["path"] == "/createComment":
             return self.insert("post_comments", row)
         if not form.get("communityId"):

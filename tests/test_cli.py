@@ -19,7 +19,8 @@ def test_options_reach_the_query(spark, awkward, target):
 
 def test_a_stream_takes_options_for_its_arrivals():
     options = build_parser().parse_args(["stream_votes", "in", "--inbox", "box", "--complete"])
-    assert vars(options) == {"query": "stream_votes", "source": "in", "inbox": "box", "complete": True}
+    expected = {"query": "stream_votes", "source": "in", "inbox": "box", "complete": True}
+    assert vars(options) == expected
 
 
 @pytest.mark.parametrize(

@@ -15,6 +15,7 @@ from tests.helpers import assert_matches_sql, bag, frame, write_export
 from threadmill.jobs.datasets import compact_tables, create_dataset, jdbc_tables, load_snapshot
 from threadmill.jobs.deletions import delete_cascade, delete_users
 from threadmill.jobs.requests import login_requests
+from threadmill.jobs.sessions import delete_sessions
 from threadmill.jobs.submissions import insert_posts, insert_users
 from threadmill.jobs.votes import TALLIES, TALLY_INPUTS, refresh_tallies, upsert_votes
 from threadmill.operators.votes import COUNTS
@@ -64,6 +65,11 @@ def test_a_stopped_run_leaves_the_previous_version(spark, forum):
     assert bag(Dataset.open(spark, forum.location).table("pages")) == bag([(1, "old")])
 
 
+def test_an_export_at_the_target_is_continued_and_not_hidden(spark, awkward, tmp_path):
+    export = write_export(tmp_path, sessions=[{"id": 1, "token": "never logged out"}])
+    assert bag(delete_sessions(spark, awkward, export)) == bag([(1, None, "never logged out")])
+
+
 def test_the_second_of_two_writers_fails(spark, forum):
     forum.commit([replace("pages", notes(spark, (1, "first")))])
     with pytest.raises(FileExistsError):
@@ -78,7 +84,8 @@ def test_no_id_is_given_again_after_a_deletion(spark, tmp_path, target):
     }
     deleted = str(tmp_path / "deleted")
     delete_users(spark, write_export(tmp_path / "export", **tables), deleted)
-    assert bag(insert_users(spark, deleted, target).select("outcome", "id")) == bag([("accepted", 10)])
+    (inserted,) = insert_users(spark, deleted, target).collect()
+    assert (inserted.outcome, inserted.id) == ("accepted", 10)
 
 
 def test_tallies_are_recounted_once_another_job_has_changed_votes(spark, awkward, target):
@@ -124,13 +131,17 @@ def test_a_snapshot_is_loaded_once_and_no_reference_dangles(spark, awkward, targ
     assert_matches_sql(load_snapshot(spark, awkward, target), awkward, "load_snapshot")
     assert Dataset.open(spark, target).version == 1
     assert {row.dangling_rows for row in check_foreign_keys(spark, target).collect()} == {0}
+    assert Dataset.open(spark, target).table("emoji_codes").count() == 2
 
 
 @pytest.mark.parametrize(
     ("columns", "complaint"),
     [
         ({"id": [1], "user_id": [1]}, "sessions.token should be string but is missing"),
-        ({"id": ["1"], "user_id": [1], "token": ["t"]}, "sessions.id should be bigint but is string"),
+        (
+            {"id": ["1"], "user_id": [1], "token": ["t"]},
+            "sessions.id should be bigint but is string",
+        ),
     ],
 )
 def test_a_snapshot_with_wrong_columns_is_not_loaded(spark, tmp_path, target, columns, complaint):
@@ -178,7 +189,8 @@ def test_a_database_with_its_own_names_is_read_in_parallel(spark, forum):
 def test_connection_settings_become_a_url():
     # The credentials are made up for this test.
     login = {"user": "reader", "password": "made-up"}
-    database = Database.of({"engine": "mysql", "host": "db.test", "port": 3306, "database": "f", **login})
+    address = {"engine": "mysql", "host": "db.test", "port": 3306, "database": "f"}
+    database = Database.of({**address, **login})
     assert (database.url, database.properties) == ("jdbc:mysql://db.test:3306/f", login)
     assert "made-up" not in repr(database)
 

@@ -25,7 +25,7 @@ PLACED = "votes v JOIN posts p ON p.id = v.post_id JOIN communities c ON c.id =
 
 @pytest.fixture(scope="module")
 def crowd(tmp_path_factory):
-    """One post per community, voted on by overlapping ranges of users. The last has no community."""
+    """A post per community, and one without, voted on by overlapping ranges of users."""
     chance = random.Random(7)
     audiences = [range(60_000), range(20_000, 80_000), range(500, 60_000), range(-9, 0), range(99)]
     return write_export(
@@ -43,14 +43,18 @@ def crowd(tmp_path_factory):
             for user in users
         ],
         request_log=[
-            {"method": chance.choice(("GET",) * 9 + ("POST",)), "path": f"/{int(1e8 ** chance.random())}"}
+            {
+                "method": chance.choice(("GET",) * 9 + ("POST",)),
+                "path": f"/{int(1e8 ** chance.random())}",
+            }
             for _ in range(150_000)
         ],
     )
 
 
 def test_busiest_pages(spark, crowd):
-    true = dict(run_sql(crowd, "SELECT path, count(*) FROM request_log WHERE method = 'GET' GROUP BY 1"))
+    counted = "SELECT path, count(*) FROM request_log WHERE method = 'GET' GROUP BY path"
+    true = dict(run_sql(crowd, counted))
     total = sum(true.values())
     rows = approx_busiest_pages(spark, crowd).collect()
     assert {path for path in true if true[path] >= total / 1000} <= {row.path for row in rows}
@@ -87,7 +91,8 @@ def test_vote_delay(spark, crowd):
 
 
 def test_audience_overlap(spark, crowd):
-    listed = f"SELECT c.id, list(v.user_id) FROM {PLACED} WHERE abs(vote_direction) = 1 GROUP BY ALL"
+    listed = f"""SELECT c.id, list(v.user_id) FROM {PLACED}
+                 WHERE abs(vote_direction) = 1 GROUP BY ALL"""
     voters = {community: set(ids) for community, ids in run_sql(crowd, listed)}
     true = {
         (a, b): len(voters[a] & voters[b]) / len(voters[a] | voters[b])

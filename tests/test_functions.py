@@ -63,7 +63,8 @@ def test_emoji_from_a_dictionary_of_any_size(spark, max_inline_bytes):
     codes = frame(spark, "code string, emoji string", EMOJI.items())
     rows = frame(spark, "id int, text string", enumerate(texts))
     rows = EmojiDictionary(codes, max_inline_bytes).attach(rows, "text", ["id"])
-    result = rows.select("id", replace_emoji(rows.text, rows.emoji), count_emoji(rows.text, rows.emoji))
+    text, emoji = rows["text"], rows["emoji"]
+    result = rows.select("id", replace_emoji(text, emoji), count_emoji(text, emoji))
     assert bag(result) == bag((id_, *with_emoji(text, EMOJI)) for id_, text in enumerate(texts))
 
 
@@ -81,7 +82,8 @@ def test_cookies(spark, cookies):
 
 
 def test_integer_text(spark):
-    texts = ["7", " +07 ", "-0", "0" * 30 + "1", str(2**63 - 1), "1.0", "1 1", "\t1", "1\n", "１", ""]
+    texts = ["7", " +07 ", "-0", "0" * 30 + "1", str(2**63 - 1)]
+    texts += ["1.0", "1 1", "\t1", "1\n", "１", ""]
     assert apply(spark, parse_integer, texts) == [integer_of(text) for text in texts]
     assert apply(spark, parse_integer, [str(2**63), None]) == [None, None]
     assert apply(spark, parse_direction, ["+1", "-01", "-0", "2", "257"]) == [1, -1, 0, None, None]

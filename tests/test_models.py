@@ -120,9 +120,9 @@ def test_audiences_are_tight_and_distances_are_true(spark, source):
     rows = cluster_users(spark, source).collect()
     assert bag(row[:2] for row in rows) == bag((user, len(given)) for user, given in voters.items())
 
-    profiles = np.array(
-        [np.bincount([c for _, c in voters[row.user_id]], minlength=201) / row.upvote_count for row in rows]
-    )
+    upvoted_in = [[community for _, community in voters[row.user_id]] for row in rows]
+    width = max(map(max, upvoted_in)) + 1
+    profiles = np.array([np.bincount(ids, minlength=width) / len(ids) for ids in upvoted_in])
     names, clusters = np.unique([row.cluster_id for row in rows], return_inverse=True)
     means = np.array([profiles[clusters == index].mean(axis=0) for index in range(len(names))])
     distances = np.linalg.norm(profiles[:, None] - means, axis=2)

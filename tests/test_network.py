@@ -55,7 +55,8 @@ def test_user_influence(spark, source):
 
 def test_page_rank_down_a_long_chain_behind_a_hub(spark):
     edges = [(fan, 0, 1) for fan in range(25, 300)] + [(*link, 3) for link in pairwise(range(25))]
-    ranks = page_rank(spark.range(301), frame(spark, "src long, dst long, weight long", edges), 0.85, 0.001)
+    rows = frame(spark, "src long, dst long, weight long", edges)
+    ranks = page_rank(spark.range(301), rows, damping=0.85, tolerance=0.001)
     assert dict(ranks.collect()) == pytest.approx(exact_page_rank(range(301), edges), rel=0.001)
 
 
@@ -101,7 +102,8 @@ def test_a_tail_unravels_down_to_the_core(spark):
 def test_related_posts_are_exact_with_prolific_users(spark, prolific_users):
     chance, fans = random.Random(6), defaultdict(set)
     for user in range(300):
-        for post in chance.sample(range(150), 130 if user < prolific_users else chance.randrange(9)):
+        upvotes = 130 if user < prolific_users else chance.randrange(9)
+        for post in chance.sample(range(150), upvotes):
             fans[post].add(user)
     expected = []
     for post, own in fans.items():

@@ -45,7 +45,7 @@ def test_looking_back_and_ahead(spark, events, sliced):
     rows = timeline.sum_before(rows, {"total": F.col("value")})
 
     def expected(key, seq, value):
-        values = [(at, number) for owner, at, number in events if owner == key and number is not None]
+        values = [event[1:] for event in events if event[0] == key and event[2] is not None]
         before = [number for at, number in values if at < seq]
         following = next((number for at, number in values if at > seq), None)
         previous, total = (before[-1], sum(before)) if before else (None, None)

@@ -108,9 +108,8 @@ def test_deleting_a_user_changes_other_peoples_scores(spark, worked, target):
 
 
 def test_all_texts_are_rendered_and_expanded(spark, awkward, emoji):
-    texts = run_sql(
-        awkward, "SELECT 'post', id, title FROM posts UNION SELECT 'comment', id, text FROM post_comments"
-    )
+    texts = run_sql(awkward, "SELECT 'post', id, title FROM posts")
+    texts += run_sql(awkward, "SELECT 'comment', id, text FROM post_comments")
     assert bag(render_markup(spark, awkward)) == bag((*key, rendered(text)) for *key, text in texts)
     expanded = [(*key, *with_emoji(text, emoji)) for *key, text in texts]
     assert bag(expand_emoji(spark, awkward)) == bag(expanded)
@@ -133,16 +132,15 @@ def test_comments_of_requested_posts(spark, awkward, awkward_rows, emoji):
 
 def test_front_pages(spark, awkward, emoji, target):
     ranked = """
-        SELECT page, '{method}', row_number() OVER (PARTITION BY page ORDER BY {key} DESC, id DESC) AS rank,
-               id, printf('Score: %d Upvotes: %d Downvotes: %d', vote_score, num_upvotes, num_downvotes),
-               title
-        FROM (SELECT *, unnest(['/', '/r/' || community_name]) AS page FROM {views})
+        SELECT page, row_number() OVER (PARTITION BY page ORDER BY $key DESC, id DESC) AS rank,
+               id, title, vote_score, num_upvotes, num_downvotes
+        FROM (SELECT *, unnest(['/', '/r/' || community_name]) AS page FROM {{post_views}})
         QUALIFY rank <= 25"""
-    views = expand("{{post_views}}")
+    line = "Score: {} Upvotes: {} Downvotes: {}"
     expected = [
-        (*row, html(title, emoji), line)
+        (page, method, rank, id_, html(title, emoji), line.format(*counts))
         for method, key in {"new": "created_at", "top": "vote_score", "hot": "hot_score"}.items()
-        for *row, line, title in run_sql(awkward, ranked.format(method=method, key=key, views=views))
+        for page, rank, id_, title, *counts in run_sql(awkward, expand(ranked.replace("$key", key)))
     ]
     assert bag(publish_front_pages(spark, awkward, target)) == bag(expected)
     folders = {folder.name for folder in Path(target).glob("front_pages/*/sort_method=*")}

@@ -25,7 +25,7 @@ def test_supplied_requests(spark, data_dir, target):
     source = data_dir / "sf0.001"
     site, outcomes = serve_requests(read_export(source))
     result = replay_request_log(spark, str(source), target)
-    assert bag(result) == bag((seq, path, how == "accepted", id_) for seq, path, how, id_ in outcomes)
+    assert bag(result) == bag((*row, outcome == "accepted", id_) for *row, outcome, id_ in outcomes)
     forum = Dataset.open(spark, target)
     assert set(TABLES) <= set(forum.own_tables)
     assert_same_tables(forum, site)
@@ -59,7 +59,9 @@ def test_each_deletion_hands_a_name_and_a_token_to_the_next_user(spark, tmp_path
             for seq, _ in turns
             for retry in (0, 1)
         ],
-        session_log=[{"seq": seq + 2, "kind": "login", "token": "t", "user_id": u} for seq, u in turns],
+        session_log=[
+            {"seq": seq + 2, "kind": "login", "token": "t", "user_id": user} for seq, user in turns
+        ],
         deletions=[{"seq": seq + 3, "kind": "user", "user_id": user} for seq, user in turns[:2]],
     )
     site, outcomes = apply_change_logs(read_export(source))
@@ -78,7 +80,8 @@ def test_submissions_may_refer_to_earlier_ones(spark, awkward, awkward_rows, tar
 
 def test_logouts_end_only_live_sessions_of_known_users(spark, awkward, awkward_rows, target):
     site, outcomes = Site(awkward_rows), []
-    logouts = [r for r in awkward_rows["request_log"] if (r["method"], r["path"]) == ("GET", "/logout")]
+    requests = awkward_rows["request_log"]
+    logouts = [row for row in requests if (row["method"], row["path"]) == ("GET", "/logout")]
     logins = [row for row in awkward_rows["session_log"] if row["kind"] == "login"]
     for row in sorted(in_order(logouts) + in_order(logins), key=lambda row: row["seq"]):
         if "kind" in row:

@@ -89,9 +89,15 @@ def test_rows_in_any_order_across_a_crash(
 
 @pytest.mark.parametrize(
     ("stream", "log"),
-    [(stream_ingest, "submissions"), (stream_signups, "request_log"), (stream_sessions, "session_log")],
+    [
+        (stream_ingest, "submissions"),
+        (stream_signups, "request_log"),
+        (stream_sessions, "session_log"),
+    ],
 )
-def test_a_restart_ignores_rows_delivered_again(spark, awkward, awkward_rows, target, inbox, stream, log):
+def test_a_restart_ignores_rows_delivered_again(
+    spark, awkward, awkward_rows, target, inbox, stream, log
+):
     rows = in_order(awkward_rows[log])
     inbox.deliver(log, rows[: len(rows) // 2])
     stream(spark, awkward, target, inbox.arrivals())
@@ -123,7 +129,9 @@ def test_an_empty_inbox_gives_empty_tables(spark, awkward, target, inbox):
     assert stream_threads(spark, awkward, target, inbox.arrivals()).isEmpty()
 
 
-def test_the_streamed_site_equals_a_replay_and_a_fresh_publication(spark, awkward, awkward_rows, tmp_path):
+def test_the_streamed_site_equals_a_replay_and_a_fresh_publication(
+    spark, awkward, awkward_rows, tmp_path
+):
     target, fresh = str(tmp_path / "site"), str(tmp_path / "fresh")
     stream_site(spark, awkward, target)
     site = Dataset.open(spark, target)

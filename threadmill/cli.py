@@ -57,7 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     query, output = catalog()[options.pop("query")], options.pop("output", None)
-    arriving = {each.name: options.pop(each.name) for each in fields(Arrivals) if each.name in options}
+    settings = [setting.name for setting in fields(Arrivals)]
+    arriving = {name: options.pop(name) for name in settings if name in options}
     if arriving:
         if "inbox" not in arriving:
             parser.error("options for arriving files need --inbox")

@@ -4,7 +4,7 @@ from datetime import datetime
 
 PAGE_SIZE = 25
 
-# Queries never read the clock, so that a rerun gives the same result. These stand in for "now"
-# where the caller names no time: when the tables were exported, and when their logs end.
+# These stand in for "now" where the caller names no time, so that a rerun gives the same result:
+# when the tables were exported, and when their logs end. Only an endless stream reads the clock.
 EXPORT_TIME = datetime(2024, 7, 1)
 LOG_END = datetime(2024, 7, 15)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from threadmill.operators.constraints import accepted, refused, with_outcome
+from threadmill.operators.joins import splittable
 from threadmill.operators.requests import FORM_FIELDS
 from threadmill.schema import BIGINT, LOGS, TEXT, TIME, struct_of
 from threadmill.sources.changes import Change, append
@@ -67,11 +68,12 @@ class Journal:
 def without_seen(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """The rows whose ``seq`` is not in ``seen``.
 
-    Only the part of ``seen`` from the lowest seq of ``rows`` on is read, so a batch of fresh
-    rows does not pay for the length of the history.
+    ``seen`` is read only from the lowest seq of ``rows`` on, and is cut down to their seqs before
+    it is shuffled, so a small batch does not pay for the length of the history.
     """
-    lowest = rows.agg(F.min("seq")).first()[0]
-    return rows.join(seen.where(F.col("seq") >= F.lit(lowest)), "seq", "left_anti")
+    recent = seen.where(F.col("seq") >= F.lit(rows.agg(F.min("seq")).first()[0]))
+    repeated = recent.join(rows.select("seq").distinct(), "seq", "left_semi")
+    return rows.join(splittable(repeated), "seq", "left_anti")
 
 
 def _journal_of(log: str, **results: DataType) -> Journal:

@@ -45,21 +45,26 @@ def land_request_files(spark: SparkSession, source: str, target: str) -> DataFra
     table, quarantine = f"{target}/request_log.parquet", f"{target}/unreadable_lines.parquet"
     with scratch_scope():
         parsed = materialize(_parse(spark.read.text(source)))
-
-        requests = parsed.where("line IS NULL").select("request.*").drop("unparsed")
-        requests = requests.withColumn("day", F.col("ts").cast("date"))
-        first_day, last_day = requests.agg(F.min("day"), F.max("day")).first()
-        landed = _read(spark, table, _LANDED).where(F.col("day").between(first_day, last_day))
-        fresh = requests.distinct().join(landed, "seq", "left_anti")
-        fresh.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(table)
-
-        unreadable = parsed.where("line IS NOT NULL").groupBy("file", "line")
-        unreadable = unreadable.agg(F.count("*").alias("copies"))
-        known = _read(spark, quarantine, _QUARANTINED)
-        unreadable.join(known, ["file", "line"], "left_anti").write.mode("append").parquet(quarantine)
+        _land(parsed.where("line IS NULL").select("request.*").drop("unparsed"), table)
+        _set_aside(parsed.where("line IS NOT NULL"), quarantine)
     return _summary(_read(spark, table, _LANDED), _read(spark, quarantine, _QUARANTINED))
 
 
+def _land(requests: DataFrame, folder: str) -> None:
+    dated = requests.withColumn("day", F.col("ts").cast("date"))
+    first_day, last_day = dated.agg(F.min("day"), F.max("day")).first()
+    landed = _read(requests.sparkSession, folder, _LANDED)
+    same_days = landed.where(F.col("day").between(first_day, last_day))
+    fresh = dated.distinct().join(same_days, "seq", "left_anti")
+    fresh.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(folder)
+
+
+def _set_aside(lines: DataFrame, folder: str) -> None:
+    counted = lines.groupBy("file", "line").agg(F.count("*").alias("copies"))
+    earlier = _read(lines.sparkSession, folder, _QUARANTINED)
+    counted.join(earlier, ["file", "line"], "left_anti").write.mode("append").parquet(folder)
+
+
 def _summary(landed: DataFrame, quarantined: DataFrame) -> DataFrame:
     days = landed.groupBy(F.col("day").cast("string").alias("bucket")).agg(
         F.count("*").alias("row_count"),

@@ -40,7 +40,10 @@ def _sparse_vectors(shares: DataFrame, dimensions: int) -> DataFrame:
 
 
 def _with_distance(members: DataFrame, shares: DataFrame) -> DataFrame:
-    """Start from the mean's squared length and correct it where the user has a share."""
+    """Start from the mean's squared length and correct it where the user has a share.
+
+    The two broadcast tables have one row per cluster.
+    """
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("size"))
     placed = shares.join(members, "user_id")
     totals = placed.groupBy("cluster_id", "community_id").agg(F.sum("share").alias("total"))
@@ -60,7 +63,8 @@ def cluster_users(
     spark: SparkSession, source: str, clusters: int = 12, min_upvotes: int = 5, seed: int = 1
 ) -> DataFrame:
     """Group regular voters into audiences by the share of their upvotes in each community."""
-    upvotes = visible_upvotes(Dataset.open(spark, source)).groupBy("user_id", "community_id").count()
+    forum = Dataset.open(spark, source)
+    upvotes = visible_upvotes(forum).groupBy("user_id", "community_id").count()
     shares = materialize(
         upvotes.withColumn("upvote_count", F.sum("count").over(Window.partitionBy("user_id")))
         .where(F.col("upvote_count") >= min_upvotes)

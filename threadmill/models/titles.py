@@ -54,7 +54,7 @@ def train(labelled: DataFrame) -> DataFrame:
 
 
 def suggest(posts: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``suggested_community_id`` and its ``confidence``. Each different title is judged once."""
+    """Add ``suggested_community_id`` and its ``confidence``. Equal titles are judged once."""
     titled = posts.withColumn("_title", F.coalesce("title", F.lit("")))
     words = F.explode(F.array_append(_words(F.col("_title")), _EVERY_TITLE)).alias("word")
     scores = (

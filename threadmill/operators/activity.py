@@ -36,7 +36,7 @@ def visible_upvotes(forum: Forum) -> DataFrame:
 
 def endorsements(forum: Forum) -> DataFrame:
     """Edges between existing users: ``src`` upvoted ``weight`` posts that ``dst`` wrote."""
-    authored = known(forum.posts, "user_id", forum.users).selectExpr("id AS post_id", "user_id AS dst")
+    authored = known(forum.posts.selectExpr("id AS post_id", "user_id AS dst"), "dst", forum.users)
     upvotes = forum.votes.where("vote_direction = 1").selectExpr("user_id AS src", "post_id")
     given = known(upvotes, "src", forum.users).join(authored, "post_id").where("src != dst")
     return given.groupBy("src", "dst").count().withColumnRenamed("count", "weight")

@@ -55,7 +55,7 @@ def judge_change_logs(forum: Forum, logs: ChangeLogs) -> tuple[ChangeLogs, dict[
         lambda: materialize(judge_votes(logs.vote_log, users, posts)),
         lambda: _judge_sessions(forum, logs.session_log, users),
     )
-    deleted = {kind: _dead(rows) for kind, rows in zip(DELETABLE_KINDS, (users, communities, posts))}
+    deleted = {"user": _dead(users), "community": _dead(communities), "post": _dead(posts)}
     inserts = [new_users, new_communities, new_posts, new_comments]
     judged = ChangeLogs(
         submissions=union_all([*inserts, _of_other_kinds(logs.submissions, *KINDS)]),
@@ -100,7 +100,9 @@ def _until_stable(
     """Judge under the releases that the last judgement implies, until the two agree.
 
     A release depends only on events before it. The first one that a pass gets wrong is therefore
-    right in the next, and the passes end at the one-by-one result.
+    right in the next, and the passes end at the one-by-one result. For names, each further pass
+    is owed to one that is given, freed and taken again within this batch, so a log with many of
+    those is best applied in shorter stretches.
     """
     assumed: list[DataFrame] = []
     while True:

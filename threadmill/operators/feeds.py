@@ -73,8 +73,9 @@ def with_scores(posts: DataFrame, tallies: DataFrame, as_of: datetime) -> DataFr
 def tally_table(forum: Forum) -> DataFrame:
     """Every post's ``COUNTS``, with all else that is needed to rank feeds without a join."""
     posts = forum.posts.selectExpr("id AS post_id", "community_id", "user_id", "created_at")
+    homes = forum.communities.selectExpr("id AS home")
     flagged = (
-        posts.join(forum.communities.selectExpr("id AS home"), F.expr("community_id = home"), "left")
+        posts.join(homes, F.expr("community_id = home"), "left")
         .join(forum.users.selectExpr("id AS author"), F.expr("user_id = author"), "left")
         .withColumn("visible", F.expr("home IS NOT NULL AND author IS NOT NULL"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from threadmill.session import shuffle_partitions
 
-_MORE_THAN_ANY_STAGE_HAS = 10_000_000
+_MORE_THAN_ANY_STAGE_HAS = 50_000_000
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -50,7 +50,8 @@ def front_pages(
 
 def thread_pages(forum: Forum, tallies: DataFrame, emoji: EmojiDictionary, size: int) -> DataFrame:
     """One document per visible post. Only the comments that a page shows are rendered."""
-    newest = emoji.render(newest_comments(forum.comments, forum.users, size), "text", "html", ["id"])
+    shown = newest_comments(forum.comments, forum.users, size)
+    newest = emoji.render(shown, "text", "html", ["id"])
     posts = emoji.render(all_post_views(forum, tallies), "title", "title_html", ["id"])
     threads = with_comments(posts, newest.select("*", _byline()), [*COMMENT_VIEW, "html", "byline"])
     return threads.select(*POST_VIEW, "title_html", _byline(), _score_line(), "comments")

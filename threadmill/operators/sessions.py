@@ -43,7 +43,7 @@ def session_users(sessions: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def check_signed_in(requests: DataFrame, sessions: DataFrame, users: DataFrame) -> DataFrame:
-    """Each request once, with the ``user_id`` of its stored session or a ``reason`` to refuse it."""
+    """Each request once, with its stored session's ``user_id`` or a ``reason`` to refuse it."""
     matched = requests.join(session_users(sessions, users), "token", "left")
     once = matched.groupBy(requests.columns).agg(F.min_by("user_id", "session_id").alias("user_id"))
     return refuse(once, no_token=F.expr("token IS NULL"), no_session=F.expr("user_id IS NULL"))
@@ -138,7 +138,7 @@ def session_spans(history: DataFrame, requests: DataFrame) -> DataFrame:
     odd while a session is live, and half of it numbers the session.
     """
     requests = requests.select("token", "seq").where("token IS NOT NULL")
-    changes = accepted(history).selectExpr("token", "seq", "ts", "claims", "user_id", "1L AS events")
+    changes = accepted(history).withColumn("events", F.lit(1))
     timeline = Timeline.of(union_all([requests, changes]), "token")
     events = union_all([requests.distinct(), changes])
     counted = timeline.sum_before(events, {"events": F.col("events")}, tie="claims")

@@ -75,8 +75,8 @@ def _overlapping_masks(masked: DataFrame, min_shared: int) -> DataFrame:
     """Each ``mask`` and ``other`` with enough ``shared`` bits, found under the lowest of those."""
     set_bits = f"filter(sequence(0, {_MASK_BITS - 1}), index -> getbit(mask, index) = 1)"
     by_bit = masked.select("mask").distinct().selectExpr("mask", f"explode({set_bits}) AS index")
-    sizes = by_bit.groupBy("index").agg(F.count("*").alias("group_size"))
-    pairs = tiled_pairs(by_bit.join(F.broadcast(sizes), "index"), ["index"], "mask", _BLOCK_SIZE)
+    one_row_per_bit = F.broadcast(by_bit.groupBy("index").agg(F.count("*").alias("group_size")))
+    pairs = tiled_pairs(by_bit.join(one_row_per_bit, "index"), ["index"], "mask", _BLOCK_SIZE)
     return (
         pairs.where("a.mask & b.mask & (shiftleft(1L, index) - 1) = 0")
         .selectExpr("a.mask", "b.mask AS other", "bit_count(a.mask & b.mask) AS shared")

@@ -57,6 +57,7 @@ def thread_summaries(comments: DataFrame, earlier: DataFrame | None, size: int)
         counts = counts.unionByName(touched.select("post_id", "comment_count"))
         candidates = candidates.unionByName(touched.select("post_id", F.inline("newest")))
     newest = F.sort_array(F.collect_list(F.struct("created_at", "id")), asc=False).alias("newest")
-    lists = top_per_group(candidates, ["post_id"], newest_first(), size).groupBy("post_id").agg(newest)
+    listed = top_per_group(candidates, ["post_id"], newest_first(), size)
+    lists = listed.groupBy("post_id").agg(newest)
     totals = counts.groupBy("post_id").agg(F.sum("comment_count").alias("comment_count"))
     return totals.join(lists, "post_id")

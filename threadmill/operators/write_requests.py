@@ -37,7 +37,7 @@ from threadmill.operators.sessions import (
     unsettled_history,
 )
 from threadmill.operators.timeline import Timeline
-from threadmill.schema import COMMENTS, POSTS, SESSIONS, USERS
+from threadmill.schema import COMMENTS, POSTS, SESSIONS, USERS, Table
 from threadmill.session import together
 from threadmill.sources.scratch import materialize
 
@@ -50,6 +50,11 @@ def _check_sender(attributed: DataFrame) -> DataFrame:
     return refuse(_check_body(with_form_values(attributed)), unauthorized=F.expr("user_id IS NULL"))
 
 
+def _numbered(forum: Forum, judged: DataFrame, table: Table) -> DataFrame:
+    """Assign ids without sorting the texts twice over: ``form`` still holds them."""
+    return assign_ids(judged.drop(*table.limits), forum.last_id(table.name))
+
+
 def judge_signups(forum: Forum, requests: DataFrame) -> DataFrame:
     """Judge decoded signups and give the accepted ones their user's ``id``."""
     named = _check_body(requests).withColumn("username", F.col("form.username"))
@@ -104,8 +109,8 @@ def judge_post_requests(forum: Forum, attributed: DataFrame) -> DataFrame:
         too_long=exceeds_limits(POSTS),
         unknown_parent=F.expr("community_id IS NULL"),
     )
-    judged = check_parents(judged.drop(*POSTS.limits), {"community_id": forum.communities})
-    return assign_ids(judged, forum.last_id(POSTS.name))
+    judged = check_parents(judged, {"community_id": forum.communities})
+    return _numbered(forum, judged, POSTS)
 
 
 def judge_comment_requests(forum: Forum, attributed: DataFrame, posts: DataFrame) -> DataFrame:
@@ -115,8 +120,8 @@ def judge_comment_requests(forum: Forum, attributed: DataFrame, posts: DataFrame
         too_long=exceeds_limits(COMMENTS),
         unknown_parent=F.expr("form.post_id IS NOT NULL AND post_id IS NULL"),
     )
-    judged = check_parents(judged.drop(*COMMENTS.limits), {"post_id": posts})
-    return assign_ids(judged, forum.last_id(COMMENTS.name))
+    judged = check_parents(judged, {"post_id": posts})
+    return _numbered(forum, judged, COMMENTS)
 
 
 def judge_all_requests(forum: Forum, request_log: DataFrame, session_log: DataFrame) -> DataFrame:
@@ -141,13 +146,13 @@ def judge_all_requests(forum: Forum, request_log: DataFrame, session_log: DataFr
     sessions, content = together(
         requests.sparkSession,
         lambda: number_sessions(history, forum.last_id(SESSIONS.name)),
-        lambda: _judge_content(forum, attribute(requests.where(is_route(*CONTENT_ROUTES)), history)),
+        lambda: _judge_content(forum, requests.where(is_route(*CONTENT_ROUTES)), history),
     )
     return union_all([signups, sessions, content])
 
 
-def _judge_content(forum: Forum, attributed: DataFrame) -> DataFrame:
-    sent = materialize(attributed)
+def _judge_content(forum: Forum, requests: DataFrame, history: DataFrame) -> DataFrame:
+    sent = materialize(attribute(requests, history))
     new_posts = judge_post_requests(forum, sent.where(is_route(CREATE_POST)))
     posts = lifetimes(forum.posts, new_posts)
     comments, votes = together(

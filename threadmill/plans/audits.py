@@ -18,7 +18,9 @@ from threadmill.sources.dataset import Dataset
 def check_columns(spark: SparkSession, source: str) -> DataFrame:
     """Every missing or overlong value among the submissions, column by column."""
     checks = [
-        _column_check(kind, table, column) for kind, table in KINDS.items() for column in table.limits
+        _column_check(kind, table, column)
+        for kind, table in KINDS.items()
+        for column in table.limits
     ]
     submissions = Dataset.open(spark, source).table("submissions")
     checked = submissions.select("seq", F.inline(F.array(*checks)))
@@ -68,7 +70,9 @@ def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     """For each foreign key, how many references are null and how many name no row."""
     forum = Dataset.open(spark, source)
     return union_all(
-        _audit_reference(forum, table, column) for table in TABLES.values() for column in table.parents
+        _audit_reference(forum, table, column)
+        for table in TABLES.values()
+        for column in table.parents
     )
 
 

@@ -72,7 +72,7 @@ def daily_top_feeds(
 
 
 def feeds_after_deletions(spark: SparkSession, source: str, size: int = PAGE_SIZE) -> DataFrame:
-    """Each community's top page once the deletions are carried out, beside the old scores and ranks.
+    """Each community's top page after the deletions, beside the old scores and ranks.
 
     An old rank may lie far down a large community. Instead of sorting the community, each of its
     posts is compared with the at most ``size`` listed ones, and those ahead are counted.

@@ -104,7 +104,9 @@ def post_view_conversion(spark: SparkSession, source: str, within_minutes: int =
 
     views = with_token(post_page_views(request_log)).select("seq", "ts", "token", "post_id", period)
     deadline = f"ts + INTERVAL {within_minutes} MINUTES"
-    followed = {name: F.expr(f"{name}_last > ts OR {name}_next <= {deadline}") for name in _REACTIONS}
+    followed = {
+        name: F.expr(f"{name}_last > ts OR {name}_next <= {deadline}") for name in _REACTIONS
+    }
     matched = views.where("token IS NOT NULL").distinct().join(reach, key, "left")
     per_post = (
         matched.withColumns(followed)

@@ -100,12 +100,12 @@ class Dataset(Forum):
         return cls(spark, location, version, tables, commit["last_ids"], commit["marks"])
 
     def continued_at(self, target: str | None) -> Dataset:
-        """The latest version at ``target`` or, if it has none, these tables as its start.
+        """The data set at ``target`` or, if there is none, these tables as its start.
 
         A table stays where it is until a commit changes it, and is then written to ``target``.
         """
         there = self._at(target)
-        if there.version:
+        if there._exists():
             return there
         return Dataset(self.spark, there.location, 0, self._lent(self._tables), self._last_ids, {})
 
@@ -115,9 +115,7 @@ class Dataset(Forum):
         ``target`` must not hold a data set yet, unless ``overwrite`` is set.
         """
         there = self._at(target)
-        exported = {f"{name}.parquet" for name in TABLES}
-        in_use = there.version or exported.intersection(files.names_in(self.spark, there.location))
-        if in_use and not overwrite:
+        if there._exists() and not overwrite:
             raise FileExistsError(f"{there.location} already holds a data set")
         shared = self._lent(name for name in SCHEMAS if name not in TABLES)
         return Dataset(self.spark, there.location, there.version, shared, {}, {})
@@ -133,6 +131,10 @@ class Dataset(Forum):
     def _at(self, target: str | None) -> Dataset:
         return Dataset.open(self.spark, target or new_folder(self.spark).location)
 
+    def _exists(self) -> bool:
+        exported = (f"{self.location}/{name}.parquet" for name in TABLES)
+        return self.version > 0 or any(files.exists(self.spark, table) for table in exported)
+
     @property
     def own_tables(self) -> list[str]:
         """The names of the tables that have been committed to this location."""
@@ -175,7 +177,7 @@ class Dataset(Forum):
                 raise ValueError(f"{name}.{column.name} should be {declared} but is {actual}")
 
     def stage(self, changes: Iterable[Change], marks: Mapping[str, int] | None = None) -> Dataset:
-        """Write ``changes`` and return the tables with them. Nobody else sees them before a commit."""
+        """Write ``changes`` and return the tables with them. Others see them after a commit."""
         by_table: dict[str, list[Change]] = {}
         for change in changes:
             by_table.setdefault(change.table, []).append(change)
@@ -195,8 +197,10 @@ class Dataset(Forum):
         marks = {**self.marks, **(marks or {})}
         return Dataset(self.spark, self.location, self.version, tables, last_ids, marks)
 
-    def commit(self, changes: Iterable[Change] = (), marks: Mapping[str, int] | None = None) -> Dataset:
-        """Make ``changes``, and all that were staged before, visible at once as the next version."""
+    def commit(
+        self, changes: Iterable[Change] = (), marks: Mapping[str, int] | None = None
+    ) -> Dataset:
+        """Make ``changes`` and all staged ones visible at once, as the next version."""
         staged = self.stage(changes, marks)
         state = {"tables": staged._tables, "last_ids": staged._last_ids, "marks": staged.marks}
         version = self.version + 1

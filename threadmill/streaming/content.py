@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.defaults import LOG_END, PAGE_SIZE
+from threadmill.defaults import PAGE_SIZE
 from threadmill.jobs.journal import REQUESTS, SUBMISSIONS
 from threadmill.jobs.requests import stage_signups
 from threadmill.jobs.submissions import stage_submissions
@@ -28,13 +27,16 @@ def stream_ingest(
     source: str,
     target: str | None = None,
     arrivals: Arrivals | None = None,
-    as_of: datetime = LOG_END,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Check and append submitted posts and comments, so a new post takes comments at once."""
     kinds = ("post", "comment")
     stream = LogStream(spark, source, target, arrivals, "ingest", ["submissions"])
-    forum = stream.run(partial(stage_submissions, kinds=kinds, as_of=as_of))
-    outcomes = SUBMISSIONS.outcomes(forum).where(F.col("kind").isin(*kinds))
+
+    def insert(forum: Dataset, submissions: DataFrame) -> Dataset:
+        return stage_submissions(forum, submissions, kinds, as_of or stream.now())
+
+    outcomes = SUBMISSIONS.outcomes(stream.run(insert)).where(F.col("kind").isin(*kinds))
     return outcomes.select("seq", "kind", "outcome", "id", "created_at")
 
 

@@ -68,7 +68,8 @@ def _user_traffic(forum: Dataset, attributed: DataFrame) -> DataFrame:
     )
     if forum.has(USER_TRAFFIC):
         senders = traffic.select("user_id").distinct()
-        traffic = traffic.unionByName(forum.table(USER_TRAFFIC).join(senders, "user_id", "left_semi"))
+        so_far = forum.table(USER_TRAFFIC).join(senders, "user_id", "left_semi")
+        traffic = traffic.unionByName(so_far)
     return traffic.groupBy("user_id").agg(
         F.sum("request_count").alias("request_count"),
         F.sum("write_count").alias("write_count"),

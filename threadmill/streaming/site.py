@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadmill.defaults import LOG_END, PAGE_SIZE
+from threadmill.defaults import PAGE_SIZE
 from threadmill.forum import Forum
 from threadmill.jobs.publishing import FRONT_PAGES, PUBLISHED_ORDERS, THREAD_PAGES, front_page_lines
 from threadmill.jobs.requests import judge_new_requests, request_changes
@@ -33,7 +33,7 @@ def stream_site(
     target: str | None = None,
     arrivals: Arrivals | None = None,
     size: int = PAGE_SIZE,
-    as_of: datetime = LOG_END,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Keep the six tables, the tallies, the feeds and the thread pages current from raw requests.
 
@@ -56,7 +56,7 @@ def stream_site(
         else:
             site = site.stage([replace(TALLIES, tally_table(site))])
             threads = replace(THREAD_PAGES, thread_pages(site, site.table(TALLIES), emoji, size))
-        scored = scores_from_table(site.table(TALLIES), as_of)
+        scored = scores_from_table(site.table(TALLIES), as_of or stream.now())
         feeds = front_pages(site, scored, emoji, PUBLISHED_ORDERS, size)
         return site.stage([threads, replace(FRONT_PAGES, feeds, ["sort_method"])])
 

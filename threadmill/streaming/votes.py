@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.defaults import LOG_END, PAGE_SIZE
+from threadmill.defaults import PAGE_SIZE
 from threadmill.jobs.votes import TALLIES, stage_tallied_votes, stage_votes
 from threadmill.operators.feeds import rank_feeds, scores_from_table
 from threadmill.operators.ranking import top_per_group
@@ -31,17 +31,18 @@ def stream_feed(
     target: str | None = None,
     arrivals: Arrivals | None = None,
     size: int = PAGE_SIZE,
-    as_of: datetime = LOG_END,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Keep the tallies and the top and hot pages current as votes are cast and changed."""
+    stream = LogStream(spark, source, target, arrivals, "feed", ["vote_log"])
 
     def count_and_publish(forum: Dataset, vote_log: DataFrame) -> Dataset:
         counted = stage_tallied_votes(forum, vote_log)
-        ranked = rank_feeds(scores_from_table(counted.table(TALLIES), as_of), ("top", "hot"), size)
+        scored = scores_from_table(counted.table(TALLIES), as_of or stream.now())
+        ranked = rank_feeds(scored, ("top", "hot"), size)
         pages = ranked.select("sort_method", "rank", "post_id", *COUNTS)
         return counted.stage([replace("feeds", pages)])
 
-    stream = LogStream(spark, source, target, arrivals, "feed", ["vote_log"])
     return stream.run(count_and_publish).table("feeds")
 
 
@@ -58,7 +59,8 @@ def stream_trending_posts(
 
     Spark's state store keeps the counts, with no watermark so that no late vote is lost, and
     emits those that a batch changed. Counts only grow, so the new leaders of a window are among
-    its old leaders and its changed posts.
+    its old leaders and its changed posts. Votes are checked against the users and posts that
+    exist when the job starts.
     """
     stream = LogStream(spark, source, target, arrivals, "trending", ["vote_log"])
     start = stream.tables()
@@ -84,11 +86,14 @@ def _window_counts(votes: DataFrame, window: str, slide: str) -> DataFrame:
     A stream cannot count distinct values directly. Each vote therefore states up to two facts,
     "this seq voted" and "this user upvoted", and the facts are counted once each.
     """
-    facts = "IF(direction = 1, map(false, seq, true, user_id), map(false, seq))"
+    facts = "explode(IF(direction = 1, map(false, seq, true, user_id), map(false, seq)))"
     return (
         votes.withColumn("window", F.window("ts", window, slide))
-        .selectExpr("window.start AS window_start", "post_id", f"explode({facts}) AS (is_user, who)")
+        .selectExpr("window.start AS window_start", "post_id", f"{facts} AS (is_user, who)")
         .dropDuplicates()
         .groupBy("window_start", "post_id")
-        .agg(F.expr("count_if(is_user) AS upvoters"), F.expr("count_if(NOT is_user) AS vote_events"))
+        .agg(
+            F.expr("count_if(is_user) AS upvoters"),
+            F.expr("count_if(NOT is_user) AS vote_events"),
+        )
     )
