@@ -15,7 +15,7 @@ from tests.one_by_one import escaped, form_of, integer_of, rendered, token_of, w
 from threadmill.functions.links import canonical_link, link_host
 from threadmill.functions.markup import count_emoji, escape_html, render_markdown, replace_emoji
 from threadmill.functions.times import hour_start, whole_seconds
-from threadmill.functions.values import parse_direction, parse_integer
+from threadmill.functions.values import name_key, parse_direction, parse_integer
 from threadmill.functions.web import form_fields, form_map, session_token
 from threadmill.operators.rendering import EmojiDictionary
 
@@ -89,6 +89,20 @@ def test_integer_text(spark):
     assert apply(spark, parse_direction, ["+1", "-01", "-0", "2", "257"]) == [1, -1, 0, None, None]
 
 
+def test_names_match_regardless_of_case_accents_and_trailing_spaces_only(spark):
+    alike = [
+        ["Renée", "RENEE  ", "rene\u0301e"],
+        ["İpek", "ipek"],
+        ["Việt", "viet"],
+        ["ΟΔΌΣ", "οδος", "οδοσ"],
+        ["Ёж", "еж"],
+        ["", " "],
+    ]
+    assert [len(set(apply(spark, name_key, names))) for names in alike] == [1] * len(alike)
+    unlike = ["ab", " ab", "a b", "a\u00a0b", "ab\t", "a_b", "か", "が"]
+    assert len(set(apply(spark, name_key, unlike))) == len(unlike)
+
+
 def test_links(spark):
     urls = [" HTTP://WWW.É.Test:80/Path/#top ", "https://?q", "mailto:a@b.test"]
     assert apply(spark, canonical_link, urls) == ["http://www.É.test:80/Path", "https://?q", None]

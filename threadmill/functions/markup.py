@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
 
 _CODE_SPAN = r"`([^`\n]+)`"
+# In the order of application: the text without which a rule cannot match, its pattern, its HTML.
 _INLINE_RULES = (
-    (r"\*\*([^*\n]+)\*\*", "<strong>$1</strong>"),
-    (r"\*([^*\n]+)\*", "<em>$1</em>"),
-    (r"~~([^~\n]+)~~", "<del>$1</del>"),
-    (r"\[([^\[\]\n]+)\]\((https?://[^ \n<()]*)\)", '<a href="$2">$1</a>'),
+    ("**", r"\*\*([^*\n]+)\*\*", "<strong>$1</strong>"),
+    ("*", r"\*([^*\n]+)\*", "<em>$1</em>"),
+    ("~~", r"~~([^~\n]+)~~", "<del>$1</del>"),
+    ("](", r"\[([^\[\]\n]+)\]\((https?://[^ \n<()]*)\)", '<a href="$2">$1</a>'),
 )
 # The look-behind tries each run of white space once, which keeps long runs linear.
 _PARAGRAPH_BREAK = r"(?<![ \n])[ \n]*\n\n[ \n]*"
@@ -44,8 +45,9 @@ def render_markdown(text: Column) -> Column:
 
 def _render_stretch(stretch: Column) -> Column:
     rendered = stretch
-    for pattern, html in _INLINE_RULES:
-        rendered = F.regexp_replace(rendered, pattern, html)
+    for marker, pattern, html in _INLINE_RULES:
+        rewritten = F.regexp_replace(rendered, pattern, html)
+        rendered = F.when(stretch.contains(marker), rewritten).otherwise(rendered)
     return F.when(stretch.startswith("<code>"), stretch).otherwise(rendered)
 
 

@@ -19,7 +19,8 @@ def moment(value: datetime) -> Column:
 
 def whole_seconds(time: Column) -> Column:
     """``time`` without its fraction of a second."""
-    return time - F.make_dt_interval(secs=F.date_part(F.lit("SECOND"), time) % 1)
+    origin = moment(datetime.min)
+    return F.timestamp_add("SECOND", seconds_between(origin, time), origin)
 
 
 def seconds_between(start: Column, end: Column) -> Column:

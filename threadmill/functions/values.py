@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
+_COMBINING_ACCENT = r"[\u0300-\u036f]"
 
 
 def parse_integer(text: Column) -> Column:
@@ -20,5 +25,22 @@ def parse_direction(text: Column) -> Column:
 
 
 def name_key(name: Column) -> Column:
-    """A name that joins and groups regardless of case, accents and trailing spaces."""
-    return F.collate(F.rtrim(name), "UNICODE_CI_AI")
+    """A name in lower case without accents or trailing spaces, to join and group by.
+
+    A collation could compare names this way too, but Spark can neither hash nor broadcast a join
+    on collated text, so every lookup would shuffle and sort all stored names.
+    """
+    lowered = F.lower(F.rtrim(name))
+    plain = F.translate(F.regexp_replace(lowered, _COMBINING_ACCENT, ""), *_plain_letters())
+    return F.when(F.octet_length(name) == F.length(name), lowered).otherwise(plain)
+
+
+@cache
+def _plain_letters() -> tuple[str, str]:
+    """The small letters that Unicode builds from a letter and accents, and those letters."""
+    plain = {"ς": "σ"}
+    for letter in filter(str.islower, map(chr, range(0x10000))):
+        base = re.sub(_COMBINING_ACCENT, "", unicodedata.normalize("NFD", letter))
+        if len(base) == 1 and base != letter:
+            plain[letter] = base
+    return "".join(plain), "".join(plain.values())

@@ -24,16 +24,19 @@ FIXED_ROUTES = (
 )
 
 
+def _decode_keeping_plus(text: Column) -> Column:
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def percent_decode(text: Column) -> Column:
     """Decode ``%XX`` bytes as UTF-8, keeping plus signs. Null if an escape is broken."""
-    plus_kept = F.replace(text, F.lit("+"), F.lit("%2B"))
-    return F.when(~text.rlike(_BROKEN_ESCAPE), F.try_url_decode(plus_kept))
+    return F.when(~text.rlike(_BROKEN_ESCAPE), _decode_keeping_plus(text))
 
 
 def session_token(cookie: Column) -> Column:
     """The first ``SESSION`` cookie of a header, decoded if it can be. Null if absent or empty."""
     value = F.trim(F.regexp_extract(cookie, _SESSION_COOKIE, 1))
-    return F.nullif(F.coalesce(percent_decode(value), value), F.lit(""))
+    return F.when(value.rlike(_BROKEN_ESCAPE), value).when(value != "", _decode_keeping_plus(value))
 
 
 def form_fields(body: Column) -> Column:

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.operators.joins import computed_once
 from threadmill.operators.ranking import with_position
 from threadmill.operators.timeline import AFTER_ALL, BEFORE_ALL, Timeline
 from threadmill.schema import Table
@@ -77,6 +78,7 @@ def check_first_claim(
     Rows that are already refused claim nothing. Winners are found by aggregation and matched
     on ``order``, which is unique, so a key that many rows want makes no large task.
     """
+    judged = computed_once(judged)
     firsts = accepted(judged).groupBy(key.alias("_key")).agg(F.min(order).alias(order))
     if stored is not None:
         firsts = firsts.join(stored.select(key.alias("_key")), "_key", "left_anti")

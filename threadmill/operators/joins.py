@@ -1,4 +1,4 @@
-"""Ways of combining tables that stay balanced when one key holds most of the rows."""
+"""Ways of combining tables that stay cheap and balanced when one key holds most of the rows."""
 
 from __future__ import annotations
 
@@ -30,6 +30,15 @@ def known(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     return rows.join(ids, F.expr(f"{column} = _parent"), "left_semi")
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, with their columns computed before any later filter or join looks at them.
+
+    Spark pushes a filter down by copying into it the expression of every column that it tests,
+    which would decode a request many times over. It cannot push one through this.
+    """
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
 def splittable(per_key: DataFrame) -> DataFrame:
     """The result of a grouping or join, fit to be joined to rows among which its key is skewed.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.values import name_key
-from threadmill.operators.joins import splittable
+from threadmill.operators.joins import computed_once, splittable
 
 
 def with_holder(rows: DataFrame, name: str, holders: DataFrame, held: str) -> DataFrame:
@@ -15,6 +15,7 @@ def with_holder(rows: DataFrame, name: str, holders: DataFrame, held: str) -> Da
     The names in column ``held`` match regardless of case, accents and trailing spaces, and the
     lowest ``id`` wins. Rows without a holder get null.
     """
+    rows = computed_once(rows)
     key = name_key(F.col(f"holder.{held}"))
     matches = key == name_key(F.col(name))
     candidates = holders.select(F.struct(*holders.columns).alias("holder"))

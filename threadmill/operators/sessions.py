@@ -18,7 +18,7 @@ from threadmill.operators.constraints import (
     refuse,
     settle_claims,
 )
-from threadmill.operators.joins import union_all
+from threadmill.operators.joins import computed_once, union_all
 from threadmill.operators.timeline import BEFORE_ALL, Timeline
 from threadmill.schema import SESSIONS
 from threadmill.sources.changes import Change, append, delete
@@ -137,10 +137,10 @@ def session_spans(history: DataFrame, requests: DataFrame) -> DataFrame:
     A token's effective events alternate between login and logout. Their count so far is thus
     odd while a session is live, and half of it numbers the session.
     """
-    requests = requests.select("token", "seq").where("token IS NOT NULL")
+    requests = requests.select("token", "seq")
     changes = accepted(history).withColumn("events", F.lit(1))
     timeline = Timeline.of(union_all([requests, changes]), "token")
-    events = union_all([requests.distinct(), changes])
+    events = union_all([computed_once(requests).where("token IS NOT NULL").distinct(), changes])
     counted = timeline.sum_before(events, {"events": F.col("events")}, tie="claims")
     number = F.expr("int(coalesce(events, 0) DIV 2) + 1 AS session_number")
     return (

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import operator
-from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -29,6 +28,9 @@ AFTER_ALL = 2**63 - 1
 _SLICES_PER_PARTITION = 4
 _SAMPLE_ROWS_PER_SLICE = 25
 
+# More would need a larger frequent-items sketch than Spark allows.
+_MAX_PARTITIONS = 60_000
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -45,16 +47,18 @@ class Timeline:
         They affect only the balance of the work, never its result, so ``events`` may be a cheap
         stand-in for the real rows, such as the raw log.
         """
-        partitions = shuffle_partitions(events.sparkSession)
+        partitions = min(shuffle_partitions(events.sparkSession), _MAX_PARTITIONS)
         slices = _SLICES_PER_PARTITION * partitions
         share = min(1.0, slices * _SAMPLE_ROWS_PER_SLICE / max(1, events.count()))
-        sample = events.select(F.xxhash64(*keys), "seq").sample(share, seed=0).collect()
-        too_many = max(len(sample) / (2 * partitions), slices * share)
-        sizes = Counter(key_hash for key_hash, _ in sample)
-        hot = sorted(key_hash for key_hash, size in sizes.items() if size >= too_many)
-        step = 1 + len(sample) // slices
-        cuts = sorted(float(seq) for _, seq in sample)[step::step]
-        return cls(keys, tuple(hot), tuple(dict.fromkeys(cuts)))
+        sample = events.select(F.xxhash64(*keys).alias("key_hash"), "seq").sample(share, seed=0)
+        size, frequent, quantiles = sample.agg(
+            F.count("*"),
+            F.expr(f"approx_top_k(key_hash, {2 * partitions}, {4 * slices})"),
+            F.percentile_approx("seq", [cut / slices for cut in range(1, slices)], 4 * slices),
+        ).first()
+        too_many = max(size / (2 * partitions), slices * share)
+        hot = tuple(key_hash for key_hash, count in frequent if count >= too_many)
+        return cls(keys, hot, tuple(sorted({float(seq) for seq in quantiles or ()})))
 
     def staged(self, events: DataFrame) -> DataFrame:
         """``events``, stored first if hot keys would have each pass compute them twice."""

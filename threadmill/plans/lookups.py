@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.values import parse_integer
 from threadmill.functions.web import path_parameter, percent_decode, route
 from threadmill.operators.feeds import visible_posts
-from threadmill.operators.joins import known, union_all
+from threadmill.operators.joins import computed_once, known, union_all
 from threadmill.operators.names import with_holder
 from threadmill.operators.requests import LOGIN, community_page_views, decode, is_route
 from threadmill.sources.dataset import Dataset
@@ -18,7 +18,7 @@ _SORT_PAGES = ("/sort/top", "/sort/hot")
 
 
 def _looked_up(requests: DataFrame, name: str, holders: DataFrame, held: str) -> DataFrame:
-    asked = requests.select("seq", name).where(F.col(name).isNotNull()).distinct()
+    asked = computed_once(requests.select("seq", name)).where(F.col(name).isNotNull()).distinct()
     spellings = asked.groupBy(name).agg(F.count("*").alias("request_count"))
     return with_holder(spellings, name, holders, held).select(name, "request_count", "holder.*")
 
@@ -44,7 +44,7 @@ def missing_pages(spark: SparkSession, source: str) -> DataFrame:
     requests = forum.table("request_log").where("method = 'GET'").select("seq", "path").distinct()
     path = F.col("path")
     pages = requests.groupBy("path").agg(F.count("*").alias("request_count"))
-    pages = pages.withColumns(
+    pages = computed_once(pages).withColumns(
         {
             "route": route(path),
             "post_id": parse_integer(path_parameter(path, "/post/")),

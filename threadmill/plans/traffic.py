@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.times import hour_start, period_number
 from threadmill.functions.web import route
-from threadmill.operators.joins import known, splittable
+from threadmill.operators.joins import computed_once, known, splittable
 from threadmill.operators.requests import (
     CREATE_COMMENT,
     VOTE,
@@ -51,7 +51,8 @@ def browsing_visits(spark: SparkSession, source: str, gap_minutes: int = 30) ->
     """
     requests = with_token(Dataset.open(spark, source).table("request_log")).drop("body")
     periods = (
-        requests.where("token IS NOT NULL")
+        computed_once(requests)
+        .where("token IS NOT NULL")
         .distinct()
         .groupBy("token", period_number(F.col("ts"), 60 * gap_minutes).alias("period"))
         .agg(
@@ -92,7 +93,7 @@ def post_view_conversion(spark: SparkSession, source: str, within_minutes: int =
     key = ["token", "post_id", "period"]
 
     sent = with_form_values(decode(request_log.where(is_route(*_REACTIONS.values()))))
-    reactions = sent.select("token", "post_id", "path", "ts", period).selectExpr(
+    reactions = computed_once(sent.select("token", "post_id", "path", "ts", period)).selectExpr(
         "token", "post_id", "path", "ts", "posexplode(array(period, period - 1)) AS (ahead, period)"
     )
     nearest = [
@@ -107,7 +108,7 @@ def post_view_conversion(spark: SparkSession, source: str, within_minutes: int =
     followed = {
         name: F.expr(f"{name}_last > ts OR {name}_next <= {deadline}") for name in _REACTIONS
     }
-    matched = views.where("token IS NOT NULL").distinct().join(reach, key, "left")
+    matched = computed_once(views).where("token IS NOT NULL").distinct().join(reach, key, "left")
     per_post = (
         matched.withColumns(followed)
         .groupBy("post_id")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from threadmill.operators.joins import splittable
+from threadmill.operators.joins import computed_once, splittable, union_all
 
 
 @dataclass(frozen=True)
@@ -46,17 +47,30 @@ def replace(table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Ch
     return Change(table, rows, replaces=True, partition_by=tuple(partition_by), ids_given=rows)
 
 
-def apply_changes(stored: DataFrame | None, changes: Iterable[Change]) -> DataFrame:
-    """A table's rows after ``changes``, taken in order. ``stored`` is None for a new table."""
-    for change in changes:
-        if stored is None and not change.adds:
-            raise KeyError(f"cannot delete from {change.table}: there is no such table")
-        if stored is None or change.replaces:
-            stored = change.rows
-            continue
-        if key := list(change.key):
-            kept = stored.join(change.rows.select(key), key, "left_anti")
-            stored = splittable(kept.select(stored.columns))
-        if change.adds:
-            stored = stored.unionByName(change.rows)
-    return stored
+def apply_changes(changes: Sequence[Change]) -> DataFrame:
+    """The rows that a table has after ``changes``, taken in order.
+
+    However many changes there are, it takes one anti-join per kind of key: a row goes if a
+    later change names its key.
+    """
+    start = max((step for step, change in enumerate(changes) if change.replaces), default=0)
+    steps = dict(enumerate(changes[start:]))
+    if not steps[0].adds:
+        raise KeyError(f"cannot delete from {steps[0].table}: there is no such table")
+    removals: dict[tuple[str, ...], list[DataFrame]] = {}
+    for step, change in steps.items():
+        if step and change.key:
+            keys = (f"{column} AS _{column}" for column in change.key)
+            removed = change.rows.selectExpr(*keys, f"{step} AS _removed_in")
+            removals.setdefault(change.key, []).append(removed)
+    added = {step: change.rows for step, change in steps.items() if change.adds}
+    if not removals:
+        return union_all(added.values())
+
+    rows, *later = (part.withColumn("_added_in", F.lit(step)) for step, part in added.items())
+    if later:
+        rows = rows.unionByName(computed_once(union_all(later)))
+    for key, removed in removals.items():
+        matches = [*(f"{column} = _{column}" for column in key), "_added_in < _removed_in"]
+        rows = rows.join(union_all(removed), F.expr(" AND ".join(matches)), "left_anti")
+    return splittable(rows.drop("_added_in"))

@@ -28,8 +28,8 @@ from threadmill.sources import files
 from threadmill.sources.changes import Change, apply_changes, replace
 from threadmill.sources.scratch import new_folder
 
-# Each upsert or delete that is kept as a folder of its own costs readers one anti-join.
-MAX_PENDING_CHANGES = 16
+# Readers apply a table's upserts and deletes on the fly. Beyond this many it is written anew.
+MAX_PENDING_CHANGES = 32
 
 _NUMBERED = {name for name, table in TABLES.items() if table.key == ("id",)}
 
@@ -163,7 +163,7 @@ class Dataset(Forum):
                 Change(name, self._read(part, stored.home), tuple(part.key), part.adds)
                 for part in stored.parts
             ]
-            self._frames[name] = apply_changes(None, changes)
+            self._frames[name] = apply_changes(changes)
         return self._frames[name]
 
     def verify(self, name: str) -> None:
@@ -214,7 +214,7 @@ class Dataset(Forum):
         if stored and not stored.home and not any(change.replaces for change in changes):
             if sum(bool(step.key) for step in [*stored.parts, *changes]) <= MAX_PENDING_CHANGES:
                 return _joined(stored.parts + concurrently(self.spark, self._write, changes))
-        rows = apply_changes(self.table(name) if stored else None, changes)
+        rows = apply_changes([replace(name, self.table(name)), *changes] if stored else changes)
         return [self._write(replace(name, rows, changes[-1].partition_by))]
 
     def _write(self, change: Change) -> _Part:
