@@ -63,6 +63,7 @@ def test_a_stopped_run_leaves_the_previous_version(spark, forum):
     with pytest.raises(Exception, match="disk full"):
         staged.commit([replace("index", failing)])
     assert bag(Dataset.open(spark, forum.location).table("pages")) == bag([(1, "old")])
+    assert bag(spark.read.parquet(*forum.unused_folders())) == bag([(1, "new")])
 
 
 def test_an_export_at_the_target_is_continued_and_not_hidden(spark, awkward, tmp_path):

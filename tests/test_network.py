@@ -94,8 +94,9 @@ def test_engaged_core(spark, source):
 def test_a_tail_unravels_down_to_the_core(spark):
     square = [(0, 0), (0, 1), (1, 0), (1, 1)]
     tail = [edge for user in range(2, 8) for edge in ((user, user - 1), (user, user))]
-    core = bipartite_core(frame(spark, "user long, post long", square + tail), ["user", "post"], 2)
-    assert bag(core.select("user", "post")) == bag(square)
+    core = bipartite_core(frame(spark, "user long, post long", square + tail), ("user", "post"), 2)
+    assert bag(core["user"]) == bag([(0, 2, 2), (1, 2, 2)])
+    assert bag(core["post"]) == bag([(0, 2, 2), (1, 3, 2)])
 
 
 @pytest.mark.parametrize("prolific_users", [0, 1, 5, 66])

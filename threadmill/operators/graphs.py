@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, cycle
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from threadmill.operators.joins import splittable
 from threadmill.sources.scratch import LatestPass, materialize
 
 _STEPS_PER_PASS = 9
+_MAX_BROADCAST_IDS = 1_000_000
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
@@ -117,14 +118,27 @@ def _are_stars(links: DataFrame) -> bool:
     return centres.agg(F.expr("min(low) < max(low) AS torn")).where("torn").isEmpty()
 
 
-def bipartite_core(edges: DataFrame, sides: Sequence[str], min_degree: int) -> DataFrame:
-    """The largest set of ``edges`` in which every node of both ``sides`` has ``min_degree``."""
-    size, passes = edges.count(), LatestPass()
-    while True:
-        for side in sides:
-            weak = edges.groupBy(side).count().where(F.col("count") < min_degree)
-            edges = edges.join(splittable(weak), side, "left_anti")
-        edges = passes.store(edges)
-        size, before = edges.count(), size
-        if size in (before, 0):
-            return edges
+def bipartite_core(
+    edges: DataFrame, sides: tuple[str, str], min_degree: int
+) -> dict[str, DataFrame]:
+    """By side, the nodes of the largest subgraph in which every node has ``min_degree`` edges.
+
+    Each has its ``total`` of edges and its ``degree`` within the core. Weak nodes are peeled off
+    the two sides in turn. A pass only lowers their neighbours' degrees and rewrites no edges.
+    """
+    passes = {side: LatestPass() for side in sides}
+    degrees = (F.count("*").alias("total"), F.count("*").alias("degree"))
+    nodes = {side: passes[side].store(edges.groupBy(side).agg(*degrees)) for side in sides}
+    is_weak = F.col("degree") < min_degree
+    for turn, (side, other) in enumerate(cycle([sides, sides[::-1]])):
+        weak, nodes[side] = nodes[side].where(is_weak).select(side), nodes[side].where(~is_weak)
+        size = weak.count()
+        if turn and not size:
+            break
+        peeled = F.broadcast(weak) if size <= _MAX_BROADCAST_IDS else weak
+        lost = edges.join(peeled, side, "left_semi").groupBy(other).count()
+        lowered = nodes[other].join(lost, other, "left")
+        nodes[other] = passes[other].store(
+            lowered.selectExpr(other, "total", "degree - coalesce(count, 0) AS degree")
+        )
+    return nodes

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.activity import endorsements
 from threadmill.operators.graphs import bipartite_core, connected_components, page_rank
-from threadmill.operators.joins import known, splittable
+from threadmill.operators.joins import known, splittable, union_all
 from threadmill.operators.similarity import similar_posts
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.scratch import materialize
@@ -43,16 +43,15 @@ def voting_rings(spark: SparkSession, source: str) -> DataFrame:
 def engaged_core(spark: SparkSession, source: str, min_votes: int = 5) -> DataFrame:
     """The dense core: the users and posts that each have ``min_votes`` among one another."""
     forum = Dataset.open(spark, source)
-    sides = ["user_id", "post_id"]
-    cast = forum.votes.where("vote_direction IN (1, -1)").select(sides)
+    cast = forum.votes.where("vote_direction IN (1, -1)").select("user_id", "post_id")
     votes = materialize(known(known(cast, "post_id", forum.posts), "user_id", forum.users))
-    inside = _degrees(bipartite_core(votes, sides, min_votes), "core_votes")
-    return _degrees(votes, "total_votes").join(inside, ["kind", "id"])
-
-
-def _degrees(votes: DataFrame, name: str) -> DataFrame:
-    ends = votes.selectExpr("stack(2, 'user', user_id, 'post', post_id) AS (kind, id)")
-    return ends.groupBy("kind", "id").agg(F.count("*").alias(name))
+    core = bipartite_core(votes, ("user_id", "post_id"), min_votes)
+    return union_all(
+        core[f"{kind}_id"].selectExpr(
+            f"'{kind}' AS kind", f"{kind}_id AS id", "total AS total_votes", "degree AS core_votes"
+        )
+        for kind in ("user", "post")
+    )
 
 
 def related_posts(

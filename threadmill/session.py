@@ -15,15 +15,23 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_ACTIONS = 16
-_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    _SPLIT_SKEWED_JOINS: "true",
+# By default Spark leaves a join's hot partition whole if the next step groups by the same key,
+# which would put every vote on a popular post into one task.
+SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+# Stream state that no watermark trims has to live on disk rather than on the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+SETTINGS = {
+    **SPLIT_SKEWED_JOINS,
+    **STATE_ON_DISK,
+    "spark.sql.adaptive.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -36,14 +44,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Have Spark split a join's hot partition even at the cost of one more shuffle.
-
-    By default it leaves the partition whole when the next step groups by the same key, which
-    would put every vote on a popular post into one task. An explicit setting is respected.
-    """
-    if spark.conf.get(_SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
+def default_to(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give a session built elsewhere those of ``settings`` that its owner has left unset."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from threadmill.forum import Forum, greatest_id
 from threadmill.schema import SCHEMAS, TABLES
-from threadmill.session import concurrently, split_skewed_joins, together
+from threadmill.session import SPLIT_SKEWED_JOINS, concurrently, default_to, together
 from threadmill.sources import files
 from threadmill.sources.changes import Change, apply_changes, replace
 from threadmill.sources.scratch import new_folder
@@ -83,7 +83,7 @@ class Dataset(Forum):
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Dataset:
         """The latest version at ``location``. A plain export is version 0."""
-        split_skewed_joins(spark)
+        default_to(spark, SPLIT_SKEWED_JOINS)
         location = files.qualified(spark, location)
         version = _latest_version(spark, location)
         if version == 0:
@@ -140,6 +140,15 @@ class Dataset(Forum):
         """The names of the tables that have been committed to this location."""
         return [name for name, table in self._tables.items() if table.changed_in > 0]
 
+    def unused_folders(self) -> list[str]:
+        """The folders here that older versions or stopped runs wrote and this version ignores."""
+        unused = []
+        for name in self.own_tables:
+            used = {folder for part in self._tables[name].parts for folder in part.folders}
+            found = files.names_in(self.spark, f"{self.location}/{name}")
+            unused += sorted({f"{name}/{folder}" for folder in found} - used)
+        return [f"{self.location}/{folder}" for folder in unused]
+
     def adopt(self, names: Iterable[str]) -> list[Change]:
         """Changes that copy here those of the named tables that still lie elsewhere."""
         return [replace(name, self.table(name)) for name in names if self._tables[name].home]

@@ -12,6 +12,7 @@ from threadmill.jobs.votes import TALLIES, stage_tallied_votes, stage_votes
 from threadmill.operators.feeds import rank_feeds, scores_from_table
 from threadmill.operators.ranking import top_per_group
 from threadmill.operators.votes import COUNTS, valid_votes
+from threadmill.session import STATE_ON_DISK, default_to
 from threadmill.sources.changes import replace
 from threadmill.sources.dataset import Dataset
 from threadmill.streaming.arrivals import Arrivals
@@ -62,6 +63,7 @@ def stream_trending_posts(
     its old leaders and its changed posts. Votes are checked against the users and posts that
     exist when the job starts.
     """
+    default_to(spark, STATE_ON_DISK)
     stream = LogStream(spark, source, target, arrivals, "trending", ["vote_log"])
     start = stream.tables()
     counts = _window_counts(valid_votes(stream.rows(), start.users, start.posts), window, slide)
