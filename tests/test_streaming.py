@@ -28,7 +28,9 @@ from threadmill.streaming.content import (
 )
 from threadmill.streaming.sessions import ATTRIBUTED, stream_attribute_requests, stream_sessions
 from threadmill.streaming.site import stream_site
-from threadmill.streaming.votes import stream_feed, stream_trending_posts
+from threadmill.streaming.traffic import stream_route_load
+from threadmill.streaming.trending import stream_trending_posts
+from threadmill.streaming.votes import stream_feed
 
 
 class Inbox:
@@ -72,6 +74,7 @@ def run_until_crash(monkeypatch, run, after_commit: bool) -> None:
         (stream_feed, "vote_log", False),
         (stream_trending_posts, "vote_log", True),
         (stream_threads, "post_comments", True),
+        (stream_route_load, "request_log", True),
         (stream_deletions, "deletions", False),
     ],
 )

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SCHEME = r"\A(?i:https?)://"
-
+from threadmill.functions.values import ascii_lower
 
-def _ascii_lower(text: Column) -> Column:
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+_SCHEME = r"\A(?i:https?)://"
 
 
 def is_web_link(url: Column) -> Column:
@@ -23,7 +19,7 @@ def canonical_link(url: Column) -> Column:
     address = F.substring_index(F.trim(url), "#", 1)
     origin = f"{_SCHEME}[^/?]*"
     lowered = F.concat(
-        _ascii_lower(F.regexp_extract(address, origin, 0)), F.regexp_replace(address, origin, "")
+        ascii_lower(F.regexp_extract(address, origin, 0)), F.regexp_replace(address, origin, "")
     )
     return F.when(is_web_link(url), F.regexp_replace(lowered, r"/\z", ""))
 
@@ -31,4 +27,4 @@ def canonical_link(url: Column) -> Column:
 def link_host(url: Column) -> Column:
     """The host of ``url`` in lower case, without port or leading ``www.``; null if empty."""
     host = F.regexp_extract(F.trim(url), rf"{_SCHEME}(?i:www\.)?([^/:?#]*)", 1)
-    return _ascii_lower(F.nullif(host, F.lit("")))
+    return ascii_lower(F.nullif(host, F.lit("")))

@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 import unicodedata
 from functools import cache
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 _COMBINING_ACCENT = r"[\u0300-\u036f]"
+_LAST_CASED_LETTER = 0x1FFFF
 
 
 def parse_integer(text: Column) -> Column:
@@ -30,17 +32,28 @@ def name_key(name: Column) -> Column:
     A collation could compare names this way too, but Spark can neither hash nor broadcast a join
     on collated text, so every lookup would shuffle and sort all stored names.
     """
-    lowered = F.lower(F.rtrim(name))
-    plain = F.translate(F.regexp_replace(lowered, _COMBINING_ACCENT, ""), *_plain_letters())
-    return F.when(F.octet_length(name) == F.length(name), lowered).otherwise(plain)
+    return fold_letters(F.rtrim(name))
+
+
+def fold_letters(text: Column) -> Column:
+    """``text`` in lower case and without accents."""
+    plain = F.translate(F.regexp_replace(text, _COMBINING_ACCENT, ""), *_plain_letters())
+    return F.when(F.octet_length(text) == F.length(text), ascii_lower(text)).otherwise(plain)
+
+
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A to Z in lower case and all other letters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
 @cache
 def _plain_letters() -> tuple[str, str]:
-    """The small letters that Unicode builds from a letter and accents, and those letters."""
-    plain = {"ς": "σ"}
-    for letter in filter(str.islower, map(chr, range(0x10000))):
-        base = re.sub(_COMBINING_ACCENT, "", unicodedata.normalize("NFD", letter))
-        if len(base) == 1 and base != letter:
-            plain[letter] = base
+    """Unicode's capital and accented letters, and the plain small letter of each."""
+    plain = {}
+    for letter in map(chr, range(_LAST_CASED_LETTER + 1)):
+        if letter.lower() != letter.upper():
+            small = min(letter.casefold(), letter.lower(), key=len)
+            base = re.sub(_COMBINING_ACCENT, "", unicodedata.normalize("NFD", small))
+            if len(base) == 1 and base != letter:
+                plain[letter] = base
     return "".join(plain), "".join(plain.values())

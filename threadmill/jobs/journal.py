@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from threadmill.operators.constraints import accepted, refused, with_outcome
-from threadmill.operators.joins import splittable
+from threadmill.operators.joins import computed_once
 from threadmill.operators.requests import FORM_FIELDS
 from threadmill.schema import BIGINT, LOGS, TEXT, TIME, struct_of
 from threadmill.sources.changes import Change, append
 from threadmill.sources.dataset import Dataset
-from threadmill.sources.scratch import scratch_scope
+from threadmill.sources.scratch import materialize, scratch_scope
 
 
 @contextmanager
@@ -72,8 +72,10 @@ def without_seen(rows: DataFrame, seen: DataFrame) -> DataFrame:
     it is shuffled, so a small batch does not pay for the length of the history.
     """
     recent = seen.where(F.col("seq") >= F.lit(rows.agg(F.min("seq")).first()[0]))
+    if recent.isEmpty():
+        return rows
     repeated = recent.join(rows.select("seq").distinct(), "seq", "left_semi")
-    return rows.join(splittable(repeated), "seq", "left_anti")
+    return materialize(computed_once(rows.distinct()).join(repeated, "seq", "left_anti"))
 
 
 def _journal_of(log: str, **results: DataType) -> Journal:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from threadmill.functions.values import fold_letters
 from threadmill.operators.joins import splittable
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.scratch import materialize
@@ -24,14 +25,14 @@ _MIN_LIFT = 1.5
 _EVERY_TITLE = ""
 
 
-def _words(title: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(title), F.lit(r"[\p{L}\p{N}]+"), 0))
+def _each_word(title: Column) -> Column:
+    words = F.regexp_extract_all(fold_letters(title), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.explode(F.array_union(words, F.lit([_EVERY_TITLE]))).alias("word")
 
 
 def train(labelled: DataFrame) -> DataFrame:
     """From ``title`` and ``community_id``, each telling ``word``'s ``evidence`` for a community."""
-    words = F.explode(F.array_append(_words(F.coalesce("title", F.lit(""))), _EVERY_TITLE))
-    uses = labelled.select("community_id", words.alias("word"))
+    uses = labelled.select("community_id", _each_word(F.coalesce("title", F.lit(""))))
     counts = materialize(uses.groupBy("community_id", "word").count())
     is_word = F.col("word") != _EVERY_TITLE
     priors = counts.where(~is_word).select("community_id", F.log("count").alias("log_prior"))
@@ -56,11 +57,10 @@ def train(labelled: DataFrame) -> DataFrame:
 def suggest(posts: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``suggested_community_id`` and its ``confidence``. Equal titles are judged once."""
     titled = posts.withColumn("_title", F.coalesce("title", F.lit("")))
-    words = F.explode(F.array_append(_words(F.col("_title")), _EVERY_TITLE)).alias("word")
     scores = (
         titled.select("_title")
         .distinct()
-        .select("_title", words)
+        .select("_title", _each_word(F.col("_title")))
         .join(model, "word")
         .groupBy("_title", "community_id")
         .agg(F.expr("round(max(log_prior) + sum(evidence), 9) AS score"))

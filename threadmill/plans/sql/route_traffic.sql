@@ -1,11 +1,4 @@
-SELECT date_trunc('hour', ts) AS hour_start, method,
-       CASE WHEN regexp_matches(path, '^/(post|r|sort|static)/')
-                THEN regexp_extract(path, '^/[a-z]+/')
-            WHEN path IN ('/', '/communities', '/vote', '/createPost', '/createComment',
-                          '/individualPost', '/logout', '/auth/login', '/auth/logout',
-                          '/auth/signup') THEN path
-            ELSE 'other' END AS route,
-       count(*) AS request_count, count(token) AS token_requests,
-       count(DISTINCT token) AS distinct_tokens
-FROM {{requests}}
+SELECT date_trunc('hour', ts) AS hour_start, method, route, count(*) AS request_count,
+       count(token) AS token_requests, count(DISTINCT token) AS distinct_tokens
+FROM {{routed_requests}}
 GROUP BY ALL
