@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace as with_fields
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,8 +18,8 @@ from threadmill.jobs.deletions import delete_cascade, delete_users
 from threadmill.jobs.requests import login_requests
 from threadmill.jobs.sessions import delete_sessions
 from threadmill.jobs.submissions import insert_posts, insert_users
-from threadmill.jobs.votes import TALLIES, TALLY_INPUTS, refresh_tallies, upsert_votes
-from threadmill.operators.votes import COUNTS
+from threadmill.jobs.votes import refresh_tallies, upsert_votes
+from threadmill.operators.votes import tally, with_counts
 from threadmill.plans.audits import check_foreign_keys
 from threadmill.plans.scores import post_tallies
 from threadmill.schema import POSTS, TABLES
@@ -89,13 +90,32 @@ def test_no_id_is_given_again_after_a_deletion(spark, tmp_path, target):
     assert (inserted.outcome, inserted.id) == ("accepted", 10)
 
 
-def test_tallies_are_recounted_once_another_job_has_changed_votes(spark, awkward, target):
+def test_an_old_order_does_not_delete_whoever_gets_its_id_later(spark, tmp_path, target):
+    export = write_export(
+        tmp_path / "export",
+        deletions=[{"seq": 1, "kind": "user", "user_id": 1}],
+        submissions=[{"seq": 2, "kind": "user", "username": "Ann"}],
+    )
+    for run in (delete_users, insert_users, delete_users):
+        run(spark, export, target)
+    assert bag(Dataset.open(spark, target).users.select("id", "username")) == bag([(1, "Ann")])
+
+
+def test_stored_tallies_are_used_only_while_they_are_current(spark, awkward, target):
+    def reads_votes():
+        forum = Dataset.open(spark, target)
+        recounted = with_counts(forum.posts.selectExpr("id AS post_id"), tally(forum.votes))
+        reported = post_tallies(spark, target)
+        assert bag(reported) == bag(recounted)
+        return any("/votes/" in file for file in reported.inputFiles())
+
     refresh_tallies(spark, awkward, target)
+    assert not reads_votes()
     delete_users(spark, awkward, target)
-    assert not Dataset.open(spark, target).is_current(TALLIES, TALLY_INPUTS)
+    assert reads_votes()
     assert refresh_tallies(spark, awkward, target).isEmpty()
-    stored = Dataset.open(spark, target).table(TALLIES).select("post_id", *COUNTS)
-    assert bag(stored) == bag(post_tallies(spark, target))
+    compact_tables(spark, target, target)
+    assert not reads_votes()
 
 
 @pytest.mark.parametrize(
@@ -135,6 +155,13 @@ def test_a_snapshot_is_loaded_once_and_no_reference_dangles(spark, awkward, targ
     assert Dataset.open(spark, target).table("emoji_codes").count() == 2
 
 
+def test_the_id_of_a_quarantined_row_is_not_given_again(spark, tmp_path, target):
+    users = [{"id": 1, "username": "Ann"}, {"id": 8, "username": "ANN "}]
+    load_snapshot(spark, write_export(tmp_path / "export", users=users), target)
+    loaded = Dataset.open(spark, target)
+    assert (loaded.users.count(), loaded.last_id("users")) == (1, 8)
+
+
 @pytest.mark.parametrize(
     ("columns", "complaint"),
     [
@@ -204,6 +231,17 @@ def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
     assert outside.count() == 3
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.conf.get.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(cluster)
+    cluster.conf.get.return_value = "hdfs:///shared"
+    assert scratch.shared_folder(cluster) == "hdfs:///shared"
+
+
 def test_an_embedded_database_is_refused_on_a_cluster(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     assert not scratch.is_local(spark)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, frame
-from threadmill.operators.joins import tiled_pairs
+from threadmill.frames import tiled_pairs
 from threadmill.operators.ranking import MAX_RANKING_SIZE, top, with_position
 from threadmill.operators.timeline import BEFORE_ALL, Timeline
 

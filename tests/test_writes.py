@@ -10,12 +10,12 @@ from hypothesis import strategies as st
 
 from tests.helpers import assert_same_tables, bag, frame
 from tests.one_by_one import Site, attempt
+from threadmill.frames import no_rows
 from threadmill.jobs.deletions import delete_cascade, delete_users
 from threadmill.jobs.journal import REQUESTS, SESSION_LOG
 from threadmill.jobs.requests import filter_authenticated, post_requests, signup_requests
 from threadmill.jobs.sessions import insert_sessions
 from threadmill.jobs.votes import vote_upsert
-from threadmill.operators.joins import no_rows
 from threadmill.operators.votes import merge_votes
 from threadmill.schema import POSTS, SESSIONS, USERS, VOTES
 from threadmill.sources.changes import apply_changes, replace

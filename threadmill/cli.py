@@ -18,7 +18,7 @@ _OPTION_TYPES = {
     "str": {},
     "int": {"type": int},
     "float": {"type": float},
-    "bool": {"action": "store_true"},
+    "bool": {"action": argparse.BooleanOptionalAction},
     "date": {"type": date.fromisoformat},
     "datetime": {"type": datetime.fromisoformat},
     "Sequence[str]": {"nargs": "+"},

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,10 @@ class Forum:
     def table(self, name: str) -> DataFrame:
         return self._frames[name]
 
+    def is_current(self, name: str, inputs: Iterable[str]) -> bool:
+        """Whether a derived table is known to agree with its ``inputs``. Loose frames never are."""
+        return False
+
     def last_id(self, name: str) -> int:
         """The id that new rows count on from: the recorded one, else the greatest, else 0."""
         if name not in self._last_ids:

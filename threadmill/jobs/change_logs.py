@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.defaults import LOG_END
+from threadmill.frames import union_all
 from threadmill.jobs.journal import DELETIONS, SESSION_LOG, SUBMISSIONS, VOTE_LOG, job
 from threadmill.jobs.submissions import insert_changes
 from threadmill.jobs.votes import merged_votes, vote_upsert
 from threadmill.operators.change_logs import ChangeLogs, judge_change_logs
 from threadmill.operators.deletes import account_deletion, content_deletion
-from threadmill.operators.joins import union_all
 from threadmill.operators.sessions import session_changes
 from threadmill.schema import KINDS
 

@@ -5,11 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.jobs.journal import job
-from threadmill.operators.deletes import account_deletion, content_deletion, doomed_ids
-from threadmill.operators.joins import known, union_all
+from threadmill.frames import known, union_all
+from threadmill.jobs.journal import DELETIONS, job
+from threadmill.operators.constraints import accepted
+from threadmill.operators.deletes import (
+    DELETABLE_KINDS,
+    account_deletion,
+    content_deletion,
+    deletion_changes,
+    doomed_posts,
+    judge_deletions,
+    ordered_ids,
+)
 from threadmill.schema import COMMENTS, COMMUNITIES, POSTS, SESSIONS, USERS, VOTES, Table
 from threadmill.sources.changes import append
+from threadmill.sources.dataset import Dataset
 
 _ON_USER_DELETION = {SESSIONS: "deleted", VOTES: "deleted", POSTS: "set_null", COMMENTS: "set_null"}
 
@@ -22,10 +32,23 @@ def _entries(rows: DataFrame, table: Table, **details: Column) -> DataFrame:
     )
 
 
+def _judge_new_orders(forum: Dataset, deletions: DataFrame, *kinds: str) -> DataFrame:
+    """Judge the orders of ``kinds`` that ``forum`` has not seen yet."""
+    return judge_deletions(forum, DELETIONS.unseen(forum, deletions), kinds)
+
+
+def stage_deletions(forum: Dataset, deletions: DataFrame) -> Dataset:
+    """Carry out the new orders of all kinds, and journal them."""
+    judged = _judge_new_orders(forum, deletions, *DELETABLE_KINDS)
+    return forum.stage([*deletion_changes(forum, accepted(judged)), *DELETIONS.record(judged)])
+
+
 def delete_cascade(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Delete communities and posts with their dependants, and list every removed row."""
     with job(spark, source, target) as (logs, forum):
-        communities, posts = doomed_ids(forum, logs.table("deletions"), "community", "post")
+        judged = _judge_new_orders(forum, logs.table("deletions"), "community", "post")
+        communities = ordered_ids(accepted(judged), "community")
+        posts = doomed_posts(forum, accepted(judged))
         direct, cascade = F.lit("direct"), F.lit("cascade")
         removed = [
             _entries(communities, COMMUNITIES, cause=direct),
@@ -33,17 +56,20 @@ def delete_cascade(spark: SparkSession, source: str, target: str | None = None)
             _entries(known(forum.votes, "post_id", posts), VOTES, cause=cascade),
             _entries(known(forum.comments, "post_id", posts), COMMENTS, cause=cascade),
         ]
-        record = append("content_deletions", union_all(removed))
-        return forum.commit([*content_deletion(communities, posts), record]).table(record.table)
+        report = append("content_deletions", union_all(removed))
+        changes = [*content_deletion(communities, posts), *DELETIONS.record(judged), report]
+        return forum.commit(changes).table(report.table)
 
 
 def delete_users(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Delete accounts with their sessions and votes; their posts and comments stay, authorless."""
     with job(spark, source, target) as (logs, forum):
-        (users,) = doomed_ids(forum, logs.table("deletions"), "user")
+        judged = _judge_new_orders(forum, logs.table("deletions"), "user")
+        users = ordered_ids(accepted(judged), "user")
         affected = [_entries(users, USERS, action=F.lit("deleted"), user_id=F.col("id"))]
         for table, action in _ON_USER_DELETION.items():
             rows = known(forum.table(table.name), "user_id", users)
             affected.append(_entries(rows, table, action=F.lit(action), user_id=F.col("user_id")))
-        record = append("account_deletions", union_all(affected))
-        return forum.commit([*account_deletion(forum, users), record]).table(record.table)
+        report = append("account_deletions", union_all(affected))
+        changes = [*account_deletion(forum, users), *DELETIONS.record(judged), report]
+        return forum.commit(changes).table(report.table)

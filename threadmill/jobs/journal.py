@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from threadmill.frames import computed_once
 from threadmill.operators.constraints import accepted, refused, with_outcome
-from threadmill.operators.joins import computed_once
 from threadmill.operators.requests import FORM_FIELDS
 from threadmill.schema import BIGINT, LOGS, TEXT, TIME, struct_of
 from threadmill.sources.changes import Change, append

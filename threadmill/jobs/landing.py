@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from threadmill.operators.joins import no_rows
+from threadmill.frames import no_rows
 from threadmill.schema import BIGINT, LOGS, TEXT, struct_of
 from threadmill.sources import files
 from threadmill.sources.scratch import materialize, scratch_scope

@@ -12,7 +12,7 @@ from threadmill.jobs.journal import job
 from threadmill.operators.feeds import check_sort_methods, visible_posts, with_scores
 from threadmill.operators.pages import front_pages, thread_pages
 from threadmill.operators.rendering import EmojiDictionary
-from threadmill.operators.votes import tally
+from threadmill.operators.votes import tallies_of
 from threadmill.sources.changes import replace
 
 FRONT_PAGES = "front_pages"
@@ -38,7 +38,7 @@ def publish_front_pages(
     """Publish the site's and every community's feeds, rendered, in one folder per sort order."""
     check_sort_methods(sort_methods)
     with job(spark, source, target) as (forum, site):
-        scored = with_scores(visible_posts(forum), tally(forum.votes), as_of)
+        scored = with_scores(visible_posts(forum), tallies_of(forum), as_of)
         emoji = EmojiDictionary(forum.table("emoji_codes"))
         pages = front_pages(forum, scored, emoji, sort_methods, size)
         site = site.commit([replace(FRONT_PAGES, pages, partition_by=["sort_method"])])
@@ -54,7 +54,7 @@ def publish_thread_pages(
     """
     with job(spark, source, target) as (forum, site):
         emoji = EmojiDictionary(forum.table("emoji_codes"))
-        pages = thread_pages(forum, tally(forum.votes), emoji, size)
+        pages = thread_pages(forum, tallies_of(forum), emoji, size)
         site = site.commit([replace(THREAD_PAGES, pages)])
     entries = """concat(
         array(struct(bigint(NULL) AS comment_id, title_html AS html, byline)),

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.frames import union_all
 from threadmill.jobs.journal import REQUESTS, SESSION_LOG, job
 from threadmill.jobs.votes import merged_votes, vote_upsert
 from threadmill.operators.constraints import accepted, lifetimes, refused, with_outcome
 from threadmill.operators.inserts import new_rows, of_kind, stamp_times
-from threadmill.operators.joins import union_all
 from threadmill.operators.requests import (
     CREATE_COMMENT,
     CREATE_POST,
@@ -75,11 +75,10 @@ def _if_accepted(*columns: str) -> list[str]:
 def filter_authenticated(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Split the requests for protected routes by whether a stored session lets them through.
 
-    They are written to ``allowed_requests`` and ``refused_requests``, and returned together.
+    They are written, decoded, to ``allowed_requests`` and ``refused_requests``.
     """
     with job(spark, source, target) as (forum, output):
-        protected = with_token(forum.table("request_log").where(is_route(*PROTECTED_ROUTES)))
-        requests = protected.select("seq", "method", "path", "token")
+        requests = decode(forum.table("request_log").where(is_route(*PROTECTED_ROUTES)))
         judged = materialize(check_signed_in(requests, forum.sessions, forum.users).drop("token"))
         parts = {"allowed_requests": accepted(judged), "refused_requests": refused(judged)}
         output = output.commit(replace(name, rows) for name, rows in parts.items())

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.jobs.journal import SESSION_LOG, job
+from threadmill.operators.constraints import accepted, check_parents
 from threadmill.operators.inserts import of_kind
 from threadmill.operators.sessions import number_sessions, session_changes, session_history
 from threadmill.schema import SESSIONS
 from threadmill.sources.changes import Change, delete
 from threadmill.sources.dataset import Dataset
+from threadmill.sources.scratch import materialize
 
 
 def new_history(forum: Dataset, session_log: DataFrame) -> DataFrame:
@@ -39,5 +41,8 @@ def insert_sessions(spark: SparkSession, source: str, target: str | None = None)
 def delete_sessions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Delete the sessions whose token was logged out, and return those that remain."""
     with job(spark, source, target) as (logs, forum):
-        tokens = of_kind(logs.table("session_log"), "logout").select("token").distinct()
-        return forum.commit([delete(SESSIONS.name, tokens)]).sessions
+        logouts = SESSION_LOG.unseen(forum, of_kind(logs.table("session_log"), "logout"))
+        live = forum.sessions.selectExpr("token AS id")
+        judged = materialize(check_parents(logouts.distinct(), {"token": live}, "not_live"))
+        ended = delete(SESSIONS.name, accepted(judged).select("token").distinct())
+        return forum.commit([ended, *SESSION_LOG.record(judged)]).sessions

@@ -8,15 +8,19 @@ from threadmill.jobs.journal import VOTE_LOG, job
 from threadmill.operators.constraints import accepted
 from threadmill.operators.feeds import tally_table
 from threadmill.operators.vote_timeline import vote_versions
-from threadmill.operators.votes import COUNTS, adjust_tallies, judge_votes, merge_votes
-from threadmill.schema import COMMUNITIES, POSTS, USERS, VOTES
+from threadmill.operators.votes import (
+    COUNTS,
+    TALLIES,
+    TALLY_INPUTS,
+    adjust_tallies,
+    judge_votes,
+    merge_votes,
+)
+from threadmill.schema import VOTES
 from threadmill.sources.changes import Change, replace, upsert
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.scratch import materialize
 
-TALLIES = "post_tallies"
-TALLY_INPUTS = (USERS.name, COMMUNITIES.name, POSTS.name, VOTES.name)
-
 
 def merged_votes(forum: Dataset, judged: DataFrame) -> DataFrame:
     """The new state of each vote that the accepted rows of ``judged`` touch."""

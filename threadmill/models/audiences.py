@@ -7,8 +7,8 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from threadmill.frames import splittable
 from threadmill.operators.activity import visible_upvotes
-from threadmill.operators.joins import splittable
 from threadmill.operators.ranking import with_position
 from threadmill.schema import struct_of
 from threadmill.sources.dataset import Dataset

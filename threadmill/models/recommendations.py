@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.frames import known, splittable
 from threadmill.operators.activity import visible_upvotes
 from threadmill.operators.feeds import visible_posts
-from threadmill.operators.joins import known, splittable
 from threadmill.operators.ranking import top_per_group, with_position
 from threadmill.operators.votes import VOTE_KEY, tally, with_counts
 from threadmill.sources.dataset import Dataset
@@ -77,17 +77,19 @@ def _each_place(reaches: DataFrame) -> DataFrame:
 
 
 def recommend_posts(
-    spark: SparkSession, source: str, size: int = 10, min_upvotes: int = 5
+    spark: SparkSession, source: str, size: int = 10, min_upvotes: int = 5, hold_out: bool = True
 ) -> DataFrame:
     """A personal feed of unseen posts for each regular voter.
 
-    Each one's latest upvote is held out of training, so that the feeds can be judged by how often
-    they contain it.
+    With ``hold_out``, each one's latest upvote is kept out of training, so that the feeds can be
+    judged by how often they contain it.
     """
     forum = Dataset.open(spark, source)
     latest = F.expr("max(struct(seq, post_id)).post_id AS post_id")
     voters = visible_upvotes(forum).groupBy("user_id").agg(F.count("*").alias("upvotes"), latest)
-    held_out = materialize(voters.where(F.col("upvotes") >= min_upvotes))
-    training = known(forum.votes, "user_id", forum.users).join(held_out, VOTE_KEY, "left_anti")
+    regulars = materialize(voters.where(F.col("upvotes") >= min_upvotes))
+    training = known(forum.votes, "user_id", forum.users)
+    if hold_out:
+        training = training.join(regulars, VOTE_KEY, "left_anti")
     posts = visible_posts(forum).select("post_id", "community_id")
-    return recommend(training, posts, held_out.selectExpr("user_id AS id"), size)
+    return recommend(training, posts, regulars.selectExpr("user_id AS id"), size)

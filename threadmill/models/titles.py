@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from threadmill.frames import splittable
 from threadmill.functions.values import fold_letters
-from threadmill.operators.joins import splittable
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.scratch import materialize
 

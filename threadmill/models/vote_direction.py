@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.operators.joins import splittable
+from threadmill.frames import splittable
 from threadmill.operators.votes import VOTE_KEY
 from threadmill.sources.dataset import Dataset
 

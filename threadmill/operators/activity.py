@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from threadmill.forum import Forum
+from threadmill.frames import known, union_all
 from threadmill.operators.feeds import visible_posts
-from threadmill.operators.joins import known, union_all
 
 ACTION_KINDS = ("post", "comment", "vote")
 

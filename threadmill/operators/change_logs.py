@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.forum import Forum
+from threadmill.frames import union_all
 from threadmill.functions.values import name_key
 from threadmill.operators.constraints import accepted, assign_ids, lifetimes, refuse, settle_claims
 from threadmill.operators.deletes import DELETABLE_KINDS, deletion_orders
 from threadmill.operators.inserts import check_values, judge_inserts, of_kind
-from threadmill.operators.joins import union_all
 from threadmill.operators.sessions import logged_events, number_sessions, unsettled_history
 from threadmill.operators.timeline import AFTER_ALL, Timeline
 from threadmill.operators.votes import judge_votes

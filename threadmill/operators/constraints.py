@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.joins import computed_once
+from threadmill.frames import computed_once
 from threadmill.operators.ranking import with_position
 from threadmill.operators.timeline import AFTER_ALL, BEFORE_ALL, Timeline
 from threadmill.schema import Table
@@ -55,7 +55,9 @@ def lifetimes(stored: DataFrame, inserted: DataFrame | None = None, *columns: st
     return rows.withColumn("died_seq", F.lit(AFTER_ALL))
 
 
-def check_parents(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+def check_parents(
+    rows: DataFrame, parents: Mapping[str, DataFrame], reason: str = "unknown_parent"
+) -> DataFrame:
     """Refuse rows in which a column of ``parents`` is set but is no ``id`` of that parent table.
 
     A parent given as ``lifetimes`` must moreover exist at the row's ``seq``.
@@ -65,8 +67,8 @@ def check_parents(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
         known = parent.select(F.col("id").alias("_parent"), *span)
         absent = "_parent IS NULL" + (" OR seq <= born_seq OR seq >= died_seq" if span else "")
         matched = rows.join(known, F.col(column) == F.col("_parent"), "left")
-        rows = refuse(matched, unknown_parent=F.expr(f"{column} IS NOT NULL AND ({absent})"))
-        rows = rows.drop("_parent", *span)
+        dangles = F.expr(f"{column} IS NOT NULL AND ({absent})")
+        rows = refuse(matched, **{reason: dangles}).drop("_parent", *span)
     return rows
 
 

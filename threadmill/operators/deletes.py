@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.forum import Forum
+from threadmill.frames import known, splittable, union_all
+from threadmill.operators.constraints import check_parents, refuse
 from threadmill.operators.inserts import of_kind
-from threadmill.operators.joins import known, splittable
 from threadmill.schema import COMMENTS, COMMUNITIES, KINDS, POSTS, SESSIONS, USERS, VOTES
-from threadmill.session import concurrently
 from threadmill.sources.changes import Change, delete, upsert
 from threadmill.sources.scratch import materialize
 
@@ -22,24 +24,28 @@ def deletion_orders(deletions: DataFrame, kind: str) -> DataFrame:
     return orders.where("id IS NOT NULL")
 
 
-def ordered_ids(forum: Forum, deletions: DataFrame, kind: str) -> DataFrame:
-    """The ids of the stored rows that an order names. Unknown ids cascade to nothing."""
-    ordered = deletion_orders(deletions, kind).select("id").distinct()
-    return forum.table(KINDS[kind].name).select("id").join(ordered, "id", "left_semi")
+def ordered_ids(deletions: DataFrame, kind: str) -> DataFrame:
+    """Each ``id`` of that kind that an order names, once."""
+    return splittable(deletion_orders(deletions, kind).select("id").distinct())
+
+
+def judge_deletions(forum: Forum, deletions: DataFrame, kinds: Iterable[str]) -> DataFrame:
+    """Each order of these kinds once, stored. One that names no stored row is an ``unknown_id``."""
 
+    def judge(kind: str) -> DataFrame:
+        column = f"{kind}_id"
+        orders = refuse(of_kind(deletions, kind).distinct(), unknown_id=F.col(column).isNull())
+        return check_parents(orders, {column: forum.table(KINDS[kind].name)}, "unknown_id")
 
-def doomed_ids(forum: Forum, deletions: DataFrame, *kinds: str) -> list[DataFrame]:
-    """For each kind, the stored ids that go. ``direct`` is false for a post that no order names."""
+    return materialize(union_all(map(judge, kinds)))
 
-    def of_one_kind(kind: str) -> DataFrame:
-        ids = ordered_ids(forum, deletions, kind).withColumn("direct", F.lit(True))
-        if kind == "post":
-            closed = splittable(ordered_ids(forum, deletions, "community"))
-            inside = known(forum.posts, "community_id", closed).selectExpr("id", "false AS direct")
-            ids = ids.unionByName(inside).groupBy("id").agg(F.bool_or("direct").alias("direct"))
-        return materialize(ids)
 
-    return concurrently(deletions.sparkSession, of_one_kind, kinds)
+def doomed_posts(forum: Forum, orders: DataFrame) -> DataFrame:
+    """The ids of the posts that accepted ``orders`` name (``direct``) or reach by community."""
+    named = deletion_orders(orders, "post").selectExpr("id", "true AS direct")
+    inside = known(forum.posts, "community_id", ordered_ids(orders, "community"))
+    both = named.unionByName(inside.selectExpr("id", "false AS direct"))
+    return materialize(both.groupBy("id").agg(F.bool_or("direct").alias("direct")))
 
 
 def content_deletion(communities: DataFrame, posts: DataFrame) -> list[Change]:
@@ -69,10 +75,12 @@ def account_deletion(forum: Forum, users: DataFrame) -> list[Change]:
     return changes
 
 
-def deletion_changes(forum: Forum, deletions: DataFrame) -> list[Change]:
-    """Carry out deletion orders of all kinds. Their order does not matter."""
-    users, communities, posts = doomed_ids(forum, deletions, *DELETABLE_KINDS)
-    return [*account_deletion(forum, users), *content_deletion(communities, posts)]
+def deletion_changes(forum: Forum, orders: DataFrame) -> list[Change]:
+    """Carry out accepted ``orders`` of all kinds. Their order does not matter."""
+    return [
+        *account_deletion(forum, ordered_ids(orders, "user")),
+        *content_deletion(ordered_ids(orders, "community"), doomed_posts(forum, orders)),
+    ]
 
 
 def _as(ids: DataFrame, reference: str) -> DataFrame:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from threadmill.defaults import EXPORT_TIME, PAGE_SIZE
 from threadmill.forum import Forum
+from threadmill.frames import known
 from threadmill.functions.times import moment, seconds_between
-from threadmill.operators.joins import known
 from threadmill.operators.ranking import top, top_per_group
-from threadmill.operators.votes import COUNTS, tally, with_counts
+from threadmill.operators.votes import COUNTS, tallies_of, tally, with_counts
 from threadmill.schema import COMMUNITIES, USERS
 
 # The sort keys of each order. Remaining ties go to the greater post id.
@@ -136,26 +136,26 @@ def feed(
 ) -> DataFrame:
     """One page of post views with ``rank`` and ``hot_score``, for the site or one community."""
     order = sort_order(sort_method)
-    posts, votes = visible_posts(forum), forum.votes
+    posts, tallies = visible_posts(forum), tallies_of(forum)
     if community_id is not None:
         posts = posts.where(F.col("community_id") == community_id)
     if sort_method == "new":
         # Votes play no part in this order, so only the page's own votes are counted.
         posts = top(posts.select("post_id", "community_id", "created_at"), order, size)
-        votes = votes.join(F.broadcast(posts), "post_id", "left_semi")
-    page = top(with_scores(posts, tally(votes), as_of), order, size)
+        tallies = tallies.join(F.broadcast(posts), "post_id", "left_semi")
+    page = top(with_scores(posts, tallies, as_of), order, size)
     views = post_views(forum, page, one_page=True).select("rank", *POST_VIEW, "hot_score")
     return views.orderBy("rank").limit(size)
 
 
 def posts_by_id(forum: Forum, wanted: DataFrame) -> DataFrame:
     """The view of each visible post that ``wanted`` names in ``post_id``, once."""
-    picks = with_counts(wanted.select("post_id").distinct(), tally(forum.votes))
+    picks = with_counts(wanted.select("post_id").distinct(), tallies_of(forum))
     return post_views(forum, picks).select(POST_VIEW)
 
 
 def post_by_id(forum: Forum, post_id: int) -> DataFrame:
     """One post's view, or no row. The id reaches the scans of both posts and votes."""
     wanted = forum.posts.where(F.col("id") == post_id).selectExpr("id AS post_id")
-    pick = with_counts(wanted, tally(forum.votes))
+    pick = with_counts(wanted, tallies_of(forum))
     return post_views(forum, pick, one_page=True).select(POST_VIEW)

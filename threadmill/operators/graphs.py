@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.joins import splittable
+from threadmill.frames import splittable
 from threadmill.sources.scratch import LatestPass, materialize
 
 _STEPS_PER_PASS = 9

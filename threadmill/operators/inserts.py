@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.forum import Forum
+from threadmill.frames import union_all
 from threadmill.functions.times import moment, whole_seconds
 from threadmill.functions.values import name_key
 from threadmill.operators.constraints import (
@@ -20,7 +21,6 @@ from threadmill.operators.constraints import (
     lifetimes,
     refuse,
 )
-from threadmill.operators.joins import union_all
 from threadmill.schema import KINDS, POSTS, TABLES, Table, parents_first
 from threadmill.session import concurrently
 

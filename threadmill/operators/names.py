@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.frames import computed_once, splittable
 from threadmill.functions.values import name_key
-from threadmill.operators.joins import computed_once, splittable
 
 
 def with_holder(rows: DataFrame, name: str, holders: DataFrame, held: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.frames import computed_once, union_all
 from threadmill.operators.constraints import (
     accepted,
     assign_ids,
@@ -18,7 +19,6 @@ from threadmill.operators.constraints import (
     refuse,
     settle_claims,
 )
-from threadmill.operators.joins import computed_once, union_all
 from threadmill.operators.timeline import BEFORE_ALL, Timeline
 from threadmill.schema import SESSIONS
 from threadmill.sources.changes import Change, append, delete

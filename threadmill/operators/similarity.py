@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.joins import splittable, tiled_pairs
+from threadmill.frames import splittable, tiled_pairs
 from threadmill.operators.ranking import top_per_group
 from threadmill.sources.scratch import materialize
 

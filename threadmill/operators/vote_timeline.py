@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.forum import Forum
+from threadmill.frames import union_all
 from threadmill.operators.feeds import sort_order, visible_posts
-from threadmill.operators.joins import union_all
 from threadmill.operators.ranking import top, top_per_group
 from threadmill.operators.timeline import BEFORE_ALL, Timeline
 from threadmill.operators.votes import (
     COUNTS,
     VOTE_KEY,
     count_changes,
-    tally,
+    tallies_of,
     valid_votes,
     with_counts,
 )
@@ -76,7 +76,7 @@ def counts_as_of(forum: Forum, vote_log: DataFrame, moments: DataFrame) -> DataF
     """
     changes = _direction_changes(forum, vote_log, Timeline.of(vote_log, *VOTE_KEY))
     moves = changes.select("post_id", "seq", *count_changes("old_direction", "direction"))
-    starts = with_counts(visible_posts(forum).select("post_id"), tally(forum.votes))
+    starts = with_counts(visible_posts(forum).select("post_id"), tallies_of(forum))
     starts = starts.withColumns({"seq": F.lit(BEFORE_ALL), "visible": F.lit(1).cast("long")})
 
     asked = moments.select("seq", "post_id")
@@ -121,7 +121,7 @@ def daily_top(forum: Forum, vote_log: DataFrame, first: date, last: date, size:
     if first > last:
         raise ValueError(f"the period from {first} to {last} is empty")
     order = sort_order("top")
-    stored = with_counts(visible_posts(forum).select("post_id"), tally(forum.votes))
+    stored = with_counts(visible_posts(forum).select("post_id"), tallies_of(forum))
     moved = stored.join(_daily_score_changes(forum, vote_log, first, last), "post_id", "left")
     posts = materialize(moved.select("post_id", "vote_score", "moves"))
     steady = top(posts.where("moves IS NULL"), order, size).drop("rank")

@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.forum import Forum
+from threadmill.frames import known
 from threadmill.functions.times import whole_seconds
 from threadmill.functions.values import parse_direction
 from threadmill.operators.constraints import check_parents, refuse
-from threadmill.operators.joins import known
-from threadmill.schema import VOTES
+from threadmill.schema import COMMUNITIES, POSTS, USERS, VOTES
 
 VOTE_KEY = list(VOTES.key)
 COUNTS = ["vote_score", "num_upvotes", "num_downvotes"]
 
+# The table in which jobs keep every post's counts, and the tables that it is derived from.
+TALLIES = "post_tallies"
+TALLY_INPUTS = (USERS.name, COMMUNITIES.name, POSTS.name, VOTES.name)
+
 
 def contribution(direction: str) -> dict[str, Column]:
     """What a vote with the direction in that column adds to each of a post's ``COUNTS``."""
@@ -36,6 +41,13 @@ def tally(votes: DataFrame) -> DataFrame:
     return votes.groupBy("post_id").agg(*sums)
 
 
+def tallies_of(forum: Forum) -> DataFrame:
+    """The forum's ``tally``: the stored one if a job has kept it current, else a fresh count."""
+    if forum.is_current(TALLIES, TALLY_INPUTS):
+        return forum.table(TALLIES).select("post_id", *COUNTS)
+    return tally(forum.votes)
+
+
 def with_counts(rows: DataFrame, tallies: DataFrame) -> DataFrame:
     """Add the ``COUNTS`` of each row's ``post_id``, 0 for a post without a tally.
 

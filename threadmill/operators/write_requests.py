@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.forum import Forum
+from threadmill.frames import union_all
 from threadmill.operators.constraints import (
     assign_ids,
     check_first_claim,
@@ -15,7 +16,6 @@ from threadmill.operators.constraints import (
     refuse,
 )
 from threadmill.operators.inserts import judge_inserts, of_kind
-from threadmill.operators.joins import union_all
 from threadmill.operators.names import with_holder
 from threadmill.operators.requests import (
     CONTENT_ROUTES,

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.forum import Forum
+from threadmill.frames import union_all
 from threadmill.operators.constraints import with_outcome
 from threadmill.operators.inserts import of_kind
-from threadmill.operators.joins import union_all
 from threadmill.operators.names import with_holder
 from threadmill.operators.votes import judge_votes
 from threadmill.schema import KINDS, TABLES, Table

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from threadmill.frames import tiled_pairs, union_all
 from threadmill.functions.times import month_start, seconds_between
 from threadmill.operators.activity import ACTION_KINDS, actions, in_community
-from threadmill.operators.joins import tiled_pairs, union_all
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.scratch import materialize
 

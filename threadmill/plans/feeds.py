@@ -22,7 +22,7 @@ from threadmill.operators.ranking import top_per_group, with_position
 from threadmill.operators.rendering import EmojiDictionary
 from threadmill.operators.requests import community_page_views
 from threadmill.operators.threads import newest_first
-from threadmill.operators.votes import COUNTS, tally, with_counts
+from threadmill.operators.votes import COUNTS, tallies_of, with_counts
 from threadmill.schema import COMMUNITIES
 from threadmill.sources.dataset import Dataset
 
@@ -84,7 +84,7 @@ def feeds_per_community(
 ) -> DataFrame:
     """The first page of every community, in every sort order."""
     forum = Dataset.open(spark, source)
-    scored = with_scores(visible_posts(forum), tally(forum.votes), as_of)
+    scored = with_scores(visible_posts(forum), tallies_of(forum), as_of)
     return rank_feeds(scored, list(SORT_METHODS), size, per=["community_id"]).select(
         "community_id", "sort_method", "rank", "post_id", "created_at", *COUNTS, "hot_score"
     )
@@ -99,7 +99,7 @@ def community_feed_by_name(spark: SparkSession, source: str, size: int = PAGE_SI
     )
     posts = visible_posts(forum).select("post_id", "community_id", "created_at")
     newest = top_per_group(posts, ["community_id"], sort_order("new"), size)
-    views = post_views(forum, with_counts(newest, tally(forum.votes)))
+    views = post_views(forum, with_counts(newest, tallies_of(forum)))
     return requested.join(views, "community_id").selectExpr(
         "requested_name",
         "rank",

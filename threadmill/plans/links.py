@@ -9,7 +9,7 @@ from threadmill.defaults import PAGE_SIZE
 from threadmill.functions.links import canonical_link, is_web_link, link_host
 from threadmill.operators.feeds import visible_posts
 from threadmill.operators.ranking import top_per_group
-from threadmill.operators.votes import tally, with_counts
+from threadmill.operators.votes import tallies_of, with_counts
 from threadmill.sources.dataset import Dataset
 
 
@@ -22,7 +22,7 @@ def repeated_links(spark: SparkSession, source: str) -> DataFrame:
         "created_at",
         canonical_link(F.col("url")).alias("link"),
     )
-    links = with_counts(posts, tally(forum.votes)).groupBy("link")
+    links = with_counts(posts, tallies_of(forum)).groupBy("link")
     return links.agg(
         F.count("*").alias("post_count"),
         F.count_distinct("community_id").alias("community_count"),
@@ -39,7 +39,7 @@ def link_host_ranking(spark: SparkSession, source: str, size: int = PAGE_SIZE) -
         "post_id", "community_id", "user_id", link_host(F.col("url")).alias("host")
     )
     hosts = (
-        with_counts(posts.where("host IS NOT NULL"), tally(forum.votes))
+        with_counts(posts.where("host IS NOT NULL"), tallies_of(forum))
         .groupBy("community_id", "host")
         .agg(
             F.count("*").alias("post_count"),

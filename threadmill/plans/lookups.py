@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.frames import computed_once, known, union_all
 from threadmill.functions.values import parse_integer
 from threadmill.functions.web import path_parameter, percent_decode, route
 from threadmill.operators.feeds import visible_posts
-from threadmill.operators.joins import computed_once, known, union_all
 from threadmill.operators.names import with_holder
 from threadmill.operators.requests import LOGIN, community_page_views, decode, is_route
 from threadmill.sources.dataset import Dataset

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.times import month_start
 from threadmill.operators.activity import actions
-from threadmill.operators.votes import tally, with_counts
+from threadmill.operators.votes import tallies_of, with_counts
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.scratch import materialize
 
@@ -17,7 +17,7 @@ _USER_COUNTS = ["post_count", "comment_count", "upvotes_given", "downvotes_given
 def user_karma(spark: SparkSession, source: str) -> DataFrame:
     """Each user's posts, comments and votes, and their rank by the score their posts earned."""
     forum = Dataset.open(spark, source)
-    scored = with_counts(forum.posts.selectExpr("id AS post_id", "user_id"), tally(forum.votes))
+    scored = with_counts(forum.posts.selectExpr("id AS post_id", "user_id"), tallies_of(forum))
     as_author = scored.groupBy("user_id").agg(
         F.count("*").alias("post_count"),
         F.sum("vote_score").alias("karma"),

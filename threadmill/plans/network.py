@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.frames import known, splittable, union_all
 from threadmill.operators.activity import endorsements
 from threadmill.operators.graphs import bipartite_core, connected_components, page_rank
-from threadmill.operators.joins import known, splittable, union_all
 from threadmill.operators.similarity import similar_posts
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.scratch import materialize

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.defaults import PAGE_SIZE
+from threadmill.frames import splittable
 from threadmill.functions.display import community_link, post_link, score_line, user_link
 from threadmill.operators.feeds import all_post_views, posts_by_id
-from threadmill.operators.joins import splittable
 from threadmill.operators.rendering import EmojiDictionary
 from threadmill.operators.requests import post_page_views
 from threadmill.operators.threads import COMMENT_VIEW, newest_comments, with_comments
-from threadmill.operators.votes import COUNTS, tally
+from threadmill.operators.votes import COUNTS, tallies_of
 from threadmill.sources.dataset import Dataset
 
 
@@ -26,7 +26,7 @@ def post_threads(spark: SparkSession, source: str, size: int = PAGE_SIZE) -> Dat
     """Every visible post's page as one record: the post, its counts and its newest comments."""
     forum = Dataset.open(spark, source)
     newest = newest_comments(forum.comments, forum.users, size)
-    return with_comments(all_post_views(forum, tally(forum.votes)), newest).selectExpr(
+    return with_comments(all_post_views(forum, tallies_of(forum)), newest).selectExpr(
         "id",
         "title",
         "url",
@@ -65,7 +65,7 @@ def post_comments(spark: SparkSession, source: str, size: int = PAGE_SIZE) -> Da
 def display_columns(spark: SparkSession, source: str) -> DataFrame:
     """Each visible post's page links and score line, as ready-made text."""
     forum = Dataset.open(spark, source)
-    return all_post_views(forum, tally(forum.votes)).select(
+    return all_post_views(forum, tallies_of(forum)).select(
         "post_id",
         post_link(F.col("post_id")).alias("post_link"),
         user_link(F.col("user.username")).alias("user_link"),

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from threadmill.defaults import EXPORT_TIME, LOG_END, PAGE_SIZE
 from threadmill.forum import Forum
-from threadmill.operators.deletes import DELETABLE_KINDS, deletion_orders, ordered_ids
+from threadmill.frames import known, splittable
+from threadmill.operators.deletes import DELETABLE_KINDS, ordered_ids
 from threadmill.operators.feeds import sort_order, visible_posts
-from threadmill.operators.joins import known, splittable
 from threadmill.operators.ranking import top_per_group
 from threadmill.operators.requests import post_page_views
 from threadmill.operators.vote_timeline import counts_as_of, daily_top
-from threadmill.operators.votes import tally, with_counts
+from threadmill.operators.votes import tallies_of, tally, with_counts
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.scratch import materialize
 
@@ -24,13 +24,13 @@ _LAST_LOG_DAY = LOG_END.date() - timedelta(days=1)
 
 
 def _visible_counts(forum: Forum) -> DataFrame:
-    return with_counts(visible_posts(forum), tally(forum.votes))
+    return with_counts(visible_posts(forum), tallies_of(forum))
 
 
 def post_tallies(spark: SparkSession, source: str) -> DataFrame:
     """Every post's score, upvotes and downvotes."""
     forum = Dataset.open(spark, source)
-    return with_counts(forum.posts.selectExpr("id AS post_id"), tally(forum.votes))
+    return with_counts(forum.posts.selectExpr("id AS post_id"), tallies_of(forum))
 
 
 def controversial_posts(spark: SparkSession, source: str, size: int = PAGE_SIZE) -> DataFrame:
@@ -79,7 +79,8 @@ def feeds_after_deletions(spark: SparkSession, source: str, size: int = PAGE_SIZ
     """
     forum = Dataset.open(spark, source)
     deletions = forum.table("deletions")
-    lost_votes = known(forum.votes, "user_id", ordered_ids(forum, deletions, "user"))
+    deleted_users = splittable(known(forum.users, "id", ordered_ids(deletions, "user")))
+    lost_votes = known(forum.votes, "user_id", deleted_users)
     lost = tally(lost_votes).selectExpr("post_id", "vote_score AS lost")
     scores = _visible_counts(forum).join(lost, "post_id", "left")
     before = materialize(
@@ -93,8 +94,7 @@ def feeds_after_deletions(spark: SparkSession, source: str, size: int = PAGE_SIZ
     )
     remaining = before
     for kind in DELETABLE_KINDS:
-        orders = deletion_orders(deletions, kind).selectExpr(f"id AS {kind}_id").distinct()
-        remaining = remaining.join(splittable(orders), f"{kind}_id", "left_anti")
+        remaining = remaining.join(ordered_ids(deletions, kind), F.expr(f"{kind}_id = id"), "anti")
     columns = ["community_id", "rank", "post_id", "vote_score", "old_score"]
     pages = top_per_group(remaining, ["community_id"], sort_order("top"), size)
     listed = splittable(pages.select(columns))

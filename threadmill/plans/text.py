@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.forum import Forum
+from threadmill.frames import union_all
 from threadmill.functions import markup
-from threadmill.operators.joins import union_all
 from threadmill.operators.rendering import EmojiDictionary
 from threadmill.sources.dataset import Dataset
 

@@ -8,9 +8,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from threadmill.frames import computed_once, known, splittable
 from threadmill.functions.times import hour_start, period_number
 from threadmill.functions.web import route
-from threadmill.operators.joins import computed_once, known, splittable
 from threadmill.operators.requests import (
     CREATE_COMMENT,
     VOTE,

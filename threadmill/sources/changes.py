@@ -1,4 +1,4 @@
-"""The four ways in which a job can change a table."""
+"""The ways in which a job can change a table."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.joins import computed_once, splittable, union_all
+from threadmill.frames import computed_once, splittable, union_all
 
 
 @dataclass(frozen=True)
@@ -20,6 +20,7 @@ class Change:
     key: tuple[str, ...] = ()
     adds: bool = True
     replaces: bool = False
+    alters_rows: bool = True
     partition_by: tuple[str, ...] = ()
     ids_given: DataFrame | None = None
 
@@ -47,6 +48,11 @@ def replace(table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Ch
     return Change(table, rows, replaces=True, partition_by=tuple(partition_by), ids_given=rows)
 
 
+def rewrite(table: str, rows: DataFrame) -> Change:
+    """Store the table's own ``rows`` anew. What was derived from the table stays current."""
+    return Change(table, rows, replaces=True, alters_rows=False)
+
+
 def apply_changes(changes: Sequence[Change]) -> DataFrame:
     """The rows that a table has after ``changes``, taken in order.
 
@@ -69,6 +75,7 @@ def apply_changes(changes: Sequence[Change]) -> DataFrame:
 
     rows, *later = (part.withColumn("_added_in", F.lit(step)) for step, part in added.items())
     if later:
+        # Without the barrier Spark would copy each join into every one of these parts.
         rows = rows.unionByName(computed_once(union_all(later)))
     for key, removed in removals.items():
         matches = [*(f"{column} = _{column}" for column in key), "_added_in < _removed_in"]

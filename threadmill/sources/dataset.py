@@ -25,7 +25,7 @@ from threadmill.forum import Forum, greatest_id
 from threadmill.schema import SCHEMAS, TABLES
 from threadmill.session import SPLIT_SKEWED_JOINS, concurrently, default_to, together
 from threadmill.sources import files
-from threadmill.sources.changes import Change, apply_changes, replace
+from threadmill.sources.changes import Change, apply_changes, replace, rewrite
 from threadmill.sources.scratch import new_folder
 
 # Readers apply a table's upserts and deletes on the fly. Beyond this many it is written anew.
@@ -138,7 +138,11 @@ class Dataset(Forum):
     @property
     def own_tables(self) -> list[str]:
         """The names of the tables that have been committed to this location."""
-        return [name for name, table in self._tables.items() if table.changed_in > 0]
+        return [
+            name
+            for name, table in self._tables.items()
+            if not table.home and table.parts[-1].folders[-1].startswith(f"{name}/")
+        ]
 
     def unused_folders(self) -> list[str]:
         """The folders here that older versions or stopped runs wrote and this version ignores."""
@@ -151,7 +155,7 @@ class Dataset(Forum):
 
     def adopt(self, names: Iterable[str]) -> list[Change]:
         """Changes that copy here those of the named tables that still lie elsewhere."""
-        return [replace(name, self.table(name)) for name in names if self._tables[name].home]
+        return [rewrite(name, self.table(name)) for name in names if self._tables[name].home]
 
     def has(self, name: str) -> bool:
         return name in self._tables
@@ -193,7 +197,9 @@ class Dataset(Forum):
         tables, last_ids = dict(self._tables), dict(self._last_ids)
 
         def write(name: str) -> None:
-            tables[name] = _Stored(self._parts_after(name, by_table[name]), self.version + 1)
+            altered = any(change.alters_rows for change in by_table[name])
+            changed_in = self.version + 1 if altered else tables[name].changed_in
+            tables[name] = _Stored(self._parts_after(name, by_table[name]), changed_in)
 
         def count_ids(name: str) -> None:
             last_ids[name] = self._last_id_after(name, by_table[name])

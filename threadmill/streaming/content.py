@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.defaults import PAGE_SIZE
+from threadmill.frames import known
+from threadmill.jobs.deletions import stage_deletions
 from threadmill.jobs.journal import REQUESTS, SUBMISSIONS
 from threadmill.jobs.requests import stage_signups
 from threadmill.jobs.submissions import stage_submissions
-from threadmill.operators.deletes import deletion_changes
-from threadmill.operators.joins import known
 from threadmill.operators.requests import SIGNUP, is_route
 from threadmill.operators.threads import thread_summaries
 from threadmill.sources.changes import upsert
@@ -81,7 +81,7 @@ def stream_deletions(
 ) -> DataFrame:
     """Carry out deletion orders as they arrive. Returns what is left of each remaining post."""
     stream = LogStream(spark, source, target, arrivals, "deletions", ["deletions"])
-    forum = stream.run(lambda tables, orders: tables.stage(deletion_changes(tables, orders)))
+    forum = stream.run(stage_deletions)
     votes = forum.votes.groupBy("post_id").agg(
         F.count("*").alias("vote_count"), F.sum("vote_direction").alias("vote_score")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.defaults import LOG_END
-from threadmill.operators.joins import no_rows, union_all
+from threadmill.frames import no_rows, union_all
 from threadmill.operators.timeline import AFTER_ALL, BEFORE_ALL
 from threadmill.schema import SCHEMAS
 from threadmill.sources.changes import replace

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.defaults import PAGE_SIZE
 from threadmill.forum import Forum
+from threadmill.frames import known, union_all
 from threadmill.jobs.publishing import FRONT_PAGES, PUBLISHED_ORDERS, THREAD_PAGES, front_page_lines
 from threadmill.jobs.requests import judge_new_requests, request_changes
-from threadmill.jobs.votes import TALLIES, TALLY_INPUTS
 from threadmill.operators.constraints import accepted
 from threadmill.operators.feeds import scores_from_table, tally_table
-from threadmill.operators.joins import known, union_all
 from threadmill.operators.pages import front_pages, thread_pages
 from threadmill.operators.rendering import EmojiDictionary
 from threadmill.operators.requests import CREATE_COMMENT, CREATE_POST, SIGNUP, VOTE, is_route
+from threadmill.operators.votes import TALLIES, TALLY_INPUTS
 from threadmill.schema import COMMENTS, POSTS, TABLES, VOTES
 from threadmill.sources.changes import replace, upsert
 from threadmill.sources.dataset import Dataset

@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.defaults import PAGE_SIZE
-from threadmill.jobs.votes import TALLIES, stage_tallied_votes, stage_votes
+from threadmill.jobs.votes import stage_tallied_votes, stage_votes
 from threadmill.operators.feeds import rank_feeds, scores_from_table
-from threadmill.operators.votes import COUNTS
+from threadmill.operators.votes import COUNTS, TALLIES
 from threadmill.sources.changes import replace
 from threadmill.sources.dataset import Dataset
 from threadmill.streaming.arrivals import Arrivals
