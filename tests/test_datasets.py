@@ -57,6 +57,20 @@ def test_changes_apply_in_order_and_are_folded_in_time(spark, forum, monkeypatch
     assert first_files.isdisjoint(forum.table("notes").inputFiles())
 
 
+def test_many_changes_are_read_with_as_many_scans_as_few(spark, forum, capsys):
+    expected, scans = {}, []
+    for turn in range(4):
+        gone, written = turn % 3, [((turn + shift) % 3, f"turn {turn}") for shift in (0, 1)]
+        changes = [upsert("notes", notes(spark, *written), ["id"])]
+        forum = forum.commit([*changes, delete("notes", spark.range(gone, gone + 1))])
+        expected.update(written)
+        del expected[gone]
+        assert bag(forum.table("notes")) == bag(expected.items())
+        forum.table("notes").select("*").explain()
+        scans.append(capsys.readouterr().out.count("FileScan"))
+    assert scans[1] == scans[-1]
+
+
 def test_a_stopped_run_leaves_the_previous_version(spark, forum):
     forum = forum.commit([replace("pages", notes(spark, (1, "old")))])
     staged = forum.stage([replace("pages", notes(spark, (1, "new")))])
@@ -180,12 +194,14 @@ def test_a_snapshot_with_wrong_columns_is_not_loaded(spark, tmp_path, target, co
 
 
 def test_compaction_keeps_every_row(spark, forum):
-    forum = forum.commit([delete("post_comments", spark.range(100))])
-    before = {name: bag(forum.table(name)) for name in TABLES}
+    for gone in (spark.range(50), spark.range(50, 100)):
+        forum = forum.commit([delete("post_comments", gone), append("removed", gone)])
+    before = {name: bag(forum.table(name)) for name in (*TABLES, "removed")}
     report = compact_tables(spark, forum.location, forum.location).select("table_name", "row_count")
     assert dict(report.collect()) == {name: rows.total() for name, rows in before.items()}
     compacted = Dataset.open(spark, forum.location)
-    assert {name: bag(compacted.table(name)) for name in TABLES} == before
+    assert {name: bag(compacted.table(name)) for name in before} == before
+    assert len(forum.fragmented_tables) == 2 and not compacted.fragmented_tables
 
 
 def test_a_database_returns_the_figures_of_the_input(spark, awkward_rows, tmp_path):

@@ -8,17 +8,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import assert_same_tables, bag, frame
+from tests.helpers import assert_matches_sql, assert_same_tables, bag, frame
 from tests.one_by_one import Site, attempt
 from threadmill.frames import no_rows
 from threadmill.jobs.deletions import delete_cascade, delete_users
 from threadmill.jobs.journal import REQUESTS, SESSION_LOG
 from threadmill.jobs.requests import filter_authenticated, post_requests, signup_requests
 from threadmill.jobs.sessions import insert_sessions
-from threadmill.jobs.votes import vote_upsert
+from threadmill.jobs.votes import upsert_votes, vote_upsert
 from threadmill.operators.votes import merge_votes
 from threadmill.schema import POSTS, SESSIONS, USERS, VOTES
-from threadmill.sources.changes import apply_changes, replace
+from threadmill.sources.changes import apply_changes, in_steps
 from threadmill.sources.dataset import Dataset
 
 
@@ -61,6 +61,11 @@ def test_allowed_and_refused_requests_are_separate_tables(spark, awkward, target
         assert bag(written.table(table).select("seq")) == bag(reported.select("seq"))
 
 
+def test_a_large_batch_of_votes_is_merged_like_a_small_one(spark, awkward, monkeypatch):
+    monkeypatch.setattr("threadmill.jobs.votes.MAX_SMALL_BATCH", 0)
+    assert_matches_sql(upsert_votes(spark, awkward), awkward, "upsert_votes")
+
+
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.integers(0, 30), max_size=20), min_size=2, max_size=2))
 def test_merging_votes_ignores_order_repeats_and_batching(spark, batches):
@@ -73,7 +78,7 @@ def test_merging_votes_ignores_order_repeats_and_batching(spark, batches):
             ]
             columns = "seq long, ts timestamp_ntz, user_id long, post_id long, direction byte"
             change = vote_upsert(merge_votes(votes, frame(spark, columns, rows)))
-            votes = apply_changes([replace(VOTES.name, votes), change])
+            votes = apply_changes(votes, in_steps([change]))
         return bag(votes)
 
     assert merged_in(batches) == merged_in([sorted(set().union(*batches))])

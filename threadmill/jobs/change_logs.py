@@ -11,7 +11,7 @@ from threadmill.defaults import LOG_END
 from threadmill.frames import union_all
 from threadmill.jobs.journal import DELETIONS, SESSION_LOG, SUBMISSIONS, VOTE_LOG, job
 from threadmill.jobs.submissions import insert_changes
-from threadmill.jobs.votes import merged_votes, vote_upsert
+from threadmill.jobs.votes import vote_change
 from threadmill.operators.change_logs import ChangeLogs, judge_change_logs
 from threadmill.operators.deletes import account_deletion, content_deletion
 from threadmill.operators.sessions import session_changes
@@ -34,7 +34,7 @@ def replay_change_logs(
         grown = forum.stage(
             [
                 *insert_changes(judged.submissions, KINDS, as_of),
-                vote_upsert(merged_votes(forum, judged.vote_log)),
+                vote_change(forum, judged.vote_log),
                 *session_changes(judged.session_log),
                 *VOTE_LOG.record(judged.vote_log),
                 *SESSION_LOG.record(judged.session_log),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadmill.frames import union_all
 from threadmill.jobs.journal import REQUESTS, SESSION_LOG, job
-from threadmill.jobs.votes import merged_votes, vote_upsert
+from threadmill.jobs.votes import vote_change
 from threadmill.operators.constraints import accepted, lifetimes, refused, with_outcome
 from threadmill.operators.inserts import new_rows, of_kind, stamp_times
 from threadmill.operators.requests import (
@@ -136,8 +136,7 @@ def vote_requests(spark: SparkSession, source: str, target: str | None = None) -
     """Merge the valid vote requests of logged-in users into the votes table, and return it."""
     with job(spark, source, target) as (logs, forum):
         judged = judge_vote_requests(_with_sender(logs, forum, VOTE), forum.posts)
-        merged = merged_votes(forum, judged)
-        return forum.commit([vote_upsert(merged), *REQUESTS.record(judged)]).votes
+        return forum.commit([vote_change(forum, judged), *REQUESTS.record(judged)]).votes
 
 
 def post_requests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -172,7 +171,7 @@ def request_changes(forum: Dataset, judged: DataFrame) -> list[Change]:
         *session_changes(judged.where(is_route(LOGIN, LOGOUT))),
         _inserted(judged.where(is_route(CREATE_POST)), POSTS),
         _inserted(judged.where(is_route(CREATE_COMMENT)), COMMENTS),
-        vote_upsert(merged_votes(forum, judged.where(is_route(VOTE)))),
+        vote_change(forum, judged.where(is_route(VOTE))),
         *REQUESTS.record(judged),
     ]
 

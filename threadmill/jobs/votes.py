@@ -21,25 +21,36 @@ from threadmill.sources.changes import Change, replace, upsert
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.scratch import materialize
 
+# About as many keys as Spark will broadcast by default.
+MAX_SMALL_BATCH = 400_000
 
-def merged_votes(forum: Dataset, judged: DataFrame) -> DataFrame:
-    """The new state of each vote that the accepted rows of ``judged`` touch."""
-    return materialize(merge_votes(forum.votes, accepted(judged)))
+
+def vote_change(forum: Dataset, judged: DataFrame) -> Change:
+    """Merge the accepted rows of ``judged`` into the votes table.
+
+    A small batch changes only the rows that it touches and shuffles no stored votes. A large one
+    would shuffle them twice that way, to find and to drop them, so it rewrites the table in one.
+    """
+    valid = accepted(judged)
+    if valid.count() <= MAX_SMALL_BATCH:
+        return vote_upsert(materialize(merge_votes(forum.votes, valid)))
+    merged = merge_votes(forum.votes, valid, whole_table=True)
+    return replace(VOTES.name, merged.select(VOTES.columns))
 
 
 def vote_upsert(merged: DataFrame) -> Change:
     return upsert(VOTES.name, merged.select(VOTES.columns), VOTES.key)
 
 
-def judge_new_votes(forum: Dataset, vote_log: DataFrame) -> DataFrame:
+def _judge_new_votes(forum: Dataset, vote_log: DataFrame) -> DataFrame:
     """Judge the logged votes that ``forum`` has not seen yet."""
     return materialize(judge_votes(VOTE_LOG.unseen(forum, vote_log), forum.users, forum.posts))
 
 
 def stage_votes(forum: Dataset, vote_log: DataFrame) -> Dataset:
     """Merge a batch of logged votes into the votes table, and journal them."""
-    judged = judge_new_votes(forum, vote_log)
-    return forum.stage([vote_upsert(merged_votes(forum, judged)), *VOTE_LOG.record(judged)])
+    judged = _judge_new_votes(forum, vote_log)
+    return forum.stage([vote_change(forum, judged), *VOTE_LOG.record(judged)])
 
 
 def stage_tallied_votes(forum: Dataset, vote_log: DataFrame) -> Dataset:
@@ -50,8 +61,8 @@ def stage_tallied_votes(forum: Dataset, vote_log: DataFrame) -> Dataset:
     """
     if not forum.is_current(TALLIES, TALLY_INPUTS):
         forum = forum.stage([replace(TALLIES, tally_table(forum))])
-    judged = judge_new_votes(forum, vote_log)
-    merged = merged_votes(forum, judged)
+    judged = _judge_new_votes(forum, vote_log)
+    merged = materialize(merge_votes(forum.votes, accepted(judged)))
     tallies = forum.table(TALLIES)
     adjusted = materialize(adjust_tallies(tallies, merged))
     report = adjusted.select("post_id", "old_score", *COUNTS, "changed_votes")

@@ -84,20 +84,20 @@ def _latest_votes(valid: DataFrame) -> DataFrame:
     )
 
 
-def merge_votes(votes: DataFrame, valid: DataFrame) -> DataFrame:
+def merge_votes(votes: DataFrame, valid: DataFrame, whole_table: bool = False) -> DataFrame:
     """The new state of each vote that ``valid`` touches, with ``is_new`` and ``old_direction``.
 
     The greater seq decides the direction, the stored row on a tie, and the times only widen.
     Merging is thus indifferent to order, repeats and batching. The stored votes are first cut
-    down to the touched keys, so that a small batch does not shuffle the table.
+    down to the touched keys, unless the ``whole_table`` is wanted.
     """
     latest = _latest_votes(valid)
-    stored = votes.join(latest, VOTE_KEY, "left_semi").selectExpr(
-        *VOTE_KEY, "struct(vote_direction, seq, created_at, updated_at) AS old"
-    )
-    return latest.join(stored, VOTE_KEY, "left").selectExpr(
+    wanted = votes if whole_table else votes.join(latest, VOTE_KEY, "left_semi")
+    old = F.struct("vote_direction", "seq", "created_at", "updated_at").alias("old")
+    paired = latest.join(wanted.select(*VOTE_KEY, old), VOTE_KEY, "full" if whole_table else "left")
+    return paired.selectExpr(
         *VOTE_KEY,
-        "IF(old.seq >= seq, old.vote_direction, vote_direction) AS vote_direction",
+        "IF(old IS NULL OR seq > old.seq, vote_direction, old.vote_direction) AS vote_direction",
         "greatest(old.seq, seq) AS seq",
         "least(old.created_at, created_at) AS created_at",
         "greatest(old.updated_at, updated_at) AS updated_at",

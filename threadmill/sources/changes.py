@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.frames import computed_once, splittable, union_all
+from threadmill.frames import splittable
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Change:
     """Drop the stored rows that match ``rows`` on ``key``, if there is one, then add ``rows``."""
 
@@ -53,31 +53,31 @@ def rewrite(table: str, rows: DataFrame) -> Change:
     return Change(table, rows, replaces=True, alters_rows=False)
 
 
-def apply_changes(changes: Sequence[Change]) -> DataFrame:
-    """The rows that a table has after ``changes``, taken in order.
+def in_steps(changes: Sequence[Change], first_step: int = 1) -> list[Change]:
+    """``changes`` with their order written into their rows, as the column ``_step``."""
+    return [
+        dataclasses.replace(change, rows=change.rows.withColumn("_step", F.lit(step)))
+        for step, change in enumerate(changes, first_step)
+    ]
 
-    However many changes there are, it takes one anti-join per kind of key: a row goes if a
-    later change names its key.
+
+def apply_changes(stored: DataFrame, stepped: Sequence[Change]) -> DataFrame:
+    """The rows of ``stored`` after changes that went through ``in_steps``.
+
+    A row goes if a later step names its key. Changes of one kind can therefore share a DataFrame,
+    and take one anti-join however many they are.
     """
-    start = max((step for step, change in enumerate(changes) if change.replaces), default=0)
-    steps = dict(enumerate(changes[start:]))
-    if not steps[0].adds:
-        raise KeyError(f"cannot delete from {steps[0].table}: there is no such table")
-    removals: dict[tuple[str, ...], list[DataFrame]] = {}
-    for step, change in steps.items():
-        if step and change.key:
-            keys = (f"{column} AS _{column}" for column in change.key)
-            removed = change.rows.selectExpr(*keys, f"{step} AS _removed_in")
-            removals.setdefault(change.key, []).append(removed)
-    added = {step: change.rows for step, change in steps.items() if change.adds}
-    if not removals:
-        return union_all(added.values())
-
-    rows, *later = (part.withColumn("_added_in", F.lit(step)) for step, part in added.items())
-    if later:
-        # Without the barrier Spark would copy each join into every one of these parts.
-        rows = rows.unionByName(computed_once(union_all(later)))
-    for key, removed in removals.items():
-        matches = [*(f"{column} = _{column}" for column in key), "_added_in < _removed_in"]
-        rows = rows.join(union_all(removed), F.expr(" AND ".join(matches)), "left_anti")
-    return splittable(rows.drop("_added_in"))
+    if not stepped:
+        return stored
+    rows = stored.withColumn("_step", F.lit(0))
+    for change in stepped:
+        if change.adds:
+            rows = rows.unionByName(change.rows)
+    for change in stepped:
+        if change.key:
+            removed = change.rows.selectExpr(
+                *(f"{column} AS _{column}" for column in change.key), "_step AS _removed_in"
+            )
+            matches = [*(f"{column} = _{column}" for column in change.key), "_step < _removed_in"]
+            rows = splittable(rows.join(removed, F.expr(" AND ".join(matches)), "left_anti"))
+    return rows.drop("_step")

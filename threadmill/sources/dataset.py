@@ -25,33 +25,28 @@ from threadmill.forum import Forum, greatest_id
 from threadmill.schema import SCHEMAS, TABLES
 from threadmill.session import SPLIT_SKEWED_JOINS, concurrently, default_to, together
 from threadmill.sources import files
-from threadmill.sources.changes import Change, apply_changes, replace, rewrite
+from threadmill.sources.changes import Change, apply_changes, in_steps, replace, rewrite
 from threadmill.sources.scratch import new_folder
 
 # Readers apply a table's upserts and deletes on the fly. Beyond this many it is written anew.
-MAX_PENDING_CHANGES = 32
+MAX_PENDING_CHANGES = 200
 
 _NUMBERED = {name for name, table in TABLES.items() if table.key == ("id",)}
 
 
 @dataclass(frozen=True)
 class _Part:
-    """The folders that hold the rows of one change, or of several appends in a row."""
+    """The folders that hold a table's base rows, or all of its later changes of one kind."""
 
     folders: list[str]
     schema: dict
     key: list[str] = field(default_factory=list)
     adds: bool = True
-    partitioned: bool = False
-
-    @property
-    def plain(self) -> bool:
-        return not self.key and not self.partitioned
 
 
 @dataclass(frozen=True)
 class _Stored:
-    """A table's parts, in order. ``home`` is set while they lie in another data set."""
+    """A table's parts, the base first. ``home`` is set while they lie in another data set."""
 
     parts: list[_Part]
     changed_in: int = 0
@@ -144,6 +139,11 @@ class Dataset(Forum):
             if not table.home and table.parts[-1].folders[-1].startswith(f"{name}/")
         ]
 
+    @property
+    def fragmented_tables(self) -> list[str]:
+        """The names of the tables that have changed since they were last written whole."""
+        return [name for name, table in self._tables.items() if len(table.parts) > 1]
+
     def unused_folders(self) -> list[str]:
         """The folders here that older versions or stopped runs wrote and this version ignores."""
         unused = []
@@ -171,12 +171,9 @@ class Dataset(Forum):
         if not self.has(name):
             raise KeyError(f"{self.location} has no table {name}")
         if name not in self._frames:
-            stored = self._tables[name]
-            changes = [
-                Change(name, self._read(part, stored.home), tuple(part.key), part.adds)
-                for part in stored.parts
-            ]
-            self._frames[name] = apply_changes(changes)
+            (base, *later), home = self._tables[name].parts, self._tables[name].home
+            changes = [Change(name, self._read(p, home), tuple(p.key), p.adds) for p in later]
+            self._frames[name] = apply_changes(self._read(base, home), changes)
         return self._frames[name]
 
     def verify(self, name: str) -> None:
@@ -227,16 +224,25 @@ class Dataset(Forum):
         """Write only the changed rows if the table is already here, else the whole table."""
         stored = self._tables.get(name)
         if stored and not stored.home and not any(change.replaces for change in changes):
-            if sum(bool(step.key) for step in [*stored.parts, *changes]) <= MAX_PENDING_CHANGES:
-                return _joined(stored.parts + concurrently(self.spark, self._write, changes))
-        rows = apply_changes([replace(name, self.table(name)), *changes] if stored else changes)
-        return [self._write(replace(name, rows, changes[-1].partition_by))]
+            pending = sum(len(part.folders) for part in stored.parts if part.key)
+            if pending + sum(bool(change.key) for change in changes) <= MAX_PENDING_CHANGES:
+                base, *later = stored.parts
+                stepped = in_steps(changes, sum(len(part.folders) for part in stored.parts))
+                return [base, *_by_kind(later + concurrently(self.spark, self._write, stepped))]
+        if stored:
+            changes = [replace(name, self.table(name)), *changes]
+        start = max((index for index, change in enumerate(changes) if change.replaces), default=0)
+        first, *rest = changes[start:]
+        if not first.adds:
+            raise KeyError(f"{self.location} has no table {name}")
+        rows = apply_changes(first.rows, in_steps(rest))
+        return [self._write(replace(name, rows, first.partition_by))]
 
     def _write(self, change: Change) -> _Part:
         folder = f"{change.table}/{self.version + 1}-{files.unique_name()}"
         change.rows.write.partitionBy(*change.partition_by).parquet(f"{self.location}/{folder}")
         schema = change.rows.schema.toNullable().jsonValue()
-        return _Part([folder], schema, list(change.key), change.adds, bool(change.partition_by))
+        return _Part([folder], schema, list(change.key), change.adds)
 
     def _last_id_after(self, name: str, changes: list[Change]) -> int:
         ids = [greatest_id(each.ids_given) for each in changes if each.ids_given is not None]
@@ -251,15 +257,14 @@ class Dataset(Forum):
         return self.spark.read.schema(schema).parquet(*self._paths(part, home)).to(schema)
 
 
-def _joined(parts: list[_Part]) -> list[_Part]:
-    """Merge neighbouring appends, so that they are read in one scan."""
-    joined: list[_Part] = []
+def _by_kind(parts: list[_Part]) -> list[_Part]:
+    """Merge the changes of each kind, so that they are read in one scan."""
+    merged: dict[tuple, _Part] = {}
     for part in parts:
-        if joined and joined[-1].plain and part.plain:
-            joined[-1] = _Part(joined[-1].folders + part.folders, joined[-1].schema)
-        else:
-            joined.append(part)
-    return joined
+        kind = (part.adds, *part.key)
+        earlier = merged[kind].folders if kind in merged else []
+        merged[kind] = _Part(earlier + part.folders, part.schema, part.key, part.adds)
+    return list(merged.values())
 
 
 def _commit_file(location: str, version: int) -> str:
