@@ -9,7 +9,8 @@ WITH judged AS (
     WHERE method = 'POST' AND path = '/createComment'
 ), inserted AS (
     SELECT seq,
-           (SELECT coalesce(max(id), 0) FROM post_comments) + row_number() OVER (ORDER BY seq) AS id,
+           (SELECT coalesce(max(id), 0) FROM post_comments)
+               + row_number() OVER (ORDER BY seq) AS id,
            post_number AS post_id, text, date_trunc('second', ts) AS created_at
     FROM judged WHERE outcome = 'accepted'
 )

@@ -8,7 +8,8 @@ WITH judged AS (
     FROM submissions WHERE kind = 'comment'
 ), inserted AS (
     SELECT seq,
-           (SELECT coalesce(max(id), 0) FROM post_comments) + row_number() OVER (ORDER BY seq) AS id,
+           (SELECT coalesce(max(id), 0) FROM post_comments)
+               + row_number() OVER (ORDER BY seq) AS id,
            coalesce(date_trunc('second', ts), TIMESTAMP '2024-07-15') AS created_at
     FROM judged WHERE outcome = 'accepted'
 )

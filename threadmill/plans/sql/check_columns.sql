@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT seq, 'username' AS column_name, kind, username AS value, true AS required, 50 AS max_length
+    SELECT seq, 'username' AS column_name, kind, username AS value,
+           true AS required, 50 AS max_length
     FROM submissions WHERE kind = 'user'
     UNION SELECT seq, 'name', kind, name, true, 30 FROM submissions WHERE kind = 'community'
     UNION SELECT seq, 'description', kind, description, false, 1000

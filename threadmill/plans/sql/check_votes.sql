@@ -6,6 +6,7 @@ SELECT seq, user_id, post_id, direction,
             ELSE 'valid' END AS outcome
 FROM (
     SELECT DISTINCT *,
-           try_cast(regexp_extract(vote_direction, '^ *([+-]?0*[01]) *$', 1) AS TINYINT) AS direction
+           try_cast(regexp_extract(vote_direction, '^ *([+-]?0*[01]) *$', 1) AS TINYINT)
+               AS direction
     FROM vote_log
 )

@@ -9,7 +9,8 @@ WITH spellings AS (
     GROUP BY requested_name
 )
 SELECT requested_name,
-       row_number() OVER (PARTITION BY requested_name ORDER BY created_at DESC, id DESC)::INT AS rank,
+       row_number() OVER (PARTITION BY requested_name
+                          ORDER BY created_at DESC, id DESC)::INT AS rank,
        community_id, community_name, id AS post_id, title, url, created_at, username,
        vote_score, num_upvotes, num_downvotes
 FROM resolved JOIN {{post_views}} USING (community_id)

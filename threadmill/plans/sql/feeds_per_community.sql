@@ -3,7 +3,8 @@ WITH ranked AS (
            row_number() OVER (community ORDER BY created_at DESC, id DESC) AS "new",
            row_number() OVER (community ORDER BY vote_score DESC, id DESC) AS top,
            row_number() OVER (community ORDER BY hot_score DESC, id DESC) AS hot,
-           row_number() OVER (community ORDER BY created_at, vote_score DESC, id DESC) AS hot_literal
+           row_number() OVER (community ORDER BY created_at, vote_score DESC, id DESC)
+               AS hot_literal
     FROM {{post_views}}
     WINDOW community AS (PARTITION BY community_id)
 )

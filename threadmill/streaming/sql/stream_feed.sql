@@ -6,7 +6,8 @@ WITH scored AS (
     FROM {{post_views}} p LEFT JOIN {{merged_votes}} v ON v.post_id = p.id
     GROUP BY p.id, p.created_at
 )
-SELECT 'top' AS sort_method, row_number() OVER (ORDER BY vote_score DESC, post_id DESC)::INT AS rank,
+SELECT 'top' AS sort_method,
+       row_number() OVER (ORDER BY vote_score DESC, post_id DESC)::INT AS rank,
        * EXCLUDE (age)
 FROM scored QUALIFY rank <= 25
 UNION ALL
