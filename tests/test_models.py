@@ -8,9 +8,9 @@ from itertools import islice
 import numpy as np
 import pytest
 
-from tests.helpers import bag, run_sql, write_export
+from tests.helpers import bag, frame, run_sql, write_export
 from threadmill.models.audiences import cluster_users
-from threadmill.models.recommendations import recommend_posts
+from threadmill.models.recommendations import recommend, recommend_posts
 from threadmill.models.titles import suggest_community
 from threadmill.models.vote_direction import predict_vote_direction
 from threadmill.sql import expand
@@ -67,6 +67,27 @@ def test_recommendations_are_short_only_when_posts_run_out(spark, awkward):
     recommendation_hits(spark, awkward, 30)
 
 
+def test_looking_only_at_shelf_fronts_misses_no_better_post(spark):
+    chance = np.random.default_rng(8)
+    home = chance.integers(5, size=120)
+    cast = chance.random((40, 120)) < chance.random(120) * chance.random((40, 1))
+    cast[:, 0] = True
+    direction = cast * chance.choice([1, 1, -1], size=cast.shape)
+    liked, upvotes = (direction == 1).astype(int), (direction == 1).sum(axis=0)
+    same_shelf = (home[:, None] == home).astype(int)
+    pull = liked @ same_shelf / np.maximum(upvotes @ same_shelf, 1) + 3 / upvotes.sum()
+    best = -np.sort(-np.where(cast, -1, pull * upvotes))[:, :10]
+
+    votes = [(user, post, direction[user, post]) for user, post in np.argwhere(cast)]
+    feeds = recommend(
+        frame(spark, "user_id long, post_id long, vote_direction long", votes),
+        frame(spark, "post_id long, community_id long", enumerate(home)),
+        spark.range(40),
+        10,
+    )
+    assert [row.score for row in sorted(feeds.collect())] == pytest.approx(best.ravel())
+
+
 def test_suggestions_beat_the_commonest_community(spark, source):
     labelled = "community_id IN (SELECT id FROM communities)"
     ((commonest,),) = run_sql(source, "SELECT mode(community_id) FROM posts WHERE id % 5 <> 0")

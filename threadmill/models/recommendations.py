@@ -8,7 +8,7 @@ votes and not with users times posts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmill.frames import known, splittable
@@ -37,36 +37,52 @@ def recommend(votes: DataFrame, posts: DataFrame, users: DataFrame, size: int) -
         [F.asc("shelf"), F.desc("num_upvotes"), F.desc("post_id")],
         "place",
     )
+    visits = known(votes, "user_id", users).select("user_id", "vote_direction", shelf)
+    scores = (
+        _each_place(_reaches(visits, shelved, size))
+        .join(shelved, "place")
+        .where("pull * num_upvotes >= floor")
+        .groupBy(VOTE_KEY)
+        .agg(F.expr("max(pull * num_upvotes) AS score"))
+        .join(votes, VOTE_KEY, "left_anti")
+    )
+    ranked = top_per_group(scores, ["user_id"], [F.desc("score"), F.desc("post_id")], size)
+    return ranked.select("user_id", "rank", "post_id", "score")
+
+
+def _reaches(visits: DataFrame, shelved: DataFrame, size: int) -> DataFrame:
+    """The places from ``front`` to ``back`` on each shelf where a user's best posts can lie.
+
+    A post there scores its upvotes times the shelf's ``pull``. Reaching past as many posts as the
+    user has seen on a shelf leaves ``size`` unseen ones, so the score at that place is a ``floor``
+    that no post of the feed falls below.
+    """
     shelves = shelved.groupBy(F.col("shelf").alias("name")).agg(
         F.min("place").alias("front"),
-        F.max("place").alias("back"),
+        F.max("place").alias("end"),
+        F.max("num_upvotes").alias("most_upvotes"),
         F.expr("greatest(sum(num_upvotes), 1) AS shelf_upvotes"),
     )
-    visits = known(votes, "user_id", users).select("user_id", "vote_direction", shelf)
     tastes = visits.groupBy("user_id", "shelf").agg(
-        F.count("*").alias("seen"),
+        F.expr(f"count(*) + {size} AS depth"),
         F.expr(f"IF(shelf IS NULL, {_SITE_WEIGHT}, count_if(vote_direction = 1)) AS weight"),
     )
-    # Reaching past as many posts as the user has seen on a shelf leaves ``size`` unseen ones.
-    reaches = (
+    at_back = shelved.selectExpr("place AS back", "num_upvotes AS least_upvotes")
+    reached = (
         tastes.where("weight > 0")
         .join(splittable(shelves), F.expr("shelf <=> name"))
-        .selectExpr(
-            "user_id",
-            "weight / shelf_upvotes AS pull",
-            "front",
-            f"least(back, front + seen + {size} - 1) AS back",
-        )
+        .withColumn("back", F.expr("least(end, front + depth - 1)"))
+        .join(at_back, "back")
     )
-    scores = (
-        _each_place(reaches)
-        .join(shelved, "place")
-        .groupBy(VOTE_KEY)
-        .agg(F.expr("sum(pull * num_upvotes) AS score"))
-        .join(votes, VOTE_KEY, "left_anti")
+    own_shelves = Window.partitionBy("user_id")
+    site_pull = F.expr("max(IF(shelf IS NULL, weight / shelf_upvotes, NULL))").over(own_shelves)
+    sure_score = F.expr("IF(back = front + depth - 1, pull * least_upvotes, 0)")
+    return (
+        reached.withColumn("pull", F.expr("nvl2(shelf, weight / shelf_upvotes, 0)") + site_pull)
+        .withColumn("floor", F.max(sure_score).over(own_shelves))
+        .where("pull * most_upvotes >= floor")
+        .select("user_id", "pull", "floor", "front", "back")
     )
-    ranked = top_per_group(scores, ["user_id"], [F.desc("score"), F.desc("post_id")], size)
-    return ranked.select("user_id", "rank", "post_id", "score")
 
 
 def _each_place(reaches: DataFrame) -> DataFrame:
