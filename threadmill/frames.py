@@ -48,6 +48,15 @@ def splittable(per_key: DataFrame) -> DataFrame:
     return per_key.coalesce(_MORE_THAN_ANY_STAGE_HAS)
 
 
+def named_in(table: DataFrame, key: str, batch: DataFrame, column: str) -> DataFrame:
+    """The rows of ``table`` whose ``key`` occurs in a column of ``batch``.
+
+    Cut down like this, a large table is only scanned when a small batch is checked against it.
+    Joined whole, it would be shuffled for every batch.
+    """
+    return splittable(known(table, key, batch.selectExpr(f"{column} AS id").distinct()))
+
+
 def tiled_pairs(rows: DataFrame, group: Sequence[str], item: str, block_size: int) -> DataFrame:
     """Set the rows of each group side by side, as structs ``a`` and ``b`` in both orders.
 

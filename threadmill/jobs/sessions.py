@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadmill.frames import named_in, union_all
 from threadmill.jobs.journal import SESSION_LOG, job
 from threadmill.operators.constraints import accepted, check_parents
 from threadmill.operators.inserts import of_kind
@@ -14,9 +15,14 @@ from threadmill.sources.dataset import Dataset
 from threadmill.sources.scratch import materialize
 
 
-def new_history(forum: Dataset, session_log: DataFrame) -> DataFrame:
-    """The history of the stored sessions under the log rows that ``forum`` has not seen yet."""
-    return session_history(forum.sessions, SESSION_LOG.unseen(forum, session_log), forum.users)
+def new_history(forum: Dataset, session_log: DataFrame, *requests: DataFrame) -> DataFrame:
+    """The history under the log rows that ``forum`` has not seen yet.
+
+    It covers only the tokens that those rows or the ``requests`` present.
+    """
+    fresh = SESSION_LOG.unseen(forum, session_log)
+    sessions = named_in(forum.sessions, "token", union_all([fresh, *requests]), "token")
+    return session_history(sessions, fresh, forum.users)
 
 
 def history_changes(forum: Dataset, history: DataFrame) -> list[Change]:

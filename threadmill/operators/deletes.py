@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.forum import Forum
-from threadmill.frames import known, splittable, union_all
+from threadmill.frames import known, named_in, splittable, union_all
 from threadmill.operators.constraints import check_parents, refuse
 from threadmill.operators.inserts import of_kind
 from threadmill.schema import COMMENTS, COMMUNITIES, KINDS, POSTS, SESSIONS, USERS, VOTES
@@ -35,7 +35,8 @@ def judge_deletions(forum: Forum, deletions: DataFrame, kinds: Iterable[str]) ->
     def judge(kind: str) -> DataFrame:
         column = f"{kind}_id"
         orders = refuse(of_kind(deletions, kind).distinct(), unknown_id=F.col(column).isNull())
-        return check_parents(orders, {column: forum.table(KINDS[kind].name)}, "unknown_id")
+        stored = named_in(forum.table(KINDS[kind].name), "id", deletions, column)
+        return check_parents(orders, {column: stored}, "unknown_id")
 
     return materialize(union_all(map(judge, kinds)))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.forum import Forum
-from threadmill.frames import union_all
+from threadmill.frames import named_in, union_all
 from threadmill.functions.times import moment, whole_seconds
 from threadmill.functions.values import name_key
 from threadmill.operators.constraints import (
@@ -41,10 +41,9 @@ def judge_inserts(
 
     ``parents`` holds the ``lifetimes`` of those parent tables that change while the rows arrive.
     """
-    changing = parents or {}
+    tables = {**{name: forum.table(name) for name in table.parents.values()}, **(parents or {})}
     references = {
-        column: changing[name] if name in changing else forum.table(name)
-        for column, name in table.parents.items()
+        column: named_in(tables[name], "id", rows, column) for column, name in table.parents.items()
     }
     judged = check_parents(check_values(rows, table), references)
     if table.unique_name:

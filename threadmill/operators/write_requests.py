@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.forum import Forum
-from threadmill.frames import union_all
+from threadmill.frames import named_in, union_all
 from threadmill.operators.constraints import (
     assign_ids,
     check_first_claim,
@@ -140,7 +140,8 @@ def judge_all_requests(forum: Forum, request_log: DataFrame, session_log: DataFr
     logouts = _check_body(requests.where(is_route(LOGOUT)))
     events = union_all([logins, logouts]).withColumn("claims", is_route(LOGIN))
     timeline = Timeline.of(union_all([session_log, logouts]), "token")
-    unsettled = unsettled_history(forum.sessions, events, users)
+    presented = named_in(forum.sessions, "token", union_all([session_log, requests]), "token")
+    unsettled = unsettled_history(presented, events, users)
     history = materialize(settle_logout_requests(unsettled, timeline))
 
     sessions, content = together(

@@ -43,10 +43,10 @@ def stream_attribute_requests(
 
 
 def _stage_attribution(forum: Dataset, request_log: DataFrame, session_log: DataFrame) -> Dataset:
-    history = new_history(forum, session_log)
     requests = with_token(request_log).drop("body")
     if forum.has(ATTRIBUTED):
         requests = without_seen(requests, forum.table(ATTRIBUTED))
+    history = new_history(forum, session_log, requests)
     attributed, sessions = together(
         forum.spark,
         lambda: materialize(attribute(requests, history).drop("token")),
