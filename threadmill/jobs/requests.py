@@ -35,7 +35,6 @@ from threadmill.operators.sessions import (
     settle_logout_requests,
     unsettled_history,
 )
-from threadmill.operators.timeline import Timeline
 from threadmill.operators.write_requests import (
     judge_all_requests,
     judge_comment_requests,
@@ -116,11 +115,8 @@ def logout_requests(spark: SparkSession, source: str, target: str | None = None)
         logins = SESSION_LOG.unseen(forum, of_kind(logs.table("session_log"), "login"))
         logouts = with_token(_unseen(forum, logs.table("request_log"), LOGOUT)).drop("body")
         events = [logged_events(logins), logouts.distinct().withColumn("claims", F.lit(False))]
-        history = settle_logout_requests(
-            unsettled_history(forum.sessions, union_all(events), lifetimes(forum.users)),
-            Timeline.of(union_all([logins, logouts]), "token"),
-        )
-        numbered = number_sessions(history, forum.last_id(SESSIONS.name))
+        unsettled = unsettled_history(forum.sessions, union_all(events), lifetimes(forum.users))
+        numbered = number_sessions(settle_logout_requests(unsettled), forum.last_id(SESSIONS.name))
         forum = forum.commit(
             [
                 *session_changes(numbered),

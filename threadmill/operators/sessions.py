@@ -17,6 +17,7 @@ from threadmill.operators.constraints import (
     exceeds_limits,
     lifetimes,
     refuse,
+    refused,
     settle_claims,
 )
 from threadmill.operators.timeline import BEFORE_ALL, Timeline
@@ -79,14 +80,17 @@ def session_history(sessions: DataFrame, session_log: DataFrame, users: DataFram
     return materialize(settle_claims(events, Timeline.of(session_log, "token")))
 
 
-def settle_logout_requests(events: DataFrame, timeline: Timeline) -> DataFrame:
+def settle_logout_requests(unsettled: DataFrame) -> DataFrame:
     """Settle an ``unsettled_history`` in which only an existing user can log out.
 
     A stored session cannot be ended before its user signs up, and a session without a user can
     never be, so it keeps its token from all later logins. Accepted logouts get their ``user_id``.
     """
+    # Rows that are already refused stay out of the windows: failed logins all share a null token.
+    unsettled = materialize(unsettled)
+    timeline = Timeline.of(accepted(unsettled), "token")
     stored_since = {"_since": F.when(~is_logged(), F.col("user_since"))}
-    events = timeline.previous(timeline.staged(events), stored_since, tie="claims")
+    events = timeline.previous(accepted(unsettled), stored_since, tie="claims")
     events = refuse(events, unauthorized=F.expr("NOT claims AND seq <= _since"))
     settled = timeline.staged(settle_claims(events, timeline))
 
@@ -105,6 +109,7 @@ def settle_logout_requests(events: DataFrame, timeline: Timeline) -> DataFrame:
         .withColumn("reason", reason)
         .withColumn("user_id", F.expr("IF(claims, user_id, IF(reason IS NULL, _holder, NULL))"))
         .drop("_since", "_holder", "_stuck")
+        .unionByName(refused(unsettled))
     )
 
 

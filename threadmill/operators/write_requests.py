@@ -36,7 +36,6 @@ from threadmill.operators.sessions import (
     settle_logout_requests,
     unsettled_history,
 )
-from threadmill.operators.timeline import Timeline
 from threadmill.schema import COMMENTS, POSTS, SESSIONS, USERS, Table
 from threadmill.session import together
 from threadmill.sources.scratch import materialize
@@ -139,10 +138,8 @@ def judge_all_requests(forum: Forum, request_log: DataFrame, session_log: DataFr
     logins = identify_logins(requests.where(is_route(LOGIN)), session_log, users)
     logouts = _check_body(requests.where(is_route(LOGOUT)))
     events = union_all([logins, logouts]).withColumn("claims", is_route(LOGIN))
-    timeline = Timeline.of(union_all([session_log, logouts]), "token")
     presented = named_in(forum.sessions, "token", union_all([session_log, requests]), "token")
-    unsettled = unsettled_history(presented, events, users)
-    history = materialize(settle_logout_requests(unsettled, timeline))
+    history = materialize(settle_logout_requests(unsettled_history(presented, events, users)))
 
     sessions, content = together(
         requests.sparkSession,
