@@ -60,12 +60,16 @@ def rename(spark: SparkSession, location: str, new_location: str) -> None:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
+    create_file(spark, location, text.encode())
+
+
+def create_file(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a file that readers see either whole or not at all. It must not exist yet."""
     draft = f"{location}.{unique_name()}.draft"
     file_system, path = _locate(spark, draft)
     stream = file_system.create(path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     rename(spark, draft, location)
