@@ -10,12 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def cuts(texts: pa.Array, max_bytes: int, max_rows: int = 10_000) -> Iterator[slice]:
-    """Consecutive stretches of ``texts`` within both limits. A longer text stands alone."""
-    starts = offsets(pc.binary_length(texts).fill_null(0).to_numpy())
+def cuts(sizes: pa.Array, max_size: int, max_rows: int = 10_000) -> Iterator[slice]:
+    """Consecutive stretches of rows of these ``sizes`` within both limits, or of a single row."""
+    starts = offsets(sizes.fill_null(0).to_numpy())
     first = 0
-    while first < len(texts):
-        fitting = int(np.searchsorted(starts, starts[first] + max_bytes, "right")) - 1
+    while first < len(sizes):
+        fitting = int(np.searchsorted(starts, starts[first] + max_size, "right")) - 1
         end = min(max(fitting, first + 1), first + max_rows)
         yield slice(first, end)
         first = end
@@ -26,7 +26,7 @@ def chunks(
 ) -> Iterator[pa.Array]:
     """The texts of ``batches`` in chunks of bounded size, with null read as empty."""
     for texts in batches:
-        for cut in cuts(texts, max_bytes, max_rows):
+        for cut in cuts(pc.binary_length(texts), max_bytes, max_rows):
             yield texts[cut].fill_null("")
 
 

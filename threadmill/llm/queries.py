@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.llm.bpe import Codec, encode_documents
 from threadmill.llm.exact_dedup import exact_duplicates
+from threadmill.llm.language_id import identify_languages, train_language_model
 from threadmill.llm.mixing import keyword_topic, mix, tempered_marginals
 from threadmill.llm.near_dedup import near_duplicates
 from threadmill.llm.quality import remove_frequent_lines, with_text_statistics
 from threadmill.llm.sharding import write_shards
-from threadmill.llm.text import text_or_empty
+from threadmill.llm.substring_dedup import remove_repeated_passages
+from threadmill.llm.text import sha256, text_or_empty
+from threadmill.llm.token_counts import length_histogram
 from threadmill.llm.url_filter import judge_urls, site_rules, unwanted_content_rules
 from threadmill.sources.scratch import new_folder
 
@@ -40,6 +44,22 @@ def exact_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     return groups.drop("identity").withColumnRenamed("digest", "text_sha256")
 
 
+def language_predictions(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's predicted language, by a model that never saw the ``held_out`` quarter."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    docs = read_documents(spark, source)
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def token_length_histogram(
+    spark: SparkSession, source: str, tokenizer_file: str | None = None
+) -> DataFrame:
+    """The documents by encoded length, with totals, quantiles and the totals under truncation."""
+    docs = read_documents(spark, source)
+    return length_histogram(docs, F.size(Codec(docs, tokenizer_file).encode(F.col("text"))))
+
+
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Every document's text statistics, and whether it is kept: not short, repetitive or depleted.
 
@@ -76,6 +96,20 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     return judged.select("page_id", "host", "path", site, "verdict", rule.alias("decided_by"))
 
 
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of every document without the 13-word runs that an earlier one has."""
+    cleaned = remove_repeated_passages(read_documents(spark, source), window=13)
+    kept = sha256(F.col("kept_text")).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", kept)
+
+
+def token_digests(spark: SparkSession, source: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Every document's token count, and checksums of its ids and of their decoded text."""
+    docs = read_documents(spark, source)
+    encoded = encode_documents(docs, Codec(docs, tokenizer_file))
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
 def shard_layout(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Shuffle the documents into 24 shards with equal row counts, and list what the files hold."""
     target = target or new_folder(spark).location
