@@ -15,8 +15,8 @@ from threadmill.llm.arrays import chunks
 from threadmill.llm.shipping import ship_library
 from threadmill.llm.wildcards import GlobAutomaton, literal
 
-# A URL's host, path and query, which follow its first "://".
-_URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+# A URL's host and path, which follow its first "://".
+_URL_PARTS = r"://([^/?#]*)([^?#]*)"
 _CHUNK_BYTES = 1 << 20
 
 # Host name patterns of gambling, drug, adult, spam and advertising sites.
@@ -50,15 +50,15 @@ def site_rules(verdicts: Mapping[str, str]) -> list[Rule]:
 def unwanted_content_rules() -> list[Rule]:
     """Rules that block ``UNWANTED_HOSTS``, with their subdomains, and ``UNWANTED_FILES``."""
     hosts = (f"{subdomain}{host}**" for host in UNWANTED_HOSTS for subdomain in ("", "*."))
-    downloads = (f"*/**{ending}{query}" for ending in UNWANTED_FILES for query in ("", r"\?**"))
+    downloads = (f"*/**{ending}" for ending in UNWANTED_FILES)
     return [Rule("unwanted host", "block", (*hosts,)), Rule("download", "block", (*downloads,))]
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow") -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the first ``rule`` to fit and its ``verdict``.
 
-    Rules see the canonical URL: the host in ASCII lower case, the path and the query, without the
-    scheme and the fragment. Where none fits, ``rule`` is null and the verdict is ``default``.
+    Rules see the canonical URL: the host in ASCII lower case and the path, without scheme, query
+    and fragment. Where none fits, ``rule`` is null and the verdict is ``default``.
     A null URL or one without ``://`` has an empty host and path. Rows are judged one by one and
     without a shuffle, so repeats get the same verdict.
     """
@@ -77,9 +77,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow")
             yield by_pattern.take(np.mod(matcher.first_match(urls.to_pylist()), len(by_pattern)))
 
     url = F.coalesce("url", F.lit(""))
-    host, path, query = (F.regexp_extract(url, _URL_PARTS, part) for part in (1, 2, 3))
+    host, path = (F.regexp_extract(url, _URL_PARTS, part) for part in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    outcome = judge(F.concat(host, path, query))
+    outcome = judge(F.concat(host, path))
     return pages.withColumns(
         {"host": host, "path": path, "rule": outcome["rule"], "verdict": outcome["verdict"]}
     )

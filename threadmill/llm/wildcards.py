@@ -11,7 +11,6 @@ from threadmill.llm.arrays import code_points, find, offsets
 
 MAX_TABLE_BYTES = 64 << 20
 
-_SEPARATORS = "/?"
 _ATOM = re.compile(r"\*+|\\.|.", re.DOTALL)
 _STATE_WORDS_AT_ONCE = 1 << 19
 
@@ -19,8 +18,8 @@ _STATE_WORDS_AT_ONCE = 1 << 19
 class GlobAutomaton:
     """Matches whole strings against all of its patterns at once.
 
-    ``?`` stands for one character and ``*`` for any number, other than ``/`` and ``?``. ``**``
-    stands for anything, and a backslash makes the next character literal.
+    ``?`` stands for one character and ``*`` for any number, other than ``/``. ``**`` stands for
+    anything, and a backslash makes the next character literal.
 
     A pattern has a state for its start and one after each character. The states of all patterns
     are the bits of a row of 64-bit words. Reading a character shifts the row by one and masks it
@@ -31,7 +30,7 @@ class GlobAutomaton:
         atoms = [_ATOM.findall(pattern) for pattern in patterns]
         sizes = [1 + sum(atom[0] != "*" for atom in pattern) for pattern in atoms]
         self._first_states = offsets(np.array(sizes, np.int64))
-        self._alphabet = np.unique(code_points([*patterns, _SEPARATORS])[0])
+        self._alphabet = np.unique(code_points([*patterns, "/"])[0])
         # The last row stands for every character that no pattern names.
         shape = (len(self._alphabet) + 1, int(self._first_states[-1]) // 64 + 1)
         if 2 * 8 * shape[0] * shape[1] > MAX_TABLE_BYTES:
@@ -40,7 +39,7 @@ class GlobAutomaton:
         self._start, self._accept = np.zeros((2, shape[1]), np.uint64)
 
         rows = {chr(point): row for row, point in enumerate(self._alphabet)}
-        ordinary = np.delete(np.arange(shape[0]), [rows[separator] for separator in _SEPARATORS])
+        ordinary = np.delete(np.arange(shape[0]), rows["/"])
         for pattern, state in zip(atoms, self._first_states.tolist()):
             self._start[state // 64] |= _bit(state)
             for atom in pattern:
