@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -13,12 +13,12 @@ from threadmill.jobs.publishing import publish_front_pages, publish_thread_pages
 from threadmill.operators.deletes import account_deletion
 from threadmill.operators.feeds import feed, post_by_id
 from threadmill.operators.threads import comments_of_post
-from threadmill.plans.feeds import feed_page
+from threadmill.pinned import EXPORT_TIME
+from threadmill.plans.feeds import feed_hot, feed_page
 from threadmill.plans.posts import post_comments
 from threadmill.plans.text import expand_emoji, render_markup
 from threadmill.sources.dataset import Dataset
-from threadmill.sql import statements
-from threadmill.sql.__init__ import expand
+from threadmill.sql import expand, statements
 
 AS_OF = datetime(2018, 9, 10, 12)
 
@@ -84,6 +84,21 @@ def test_feed_orders(worked, sort_method, expected):
     assert ids(feed(worked, sort_method, as_of=AS_OF)) == expected
 
 
+def test_without_a_time_a_fresh_post_beats_an_old_one_with_more_votes(spark, tmp_path):
+    ages = {2: timedelta(hours=1), 3: timedelta(days=300)}
+    export = write_export(
+        tmp_path,
+        users=[{"id": 1}],
+        communities=[{"id": 1}],
+        posts=[
+            {"id": votes, "user_id": 1, "community_id": 1, "created_at": datetime.now() - age}
+            for votes, age in ages.items()
+        ],
+        votes=[{"post_id": n, "user_id": u, "vote_direction": 1} for n in ages for u in range(n)],
+    )
+    assert ids(feed_hot(spark, export)) == [2, 3]
+
+
 def test_one_community_and_page_size(worked):
     assert ids(feed(worked, "new", community_id=1)) == [2, 8, 1]
     assert ids(feed(worked, "top", community_id=1, size=2)) == [1, 8]
@@ -142,7 +157,7 @@ def test_front_pages(spark, awkward, emoji, target):
         for method, key in {"new": "created_at", "top": "vote_score", "hot": "hot_score"}.items()
         for page, rank, id_, title, *counts in run_sql(awkward, expand(ranked.replace("$key", key)))
     ]
-    assert bag(publish_front_pages(spark, awkward, target)) == bag(expected)
+    assert bag(publish_front_pages(spark, awkward, target, as_of=EXPORT_TIME)) == bag(expected)
     folders = {folder.name for folder in Path(target).glob("front_pages/*/sort_method=*")}
     assert folders == {"sort_method=new", "sort_method=top", "sort_method=hot"}
 

@@ -10,6 +10,7 @@ from threadmill.jobs.change_logs import replay_change_logs
 from threadmill.jobs.journal import REQUESTS
 from threadmill.jobs.requests import logout_requests, replay_request_log
 from threadmill.jobs.submissions import apply_submissions
+from threadmill.pinned import LOG_END
 from threadmill.schema import LOGS, TABLES
 from threadmill.sources.dataset import Dataset
 
@@ -45,8 +46,8 @@ def test_a_grown_request_log_is_applied_once(spark, awkward, awkward_rows, first
 
 def test_a_grown_change_log_is_applied_once(spark, awkward, awkward_rows, first_half, target):
     site, outcomes = apply_change_logs(awkward_rows)
-    replay_change_logs(spark, first_half, target)
-    assert bag(replay_change_logs(spark, awkward, target)) == bag(outcomes)
+    replay_change_logs(spark, first_half, target, LOG_END)
+    assert bag(replay_change_logs(spark, awkward, target, LOG_END)) == bag(outcomes)
     assert_same_tables(Dataset.open(spark, target), site)
 
 
@@ -65,7 +66,7 @@ def test_each_deletion_hands_a_name_and_a_token_to_the_next_user(spark, tmp_path
         deletions=[{"seq": seq + 3, "kind": "user", "user_id": user} for seq, user in turns[:2]],
     )
     site, outcomes = apply_change_logs(read_export(source))
-    assert bag(replay_change_logs(spark, source, target)) == bag(outcomes)
+    assert bag(replay_change_logs(spark, source, target, LOG_END)) == bag(outcomes)
     assert site.rows("sessions") == [{"id": 3, "user_id": 3, "token": "t"}]
     assert_same_tables(Dataset.open(spark, target), site)
 
@@ -74,7 +75,7 @@ def test_submissions_may_refer_to_earlier_ones(spark, awkward, awkward_rows, tar
     site = Site(awkward_rows)
     known_kinds = [row for row in in_order(awkward_rows["submissions"]) if row["kind"] != "poll"]
     outcomes = [(row["seq"], row["kind"], *attempt(site.submit, row)) for row in known_kinds]
-    assert bag(apply_submissions(spark, awkward, target)) == bag(outcomes)
+    assert bag(apply_submissions(spark, awkward, target, LOG_END)) == bag(outcomes)
     assert_same_tables(Dataset.open(spark, target), site)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import time
+from functools import partial, update_wrapper
 from pathlib import Path
 
 import pytest
@@ -11,13 +12,13 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import assert_matches_sql, assert_same_tables, bag, write_table
 from tests.one_by_one import in_order, serve_requests
-from threadmill.defaults import LOG_END
 from threadmill.jobs.publishing import (
     FRONT_PAGES,
     THREAD_PAGES,
     publish_front_pages,
     publish_thread_pages,
 )
+from threadmill.pinned import LOG_END
 from threadmill.sources.dataset import Dataset
 from threadmill.streaming import Arrivals
 from threadmill.streaming.content import (
@@ -54,6 +55,10 @@ def inbox(tmp_path):
     return Inbox(tmp_path / "inbox")
 
 
+def at_log_end(stream):
+    return update_wrapper(partial(stream, as_of=LOG_END), stream)
+
+
 def run_until_crash(monkeypatch, run, after_commit: bool) -> None:
     """Stop a stream just before or just after it commits its next batch."""
     commit = Dataset.commit
@@ -71,7 +76,7 @@ def run_until_crash(monkeypatch, run, after_commit: bool) -> None:
 @pytest.mark.parametrize(
     ("stream", "log", "after_commit"),
     [
-        (stream_feed, "vote_log", False),
+        (at_log_end(stream_feed), "vote_log", False),
         (stream_trending_posts, "vote_log", True),
         (stream_threads, "post_comments", True),
         (stream_route_load, "request_log", True),
@@ -93,7 +98,7 @@ def test_rows_in_any_order_across_a_crash(
 @pytest.mark.parametrize(
     ("stream", "log"),
     [
-        (stream_ingest, "submissions"),
+        (at_log_end(stream_ingest), "submissions"),
         (stream_signups, "request_log"),
         (stream_sessions, "session_log"),
     ],
@@ -136,7 +141,7 @@ def test_the_streamed_site_equals_a_replay_and_a_fresh_publication(
     spark, awkward, awkward_rows, tmp_path
 ):
     target, fresh = str(tmp_path / "site"), str(tmp_path / "fresh")
-    stream_site(spark, awkward, target)
+    stream_site(spark, awkward, target, as_of=LOG_END)
     site = Dataset.open(spark, target)
     assert site.version > 1
     assert_same_tables(site, serve_requests(awkward_rows)[0])

@@ -1,10 +1,12 @@
 """Default values of the parameters that several queries share."""
 
+from __future__ import annotations
+
 from datetime import datetime
 
 PAGE_SIZE = 25
 
-# These stand in for "now" where the caller names no time, so that a rerun gives the same result:
-# when the tables were exported, and when their logs end. Only an endless stream reads the clock.
-EXPORT_TIME = datetime(2024, 7, 1)
-LOG_END = datetime(2024, 7, 15)
+
+def or_now(as_of: datetime | None) -> datetime:
+    """The time that the caller named, or else this machine's wall clock."""
+    return as_of or datetime.now()

@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.defaults import LOG_END
 from threadmill.frames import union_all
 from threadmill.jobs.journal import DELETIONS, SESSION_LOG, SUBMISSIONS, VOTE_LOG, job
 from threadmill.jobs.submissions import insert_changes
@@ -21,7 +20,7 @@ _JOURNALS = (SUBMISSIONS, VOTE_LOG, SESSION_LOG, DELETIONS)
 
 
 def replay_change_logs(
-    spark: SparkSession, source: str, target: str | None = None, as_of: datetime = LOG_END
+    spark: SparkSession, source: str, target: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Apply interleaved inserts, votes, logins, logouts and deletions in arrival order.
 

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.defaults import LOG_END
+from threadmill.defaults import or_now
 from threadmill.jobs.journal import SUBMISSIONS, job
 from threadmill.operators.inserts import judge_submissions, new_rows, of_kind, stamp_times
 from threadmill.schema import KINDS
@@ -18,9 +18,14 @@ from threadmill.sources.dataset import Dataset
 _RESULT = ("outcome", "id", "created_at", "updated_at")
 
 
-def insert_changes(judged: DataFrame, kinds: Collection[str], as_of: datetime) -> list[Change]:
-    """Append the accepted submissions to their tables, and journal all of them."""
-    stamped = stamp_times(judged, as_of)
+def insert_changes(
+    judged: DataFrame, kinds: Collection[str], as_of: datetime | None
+) -> list[Change]:
+    """Append the accepted submissions to their tables, and journal all of them.
+
+    One without a ``ts`` is stamped with ``as_of``, or with the present time.
+    """
+    stamped = stamp_times(judged, or_now(as_of))
     inserts = [
         append(KINDS[kind].name, new_rows(of_kind(stamped, kind), KINDS[kind])) for kind in kinds
     ]
@@ -28,7 +33,7 @@ def insert_changes(judged: DataFrame, kinds: Collection[str], as_of: datetime) -
 
 
 def stage_submissions(
-    forum: Dataset, submissions: DataFrame, kinds: Collection[str], as_of: datetime
+    forum: Dataset, submissions: DataFrame, kinds: Collection[str], as_of: datetime | None
 ) -> Dataset:
     """Judge and insert the submissions of ``kinds`` that ``forum`` has not seen yet."""
     fresh = SUBMISSIONS.unseen(forum, submissions.where(F.col("kind").isin(*kinds)))
@@ -36,7 +41,7 @@ def stage_submissions(
 
 
 def _insert(
-    spark: SparkSession, source: str, target: str | None, as_of: datetime, *kinds: str
+    spark: SparkSession, source: str, target: str | None, as_of: datetime | None, *kinds: str
 ) -> DataFrame:
     with job(spark, source, target) as (logs, forum):
         forum = stage_submissions(forum, logs.table("submissions"), kinds, as_of).commit()
@@ -44,14 +49,14 @@ def _insert(
 
 
 def insert_users(
-    spark: SparkSession, source: str, target: str | None = None, as_of: datetime = LOG_END
+    spark: SparkSession, source: str, target: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Insert the submitted users, refusing missing, overlong and taken names."""
     return _insert(spark, source, target, as_of, "user").select("seq", "username", *_RESULT)
 
 
 def insert_communities(
-    spark: SparkSession, source: str, target: str | None = None, as_of: datetime = LOG_END
+    spark: SparkSession, source: str, target: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Insert the submitted communities, refusing taken names. A description is optional."""
     outcomes = _insert(spark, source, target, as_of, "community")
@@ -59,7 +64,7 @@ def insert_communities(
 
 
 def insert_posts(
-    spark: SparkSession, source: str, target: str | None = None, as_of: datetime = LOG_END
+    spark: SparkSession, source: str, target: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Insert the submitted posts. Each needs a stored community, and a stored author if any."""
     outcomes = _insert(spark, source, target, as_of, "post")
@@ -67,7 +72,7 @@ def insert_posts(
 
 
 def insert_comments(
-    spark: SparkSession, source: str, target: str | None = None, as_of: datetime = LOG_END
+    spark: SparkSession, source: str, target: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Insert the submitted comments whose author and post, where given, are stored."""
     outcomes = _insert(spark, source, target, as_of, "comment")
@@ -75,7 +80,7 @@ def insert_comments(
 
 
 def apply_submissions(
-    spark: SparkSession, source: str, target: str | None = None, as_of: datetime = LOG_END
+    spark: SparkSession, source: str, target: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Insert submissions of all kinds in arrival order, so later ones can refer to earlier ones."""
     outcomes = _insert(spark, source, target, as_of, *KINDS)

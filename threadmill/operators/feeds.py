@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.defaults import EXPORT_TIME, PAGE_SIZE
+from threadmill.defaults import PAGE_SIZE, or_now
 from threadmill.forum import Forum
 from threadmill.frames import known
 from threadmill.functions.times import moment, seconds_between
@@ -52,9 +52,9 @@ def order_by_method(sort_methods: Sequence[str]) -> list[Column]:
     return [*keys, F.desc("post_id")]
 
 
-def hot_score(as_of: datetime) -> Column:
-    """Score per second of age. A post is taken to be at least one second old."""
-    age = seconds_between(F.col("created_at"), moment(as_of))
+def hot_score(as_of: datetime | None) -> Column:
+    """Score per second of age at ``as_of``, or now. A post is at least one second old."""
+    age = seconds_between(F.col("created_at"), moment(or_now(as_of)))
     return F.col("vote_score") / F.greatest(age, F.lit(1))
 
 
@@ -64,7 +64,7 @@ def visible_posts(forum: Forum) -> DataFrame:
     return known(known(posts, "community_id", forum.communities), "user_id", forum.users)
 
 
-def with_scores(posts: DataFrame, tallies: DataFrame, as_of: datetime) -> DataFrame:
+def with_scores(posts: DataFrame, tallies: DataFrame, as_of: datetime | None) -> DataFrame:
     """Cut posts down to what they are ranked by: ids, time, ``COUNTS`` and ``hot_score``."""
     counted = with_counts(posts.select("post_id", "community_id", "created_at"), tallies)
     return counted.withColumn("hot_score", hot_score(as_of))
@@ -82,7 +82,7 @@ def tally_table(forum: Forum) -> DataFrame:
     return with_counts(flagged.drop("user_id", "home", "author"), tally(forum.votes))
 
 
-def scores_from_table(tallies: DataFrame, as_of: datetime) -> DataFrame:
+def scores_from_table(tallies: DataFrame, as_of: datetime | None) -> DataFrame:
     """The visible posts of a ``tally_table``, in the shape of ``with_scores``."""
     return tallies.where("visible").drop("visible").withColumn("hot_score", hot_score(as_of))
 
@@ -132,7 +132,7 @@ def feed(
     sort_method: str = "new",
     community_id: int | None = None,
     size: int = PAGE_SIZE,
-    as_of: datetime = EXPORT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """One page of post views with ``rank`` and ``hot_score``, for the site or one community."""
     order = sort_order(sort_method)

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.defaults import EXPORT_TIME, PAGE_SIZE
+from threadmill.defaults import PAGE_SIZE
 from threadmill.operators.feeds import (
     SORT_METHODS,
     feed,
@@ -48,7 +48,7 @@ def feed_page(
     sort_method: str = "new",
     community_id: int | None = None,
     size: int = PAGE_SIZE,
-    as_of: datetime = EXPORT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Any one feed as nested records with rendered titles, for the site or for one community."""
     forum = Dataset.open(spark, source)
@@ -67,7 +67,7 @@ def feed_top(spark: SparkSession, source: str, size: int = PAGE_SIZE) -> DataFra
 
 
 def feed_hot(
-    spark: SparkSession, source: str, size: int = PAGE_SIZE, as_of: datetime = EXPORT_TIME
+    spark: SparkSession, source: str, size: int = PAGE_SIZE, as_of: datetime | None = None
 ) -> DataFrame:
     """The hot page: the posts with the most score per second of their age at ``as_of``."""
     page = feed(Dataset.open(spark, source), "hot", size=size, as_of=as_of)
@@ -80,7 +80,7 @@ def feed_hot_literal(spark: SparkSession, source: str, size: int = PAGE_SIZE) ->
 
 
 def feeds_per_community(
-    spark: SparkSession, source: str, size: int = PAGE_SIZE, as_of: datetime = EXPORT_TIME
+    spark: SparkSession, source: str, size: int = PAGE_SIZE, as_of: datetime | None = None
 ) -> DataFrame:
     """The first page of every community, in every sort order."""
     forum = Dataset.open(spark, source)

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.defaults import EXPORT_TIME, LOG_END, PAGE_SIZE
+from threadmill.defaults import PAGE_SIZE
 from threadmill.forum import Forum
 from threadmill.frames import known, splittable
 from threadmill.operators.deletes import DELETABLE_KINDS, ordered_ids
@@ -19,8 +19,7 @@ from threadmill.operators.votes import tallies_of, tally, with_counts
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.scratch import materialize
 
-_FIRST_LOG_DAY = EXPORT_TIME.date()
-_LAST_LOG_DAY = LOG_END.date() - timedelta(days=1)
+_DAYS_SHOWN = 14
 
 
 def _visible_counts(forum: Forum) -> DataFrame:
@@ -62,11 +61,16 @@ def score_at_view(spark: SparkSession, source: str) -> DataFrame:
 def daily_top_feeds(
     spark: SparkSession,
     source: str,
-    first_day: date = _FIRST_LOG_DAY,
-    last_day: date = _LAST_LOG_DAY,
+    first_day: date | None = None,
+    last_day: date | None = None,
     size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """The top page as it stood at the end of each day, with each post's rank the day before."""
+    """The top page as it stood at the end of each day, with each post's rank the day before.
+
+    Unless they are named, the days are the two weeks that end today.
+    """
+    last_day = last_day or date.today()
+    first_day = first_day or last_day - timedelta(days=_DAYS_SHOWN - 1)
     forum = Dataset.open(spark, source)
     return daily_top(forum, forum.table("vote_log"), first_day, last_day, size)
 

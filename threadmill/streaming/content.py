@@ -34,7 +34,7 @@ def stream_ingest(
     stream = LogStream(spark, source, target, arrivals, "ingest", ["submissions"])
 
     def insert(forum: Dataset, submissions: DataFrame) -> Dataset:
-        return stage_submissions(forum, submissions, kinds, as_of or stream.now())
+        return stage_submissions(forum, submissions, kinds, as_of)
 
     outcomes = SUBMISSIONS.outcomes(stream.run(insert)).where(F.col("kind").isin(*kinds))
     return outcomes.select("seq", "kind", "outcome", "id", "created_at")

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.defaults import LOG_END
 from threadmill.frames import no_rows, union_all
 from threadmill.operators.timeline import AFTER_ALL, BEFORE_ALL
 from threadmill.schema import SCHEMAS
@@ -50,10 +48,6 @@ class LogStream:
         """The latest version of the tables."""
         return self._origin.continued_at(self._target)
 
-    def now(self) -> datetime:
-        """The clock for a job that runs until it is stopped, else the fixed end of the logs."""
-        return datetime.now() if self._arrivals.interval else LOG_END
-
     def rows(self) -> DataFrame:
         """The streaming rows of a job that reads one log."""
         (log,) = self._logs

@@ -36,7 +36,7 @@ def stream_feed(
 
     def count_and_publish(forum: Dataset, vote_log: DataFrame) -> Dataset:
         counted = stage_tallied_votes(forum, vote_log)
-        scored = scores_from_table(counted.table(TALLIES), as_of or stream.now())
+        scored = scores_from_table(counted.table(TALLIES), as_of)
         ranked = rank_feeds(scored, ("top", "hot"), size)
         pages = ranked.select("sort_method", "rank", "post_id", *COUNTS)
         return counted.stage([replace("feeds", pages)])
