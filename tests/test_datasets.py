@@ -28,6 +28,7 @@ from threadmill.sources import dataset, scratch
 from threadmill.sources.changes import append, delete, replace, upsert
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.jdbc import Database, embedded_database
+from threadmill.sources.ranges import BY_POST
 from threadmill.sources.scratch import materialize, scratch_scope
 
 
@@ -40,8 +41,11 @@ def notes(spark, *rows):
     return frame(spark, "id long, note string", rows)
 
 
-def test_changes_apply_in_order_and_are_folded_in_time(spark, forum, monkeypatch):
-    monkeypatch.setattr(dataset, "MAX_PENDING_CHANGES", 2)
+def folders_of(table):
+    return {file.rpartition("/")[0] for file in table.inputFiles()}
+
+
+def test_changes_apply_in_order(spark, forum):
     forum = forum.commit([append("notes", notes(spark, (1, "a"), (2, "b")))])
     first_files = set(forum.table("notes").inputFiles())
     forum = forum.commit([upsert("notes", notes(spark, (2, "c"), (3, "d")), ["id"])])
@@ -52,9 +56,73 @@ def test_changes_apply_in_order_and_are_folded_in_time(spark, forum, monkeypatch
     assert bag(forum.table("notes")) == bag([(1, "e"), (2, "c"), (3, "d")])
     assert first_files < set(forum.table("notes").inputFiles())
 
-    forum = forum.commit([delete("notes", spark.range(3, 4))])
-    assert bag(forum.table("notes")) == bag([(1, "e"), (2, "c")])
-    assert first_files.isdisjoint(forum.table("notes").inputFiles())
+
+def test_folders_of_changes_are_merged_and_the_base_never_is(spark, forum, monkeypatch):
+    monkeypatch.setattr(dataset, "FOLDERS_PER_MERGE", 2)
+    expected = {0: "base", 9: "base"}
+    forum = forum.commit([append("notes", notes(spark, *expected.items()))])
+    base = folders_of(forum.table("notes"))
+    for turn in range(1, 7):
+        written, added, gone = (turn % 2, f"turn {turn}"), (10 + turn, "added"), 8 + turn
+        forum.commit(
+            [
+                upsert("notes", notes(spark, written), ["id"]),
+                append("notes", notes(spark, added)),
+                delete("notes", spark.range(gone, gone + 1)),
+            ]
+        )
+        forum = Dataset.open(spark, forum.location)
+        expected.update([written, added])
+        expected.pop(gone, None)
+        assert bag(forum.table("notes")) == bag(expected.items())
+        assert base < folders_of(forum.table("notes"))
+        assert len(folders_of(forum.table("notes")) - base) == 3 * turn.bit_count()
+
+
+def test_votes_in_untouched_ranges_are_neither_read_nor_written(spark, tmp_path, target):
+    old, new, newest = 1, 2**20, 2**40
+
+    def export(*logged):
+        return write_export(
+            tmp_path / f"export-{len(logged)}",
+            users=[{"id": 1}, {"id": 2}],
+            posts=[{"id": post} for post in (old, new, newest)],
+            votes=[{"user_id": 1, "post_id": post, "seq": 0} for post in (old, new)],
+            vote_log=[
+                {"seq": seq, "user_id": 2, "post_id": post, "vote_direction": "1"}
+                for seq, post in enumerate(logged, 1)
+            ],
+            deletions=[{"seq": 9, "kind": "user", "user_id": 2}],
+        )
+
+    (untouched,) = (f for f in upsert_votes(spark, export(), target).inputFiles() if "=0/" in f)
+    file = Path(untouched.removeprefix("file://"))
+    content = file.read_bytes()
+    # The file is deliberately corrupted for a while, so that any read of it would fail.
+    file.write_bytes(b"unreadable")
+    upsert_votes(spark, export(new, newest), target)
+    file.write_bytes(content)
+    keys = Dataset.open(spark, target).votes.select("user_id", "post_id")
+    assert bag(keys) == bag([(1, old), (1, new), (2, new), (2, newest)])
+
+    delete_users(spark, export(), target)
+    votes = Dataset.open(spark, target).votes
+    assert bag(votes.select("user_id", "post_id")) == bag([(1, old), (1, new)])
+    assert untouched in votes.inputFiles()
+    unused = [path.removeprefix("file:") for path in Dataset.open(spark, target).unused_folders()]
+    assert unused and not any(folder in file for folder in unused for file in votes.inputFiles())
+
+
+def test_sparse_ids_get_wider_ranges(spark):
+    ids = spark.range(1000).toDF("post_id")
+    assert BY_POST.widened_for(ids) == BY_POST
+    scattered = ids.select(F.xxhash64("post_id").alias("post_id"))
+    assert len(BY_POST.widened_for(scattered).touched_by(scattered)) <= 64
+
+
+def test_refreshing_tallies_again_gives_the_same_report(spark, awkward, target):
+    for _ in range(2):
+        assert_matches_sql(refresh_tallies(spark, awkward, target), awkward, "refresh_tallies")
 
 
 def test_many_changes_are_read_with_as_many_scans_as_few(spark, forum, capsys):
@@ -127,7 +195,7 @@ def test_stored_tallies_are_used_only_while_they_are_current(spark, awkward, tar
     assert not reads_votes()
     delete_users(spark, awkward, target)
     assert reads_votes()
-    assert refresh_tallies(spark, awkward, target).isEmpty()
+    refresh_tallies(spark, awkward, target)
     compact_tables(spark, target, target)
     assert not reads_votes()
 

@@ -61,8 +61,7 @@ def test_allowed_and_refused_requests_are_separate_tables(spark, awkward, target
         assert bag(written.table(table).select("seq")) == bag(reported.select("seq"))
 
 
-def test_a_large_batch_of_votes_is_merged_like_a_small_one(spark, awkward, monkeypatch):
-    monkeypatch.setattr("threadmill.jobs.votes.MAX_SMALL_BATCH", 0)
+def test_votes_merge_alike_when_nothing_is_broadcast(spark, awkward, like_a_cluster):
     assert_matches_sql(upsert_votes(spark, awkward), awkward, "upsert_votes")
 
 

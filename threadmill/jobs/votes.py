@@ -19,27 +19,27 @@ from threadmill.operators.votes import (
 from threadmill.schema import VOTES
 from threadmill.sources.changes import Change, replace, upsert
 from threadmill.sources.dataset import Dataset
+from threadmill.sources.ranges import BY_POST
 from threadmill.sources.scratch import materialize
 
-# About as many keys as Spark will broadcast by default.
-MAX_SMALL_BATCH = 400_000
+_REPORT = "tally_changes"
 
 
 def vote_change(forum: Dataset, judged: DataFrame) -> Change:
     """Merge the accepted rows of ``judged`` into the votes table.
 
-    A small batch changes only the rows that it touches and shuffles no stored votes. A large one
-    would shuffle them twice that way, to find and to drop them, so it rewrites the table in one.
+    Votes are kept in ranges of ``post_id``. Only the ranges of the batch are read and written.
     """
+    return vote_upsert(_merged(forum, judged))
+
+
+def _merged(forum: Dataset, judged: DataFrame) -> DataFrame:
     valid = accepted(judged)
-    if valid.count() <= MAX_SMALL_BATCH:
-        return vote_upsert(materialize(merge_votes(forum.votes, valid)))
-    merged = merge_votes(forum.votes, valid, whole_table=True)
-    return replace(VOTES.name, merged.select(VOTES.columns))
+    return materialize(merge_votes(forum.table_around(VOTES.name, valid), valid))
 
 
 def vote_upsert(merged: DataFrame) -> Change:
-    return upsert(VOTES.name, merged.select(VOTES.columns), VOTES.key)
+    return upsert(VOTES.name, merged.select(VOTES.columns), VOTES.key).kept_in(BY_POST)
 
 
 def _judge_new_votes(forum: Dataset, vote_log: DataFrame) -> DataFrame:
@@ -57,20 +57,22 @@ def stage_tallied_votes(forum: Dataset, vote_log: DataFrame) -> Dataset:
     """Merge a batch of logged votes and move the stored tallies by the difference.
 
     All votes are counted only if the tallies are missing or another job has left them behind.
-    ``tally_changes`` is left holding the touched posts with their old and new scores.
+    ``tally_changes`` is left holding the touched posts with their old and new scores. A batch
+    that was applied before leaves that report as it is.
     """
     if not forum.is_current(TALLIES, TALLY_INPUTS):
-        forum = forum.stage([replace(TALLIES, tally_table(forum))])
+        forum = forum.stage([replace(TALLIES, materialize(tally_table(forum))).kept_in(BY_POST)])
     judged = _judge_new_votes(forum, vote_log)
-    merged = materialize(merge_votes(forum.votes, accepted(judged)))
-    tallies = forum.table(TALLIES)
+    if forum.has(_REPORT) and judged.isEmpty():
+        return forum
+    merged = _merged(forum, judged)
+    tallies = forum.table_around(TALLIES, merged)
     adjusted = materialize(adjust_tallies(tallies, merged))
-    report = adjusted.select("post_id", "old_score", *COUNTS, "changed_votes")
     return forum.stage(
         [
             vote_upsert(merged),
-            upsert(TALLIES, adjusted.select(tallies.columns), ["post_id"]),
-            replace("tally_changes", report),
+            upsert(TALLIES, adjusted.select(tallies.columns), ["post_id"]).kept_in(BY_POST),
+            replace(_REPORT, adjusted.select("post_id", "old_score", *COUNTS, "changed_votes")),
             *VOTE_LOG.record(judged),
         ]
     )
@@ -85,7 +87,7 @@ def upsert_votes(spark: SparkSession, source: str, target: str | None = None) ->
 def refresh_tallies(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Bring the stored tallies up to date with the vote log, and report the posts it touched."""
     with job(spark, source, target) as (logs, forum):
-        return stage_tallied_votes(forum, logs.table("vote_log")).commit().table("tally_changes")
+        return stage_tallied_votes(forum, logs.table("vote_log")).commit().table(_REPORT)
 
 
 def vote_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -41,11 +41,16 @@ def tally(votes: DataFrame) -> DataFrame:
     return votes.groupBy("post_id").agg(*sums)
 
 
-def tallies_of(forum: Forum) -> DataFrame:
-    """The forum's ``tally``: the stored one if a job has kept it current, else a fresh count."""
-    if forum.is_current(TALLIES, TALLY_INPUTS):
-        return forum.table(TALLIES).select("post_id", *COUNTS)
-    return tally(forum.votes)
+def tallies_of(forum: Forum, posts: DataFrame | None = None) -> DataFrame:
+    """The forum's ``tally``: the stored one if a job has kept it current, else a fresh count.
+
+    Given the ``id`` of some ``posts``, only their votes are counted.
+    """
+    stored = forum.is_current(TALLIES, TALLY_INPUTS)
+    rows = forum.table(TALLIES).select("post_id", *COUNTS) if stored else forum.votes
+    if posts is not None:
+        rows = known(rows, "post_id", posts)
+    return rows if stored else tally(rows)
 
 
 def with_counts(rows: DataFrame, tallies: DataFrame) -> DataFrame:
@@ -56,11 +61,14 @@ def with_counts(rows: DataFrame, tallies: DataFrame) -> DataFrame:
     return rows.join(tallies, "post_id", "left").fillna(0, COUNTS)
 
 
+def with_direction(vote_log: DataFrame) -> DataFrame:
+    return vote_log.withColumn("direction", parse_direction(F.col("vote_direction")))
+
+
 def judge_votes(vote_log: DataFrame, users: DataFrame, posts: DataFrame) -> DataFrame:
     """Each logged vote once, with its parsed ``direction`` and any ``reason`` to refuse it."""
-    parsed = vote_log.distinct().withColumn("direction", parse_direction(F.col("vote_direction")))
     judged = refuse(
-        parsed,
+        with_direction(vote_log.distinct()),
         bad_direction=F.expr("direction IS NULL"),
         missing_value=F.expr("user_id IS NULL OR post_id IS NULL"),
     )
@@ -74,7 +82,7 @@ def valid_votes(vote_log: DataFrame, users: DataFrame, posts: DataFrame) -> Data
     return known(known(parsed, "post_id", posts), "user_id", users)
 
 
-def _latest_votes(valid: DataFrame) -> DataFrame:
+def latest_votes(valid: DataFrame) -> DataFrame:
     """Reduce valid votes to rows of the votes table: the last direction of each user and post."""
     return valid.groupBy(VOTE_KEY).agg(
         F.max_by("direction", "seq").alias("vote_direction"),
@@ -84,17 +92,17 @@ def _latest_votes(valid: DataFrame) -> DataFrame:
     )
 
 
-def merge_votes(votes: DataFrame, valid: DataFrame, whole_table: bool = False) -> DataFrame:
+def merge_votes(votes: DataFrame, valid: DataFrame) -> DataFrame:
     """The new state of each vote that ``valid`` touches, with ``is_new`` and ``old_direction``.
 
     The greater seq decides the direction, the stored row on a tie, and the times only widen.
     Merging is thus indifferent to order, repeats and batching. The stored votes are first cut
-    down to the touched keys, unless the ``whole_table`` is wanted.
+    down to the touched keys.
     """
-    latest = _latest_votes(valid)
-    wanted = votes if whole_table else votes.join(latest, VOTE_KEY, "left_semi")
+    latest = latest_votes(valid)
+    wanted = votes.join(latest, VOTE_KEY, "left_semi")
     old = F.struct("vote_direction", "seq", "created_at", "updated_at").alias("old")
-    paired = latest.join(wanted.select(*VOTE_KEY, old), VOTE_KEY, "full" if whole_table else "left")
+    paired = latest.join(wanted.select(*VOTE_KEY, old), VOTE_KEY, "left")
     return paired.selectExpr(
         *VOTE_KEY,
         "IF(old IS NULL OR seq > old.seq, vote_direction, old.vote_direction) AS vote_direction",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.frames import splittable
+from threadmill.sources.ranges import Ranges
 
 
 @dataclasses.dataclass(frozen=True)
@@ -23,6 +24,11 @@ class Change:
     alters_rows: bool = True
     partition_by: tuple[str, ...] = ()
     ids_given: DataFrame | None = None
+    ranges: Ranges | None = None
+
+    def kept_in(self, ranges: Ranges) -> Change:
+        """The same change, after which the table is kept in ``ranges`` if it is not yet."""
+        return dataclasses.replace(self, ranges=ranges)
 
 
 def append(table: str, rows: DataFrame, ids_given: DataFrame | None = None) -> Change:
@@ -75,9 +81,14 @@ def apply_changes(stored: DataFrame, stepped: Sequence[Change]) -> DataFrame:
             rows = rows.unionByName(change.rows)
     for change in stepped:
         if change.key:
-            removed = change.rows.selectExpr(
-                *(f"{column} AS _{column}" for column in change.key), "_step AS _removed_in"
-            )
-            matches = [*(f"{column} = _{column}" for column in change.key), "_step < _removed_in"]
-            rows = splittable(rows.join(removed, F.expr(" AND ".join(matches)), "left_anti"))
+            rows = surviving(rows, change)
     return rows.drop("_step")
+
+
+def surviving(rows: DataFrame, change: Change) -> DataFrame:
+    """Those of ``rows`` whose key no later step of ``change`` names."""
+    removed = change.rows.selectExpr(
+        *(f"{column} AS _{column}" for column in change.key), "_step AS _removed_in"
+    )
+    matches = [*(f"{column} = _{column}" for column in change.key), "_step < _removed_in"]
+    return splittable(rows.join(removed, F.expr(" AND ".join(matches)), "left_anti"))

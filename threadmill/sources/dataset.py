@@ -6,9 +6,13 @@ committed to::
     _commits/7.json       which folders make up each table in version 7
     posts/1-<unique>/     Parquet files, never changed once written
     posts/7-<unique>/
+    votes/7-<unique>/key_range=3/
 
 A commit writes new folders and then creates the next numbered file. Nothing is overwritten, so
 a run that stops half way leaves the previous version whole and readable.
+
+A table that is kept in ranges has the ranges that a change touches written anew. Any other table
+gets a folder of the changed rows, which readers apply. Neither depends on the size of a batch.
 """
 
 from __future__ import annotations
@@ -22,14 +26,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from threadmill.forum import Forum, greatest_id
+from threadmill.frames import no_rows, union_all
 from threadmill.schema import SCHEMAS, TABLES
 from threadmill.session import SPLIT_SKEWED_JOINS, concurrently, default_to, together
 from threadmill.sources import files
-from threadmill.sources.changes import Change, apply_changes, in_steps, replace, rewrite
+from threadmill.sources.changes import Change, apply_changes, in_steps, replace, rewrite, surviving
+from threadmill.sources.ranges import RANGE, Ranges, range_of
 from threadmill.sources.scratch import new_folder
 
-# Readers apply a table's upserts and deletes on the fly. Beyond this many it is written anew.
-MAX_PENDING_CHANGES = 200
+# This many folders of changes become one, then this many of those, and so on. The folders grow with
+# the logarithm of the number of changes, and the table's base is never written again.
+FOLDERS_PER_MERGE = 16
 
 _NUMBERED = {name for name, table in TABLES.items() if table.key == ("id",)}
 
@@ -42,6 +49,12 @@ class _Part:
     schema: dict
     key: list[str] = field(default_factory=list)
     adds: bool = True
+    merged: int = 0
+
+    @property
+    def changes(self) -> int:
+        """How many folders there would be if none had been ``merged`` into others."""
+        return len(self.folders) + self.merged
 
 
 @dataclass(frozen=True)
@@ -51,6 +64,7 @@ class _Stored:
     parts: list[_Part]
     changed_in: int = 0
     home: str | None = None
+    ranges: dict | None = None
 
 
 class Dataset(Forum):
@@ -94,6 +108,14 @@ class Dataset(Forum):
         }
         return cls(spark, location, version, tables, commit["last_ids"], commit["marks"])
 
+    @classmethod
+    def new(cls, spark: SparkSession, target: str | None, overwrite: bool = False) -> Dataset:
+        """A fresh start at ``target``, as ``blank_at`` gives, with empty logs and dictionary."""
+        there = cls.open(spark, target or new_folder(spark).location)
+        others = (name for name in SCHEMAS if name not in TABLES)
+        empty = (replace(name, no_rows(spark, SCHEMAS[name])) for name in others)
+        return there._emptied({}, overwrite).stage(empty)
+
     def continued_at(self, target: str | None) -> Dataset:
         """The data set at ``target`` or, if there is none, these tables as its start.
 
@@ -109,11 +131,13 @@ class Dataset(Forum):
 
         ``target`` must not hold a data set yet, unless ``overwrite`` is set.
         """
-        there = self._at(target)
-        if there._exists() and not overwrite:
-            raise FileExistsError(f"{there.location} already holds a data set")
         shared = self._lent(name for name in SCHEMAS if name not in TABLES)
-        return Dataset(self.spark, there.location, there.version, shared, {}, {})
+        return self._at(target)._emptied(shared, overwrite)
+
+    def _emptied(self, shared: Mapping[str, _Stored], overwrite: bool) -> Dataset:
+        if self._exists() and not overwrite:
+            raise FileExistsError(f"{self.location} already holds a data set")
+        return Dataset(self.spark, self.location, self.version, shared, {}, {})
 
     def _lent(self, names: Iterable[str]) -> dict[str, _Stored]:
         """These tables as another data set refers to them. Their versions count back from 0."""
@@ -136,7 +160,7 @@ class Dataset(Forum):
         return [
             name
             for name, table in self._tables.items()
-            if not table.home and table.parts[-1].folders[-1].startswith(f"{name}/")
+            if not table.home and table.parts[-1].folders != [f"{name}.parquet"]
         ]
 
     @property
@@ -149,10 +173,15 @@ class Dataset(Forum):
         unused = []
         for name in self.own_tables:
             used = {folder for part in self._tables[name].parts for folder in part.folders}
-            found = files.names_in(self.spark, f"{self.location}/{name}")
-            unused += sorted({f"{name}/{folder}" for folder in found} - used)
+            around_used = {name, *(folder.rpartition("/")[0] for folder in used)}
+            found = {folder for parent in around_used for folder in self._folders_in(parent)}
+            unused += sorted(found - used - around_used)
         return [f"{self.location}/{folder}" for folder in unused]
 
+    def _folders_in(self, parent: str) -> list[str]:
+        names = files.names_in(self.spark, f"{self.location}/{parent}")
+        return [f"{parent}/{name}" for name in names if not name.startswith(("_", "."))]
+
     def adopt(self, names: Iterable[str]) -> list[Change]:
         """Changes that copy here those of the named tables that still lie elsewhere."""
         return [rewrite(name, self.table(name)) for name in names if self._tables[name].home]
@@ -176,10 +205,21 @@ class Dataset(Forum):
             self._frames[name] = apply_changes(self._read(base, home), changes)
         return self._frames[name]
 
+    def table_around(self, name: str, rows: DataFrame) -> DataFrame:
+        """Of a table that is kept in ranges, those that ``rows`` touch. Any other table whole."""
+        ranges = self._tables[name].ranges
+        return self._within(name, Ranges(**ranges).touched_by(rows)) if ranges else self.table(name)
+
+    def _within(self, name: str, numbers: set[int]) -> DataFrame:
+        (part,), home = self._tables[name].parts, self._tables[name].home
+        folders = [folder for folder in part.folders if range_of(folder) in numbers]
+        return self._read(_Part(folders, part.schema), home)
+
     def verify(self, name: str) -> None:
         """Fail if the table's files lack a declared column or hold it with another type."""
         stored = self._tables[name]
-        paths = self._paths(stored.parts[0], stored.home)
+        if not (paths := self._paths(stored.parts[0], stored.home)):
+            return
         found = dict(self.spark.read.option("mergeSchema", True).parquet(*paths).dtypes)
         for column in SCHEMAS[name]:
             declared = column.dataType.simpleString()
@@ -196,7 +236,8 @@ class Dataset(Forum):
         def write(name: str) -> None:
             altered = any(change.alters_rows for change in by_table[name])
             changed_in = self.version + 1 if altered else tables[name].changed_in
-            tables[name] = _Stored(self._parts_after(name, by_table[name]), changed_in)
+            parts, ranges = self._layout_after(name, by_table[name])
+            tables[name] = _Stored(parts, changed_in, ranges=ranges and asdict(ranges))
 
         def count_ids(name: str) -> None:
             last_ids[name] = self._last_id_after(name, by_table[name])
@@ -220,29 +261,72 @@ class Dataset(Forum):
         files.create_text(self.spark, _commit_file(self.location, version), text)
         return Dataset(self.spark, self.location, version, **state)
 
-    def _parts_after(self, name: str, changes: list[Change]) -> list[_Part]:
-        """Write only the changed rows if the table is already here, else the whole table."""
+    def _layout_after(self, name: str, changes: list[Change]) -> tuple[list[_Part], Ranges | None]:
+        """Write only what ``changes`` touch if the table is already laid out here, else all."""
         stored = self._tables.get(name)
+        ranges = Ranges(**stored.ranges) if stored and stored.ranges else None
+        wanted = next((change.ranges for change in changes if change.ranges), None)
         if stored and not stored.home and not any(change.replaces for change in changes):
-            pending = sum(len(part.folders) for part in stored.parts if part.key)
-            if pending + sum(bool(change.key) for change in changes) <= MAX_PENDING_CHANGES:
-                base, *later = stored.parts
-                stepped = in_steps(changes, sum(len(part.folders) for part in stored.parts))
-                return [base, *_by_kind(later + concurrently(self.spark, self._write, stepped))]
+            if ranges:
+                return [self._replace_ranges(name, changes, ranges)], ranges
+            if not wanted:
+                return self._add_changes(stored.parts, changes), None
         if stored:
             changes = [replace(name, self.table(name)), *changes]
         start = max((index for index, change in enumerate(changes) if change.replaces), default=0)
         first, *rest = changes[start:]
         if not first.adds:
             raise KeyError(f"{self.location} has no table {name}")
+        if wanted and not ranges:
+            ranges = wanted.widened_for(union_all(c.rows for c in changes[start:] if c.adds))
         rows = apply_changes(first.rows, in_steps(rest))
-        return [self._write(replace(name, rows, first.partition_by))]
-
-    def _write(self, change: Change) -> _Part:
-        folder = f"{change.table}/{self.version + 1}-{files.unique_name()}"
-        change.rows.write.partitionBy(*change.partition_by).parquet(f"{self.location}/{folder}")
-        schema = change.rows.schema.toNullable().jsonValue()
-        return _Part([folder], schema, list(change.key), change.adds)
+        return [self._write(replace(name, rows, first.partition_by), ranges)], ranges
+
+    def _replace_ranges(self, name: str, changes: list[Change], ranges: Ranges) -> _Part:
+        reached = (
+            change.rows
+            if ranges.column in change.rows.columns
+            else self.table(name).join(change.rows, list(change.key), "left_semi")
+            for change in changes
+        )
+        touched = ranges.touched_by(union_all(reached))
+        rows = apply_changes(self._within(name, touched), in_steps(changes))
+        written, (part,) = self._write(replace(name, rows), ranges), self._tables[name].parts
+        untouched = [folder for folder in part.folders if range_of(folder) not in touched]
+        return _Part(untouched + written.folders, part.schema)
+
+    def _add_changes(self, parts: list[_Part], changes: list[Change]) -> list[_Part]:
+        """Put the changes of each kind into one part, so that they are read in one scan."""
+        base, *later = parts
+        by_kind = {(part.adds, *part.key): part for part in later}
+        stepped = in_steps(changes, sum(part.changes for part in parts))
+        for new in concurrently(self.spark, self._write, stepped):
+            if old := by_kind.get(kind := (new.adds, *new.key)):
+                new = _Part(old.folders + new.folders, new.schema, new.key, new.adds, old.merged)
+            by_kind[kind] = self._merge_newest(changes[0].table, new)
+        return [base, *by_kind.values()]
+
+    def _merge_newest(self, name: str, part: _Part) -> _Part:
+        """Merge folders as a counter carries digits, dropping the rows that were upserted again."""
+        due, count = 1, part.changes
+        while count % FOLDERS_PER_MERGE == 0:
+            due, count = due + FOLDERS_PER_MERGE - 1, count // FOLDERS_PER_MERGE
+        if due == 1:
+            return part
+        rows = self._read(_Part(part.folders[-due:], part.schema))
+        rows = surviving(rows, Change(name, rows, tuple(part.key))) if part.key else rows
+        folders = part.folders[:-due] + self._write(Change(name, rows)).folders
+        return _Part(folders, part.schema, part.key, part.adds, part.merged + due - 1)
+
+    def _write(self, change: Change, ranges: Ranges | None = None) -> _Part:
+        folder, rows = f"{change.table}/{self.version + 1}-{files.unique_name()}", change.rows
+        schema, split_by = rows.schema.toNullable().jsonValue(), change.partition_by
+        if ranges:
+            dealt = rows.withColumn(RANGE, ranges.number(rows)).hint("rebalance", RANGE)
+            rows, split_by = dealt.sortWithinPartitions(RANGE, ranges.column), [RANGE]
+        rows.write.partitionBy(*split_by).parquet(f"{self.location}/{folder}")
+        folders = self._folders_in(folder) if ranges else [folder]
+        return _Part(folders, schema, list(change.key), change.adds)
 
     def _last_id_after(self, name: str, changes: list[Change]) -> int:
         ids = [greatest_id(each.ids_given) for each in changes if each.ids_given is not None]
@@ -254,19 +338,11 @@ class Dataset(Forum):
 
     def _read(self, part: _Part, home: str | None = None) -> DataFrame:
         schema = StructType.fromJson(part.schema)
+        if not part.folders:
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*self._paths(part, home)).to(schema)
 
 
-def _by_kind(parts: list[_Part]) -> list[_Part]:
-    """Merge the changes of each kind, so that they are read in one scan."""
-    merged: dict[tuple, _Part] = {}
-    for part in parts:
-        kind = (part.adds, *part.key)
-        earlier = merged[kind].folders if kind in merged else []
-        merged[kind] = _Part(earlier + part.folders, part.schema, part.key, part.adds)
-    return list(merged.values())
-
-
 def _commit_file(location: str, version: int) -> str:
     return f"{location}/_commits/{version}.json"
 

@@ -2,7 +2,8 @@
 
 No vote may be dropped for being late, so nothing about a window can ever be forgotten. That
 memory is kept in tables rather than in Spark's state store: a stateful query runs without
-adaptive execution, and would check all the votes on a popular post in one task.
+adaptive execution, and would check all the votes on a popular post in one task. The tables are
+kept in ranges of ``window_start``, so a batch reads and writes only the windows near its votes.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from threadmill.jobs.journal import VOTE_LOG, Journal
 from threadmill.operators.constraints import accepted
 from threadmill.operators.ranking import top_per_group
 from threadmill.operators.votes import judge_votes
-from threadmill.sources.changes import append, replace, upsert
+from threadmill.sources.changes import Change, append, delete, upsert
 from threadmill.sources.dataset import Dataset
+from threadmill.sources.ranges import Ranges
 from threadmill.sources.scratch import materialize
 from threadmill.streaming.arrivals import Arrivals
 from threadmill.streaming.runner import LogStream
@@ -28,6 +30,7 @@ _JOURNAL = Journal("trending_votes", VOTE_LOG.schema)
 
 _POST_IN_WINDOW = ["window_start", "post_id"]
 _VOTER_IN_WINDOW = [*_POST_IN_WINDOW, "user_id"]
+_BY_WINDOW = Ranges("window_start", 16)
 
 
 def stream_trending_posts(
@@ -44,17 +47,16 @@ def stream_trending_posts(
     def count_and_publish(forum: Dataset, vote_log: DataFrame) -> Dataset:
         fresh = _JOURNAL.unseen(forum, vote_log)
         judged = materialize(judge_votes(fresh, forum.users, forum.posts))
-        windowed = accepted(judged).withColumn("window", F.window("ts", window, slide))
+        windowed = accepted(judged).withColumn("window_start", F.window("ts", window, slide).start)
         voters = materialize(_voters(forum, windowed))
         counts = materialize(_new_counts(forum, voters))
-        return forum.stage(
-            [
-                append(_UPVOTERS, voters.where("first_upvote").select(_VOTER_IN_WINDOW)),
-                upsert(_COUNTS, counts, _POST_IN_WINDOW),
-                replace(RANKINGS, _rankings(forum, counts, size)),
-                *_JOURNAL.record(judged),
-            ]
-        )
+        changes = [
+            append(_UPVOTERS, voters.where("first_upvote").select(_VOTER_IN_WINDOW)),
+            upsert(_COUNTS, counts, _POST_IN_WINDOW),
+            *_new_rankings(forum, counts, size),
+        ]
+        by_window = (change.kept_in(_BY_WINDOW) for change in changes)
+        return forum.stage([*by_window, *_JOURNAL.record(judged)])
 
     stream = LogStream(spark, source, target, arrivals, "trending", ["vote_log"])
     return stream.run(count_and_publish).table(RANKINGS)
@@ -62,13 +64,12 @@ def stream_trending_posts(
 
 def _voters(forum: Dataset, windowed: DataFrame) -> DataFrame:
     """Each user's votes on a post in a window, and whether their first upvote is among them."""
-    by_voter = windowed.withColumn("window_start", F.col("window.start")).groupBy(_VOTER_IN_WINDOW)
-    voters = by_voter.agg(
+    voters = windowed.groupBy(_VOTER_IN_WINDOW).agg(
         F.count("*").alias("vote_events"), F.expr("bool_or(direction = 1) AS first_upvote")
     )
     if not forum.has(_UPVOTERS):
         return voters
-    counted = forum.table(_UPVOTERS).join(voters, _VOTER_IN_WINDOW, "left_semi")
+    counted = forum.table_around(_UPVOTERS, windowed).join(voters, _VOTER_IN_WINDOW, "left_semi")
     matched = voters.join(counted.withColumn("counted", F.lit(True)), _VOTER_IN_WINDOW, "left")
     return matched.withColumn("first_upvote", F.expr("first_upvote AND counted IS NULL"))
 
@@ -78,19 +79,24 @@ def _new_counts(forum: Dataset, voters: DataFrame) -> DataFrame:
     parts = voters.selectExpr(*_POST_IN_WINDOW, "bigint(first_upvote) AS upvoters", "vote_events")
     if forum.has(_COUNTS):
         touched = voters.select(_POST_IN_WINDOW).distinct()
-        parts = parts.unionByName(forum.table(_COUNTS).join(touched, _POST_IN_WINDOW, "left_semi"))
+        so_far = forum.table_around(_COUNTS, voters).join(touched, _POST_IN_WINDOW, "left_semi")
+        parts = parts.unionByName(so_far)
     return parts.groupBy(_POST_IN_WINDOW).agg(
         F.sum("upvoters").alias("upvoters"), F.sum("vote_events").alias("vote_events")
     )
 
 
-def _rankings(forum: Dataset, changed: DataFrame, size: int) -> DataFrame:
+def _new_rankings(forum: Dataset, changed: DataFrame, size: int) -> list[Change]:
     """Counts only grow, so a window's leaders are among its old ones and its changed posts."""
-    candidates = changed.where("upvoters > 0")
+    candidates, outdated = changed.where("upvoters > 0"), []
     if forum.has(RANKINGS):
-        steady = forum.table(RANKINGS).join(changed, _POST_IN_WINDOW, "left_anti")
+        windows = changed.select("window_start").distinct()
+        outdated = [delete(RANKINGS, windows)]
+        reached = forum.table_around(RANKINGS, changed).join(windows, "window_start", "left_semi")
+        steady = reached.join(changed, _POST_IN_WINDOW, "left_anti")
         candidates = candidates.unionByName(steady.drop("rank"))
     order = [F.desc("upvoters"), F.desc("post_id")]
-    return top_per_group(candidates, ["window_start"], order, size).select(
+    leaders = top_per_group(candidates, ["window_start"], order, size).select(
         "window_start", "rank", "post_id", "upvoters", "vote_events"
     )
+    return [*outdated, append(RANKINGS, materialize(leaders))]
