@@ -9,6 +9,7 @@ import pytest
 
 from tests.helpers import write_export
 from tests.made_up import awkward_forum
+from threadmill.schema import LOGS
 from threadmill.session import build_session
 
 
@@ -41,6 +42,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the supplied data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -56,6 +59,13 @@ def awkward(awkward_rows, tmp_path_factory) -> str:
     return write_export(tmp_path_factory.mktemp("awkward"), **awkward_rows)
 
 
+@pytest.fixture(scope="session")
+def first_half(awkward_rows, tmp_path_factory) -> str:
+    """The awkward forum when only the first half of its logs had come in."""
+    logs = {log: [row for row in awkward_rows[log] if row["seq"] < 2400] for log in LOGS}
+    return write_export(tmp_path_factory.mktemp("half"), **{**awkward_rows, **logs})
+
+
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "target")

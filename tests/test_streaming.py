@@ -7,6 +7,7 @@ import time
 from functools import partial, update_wrapper
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -27,11 +28,12 @@ from threadmill.streaming.content import (
     stream_signups,
     stream_threads,
 )
+from threadmill.streaming.runner import RowsHeldBack
 from threadmill.streaming.sessions import ATTRIBUTED, stream_attribute_requests, stream_sessions
 from threadmill.streaming.site import stream_site
 from threadmill.streaming.traffic import stream_route_load
 from threadmill.streaming.trending import stream_trending_posts
-from threadmill.streaming.votes import stream_feed
+from threadmill.streaming.votes import stream_feed, stream_votes
 
 
 class Inbox:
@@ -59,6 +61,12 @@ def at_log_end(stream):
     return update_wrapper(partial(stream, as_of=LOG_END), stream)
 
 
+def assert_no_password_under(target: str) -> None:
+    for file in filter(Path.is_file, Path(target).rglob("*")):
+        stored = pq.read_table(file).to_pylist() if file.suffix == ".parquet" else file.read_bytes()
+        assert "made-up-secret" not in str(stored), file
+
+
 def run_until_crash(monkeypatch, run, after_commit: bool) -> None:
     """Stop a stream just before or just after it commits its next batch."""
     commit = Dataset.commit
@@ -76,6 +84,8 @@ def run_until_crash(monkeypatch, run, after_commit: bool) -> None:
 @pytest.mark.parametrize(
     ("stream", "log", "after_commit"),
     [
+        (stream_votes, "vote_log", False),
+        (stream_votes, "vote_log", True),
         (at_log_end(stream_feed), "vote_log", False),
         (stream_trending_posts, "vote_log", True),
         (stream_threads, "post_comments", True),
@@ -101,6 +111,7 @@ def test_rows_in_any_order_across_a_crash(
         (at_log_end(stream_ingest), "submissions"),
         (stream_signups, "request_log"),
         (stream_sessions, "session_log"),
+        (stream_route_load, "request_log"),
     ],
 )
 def test_a_restart_ignores_rows_delivered_again(
@@ -113,19 +124,42 @@ def test_a_restart_ignores_rows_delivered_again(
     assert_matches_sql(stream(spark, awkward, target, inbox.arrivals()), awkward, stream.__name__)
 
 
+def test_a_comment_delivered_again_counts_once(spark, awkward, awkward_rows, target, inbox):
+    inbox.deliver("post_comments", awkward_rows["post_comments"][:50] * 2)
+    inbox.deliver("post_comments", awkward_rows["post_comments"])
+    threads = stream_threads(spark, awkward, target, inbox.arrivals())
+    assert_matches_sql(threads, awkward, "stream_threads")
+
+
+@pytest.mark.parametrize(
+    "stream", [stream_votes, stream_signups, stream_route_load, stream_attribute_requests]
+)
+def test_a_backfill_takes_up_a_grown_log_and_stores_no_password(
+    spark, awkward, first_half, target, stream
+):
+    stream(spark, first_half, target)
+    assert_matches_sql(stream(spark, awkward, target), awkward, stream.__name__)
+    assert_no_password_under(target)
+
+
 def test_requests_wait_for_a_lagging_session_log(spark, awkward, awkward_rows, target, inbox):
     requests, logins = in_order(awkward_rows["request_log"]), in_order(awkward_rows["session_log"])
 
     def attributed():
         return bag(Dataset.open(spark, target).table(ATTRIBUTED).select("seq"))
 
-    inbox.deliver("request_log", requests)
+    for part in (requests[:-2], requests[-2:-1], requests[-1:]):
+        inbox.deliver("request_log", part)
     inbox.deliver("session_log", logins[:100])
     inbox.deliver("session_log", logins[90:])
-    stream_attribute_requests(spark, awkward, target, inbox.arrivals())
+    with pytest.warns(RowsHeldBack, match="rows of request_log"):
+        stream_attribute_requests(spark, awkward, target, inbox.arrivals())
     settled = [(row["seq"],) for row in requests if row["seq"] <= logins[-1]["seq"]]
     assert len(settled) < len(requests)
     assert attributed() == bag(settled)
+    backlog = ("request_log", len(requests) - len(settled), requests[len(settled)]["seq"])
+    assert bag(Dataset.open(spark, target).table("attribution_backlog")) == bag([backlog])
+    assert_no_password_under(target)
 
     result = stream_attribute_requests(spark, awkward, target, inbox.arrivals(complete=True))
     assert_matches_sql(result, awkward, "stream_attribute_requests")
@@ -144,6 +178,7 @@ def test_the_streamed_site_equals_a_replay_and_a_fresh_publication(
     stream_site(spark, awkward, target, as_of=LOG_END)
     site = Dataset.open(spark, target)
     assert site.version > 1
+    assert_no_password_under(target)
     assert_same_tables(site, serve_requests(awkward_rows)[0])
 
     publish_front_pages(spark, target, fresh, as_of=LOG_END)

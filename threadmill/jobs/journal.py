@@ -65,17 +65,24 @@ class Journal:
         return with_outcome(rows, success)
 
 
-def without_seen(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """The rows whose ``seq`` is not in ``seen``.
+def without_seen(rows: DataFrame, seen: DataFrame, key: str = "seq") -> DataFrame:
+    """The rows whose rising ``key`` is not in ``seen``.
 
-    ``seen`` is read only from the lowest seq of ``rows`` on, and is cut down to their seqs before
+    ``seen`` is read only from the lowest key of ``rows`` on, and is cut down to their keys before
     it is shuffled, so a small batch does not pay for the length of the history.
     """
-    recent = seen.where(F.col("seq") >= F.lit(rows.agg(F.min("seq")).first()[0]))
+    recent = seen.where(F.col(key) >= F.lit(rows.agg(F.min(key)).first()[0]))
     if recent.isEmpty():
         return rows
-    repeated = recent.join(rows.select("seq").distinct(), "seq", "left_semi")
-    return materialize(computed_once(rows.distinct()).join(repeated, "seq", "left_anti"))
+    repeated = recent.join(rows.select(key).distinct(), key, "left_semi")
+    return materialize(computed_once(rows.distinct()).join(repeated, key, "left_anti"))
+
+
+def first_deliveries(forum: Dataset, rows: DataFrame, counted: str) -> DataFrame:
+    """Once and stored, the rows whose first column the table ``counted`` does not list yet."""
+    if forum.has(counted):
+        rows = without_seen(rows, forum.table(counted), rows.columns[0])
+    return materialize(rows.distinct())
 
 
 def _journal_of(log: str, **results: DataType) -> Journal:

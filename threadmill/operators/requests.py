@@ -46,6 +46,7 @@ FORM_FIELDS = {
     "url": "url",
     "text": "text",
 }
+_MALFORMED_BODY = "%"
 
 
 def is_route(*routes: Route) -> Column:
@@ -67,6 +68,15 @@ def decode(request_log: DataFrame) -> DataFrame:
     )
 
 
+def without_secrets(request_log: DataFrame) -> DataFrame:
+    """Cut each body down to ``FORM_FIELDS``, so that it may be stored and still decodes alike."""
+    fields = F.col("body")
+    kept = F.filter(fields, lambda pair: pair["key"].isin(*FORM_FIELDS.values()))
+    pairs = F.transform(kept, lambda pair: F.concat_ws("=", pair.key, F.url_encode(pair.value)))
+    body = F.when(form_map(fields).isNull(), _MALFORMED_BODY).otherwise(F.array_join(pairs, "&"))
+    return request_log.withColumn("body", form_fields(fields)).withColumn("body", body)
+
+
 def with_form_values(decoded: DataFrame) -> DataFrame:
     """Spread ``form`` into columns named and typed as in the tables. Junk numbers give null."""
     return decoded.withColumns(

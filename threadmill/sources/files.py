@@ -75,6 +75,13 @@ def create_file(spark: SparkSession, location: str, content: bytes) -> None:
     rename(spark, draft, location)
 
 
+def last_modified(spark: SparkSession, folder: str) -> int:
+    """When the newest file in ``folder`` was modified, in epoch milliseconds; 0 without one."""
+    file_system, path = _locate(spark, folder)
+    found = file_system.listStatus(path) if file_system.exists(path) else []
+    return max((status.getModificationTime() for status in found), default=0)
+
+
 def set_modified(spark: SparkSession, location: str, epoch_millis: int) -> None:
     file_system, path = _locate(spark, location)
     file_system.setTimes(path, epoch_millis, -1)

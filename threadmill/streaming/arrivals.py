@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.operators.requests import without_secrets
 from threadmill.schema import SCHEMAS
 from threadmill.session import concurrently, shuffle_partitions
 from threadmill.sources import files
@@ -42,32 +43,47 @@ class Arrivals:
 
     @classmethod
     def backfill(cls, source: Dataset, logs: Sequence[str], inbox: str, batches: int) -> Arrivals:
-        """Deliver stored logs to ``inbox``, unchanged and in order, unless they are there already.
+        """Deliver to ``inbox``, in order, the rows of stored logs that it does not hold yet.
 
-        The order is given by the files' modification times, so the file system must keep those.
+        Request bodies lose their passwords on the way. The order is given by the files'
+        modification times, so the file system must keep those.
         """
         spark = source.spark
         longest = max(concurrently(spark, lambda log: source.table(log).count(), logs))
         per_batch = min(1 + longest // (batches * _MIN_ROWS_PER_FILE), shuffle_partitions(spark))
 
         def deliver(log: str) -> None:
-            if not files.exists(spark, f"{inbox}/{log}"):
-                draft = f"{inbox}/_{log}-{files.unique_name()}"
-                _write_in_order(source.table(log), draft, batches * per_batch)
-                files.rename(spark, draft, f"{inbox}/{log}")
+            _deliver(source.table(log), f"{inbox}/{log}", batches * per_batch)
 
         concurrently(spark, deliver, logs)
         return cls(inbox, per_batch, complete=True)
 
 
-def _write_in_order(rows: DataFrame, folder: str, file_count: int) -> None:
-    """Write ``rows`` as files that are the older the lower their first column is."""
-    spark = rows.sparkSession
+def storable(rows: DataFrame) -> DataFrame:
+    """Log rows as they may be written to a target."""
+    return without_secrets(rows) if "body" in rows.columns else rows
+
+
+def _deliver(rows: DataFrame, folder: str, file_count: int) -> None:
+    """Add the rows whose first column ``folder`` lacks, in files that are older the lower it is.
+
+    Files enter oldest first, so a delivery that stops half way is completed by the next.
+    """
+    spark, key = rows.sparkSession, rows.columns[0]
+    if begun := files.exists(spark, folder):
+        rows = rows.join(spark.read.schema(rows.schema).parquet(folder), key, "left_anti")
+        if rows.isEmpty():
+            return
     # Copies share their first column, so the split that they were read from spreads them.
     ranges = rows.withColumn("_split", F.spark_partition_id())
-    ranges = ranges.repartitionByRange(file_count, rows.columns[0], "_split")
-    ranges.drop("_split").write.parquet(folder)
-    written = [name for name in files.names_in(spark, folder) if name.endswith(".parquet")]
-    now = int(time.time())
-    for age, name in enumerate(reversed(written)):
-        files.set_modified(spark, f"{folder}/{name}", 1000 * (now - age))
+    ranges = ranges.repartitionByRange(file_count, key, "_split").drop("_split")
+    draft = f"{folder}-{files.unique_name()}"
+    storable(ranges).write.parquet(draft)
+    written = [name for name in files.names_in(spark, draft) if name.endswith(".parquet")]
+    first = max(int(time.time()) - len(written), files.last_modified(spark, folder) // 1000) + 1
+    for second, name in enumerate(written, first):
+        files.set_modified(spark, f"{draft}/{name}", 1000 * second)
+        if begun:
+            files.rename(spark, f"{draft}/{name}", f"{folder}/{name}")
+    if not begun:
+        files.rename(spark, draft, folder)

@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from threadmill.defaults import PAGE_SIZE
 from threadmill.frames import known
 from threadmill.jobs.deletions import stage_deletions
-from threadmill.jobs.journal import REQUESTS, SUBMISSIONS
+from threadmill.jobs.journal import REQUESTS, SUBMISSIONS, first_deliveries
 from threadmill.jobs.requests import stage_signups
 from threadmill.jobs.submissions import stage_submissions
 from threadmill.operators.requests import SIGNUP, is_route
 from threadmill.operators.threads import thread_summaries
-from threadmill.sources.changes import upsert
+from threadmill.sources.changes import append, upsert
 from threadmill.sources.dataset import Dataset
-from threadmill.sources.scratch import materialize
 from threadmill.streaming.arrivals import Arrivals
 from threadmill.streaming.runner import LogStream
 
+_COUNTED = "threads_counted"
+
 
 def stream_ingest(
     spark: SparkSession,
@@ -57,14 +58,18 @@ def stream_threads(
     arrivals: Arrivals | None = None,
     size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """Keep each post's comment count and newest comments current, in whatever order they come."""
+    """Keep each post's comment count and newest comments current, in whatever order they come.
+
+    A comment that is delivered again counts once.
+    """
 
     def extend_threads(forum: Dataset, comments: DataFrame) -> Dataset:
         shown = known(known(comments, "post_id", forum.posts), "user_id", forum.users)
-        arrived = materialize(shown.select("post_id", "created_at", "id"))
+        arrived = first_deliveries(forum, shown.select("id", "post_id", "created_at"), _COUNTED)
         earlier = forum.table("threads") if forum.has("threads") else None
         summaries = thread_summaries(arrived, earlier, size)
-        return forum.stage([upsert("threads", summaries, ["post_id"])])
+        counted = append(_COUNTED, arrived.select("id"))
+        return forum.stage([upsert("threads", summaries, ["post_id"]), counted])
 
     stream = LogStream(spark, source, target, arrivals, "threads", ["post_comments"])
     threads = stream.run(extend_threads).table("threads")

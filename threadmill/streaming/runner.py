@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.frames import no_rows, union_all
 from threadmill.operators.timeline import AFTER_ALL, BEFORE_ALL
 from threadmill.schema import SCHEMAS
-from threadmill.sources.changes import replace
+from threadmill.sources.changes import append, replace
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.scratch import scratch_scope
-from threadmill.streaming.arrivals import Arrivals
+from threadmill.streaming.arrivals import Arrivals, storable
 
 # Takes the current tables and one DataFrame of new rows per log, and stages its changes.
 Step = Callable[..., Dataset]
 
 
+class RowsHeldBack(UserWarning):
+    """A stream's tables leave out rows that wait for another log to catch up."""
+
+
 class LogStream:
     """The stream of ``logs`` that the job called ``name`` applies to the tables at ``target``.
 
@@ -60,17 +65,13 @@ class LogStream:
 
         def commit_batch(batch: DataFrame, number: int) -> None:
             forum = self.tables()
-            if forum.marks.get(last_batch) == number:
-                # Stateful operators save their state only when the batch is read to its end.
-                batch.write.format("noop").mode("append").save()
-                return
-            with scratch_scope():
-                step(forum, batch).commit(marks={last_batch: number})
+            if forum.marks.get(last_batch) != number:
+                with scratch_scope():
+                    step(forum, batch).commit(marks={last_batch: number})
 
         interval = self._arrivals.interval
         query = (
-            rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self._home}/checkpoint")
+            rows.writeStream.option("checkpointLocation", f"{self._home}/checkpoint")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(commit_batch)
             .start()
@@ -88,9 +89,10 @@ class LogStream:
         """Like ``run``, for several logs that share one seq but arrive at their own pace.
 
         ``step`` gets a row only once every log has reached its seq or, if the arrivals are
-        ``complete``, has reached its own end. Until then the row waits in a table.
+        ``complete``, has reached its own end. Until then the row waits in ``<name>_waiting``.
+        ``<name>_backlog`` counts those rows, and a ``RowsHeldBack`` warning tells of them.
         """
-        waiting = f"{self._name}_waiting"
+        waiting, backlog = f"{self._name}_waiting", f"{self._name}_backlog"
         mark_of = {log: f"{self._name}.{log}" for log in self._logs}
         complete = self._arrivals.complete
         ends = self._newest(self._tagged(self._arrivals.read_all)) if complete else {}
@@ -101,20 +103,33 @@ class LogStream:
                 for log, seq in self._newest(batch).items()
             }
             unfinished = (seq for log, seq in reached.items() if seq != ends.get(log))
-            is_ready = F.col("seq") <= min(unfinished, default=AFTER_ALL)
-            rows = batch.unionByName(forum.table(waiting)) if forum.has(waiting) else batch
+            frontier = min(unfinished, default=AFTER_ALL)
+            is_ready = F.col("seq") <= frontier
+            # While none of the waiting rows is due, they are neither read nor written again.
+            releases = forum.has(waiting) and forum.marks.get(waiting, BEFORE_ALL) <= frontier
+            rows = batch.unionByName(forum.table(waiting)) if releases else batch
             ready = (
                 rows.where(is_ready & (F.col("log") == log)).select(SCHEMAS[log].names)
                 for log in self._logs
             )
+            held = storable(rows.where(~is_ready))
+            staying = [forum.table(backlog)] if forum.has(backlog) and not releases else []
+            keep = replace if releases else append
+            changes = [keep(waiting, held), replace(backlog, _backlog(held, *staying))]
+            staged = step(forum, *ready).stage(changes)
+            lagging = staged.table(backlog).collect()
+            if self._arrivals.interval:
+                _warn_of(lagging)
             marks = {mark_of[log]: seq for log, seq in reached.items()}
-            return step(forum, *ready).stage([replace(waiting, rows.where(~is_ready))], marks)
+            marks[waiting] = min((row.first_seq for row in lagging), default=AFTER_ALL)
+            return staged.stage([], marks)
 
         tagged = self._tagged(self._arrivals.read)
         forum = self.run(advance, tagged)
         if complete and not forum.table(waiting).isEmpty():
             with scratch_scope():
-                return advance(forum, no_rows(self._spark, tagged.schema)).commit()
+                forum = advance(forum, no_rows(self._spark, tagged.schema)).commit()
+        _warn_of(forum.table(backlog).collect())
         return forum
 
     def _tagged(self, read: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
@@ -123,3 +138,17 @@ class LogStream:
     def _newest(self, tagged: DataFrame) -> dict[str, int]:
         found = dict(tagged.groupBy("log").max("seq").collect())
         return {log: found.get(log, BEFORE_ALL) for log in self._logs}
+
+
+def _backlog(held: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """For each ``log``, how many rows wait and from which seq on."""
+    counts = union_all([held.selectExpr("log", "1L AS waiting_rows", "seq AS first_seq"), *earlier])
+    return counts.groupBy("log").agg(
+        F.sum("waiting_rows").alias("waiting_rows"), F.min("first_seq").alias("first_seq")
+    )
+
+
+def _warn_of(backlog: Sequence[Row]) -> None:
+    for log, count, first_seq in backlog:
+        message = f"{count} rows of {log}, from seq {first_seq} on, wait for another log"
+        warnings.warn(message, RowsHeldBack, stacklevel=2)

@@ -1,4 +1,4 @@
-SELECT date_trunc('hour', r.ts) AS hour_start, r.method, route,
-       count(*) AS deliveries, count(token) AS with_token
-FROM request_log JOIN {{routed_requests}} r USING (seq)
+SELECT date_trunc('hour', ts) AS hour_start, method, route,
+       count(*) AS request_count, count(token) AS token_requests
+FROM {{routed_requests}}
 GROUP BY ALL

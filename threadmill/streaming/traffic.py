@@ -5,35 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions.times import hour_start
 from threadmill.functions.web import route
+from threadmill.jobs.journal import first_deliveries
 from threadmill.operators.requests import with_token
-from threadmill.sources.changes import upsert
+from threadmill.sources.changes import append, upsert
 from threadmill.sources.dataset import Dataset
-from threadmill.sources.scratch import materialize
 from threadmill.streaming.arrivals import Arrivals
 from threadmill.streaming.runner import LogStream
 
 ROUTE_LOAD = "route_load"
+_COUNTED = "route_load_counted"
+_HOUR_AND_ROUTE = ["hour_start", "method", "route"]
 
 
 def stream_route_load(
     spark: SparkSession, source: str, target: str | None = None, arrivals: Arrivals | None = None
 ) -> DataFrame:
-    """Keep each route's hourly request counts current. Requests count as delivered, repeats too.
-
-    Spark's state store holds one row per hour, method and route. That is small enough to need no
-    watermark, so a late request still corrects its hour.
-    """
+    """Keep each route's hourly request counts current. A request counts once, however late."""
     stream = LogStream(spark, source, target, arrivals, "route_load", ["request_log"])
-    hours = (
-        with_token(stream.rows())
-        .groupBy(F.window("ts", "1 hour"), "method", route(F.col("path")).alias("route"))
-        .agg(F.count("*").alias("deliveries"), F.count("token").alias("with_token"))
-        .selectExpr("window.start AS hour_start", "method", "route", "deliveries", "with_token")
-    )
+    return stream.run(_stage_counts).table(ROUTE_LOAD)
 
-    def store(forum: Dataset, changed: DataFrame) -> Dataset:
-        key = ["hour_start", "method", "route"]
-        return forum.stage([upsert(ROUTE_LOAD, materialize(changed), key)])
 
-    return stream.run(store, hours).table(ROUTE_LOAD)
+def _stage_counts(forum: Dataset, request_log: DataFrame) -> Dataset:
+    routed = with_token(request_log).select(
+        "seq",
+        hour_start(F.col("ts")).alias("hour_start"),
+        "method",
+        route(F.col("path")).alias("route"),
+        F.expr("1L AS request_count"),
+        F.expr("bigint(token IS NOT NULL) AS token_requests"),
+    )
+    arrived = first_deliveries(forum, routed, _COUNTED)
+    parts = arrived.drop("seq")
+    if forum.has(ROUTE_LOAD):
+        touched = parts.select(_HOUR_AND_ROUTE).distinct()
+        parts = parts.unionByName(forum.table(ROUTE_LOAD).join(touched, _HOUR_AND_ROUTE, "semi"))
+    totals = parts.groupBy(_HOUR_AND_ROUTE).agg(
+        F.sum("request_count").alias("request_count"),
+        F.sum("token_requests").alias("token_requests"),
+    )
+    counted = append(_COUNTED, arrived.select("seq"))
+    return forum.stage([upsert(ROUTE_LOAD, totals, _HOUR_AND_ROUTE), counted])
