@@ -68,3 +68,23 @@ def assert_same_tables(forum, site) -> None:
     """The six stored tables hold exactly the rows of a one-by-one ``Site``."""
     for name in TABLES:
         assert bag(forum.table(name)) == bag(site.rows(name)), name
+
+
+def spy_on(monkeypatch, module, name: str, measure) -> list:
+    """A list that gets ``measure`` of every result that the module's function gives from now on."""
+    function, measured = getattr(module, name), []
+
+    def spy(*arguments):
+        result = function(*arguments)
+        measured.append(measure(result))
+        return result
+
+    monkeypatch.setattr(module, name, spy)
+    return measured
+
+
+def rows_scanned(filtered: DataFrame) -> int:
+    """How many rows a filtered table reads from its files."""
+    filtered.collect()
+    scan = filtered._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import pairwise
@@ -9,10 +10,12 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from tests.helpers import bag, frame, run_sql
+from tests.helpers import bag, frame, rows_scanned, run_sql, spy_on
+from threadmill.operators import graphs, similarity
 from threadmill.operators.graphs import bipartite_core, connected_components, page_rank
 from threadmill.operators.similarity import similar_posts
 from threadmill.plans.network import engaged_core, user_influence, voting_rings
+from threadmill.session import overridden
 
 ENDORSEMENTS = """
     SELECT v.user_id, p.user_id, count(*) FROM votes v JOIN posts p ON p.id = v.post_id
@@ -99,13 +102,42 @@ def test_a_tail_unravels_down_to_the_core(spark):
     assert bag(core["post"]) == bag([(0, 2, 2), (1, 3, 2)])
 
 
-@pytest.mark.parametrize("prolific_users", [0, 1, 5, 66])
-def test_related_posts_are_exact_with_prolific_users(spark, prolific_users):
-    chance, fans = random.Random(6), defaultdict(set)
+def test_peeling_a_tail_reads_little_of_a_large_core(spark, monkeypatch):
+    core = [(user, post) for user in range(-99, 2) for post in range(-99, 2)]
+    tail = [edge for user in range(2, 5) for edge in ((user, user - 1), (user, user))]
+    edges = frame(spark, "user long, post long", core + tail)
+    scanned = spy_on(monkeypatch, graphs, "_edges_of", rows_scanned)
+    with overridden(spark, {"spark.sql.files.maxRecordsPerFile": "500"}):
+        assert bipartite_core(edges, ("user", "post"), 2)["user"].count() == 101
+    assert len(scanned) == 6 and 0 < max(scanned) <= 500
+
+
+@pytest.mark.parametrize(
+    ("prolific_users", "their_upvotes"), [(0, 0), (1, 130), (5, 130), (12, 60), (66, 130)]
+)
+def test_related_posts_are_exact_and_prolific_users_make_no_pairs(
+    spark, monkeypatch, prolific_users, their_upvotes
+):
+    chance, fans, ordinary_pairs = random.Random(6), defaultdict(set), 0
     for user in range(300):
-        upvotes = 130 if user < prolific_users else chance.randrange(9)
+        upvotes = their_upvotes if user < prolific_users else chance.randrange(9)
+        ordinary_pairs += math.comb(upvotes, 2) * (user >= prolific_users)
         for post in chance.sample(range(150), upvotes):
             fans[post].add(user)
+    paired = spy_on(monkeypatch, similarity, "tiled_pairs", lambda pairs: pairs.count())
+    assert_exact_partners(spark, fans)
+    assert paired[0] <= ordinary_pairs
+
+
+def test_users_who_upvote_everything_bring_up_few_candidates(spark, monkeypatch):
+    everywhere, posts = set(range(-3, 0)), range(900)
+    fans = {post: {*everywhere, post % 10, 10 + post // 10 % 10} for post in posts}
+    compared = spy_on(monkeypatch, similarity, "_candidates", lambda pairs: pairs.count())
+    assert_exact_partners(spark, fans)
+    assert compared[0] <= 25 * len(posts)
+
+
+def assert_exact_partners(spark, fans):
     expected = []
     for post, own in fans.items():
         partners = [

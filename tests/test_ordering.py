@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import random
-from itertools import product
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, frame
 from threadmill.frames import tiled_pairs
-from threadmill.operators.ranking import MAX_RANKING_SIZE, top, with_position
+from threadmill.operators.ranking import top, with_position
 from threadmill.operators.timeline import BEFORE_ALL, Timeline
 
 
@@ -64,12 +64,12 @@ def test_tiles_pair_each_two_rows_of_a_group_once(spark):
     sizes = {"large": 40, "single": 1}
     members = [(name, item, size) for name, size in sizes.items() for item in range(size)]
     rows = frame(spark, "name string, item int, group_size int", members)
-    pairs = tiled_pairs(rows, ["name"], "item", 7).select("name", "a.item", "b.item")
-    expected = [(name, *pair) for name in sizes for pair in product(range(sizes[name]), repeat=2)]
+    pairs = tiled_pairs(rows, ["name"], "item", 7)
+    pairs = pairs.selectExpr("name", "array_sort(array(a.item, b.item))")
+    expected = [(name, pair) for name in sizes for pair in combinations(range(sizes[name]), 2)]
     assert bag(pairs) == bag(expected)
 
 
-@pytest.mark.parametrize("size", [0, MAX_RANKING_SIZE + 1])
-def test_a_ranking_has_a_bounded_size(spark, size):
+def test_a_ranking_is_not_empty(spark):
     with pytest.raises(ValueError, match="ranking"):
-        top(spark.range(3), [F.asc("id")], size)
+        top(spark.range(3), [F.asc("id")], 0)

@@ -2,26 +2,18 @@
 
 from __future__ import annotations
 
-import pytest
-
-from tests.helpers import assert_same_tables, bag, read_export, write_export
+from tests.helpers import assert_same_tables, bag, read_export, spy_on, write_export
 from tests.one_by_one import Site, apply_change_logs, attempt, in_order, serve_requests, token_of
 from threadmill.jobs.change_logs import replay_change_logs
 from threadmill.jobs.journal import REQUESTS
 from threadmill.jobs.requests import logout_requests, replay_request_log
 from threadmill.jobs.submissions import apply_submissions
+from threadmill.operators import change_logs
 from threadmill.pinned import LOG_END
-from threadmill.schema import LOGS, TABLES
+from threadmill.schema import TABLES
 from threadmill.sources.dataset import Dataset
 
 
-@pytest.fixture(scope="module")
-def first_half(awkward_rows, tmp_path_factory):
-    """The awkward forum when only the first half of its logs had come in."""
-    logs = {log: [row for row in awkward_rows[log] if row["seq"] < 2400] for log in LOGS}
-    return write_export(tmp_path_factory.mktemp("half"), **{**awkward_rows, **logs})
-
-
 def test_supplied_requests(spark, data_dir, target):
     source = data_dir / "sf0.001"
     site, outcomes = serve_requests(read_export(source))
@@ -71,6 +63,19 @@ def test_each_deletion_hands_a_name_and_a_token_to_the_next_user(spark, tmp_path
     assert_same_tables(Dataset.open(spark, target), site)
 
 
+def test_passes_over_a_reused_name_leave_the_other_names_alone(spark, tmp_path, monkeypatch):
+    turns = range(4)
+    names = [name for turn in turns for name in ("Ann", *(f"{turn}/{n}" for n in range(49)))]
+    source = write_export(
+        tmp_path,
+        submissions=[dict(seq=2 * n, kind="user", username=name) for n, name in enumerate(names)],
+        deletions=[dict(seq=100 * turn + 51, kind="user", user_id=50 * turn + 1) for turn in turns],
+    )
+    judged = spy_on(monkeypatch, change_logs, "assign_ids", lambda rows: rows.count())
+    assert bag(replay_change_logs(spark, source)) == bag(apply_change_logs(read_export(source))[1])
+    assert [size for size in judged if size > len(turns)] == [len(names)] * 2
+
+
 def test_submissions_may_refer_to_earlier_ones(spark, awkward, awkward_rows, target):
     site = Site(awkward_rows)
     known_kinds = [row for row in in_order(awkward_rows["submissions"]) if row["kind"] != "poll"]

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from threadmill.session import shuffle_partitions
 
+MAX_BROADCAST_IDS = 1_000_000
+
 _MORE_THAN_ANY_STAGE_HAS = 50_000_000
 
 
@@ -30,6 +32,11 @@ def known(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     return rows.join(ids, F.expr(f"{column} = _parent"), "left_semi")
 
 
+def sent_if_few(ids: DataFrame) -> DataFrame:
+    """A stored table of ids, to be broadcast if a count shows that they are few enough."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def computed_once(rows: DataFrame) -> DataFrame:
     """The same rows, with their columns computed before any later filter or join looks at them.
 
@@ -58,7 +65,7 @@ def named_in(table: DataFrame, key: str, batch: DataFrame, column: str) -> DataF
 
 
 def tiled_pairs(rows: DataFrame, group: Sequence[str], item: str, block_size: int) -> DataFrame:
-    """Set the rows of each group side by side, as structs ``a`` and ``b`` in both orders.
+    """Set every two rows of a group side by side once, as the structs ``a`` and ``b``.
 
     Each row must carry its ``group_size``, and ``item`` must tell a group's rows apart. A group
     is dealt into blocks of about ``block_size`` rows, and every two blocks make a join key of
@@ -66,14 +73,16 @@ def tiled_pairs(rows: DataFrame, group: Sequence[str], item: str, block_size: in
     """
     fields = [name for name in rows.columns if name not in (*group, "group_size")]
     blocks = f"int(ceil(group_size / {block_size}))"
+    block = f"int(pmod(xxhash64({item}), {blocks}))"
     tile = [*group, "block_a", "block_b"]
     left, right = (
         rows.selectExpr(
             *group,
             f"struct({', '.join(fields)}) AS {own}",
-            f"int(pmod(xxhash64({item}), {blocks})) AS block_{own}",
-            f"explode(sequence(0, {blocks} - 1)) AS block_{other}",
+            f"{block} AS block_{own}",
+            f"explode(sequence({block}, {farthest})) AS block_{other}",
         ).repartition(shuffle_partitions(rows.sparkSession), *tile)
-        for own, other in ("ab", "ba")
+        for own, other, farthest in (("a", "b", f"{blocks} - 1"), ("b", "a", "0"))
     )
-    return left.join(right.hint("merge"), tile).drop("block_a", "block_b")
+    tiles = left.join(right.hint("merge"), tile)
+    return tiles.where(f"block_a < block_b OR a.{item} < b.{item}").drop("block_a", "block_b")

@@ -20,6 +20,7 @@ from threadmill.functions.values import name_key
 from threadmill.operators.constraints import accepted, assign_ids, lifetimes, refuse, settle_claims
 from threadmill.operators.deletes import DELETABLE_KINDS, deletion_orders
 from threadmill.operators.inserts import check_values, judge_inserts, of_kind
+from threadmill.operators.ranking import with_position
 from threadmill.operators.sessions import logged_events, number_sessions, unsettled_history
 from threadmill.operators.timeline import AFTER_ALL, Timeline
 from threadmill.operators.votes import judge_votes
@@ -95,34 +96,42 @@ def _post_lifetimes(
 
 
 def _until_stable(
-    judge: Callable[[list[DataFrame]], DataFrame], releases_of: Callable[[DataFrame], DataFrame]
+    judge: Callable[..., DataFrame],
+    releases_of: Callable[[DataFrame], DataFrame],
+    *assumed: DataFrame,
 ) -> DataFrame:
     """Judge under the releases that the last judgement implies, until the two agree.
 
     A release depends only on events before it. The first one that a pass gets wrong is therefore
-    right in the next, and the passes end at the one-by-one result. For names, each further pass
-    is owed to one that is given, freed and taken again within this batch, so a log with many of
-    those is best applied in shorter stretches.
+    right in the next, and the passes end at the one-by-one result.
     """
-    assumed: list[DataFrame] = []
     while True:
-        judged = judge([releases.withColumn("claims", F.lit(False)) for releases in assumed])
+        judged = judge(*assumed)
         implied = materialize(releases_of(judged))
         seen = union_all([implied, *assumed]).groupBy(implied.columns).count()
         if seen.where("count = 1").isEmpty():
             return judged
-        assumed = [implied]
+        assumed = (implied,)
+
+
+def _settled(claims: DataFrame, timeline: Timeline, *releases: DataFrame) -> DataFrame:
+    freed = (rows.withColumn("claims", F.lit(False)) for rows in releases)
+    return settle_claims(union_all([claims, *freed]), timeline)
 
 
 def _judge_named_rows(forum: Forum, logs: ChangeLogs, kind: str) -> tuple[DataFrame, DataFrame]:
-    """The judged submissions of users or of communities, and that table's ``lifetimes``."""
+    """The judged submissions of users or of communities, and that table's ``lifetimes``.
+
+    All claims are judged twice at most. A name that is given, freed and taken again within the
+    batch needs a further pass each time, but those passes see only the contested names.
+    """
     table = KINDS[kind]
     stored, orders = forum.table(table.name), deletion_orders(logs.deletions, kind)
     claims = _name_claims(stored, of_kind(logs.submissions, kind).distinct(), orders, kind)
     timeline = Timeline.of(claims, "name_id")
 
-    def judge(releases: list[DataFrame]) -> DataFrame:
-        settled = settle_claims(union_all([claims, *releases]), timeline)
+    def judge(rows: DataFrame, *releases: DataFrame) -> DataFrame:
+        settled = _settled(rows, timeline, *releases)
         return assign_ids(settled.where("claims"), forum.last_id(table.name))
 
     def releases_of(judged: DataFrame) -> DataFrame:
@@ -130,10 +139,25 @@ def _judge_named_rows(forum: Forum, logs: ChangeLogs, kind: str) -> tuple[DataFr
         deaths = _first_orders(holders, orders, "name_id", "last_claim")
         return deaths.where("seq < last_claim").select("name_id", "seq")
 
-    judged = _until_stable(judge, releases_of)
+    judged = judge(claims)
+    if not (freed := materialize(releases_of(judged))).isEmpty():
+        contested = _contested(claims)
+
+        def judge_contested(releases: DataFrame) -> DataFrame:
+            return judge(contested, releases).withColumn("id", F.expr("id + unopposed_before"))
+
+        judged = judge(claims, releases_of(_until_stable(judge_contested, releases_of, freed)))
     return judged, _with_deaths(lifetimes(stored, judged), orders)
 
 
+def _contested(claims: DataFrame) -> DataFrame:
+    """The acceptable claims to names that several rows want, and how many ids went to others."""
+    narrow = accepted(claims).select("seq", "name_id", "last_claim", "claims", "reason")
+    wanted_again = with_position(narrow, [F.asc("seq")], "among_all").where("name_id < last_claim")
+    numbered = with_position(wanted_again, [F.asc("seq")], "among_contested")
+    return numbered.selectExpr(*narrow.columns, "among_all - among_contested AS unopposed_before")
+
+
 def _name_claims(stored: DataFrame, rows: DataFrame, orders: DataFrame, kind: str) -> DataFrame:
     """Submissions with a ``name_id`` that matching names share, and that name's ``last_claim``.
 
@@ -165,8 +189,8 @@ def _judge_sessions(forum: Forum, session_log: DataFrame, users: DataFrame) -> D
     events = materialize(unsettled_history(forum.sessions, logged_events(session_log), users))
     timeline = Timeline.of(events, "token")
 
-    def judge(releases: list[DataFrame]) -> DataFrame:
-        return materialize(settle_claims(union_all([events, *releases]), timeline))
+    def judge(*releases: DataFrame) -> DataFrame:
+        return materialize(_settled(events, timeline, *releases))
 
     def releases_of(history: DataFrame) -> DataFrame:
         spans = timeline.following(accepted(history), {"closed_seq": F.col("seq")})

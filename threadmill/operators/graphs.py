@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement, cycle
 
@@ -9,11 +10,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.frames import splittable
+from threadmill.frames import MAX_BROADCAST_IDS, splittable
 from threadmill.sources.scratch import LatestPass, materialize
 
 _STEPS_PER_PASS = 9
-_MAX_BROADCAST_IDS = 1_000_000
+_MAX_FILTER_IDS = 200
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
@@ -124,21 +125,35 @@ def bipartite_core(
     """By side, the nodes of the largest subgraph in which every node has ``min_degree`` edges.
 
     Each has its ``total`` of edges and its ``degree`` within the core. Weak nodes are peeled off
-    the two sides in turn. A pass only lowers their neighbours' degrees and rewrites no edges.
+    the two sides in turn, which lowers their neighbours' degrees. Each side has the edges sorted
+    by its own nodes, and has them stored anew whenever half of them have gone.
     """
-    passes = {side: LatestPass() for side in sides}
+    passes, layouts = ({side: LatestPass() for side in sides} for _ in range(2))
     degrees = (F.count("*").alias("total"), F.count("*").alias("degree"))
     nodes = {side: passes[side].store(edges.groupBy(side).agg(*degrees)) for side in sides}
+    laid_out, stored = dict.fromkeys(sides, edges), dict.fromkeys(sides, math.inf)
     is_weak = F.col("degree") < min_degree
     for turn, (side, other) in enumerate(cycle([sides, sides[::-1]])):
-        weak, nodes[side] = nodes[side].where(is_weak).select(side), nodes[side].where(~is_weak)
-        size = weak.count()
-        if turn and not size:
+        size, alive = nodes[side].agg(F.count_if(is_weak), F.sum("degree")).first()
+        if not size and turn:
             break
-        peeled = F.broadcast(weak) if size <= _MAX_BROADCAST_IDS else weak
-        lost = edges.join(peeled, side, "left_semi").groupBy(other).count()
+        if not size:
+            continue
+        if 2 * alive <= stored[side]:
+            left = laid_out[side].join(nodes[side], side, "semi").join(nodes[other], other, "semi")
+            laid_out[side], stored[side] = layouts[side].store(left.orderBy(side, other)), alive
+        weak, nodes[side] = nodes[side].where(is_weak).select(side), nodes[side].where(~is_weak)
+        lost = _edges_of(weak, size, laid_out[side]).groupBy(other).count()
         lowered = nodes[other].join(lost, other, "left")
         nodes[other] = passes[other].store(
             lowered.selectExpr(other, "total", "degree - coalesce(count, 0) AS degree")
         )
     return nodes
+
+
+def _edges_of(nodes: DataFrame, size: int, edges: DataFrame) -> DataFrame:
+    """The edges of ``size`` nodes. A few become a filter, by which the sorted scan skips files."""
+    (side,) = nodes.columns
+    if size <= _MAX_FILTER_IDS:
+        return edges.where(F.col(side).isin([node for (node,) in nodes.collect()]))
+    return edges.join(F.broadcast(nodes) if size <= MAX_BROADCAST_IDS else nodes, side, "semi")

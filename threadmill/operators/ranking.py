@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from threadmill.sources.scratch import materialize
 
 # Up to this size Spark cuts each group down in every task before it shuffles for a ranking.
-MAX_RANKING_SIZE = 1000
+_LARGEST_EARLY_CUT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 # ``monotonically_increasing_id`` holds a row's index in this many low bits, its partition above.
 _INDEX_BITS = 33
 
 
 def _check_size(size: int) -> None:
-    if not 1 <= size <= MAX_RANKING_SIZE:
-        raise ValueError(f"a ranking holds 1 to {MAX_RANKING_SIZE} rows, not {size}")
+    if size < 1:
+        raise ValueError(f"a ranking holds at least one row, not {size}")
 
 
 def top(rows: DataFrame, order: Sequence[Column], size: int) -> DataFrame:
@@ -34,6 +34,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``size`` rows of every group, with their ``rank`` from 1."""
     _check_size(size)
+    if size > int(rows.sparkSession.conf.get(_LARGEST_EARLY_CUT)):
+        rows.sparkSession.conf.set(_LARGEST_EARLY_CUT, size)
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= size)
 

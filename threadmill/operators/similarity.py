@@ -1,25 +1,30 @@
 """Exact nearest posts by the Jaccard similarity of their fans.
 
 Two posts are compared only if they share a fan. The danger is a user who upvotes a large part of
-the site, since that user alone links a quadratic number of pairs. Such *prolific* users make no
-pairs at all. Each post instead carries a bit mask of its prolific fans, which is added to the
-count of any pair that ordinary fans bring up. Posts that share prolific fans only are compared
-by mask: of all the posts with one mask, just the few with the fewest fans can be anybody's best.
+the site, since that user alone links a quadratic number of pairs. Such *prolific* users, however
+many there are, make no pairs. Each post instead carries its *circle* of prolific fans, which is
+added to the count of any pair that ordinary fans bring up. Partners by circle alone are searched
+under a similarity that each post is known to reach, with the prefix and size bounds that follow
+from it (Xiao et al., "Top-k Set Similarity Joins", 2009).
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.frames import splittable, tiled_pairs
-from threadmill.operators.ranking import top_per_group
+from threadmill.operators.ranking import top_per_group, with_position
 from threadmill.sources.scratch import materialize
 
-_MASK_BITS = 63
 _BLOCK_SIZE = 1000
+_PARTNERS_PER_BLOCK = 64
+
+_IN_COMMON = "array_intersect(a.circle, b.circle)"
+_BY_CIRCLE = f"size({_IN_COMMON}) / (a.fans + b.fans - size({_IN_COMMON}))"
+_POST = "struct(post_id, fans, circle)"
 
 
 def similar_posts(fans: DataFrame, size: int, min_shared: int) -> DataFrame:
@@ -30,65 +35,87 @@ def similar_posts(fans: DataFrame, size: int, min_shared: int) -> DataFrame:
     if min_shared < 1:
         raise ValueError("related posts must share at least one fan")
     fans = materialize(fans.select("user_id", "post_id"))
-    degrees = fans.groupBy("user_id").agg(F.count("*").alias("group_size"))
-    busiest = degrees.where(F.col("group_size") > math.sqrt(fans.count()))
-    prolific = [row.user_id for row in busiest.orderBy(F.desc("group_size")).take(_MASK_BITS)]
-
-    marked = fans.withColumn("bit", _bit_of(prolific))
-    posts = marked.groupBy("post_id").agg(F.count("*").alias("fans"), F.bit_or("bit").alias("mask"))
+    degrees = materialize(fans.groupBy("user_id").agg(F.count("*").alias("group_size")))
+    # Of N upvotes, fewer than sqrt(N) users can have more than sqrt(N), which bounds any circle.
+    is_prolific = F.col("group_size") > math.sqrt(fans.count())
+    graded = fans.join(degrees, "user_id")
+    circle = F.collect_list(F.when(is_prolific, F.struct("group_size", "user_id")))
+    rarest_first = F.sort_array(circle)["user_id"].alias("circle")
+    posts = graded.groupBy("post_id").agg(F.count("*").alias("fans"), rarest_first)
     posts = materialize(posts.where(F.col("fans") >= min_shared))
-    ordinary = marked.where("bit = 0").drop("bit").join(posts, "post_id")
-    baskets = materialize(ordinary.join(splittable(degrees.where("group_size > 1")), "user_id"))
+    ordinary = graded.where(~is_prolific & (F.col("group_size") > 1))
+    baskets = materialize(ordinary.join(posts, "post_id"))
 
     met = tiled_pairs(baskets, ["user_id"], "post_id", _BLOCK_SIZE).selectExpr("a", "b", "1 AS met")
-    if len(prolific) >= min_shared:
-        met = met.unionByName(_mask_partners(posts, size, min_shared).withColumn("met", F.lit(0)))
-    return _rank_pairs(met.where("a.post_id < b.post_id"), size, min_shared)
+    circled = posts.where(F.size("circle") >= min_shared)
+    if not circled.isEmpty():
+        met = met.unionByName(_circle_partners(circled, size, min_shared))
+    return _rank_pairs(met, size, min_shared)
 
 
-def _bit_of(prolific: list[int]) -> Column:
-    place = F.array_position(F.lit(prolific).cast("array<bigint>"), F.col("user_id"))
-    bits = F.lit([0, *(1 << index for index in range(len(prolific)))]).cast("array<bigint>")
-    return bits[place.cast("int")]
+def _circle_partners(posts: DataFrame, size: int, min_shared: int) -> DataFrame:
+    """Pairs that hold each post's best partners by prolific fans alone.
 
+    Ordinary fans can only make these more similar, so no post outside them can rank unless an
+    ordinary fan brings it up. Posts with the same circle and number of fans are one *kind* and
+    search once. Of a circle only the posts with the fewest fans can be anybody's best, and one
+    more than ``size`` is kept throughout, as a post may find itself.
+    """
+    fewest_fans = [F.asc("fans"), F.desc("post_id")]
+    leaders = materialize(top_per_group(posts, ["circle"], fewest_fans, size + 1).drop("rank"))
+    options = _candidates(_kinds_with_floor(posts, size, min_shared), leaders, min_shared)
+    good = f"size({_IN_COMMON}) >= {min_shared} AND {_BY_CIRCLE} >= floor"
+    options = options.where(f"get({_IN_COMMON}, 0) = user_id AND {good}").select("a", "b")
+    order = [F.expr(_BY_CIRCLE).desc(), F.desc("b.post_id")]
+    best = top_per_group(options, ["a"], order, size + 1).select("a.circle", "a.fans", "b")
+    pairs = posts.join(splittable(best), ["circle", "fans"]).where("post_id != b.post_id")
+    return pairs.selectExpr(f"{_POST} AS a", "b", "0 AS met")
 
-def _mask_partners(posts: DataFrame, size: int, min_shared: int) -> DataFrame:
-    """Pairs, in both orders, that hold each post's best partners by prolific fans alone.
 
-    Ordinary fans can only make these more similar, so no post outside them can rank unless an
-    ordinary fan brings it up. One more than ``size`` is kept, as a post may find itself.
+def _kinds_with_floor(posts: DataFrame, size: int, min_shared: int) -> DataFrame:
+    """Each kind ``a`` with a ``floor``: a similarity that ``size`` of its partners reach.
+
+    Sorting puts similar circles side by side, so the floor is taken from a post's neighbours.
     """
-    masked = posts.where(F.bit_count("mask") >= min_shared)
-    leaders = top_per_group(masked, ["mask"], [F.asc("fans"), F.desc("post_id")], size + 1)
-    partners = leaders.selectExpr("mask AS other", "struct(post_id, fans, mask) AS b")
-    kinds = masked.select("mask", "fans").distinct()
-    options = _overlapping_masks(masked, min_shared).join(partners, "other").join(kinds, "mask")
-    order = [F.expr("shared / (fans + b.fans - shared)").desc(), F.desc("b.post_id")]
-    best = top_per_group(options, ["mask", "fans"], order, size + 1)
-    pairs = masked.join(splittable(best), ["mask", "fans"])
-    return pairs.withColumn("a", F.struct("post_id", "fans", "mask")).selectExpr(
-        "stack(2, a, b, b, a) AS (a, b)"
+    lined = with_position(posts, [F.asc("circle"), F.asc("fans"), F.desc("post_id")], "place")
+    kinds = lined.groupBy(F.struct("fans", "circle").alias("a")).agg(F.min("place").alias("own"))
+    around = F.expr(f"explode(sequence(own - {2 * size}, own + {2 * size}))")
+    neighbours = kinds.withColumn("place", around).join(
+        lined.selectExpr("place", f"{_POST} AS b"), "place"
     )
+    reached = f"IF(place != own AND size({_IN_COMMON}) >= {min_shared}, {_BY_CIRCLE}, NULL)"
+    floor = f"coalesce(get(sort_array(collect_list({reached}), false), {size - 1}), 0) AS floor"
+    return neighbours.groupBy("a").agg(F.expr(floor))
+
 
+def _candidates(kinds: DataFrame, leaders: DataFrame, min_shared: int) -> DataFrame:
+    """Each kind ``a`` beside the leaders ``b`` that can reach its floor, under a common fan.
 
-def _overlapping_masks(masked: DataFrame, min_shared: int) -> DataFrame:
-    """Each ``mask`` and ``other`` with enough ``shared`` bits, found under the lowest of those."""
-    set_bits = f"filter(sequence(0, {_MASK_BITS - 1}), index -> getbit(mask, index) = 1)"
-    by_bit = masked.select("mask").distinct().selectExpr("mask", f"explode({set_bits}) AS index")
-    one_row_per_bit = F.broadcast(by_bit.groupBy("index").agg(F.count("*").alias("group_size")))
-    pairs = tiled_pairs(by_bit.join(one_row_per_bit, "index"), ["index"], "mask", _BLOCK_SIZE)
-    return (
-        pairs.where("a.mask & b.mask & (shiftleft(1L, index) - 1) = 0")
-        .selectExpr("a.mask", "b.mask AS other", "bit_count(a.mask & b.mask) AS shared")
-        .where(F.col("shared") >= min_shared)
+    A partner needs so many common fans that it must have one of the kind's rarest. A fan's
+    leaders lie in blocks by their number of fans, and only blocks of a fitting size are opened.
+    """
+    listed = leaders.selectExpr("explode(circle) AS user_id", f"{_POST} AS b")
+    listed = with_position(listed, [F.asc("user_id"), F.asc("b.fans"), F.asc("b.post_id")], "block")
+    listed = listed.withColumn("block", F.expr(f"block DIV {_PARTNERS_PER_BLOCK}"))
+    blocks = listed.groupBy("user_id", "block").agg(
+        F.min("b.fans").alias("fewest"), F.max("b.fans").alias("most")
+    )
+    probes = (
+        kinds.selectExpr("a", "floor", "posexplode(a.circle) AS (skipped, user_id)")
+        .withColumn("ahead", F.expr("size(a.circle) - skipped"))
+        .where(f"ahead >= {min_shared} AND ahead / a.fans >= floor")
     )
+    at_best = "least(ahead, most) / (a.fans + greatest(fewest - ahead, 0))"
+    opened = probes.join(splittable(blocks), "user_id").where(f"{at_best} >= floor")
+    return opened.join(listed, ["user_id", "block"])
 
 
 def _rank_pairs(met: DataFrame, size: int, min_shared: int) -> DataFrame:
+    ends = ("a.post_id", "b.post_id")
     pairs = (
-        met.groupBy(F.col("a.post_id").alias("low"), F.col("b.post_id").alias("high"))
+        met.groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
         .agg(
-            F.expr("sum(met) + max(bit_count(a.mask & b.mask)) AS shared_fans"),
+            F.expr(f"sum(met) + max(size({_IN_COMMON})) AS shared_fans"),
             F.expr("max(a.fans + b.fans) AS fan_sum"),
         )
         .where(F.col("shared_fans") >= min_shared)

@@ -98,10 +98,10 @@ def approx_audience_overlap(spark: SparkSession, source: str) -> DataFrame:
     sized = audiences.withColumns(
         {"voters": F.theta_sketch_estimate("audience"), "group_size": F.lit(audiences.count())}
     )
-    shared = F.theta_sketch_estimate(F.theta_intersection("a.audience", "b.audience"))
+    by_size = (F.expr(f"IF(a.voters {sign} b.voters, a, b).audience") for sign in ("<=", ">"))
+    shared = F.theta_sketch_estimate(F.theta_intersection(*by_size))
     return (
         tiled_pairs(sized, [], "community_id", _COMMUNITIES_PER_BLOCK)
-        .where("(a.voters, a.community_id) < (b.voters, b.community_id)")
         .withColumn("shared", shared)
         .selectExpr(
             "least(a.community_id, b.community_id) AS community_a",
