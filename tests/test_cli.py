@@ -17,6 +17,11 @@ def test_options_reach_the_query(spark, awkward, target):
     assert bag(spark.read.parquet(target)) == bag(expected)
 
 
+def test_pages_are_asked_for_by_id():
+    options = build_parser().parse_args(["post_page_by_id", "in", "--post-ids", "4", "2"])
+    assert options.post_ids == [4, 2]
+
+
 def test_a_stream_takes_options_for_its_arrivals():
     options = build_parser().parse_args(["stream_votes", "in", "--inbox", "box", "--complete"])
     expected = {"query": "stream_votes", "source": "in", "inbox": "box", "complete": True}

@@ -9,13 +9,14 @@ import pytest
 
 from tests.helpers import bag, run_sql, write_export
 from tests.one_by_one import escaped, integer_of, rendered, with_emoji
-from threadmill.jobs.publishing import publish_front_pages, publish_thread_pages
+from threadmill.jobs.publishing import THREAD_PAGES, publish_front_pages, publish_thread_pages
 from threadmill.operators.deletes import account_deletion
 from threadmill.operators.feeds import feed, post_by_id
+from threadmill.operators.rendering import MAX_INLINE_BYTES
 from threadmill.operators.threads import comments_of_post
 from threadmill.pinned import EXPORT_TIME
 from threadmill.plans.feeds import feed_hot, feed_page
-from threadmill.plans.posts import post_comments
+from threadmill.plans.posts import post_comments, post_page_by_id
 from threadmill.plans.text import expand_emoji, render_markup
 from threadmill.sources.dataset import Dataset
 from threadmill.sql import expand, statements
@@ -103,6 +104,8 @@ def test_one_community_and_page_size(worked):
     assert ids(feed(worked, "new", community_id=1)) == [2, 8, 1]
     assert ids(feed(worked, "top", community_id=1, size=2)) == [1, 8]
     assert ids(feed(worked, "new", community_id=99)) == []
+    assert ids(feed(worked, "hot_literal", size=2)) == [1, 8]
+    assert ids(feed(worked, "top", size=5000)) == [1, 8, 7, 2, 3, 5]
 
 
 def test_a_hidden_or_unknown_post_gives_no_row(worked):
@@ -145,6 +148,32 @@ def test_comments_of_requested_posts(spark, awkward, awkward_rows, emoji):
     assert bag(comments) == bag(row for row in expected if row[0] in requested)
 
 
+@pytest.mark.parametrize("query", [feed_page, post_comments])
+def test_a_large_dictionary_changes_no_column_or_row(spark, awkward, awkward_rows, tmp_path, query):
+    codes = [*awkward_rows["emoji_codes"], {"code": "unused", "emoji": "x" * MAX_INLINE_BYTES}]
+    usual = query(spark, awkward)
+    large = query(spark, write_export(tmp_path, **{**awkward_rows, "emoji_codes": codes}))
+    assert large.dtypes == usual.dtypes and bag(large) == bag(usual)
+    assert query is not feed_page or large.collect() == usual.collect()
+
+
+def test_a_page_by_id_equals_the_published_one(spark, awkward, target):
+    publish_thread_pages(spark, awkward, target)
+    published = {
+        page.id: (
+            *(page.id, page.title_html, page.url, page.user.username, page.community.name),
+            *(page.vote_score, page.num_upvotes, page.num_downvotes),
+            [(comment.id, comment.html, comment.byline) for comment in page.comments],
+        )
+        for page in Dataset.open(spark, target).table(THREAD_PAGES).collect()
+    }
+    requested = run_sql(awkward, f"SELECT id FROM ({statements()['post_detail']})")
+    assert bag(post_page_by_id(spark, awkward)) == bag(published[id_] for (id_,) in requested)
+    busiest = max(published, key=lambda id_: len(published[id_][-1]))
+    for wanted in (busiest, [busiest, -1, busiest]):
+        assert bag(post_page_by_id(spark, awkward, wanted)) == bag([published[busiest]])
+
+
 def test_front_pages(spark, awkward, emoji, target):
     ranked = """
         SELECT page, row_number() OVER (PARTITION BY page ORDER BY $key DESC, id DESC) AS rank,

@@ -6,14 +6,18 @@ import re
 
 import pytest
 
-from threadmill.operators.feeds import post_by_id
+from threadmill.forum import Forum
+from threadmill.operators.activity import in_community
+from threadmill.operators.feeds import feed, post_by_id
+from threadmill.operators.ranking import top_per_group
 from threadmill.plans.access import attribute_requests
 from threadmill.plans.communities import approx_audience_overlap
-from threadmill.plans.feeds import feed_new, feed_top, feeds_per_community
-from threadmill.plans.posts import comments_per_post
+from threadmill.plans.feeds import community_feed_by_name, feed_new, feed_top, feeds_per_community
+from threadmill.plans.posts import comments_per_post, post_page_by_id
 from threadmill.plans.scores import post_tallies
 from threadmill.plans.text import expand_emoji, render_markup
 from threadmill.plans.traffic import browsing_visits, post_view_conversion
+from threadmill.session import overridden
 from threadmill.sources.dataset import Dataset
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -52,6 +56,62 @@ def test_a_post_lookup_reaches_both_scans(spark, awkward, plan_of):
     assert "EqualTo(id,42)" in plan and "EqualTo(post_id,42)" in plan
 
 
+def test_a_page_lookup_reaches_the_scans_of_posts_votes_and_comments(spark, awkward, plan_of):
+    plan = plan_of(post_page_by_id(spark, awkward, 42))
+    scans = re.findall(r"/(posts|votes|post_comments)\.parquet\]\nPushedFilters: (.*)", plan)
+    assert len({table for table, _ in scans}) == 3
+    assert all("id,42)" in filters for _, filters in scans)
+
+
+def joins_before_each_shuffle(rows) -> dict[str, bool]:
+    """By the columns of each scan that feeds a shuffle, whether a semi-join cuts it down first."""
+
+    def scans(node, shuffled=False, cut=False):
+        name, children = node.nodeName(), node.children()
+        if name.startswith("Scan") and shuffled:
+            yield node.schema().simpleString(), cut
+        if name.endswith("Exchange"):
+            shuffled, cut = name == "Exchange", False
+        cut = cut or name == "BroadcastHashJoin" and "LeftSemi" in node.simpleString(9)
+        for index in range(children.size()):
+            yield from scans(children.apply(index), shuffled, cut)
+
+    return dict(scans(rows._jdf.queryExecution().executedPlan().initialPlan()))
+
+
+def test_community_pages_shuffle_only_the_picked_posts_text_and_votes(spark, awkward):
+    scans = joins_before_each_shuffle(community_feed_by_name(spark, awkward))
+    heavy = [cut for columns, cut in scans.items() if re.search("title|username|vote_", columns)]
+    assert heavy == [True] * 3
+
+
+@pytest.mark.parametrize(("order", "community"), [("top", 1), ("hot", 1), ("hot_literal", None)])
+def test_a_feed_tallies_only_the_posts_that_can_rank(spark, awkward, order, community):
+    scans = joins_before_each_shuffle(feed(Dataset.open(spark, awkward), order, community))
+    assert [cut for columns, cut in scans.items() if "vote_direction" in columns] == [True]
+
+
+def test_a_long_ranking_is_still_cut_down_before_the_shuffle(spark, plan_of):
+    rows = spark.range(20_000).selectExpr("id % 2 AS half", "id")
+    assert "row_number(), 5000, Partial" in plan_of(top_per_group(rows, ["half"], [rows.id], 5000))
+
+
+def test_the_votes_of_a_hot_post_are_joined_by_several_tasks(spark, plan_of):
+    posts = spark.range(100).selectExpr("id", "0L AS community_id", "id AS created_at")
+    forum = Forum({"posts": posts, "communities": spark.range(1)})
+    numbers = spark.range(0, 60_000, 1, 8)
+    votes = numbers.selectExpr("xxhash64(id) AS user_id", "IF(id % 3 = 0, 7, id % 100) AS post_id")
+    small_partitions = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with overridden(spark, small_partitions):
+        joined = in_community(votes, forum)
+        assert len(joined.collect()) == 60_000
+        assert "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
 @pytest.mark.parametrize("query", [render_markup, expand_emoji])
 def test_text_is_rendered_in_place_inside_the_jvm(spark, awkward, plan_of, query):
     assert not re.search("Exchange|Python", plan_of(query(spark, awkward)))

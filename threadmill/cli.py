@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date, datetime
@@ -22,6 +23,8 @@ _OPTION_TYPES = {
     "date": {"type": date.fromisoformat},
     "datetime": {"type": datetime.fromisoformat},
     "Sequence[str]": {"nargs": "+"},
+    "Sequence[int]": {"nargs": "+", "type": int},
+    "Mapping[str, str]": {"type": json.loads},
 }
 
 

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from threadmill.defaults import PAGE_SIZE, or_now
 from threadmill.forum import Forum
-from threadmill.frames import known
+from threadmill.frames import MAX_BROADCAST_IDS, known, sent_if_few
 from threadmill.functions.times import moment, seconds_between
 from threadmill.operators.ranking import top, top_per_group
 from threadmill.operators.votes import COUNTS, tallies_of, tally, with_counts
-from threadmill.schema import COMMUNITIES, USERS
+from threadmill.schema import COMMENTS, COMMUNITIES, POSTS, TABLES, USERS, VOTES
+from threadmill.sources.scratch import materialize
 
 # The sort keys of each order. Remaining ties go to the greater post id.
 SORT_METHODS = {
@@ -30,6 +31,8 @@ SORT_METHODS = {
 
 POST_VIEW = ["id", "title", "url", "created_at", "updated_at", *COUNTS, "user", "community"]
 
+_MAX_BROADCAST_PAGE = 1000
+
 
 def check_sort_methods(sort_methods: Sequence[str]) -> None:
     if not sort_methods or not set(sort_methods) <= set(SORT_METHODS):
@@ -100,8 +103,7 @@ def post_views(forum: Forum, picks: DataFrame, one_page: bool = False) -> DataFr
     """Add to each pick its post's columns and the nested ``user`` and ``community``.
 
     Picks name their post in ``post_id``; those of hidden or unknown posts are dropped. If they
-    are ``one_page``, and so at most ``MAX_RANKING_SIZE`` rows, they are sent to the tables and
-    no table is shuffled.
+    are ``one_page`` of bounded size, they are sent to the tables and no table is shuffled.
     """
     rows = picks.drop("community_id", "created_at")
     posts = (F.broadcast(rows) if one_page else rows).join(_keyed_posts(forum), "post_id")
@@ -127,6 +129,21 @@ def _with_parents(forum: Forum, posts: DataFrame, one_page: bool) -> DataFrame:
     return posts
 
 
+def only_posts(forum: Forum, posts: DataFrame) -> Forum:
+    """The forum cut down to the ``posts`` with these ids, and their votes and comments."""
+    tables = {name: forum.table(name) for name in TABLES}
+    for table, column in ((POSTS, "id"), (VOTES, "post_id"), (COMMENTS, "post_id")):
+        tables[table.name] = known(tables[table.name], column, posts)
+    return Forum(tables)
+
+
+def only_authors(forum: Forum, written: DataFrame) -> Forum:
+    """The forum with its users cut down to those that ``written`` names in ``user_id``."""
+    authors = sent_if_few(materialize(written.selectExpr("user_id AS id")))
+    tables = {name: forum.table(name) for name in TABLES}
+    return Forum({**tables, USERS.name: known(forum.users, "id", authors)})
+
+
 def feed(
     forum: Forum,
     sort_method: str = "new",
@@ -136,16 +153,27 @@ def feed(
 ) -> DataFrame:
     """One page of post views with ``rank`` and ``hot_score``, for the site or one community."""
     order = sort_order(sort_method)
-    posts, tallies = visible_posts(forum), tallies_of(forum)
+    posts = visible_posts(forum).select("post_id", "community_id", "created_at")
     if community_id is not None:
         posts = posts.where(F.col("community_id") == community_id)
+    # Only the votes of posts that can still make the page are counted, if those are few.
     if sort_method == "new":
-        # Votes play no part in this order, so only the page's own votes are counted.
-        posts = top(posts.select("post_id", "community_id", "created_at"), order, size)
-        tallies = tallies.join(F.broadcast(posts), "post_id", "left_semi")
+        posts, few = top(posts, order, size), size <= MAX_BROADCAST_IDS
+    elif sort_method == "hot_literal" or community_id is not None:
+        posts = materialize(_oldest(posts, size) if sort_method == "hot_literal" else posts)
+        few = posts.count() <= MAX_BROADCAST_IDS
+    else:
+        few = False
+    tallies = tallies_of(forum, F.broadcast(posts.selectExpr("post_id AS id")) if few else None)
     page = top(with_scores(posts, tallies, as_of), order, size)
-    views = post_views(forum, page, one_page=True).select("rank", *POST_VIEW, "hot_score")
-    return views.orderBy("rank").limit(size)
+    views = post_views(forum, page, one_page=size <= _MAX_BROADCAST_PAGE)
+    return views.select("rank", *POST_VIEW, "hot_score").orderBy("rank").limit(size)
+
+
+def _oldest(posts: DataFrame, size: int) -> DataFrame:
+    """The ``size`` oldest posts, and all that are as old as the last of them."""
+    last = posts.orderBy("created_at").limit(size).agg(F.max("created_at")).scalar()
+    return posts.where(F.col("created_at") <= last)
 
 
 def posts_by_id(forum: Forum, wanted: DataFrame) -> DataFrame:

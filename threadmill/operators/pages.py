@@ -7,11 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.defaults import PAGE_SIZE
 from threadmill.forum import Forum
+from threadmill.frames import sent_if_few, union_all
 from threadmill.functions.display import byline, community_link, score_line
 from threadmill.operators.feeds import (
     POST_VIEW,
     all_post_views,
+    only_authors,
+    only_posts,
     order_by_method,
     post_views,
     rank_feeds,
@@ -19,7 +23,8 @@ from threadmill.operators.feeds import (
 from threadmill.operators.ranking import top_per_group
 from threadmill.operators.rendering import EmojiDictionary
 from threadmill.operators.threads import COMMENT_VIEW, newest_comments, with_comments
-from threadmill.operators.votes import COUNTS
+from threadmill.operators.votes import COUNTS, tallies_of
+from threadmill.sources.scratch import materialize
 
 
 def _score_line() -> Column:
@@ -55,3 +60,23 @@ def thread_pages(forum: Forum, tallies: DataFrame, emoji: EmojiDictionary, size:
     posts = emoji.render(all_post_views(forum, tallies), "title", "title_html", ["id"])
     threads = with_comments(posts, newest.select("*", _byline()), [*COMMENT_VIEW, "html", "byline"])
     return threads.select(*POST_VIEW, "title_html", _byline(), _score_line(), "comments")
+
+
+def pages_by_id(
+    forum: Forum,
+    post_ids: int | Sequence[int] | DataFrame,
+    emoji: EmojiDictionary,
+    size: int = PAGE_SIZE,
+) -> DataFrame:
+    """The ``thread_pages`` of one post, of several, or of those in a table's ``post_id``.
+
+    Ids that are given as numbers reach the scans of posts, votes and comments as filters.
+    """
+    if isinstance(post_ids, DataFrame):
+        ids = sent_if_few(materialize(post_ids.selectExpr("post_id AS id").distinct()))
+    else:
+        numbers = [post_ids] if isinstance(post_ids, int) else list(post_ids)
+        ids = F.broadcast(forum.posts.select("id").where(F.col("id").isin(numbers)))
+    picked = only_posts(forum, ids)
+    written = union_all([picked.posts, picked.comments])
+    return thread_pages(only_authors(picked, written), tallies_of(forum, ids), emoji, size)

@@ -33,7 +33,7 @@ class EmojiDictionary:
         codes = rows.select(*key, F.explode(emoji_candidates(F.col(text))).alias("code"))
         entries = F.map_from_entries(F.collect_set(F.struct("code", "emoji")))
         found = codes.join(self._entries, "code").groupBy(*key).agg(entries.alias("emoji"))
-        return rows.join(found, list(key), "left")
+        return rows.join(found, list(key), "left").select(*rows.columns, "emoji")
 
     def render(self, rows: DataFrame, text: str, html: str, key: Sequence[str]) -> DataFrame:
         """Add ``html``: the Markdown in ``text`` rendered, and then its emoji codes replaced."""

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.defaults import PAGE_SIZE
+from threadmill.frames import known, sent_if_few
 from threadmill.operators.feeds import (
     SORT_METHODS,
     feed,
+    only_authors,
+    only_posts,
     post_views,
     rank_feeds,
     sort_order,
@@ -25,6 +28,7 @@ from threadmill.operators.threads import newest_first
 from threadmill.operators.votes import COUNTS, tallies_of, with_counts
 from threadmill.schema import COMMUNITIES
 from threadmill.sources.dataset import Dataset
+from threadmill.sources.scratch import materialize
 
 _FLAT_PAGE = (
     "rank",
@@ -53,7 +57,8 @@ def feed_page(
     """Any one feed as nested records with rendered titles, for the site or for one community."""
     forum = Dataset.open(spark, source)
     page = feed(forum, sort_method, community_id, size, as_of).drop("hot_score")
-    return EmojiDictionary(forum.table("emoji_codes")).render(page, "title", "title_html", ["id"])
+    page = EmojiDictionary(forum.table("emoji_codes")).render(page, "title", "title_html", ["id"])
+    return page.orderBy("rank").limit(size)
 
 
 def feed_new(spark: SparkSession, source: str, size: int = PAGE_SIZE) -> DataFrame:
@@ -91,15 +96,21 @@ def feeds_per_community(
 
 
 def community_feed_by_name(spark: SparkSession, source: str, size: int = PAGE_SIZE) -> DataFrame:
-    """The newest posts of the community behind each spelling that the request log asks for."""
+    """The newest posts of the community behind each spelling that the request log asks for.
+
+    The posts are picked first. Only their votes are counted, and only their text is shuffled.
+    """
     forum = Dataset.open(spark, source)
     spellings = community_page_views(forum.table("request_log")).select("requested_name").distinct()
-    requested = with_holder(spellings, "requested_name", forum.communities, "name").selectExpr(
-        "requested_name", "holder.id AS community_id"
-    )
+    named = with_holder(spellings, "requested_name", forum.communities, "name")
+    requested = materialize(named.selectExpr("requested_name", "holder.id AS community_id"))
     posts = visible_posts(forum).select("post_id", "community_id", "created_at")
-    newest = top_per_group(posts, ["community_id"], sort_order("new"), size)
-    views = post_views(forum, with_counts(newest, tallies_of(forum)))
+    listed = known(posts, "community_id", requested.selectExpr("community_id AS id"))
+    newest = materialize(top_per_group(listed, ["community_id"], sort_order("new"), size))
+    ids = sent_if_few(newest.selectExpr("post_id AS id"))
+    picked = only_posts(forum, ids)
+    counted = with_counts(newest, tallies_of(forum, ids))
+    views = post_views(only_authors(picked, picked.posts), counted)
     return requested.join(views, "community_id").selectExpr(
         "requested_name",
         "rank",

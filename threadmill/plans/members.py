@@ -34,11 +34,11 @@ def user_karma(spark: SparkSession, source: str) -> DataFrame:
     users = materialize(users.fillna(0, _USER_COUNTS))
 
     # Only the different karma values are sorted. It takes about n * n / 4 votes to make n of
-    # them, so there are few even on a very large site.
+    # them, so a trillion votes give two million at most, which can be broadcast.
     above = Window.orderBy(F.desc("karma")).rowsBetween(Window.unboundedPreceding, -1)
     rank = (F.coalesce(F.sum("count").over(above), F.lit(0)) + 1).alias("karma_rank")
     ranks = users.groupBy("karma").count().select("karma", rank)
-    return users.join(ranks, "karma").select(
+    return users.join(F.broadcast(ranks), "karma").select(
         "user_id", "username", *_USER_COUNTS, "best_post_id", "karma_rank"
     )
 

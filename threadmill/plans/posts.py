@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from threadmill.defaults import PAGE_SIZE
 from threadmill.frames import splittable
 from threadmill.functions.display import community_link, post_link, score_line, user_link
 from threadmill.operators.feeds import all_post_views, posts_by_id
+from threadmill.operators.pages import pages_by_id
 from threadmill.operators.rendering import EmojiDictionary
 from threadmill.operators.requests import post_page_views
 from threadmill.operators.threads import COMMENT_VIEW, newest_comments, with_comments
@@ -22,6 +25,29 @@ def post_detail(spark: SparkSession, source: str) -> DataFrame:
     return posts_by_id(forum, post_page_views(forum.table("request_log")))
 
 
+def post_page_by_id(
+    spark: SparkSession,
+    source: str,
+    post_ids: Sequence[int] | int | None = None,
+    size: int = PAGE_SIZE,
+) -> DataFrame:
+    """The finished page of each of these posts, or of each that the request log asks for.
+
+    Unknown and hidden posts give no row, and no other post is rendered.
+    """
+    forum = Dataset.open(spark, source)
+    wanted = post_page_views(forum.table("request_log")) if post_ids is None else post_ids
+    return pages_by_id(forum, wanted, EmojiDictionary(forum.table("emoji_codes")), size).selectExpr(
+        "id AS post_id",
+        "title_html",
+        "url",
+        "user.username",
+        "community.name AS community_name",
+        *COUNTS,
+        "transform(comments, c -> struct(c.id AS id, c.html AS html, c.byline AS byline)) comments",
+    )
+
+
 def post_threads(spark: SparkSession, source: str, size: int = PAGE_SIZE) -> DataFrame:
     """Every visible post's page as one record: the post, its counts and its newest comments."""
     forum = Dataset.open(spark, source)

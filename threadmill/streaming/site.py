@@ -12,14 +12,15 @@ from threadmill.frames import known, union_all
 from threadmill.jobs.publishing import FRONT_PAGES, PUBLISHED_ORDERS, THREAD_PAGES, front_page_lines
 from threadmill.jobs.requests import judge_new_requests, request_changes
 from threadmill.operators.constraints import accepted
-from threadmill.operators.feeds import scores_from_table, tally_table
+from threadmill.operators.feeds import only_posts, scores_from_table, tally_table
 from threadmill.operators.pages import front_pages, thread_pages
 from threadmill.operators.rendering import EmojiDictionary
 from threadmill.operators.requests import CREATE_COMMENT, CREATE_POST, SIGNUP, VOTE, is_route
 from threadmill.operators.votes import TALLIES, TALLY_INPUTS
-from threadmill.schema import COMMENTS, POSTS, TABLES, VOTES
+from threadmill.schema import COMMENTS
 from threadmill.sources.changes import replace, upsert
 from threadmill.sources.dataset import Dataset
+from threadmill.sources.ranges import BY_POST
 from threadmill.sources.scratch import materialize
 from threadmill.streaming.arrivals import Arrivals
 from threadmill.streaming.runner import LogStream
@@ -49,10 +50,10 @@ def stream_site(
         judged = judge_new_requests(forum, request_log, session_log)
         site = forum.stage(request_changes(forum, judged))
         if all(forum.is_current(table, _PAGE_INPUTS) for table in (TALLIES, THREAD_PAGES)):
-            touched = _only_posts(site, _touched_posts(forum, accepted(judged)))
+            touched = only_posts(site, _touched_posts(forum, accepted(judged)))
             tallies = materialize(tally_table(touched))
             threads = upsert(THREAD_PAGES, thread_pages(touched, tallies, emoji, size), ["id"])
-            site = site.stage([upsert(TALLIES, tallies, ["post_id"])])
+            site = site.stage([upsert(TALLIES, tallies, ["post_id"]).kept_in(BY_POST)])
         else:
             site = site.stage([replace(TALLIES, tally_table(site))])
             threads = replace(THREAD_PAGES, thread_pages(site, site.table(TALLIES), emoji, size))
@@ -76,11 +77,3 @@ def _touched_posts(forum: Forum, served: DataFrame) -> DataFrame:
         known(forum.comments, "user_id", new_users).selectExpr("post_id AS id"),
     ]
     return materialize(union_all(ids).distinct())
-
-
-def _only_posts(forum: Forum, posts: DataFrame) -> Forum:
-    """The forum cut down to the posts with these ids, and their votes and comments."""
-    tables = {name: forum.table(name) for name in TABLES}
-    for table, column in ((POSTS, "id"), (VOTES, "post_id"), (COMMENTS, "post_id")):
-        tables[table.name] = known(tables[table.name], column, posts)
-    return Forum(tables)
