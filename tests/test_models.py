@@ -67,6 +67,22 @@ def test_recommendations_are_short_only_when_posts_run_out(spark, awkward):
     recommendation_hits(spark, awkward, 30)
 
 
+def test_recommendations_ignore_which_post_the_held_out_vote_went_to(spark, tmp_path):
+    def feeds(held_out_post):
+        upvotes = [(user, (user + step) % 9, step) for user in range(6) for step in range(4)]
+        upvotes += [(user, held_out_post, 99) for user in range(6)]
+        source = write_export(
+            tmp_path / str(held_out_post),
+            users=[{"id": user} for user in range(6)],
+            communities=[{"id": 0}, {"id": 1}],
+            posts=[{"id": post, "user_id": 0, "community_id": post % 2} for post in range(11)],
+            votes=[dict(user_id=u, post_id=p, seq=seq, vote_direction=1) for u, p, seq in upvotes],
+        )
+        return bag(recommend_posts(spark, source))
+
+    assert feeds(9) == feeds(10) != bag([])
+
+
 def test_looking_only_at_shelf_fronts_misses_no_better_post(spark):
     chance = np.random.default_rng(8)
     home = chance.integers(5, size=120)
@@ -106,8 +122,12 @@ def test_suggestions_ignore_held_out_labels_and_survive_odd_titles(spark, tmp_pa
     asked = {5: ("CAT fur", 2), 10: ("CAT fur", 3), 15: (None, 1), 16: ("", None), 17: ("new", 99)}
     posts = [{"id": i, "title": t, "community_id": c} for i, (t, c) in {**taught, **asked}.items()]
     source = write_export(tmp_path, posts=posts, communities=[{"id": id_} for id_ in (1, 2, 3)])
-    suggested = suggest_community(spark, source).select("post_id", "suggested_community_id")
-    assert dict(suggested.collect()) == {5: 1, 10: 1, 15: 2, 16: 2, 17: 2}
+    rows = sorted(suggest_community(spark, source).collect())
+    suggested = {row.post_id: row.suggested_community_id for row in rows}
+    assert suggested == {5: 1, 10: 1, 15: 2, 16: 2, 17: 2}
+    # "cat" and "fur" are each three times as common in community 1 as on the site.
+    odds = 2 / 5 * (1 + 3 * 3 / 7) ** 2
+    assert [row.confidence for row in rows] == pytest.approx([odds / (odds + 0.6)] * 2 + [0.6] * 3)
 
 
 def test_vote_predictions_separate_and_are_calibrated(spark, source):

@@ -6,6 +6,8 @@ nor the number of communities has to fit on one machine.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,23 +23,29 @@ _OWN_VOCABULARY = 0.3
 # A word speaks for a community only if it is this many times as common there as on the site.
 _MIN_LIFT = 1.5
 
-# Every title holds this word, which speaks for the commonest community and for no other.
-_EVERY_TITLE = ""
+
+@dataclass(frozen=True)
+class TitleModel:
+    """Each telling ``word``'s ``evidence`` for a community, and the guess where none tells."""
+
+    words: DataFrame
+    commonest: int | None
+    its_prior: float | None
 
 
 def _each_word(title: Column) -> Column:
     words = F.regexp_extract_all(fold_letters(title), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.explode(F.array_union(words, F.lit([_EVERY_TITLE]))).alias("word")
+    return F.explode(F.array_distinct(words)).alias("word")
 
 
-def train(labelled: DataFrame) -> DataFrame:
-    """From ``title`` and ``community_id``, each telling ``word``'s ``evidence`` for a community."""
-    uses = labelled.select("community_id", _each_word(F.coalesce("title", F.lit(""))))
-    counts = materialize(uses.groupBy("community_id", "word").count())
-    is_word = F.col("word") != _EVERY_TITLE
-    priors = counts.where(~is_word).select("community_id", F.log("count").alias("log_prior"))
+def train(labelled: DataFrame) -> TitleModel:
+    """Learn from posts with a ``title`` and a ``community_id``."""
+    sizes = materialize(labelled.groupBy("community_id").count())
+    prior = F.col("count") / sizes.agg(F.sum("count")).scalar()
+    priors = sizes.select("community_id", prior.alias("prior"))
+    uses = labelled.select("community_id", _each_word(F.col("title")))
+    spoken = materialize(uses.groupBy("community_id", "word").count())
 
-    spoken = counts.where(is_word)
     per_word = spoken.groupBy("word").agg(F.sum("count").alias("word_total"))
     per_community = spoken.groupBy("community_id").agg(F.sum("count").alias("community_total"))
     lift = F.expr("count / community_total / word_total") * spoken.agg(F.sum("count")).scalar()
@@ -47,34 +55,41 @@ def train(labelled: DataFrame) -> DataFrame:
         .join(splittable(per_community.join(priors, "community_id")), "community_id")
         .withColumn("lift", lift)
         .where(F.col("lift") >= _MIN_LIFT)
-        .select("word", "community_id", "log_prior", evidence.alias("evidence"))
+        .select("word", "community_id", "prior", evidence.alias("evidence"))
     )
-    commonest = priors.orderBy(F.desc("log_prior"), "community_id").limit(1)
-    fallback = commonest.withColumns({"word": F.lit(_EVERY_TITLE), "evidence": F.lit(0.0)})
-    return materialize(telling.unionByName(fallback))
+    commonest = priors.orderBy(F.desc("prior"), "community_id").first() or (None, None)
+    return TitleModel(materialize(telling), *commonest)
+
 
+def suggest(posts: DataFrame, model: TitleModel) -> DataFrame:
+    """Add ``suggested_community_id`` and its ``confidence``. Equal titles are judged once.
 
-def suggest(posts: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``suggested_community_id`` and its ``confidence``. Equal titles are judged once."""
+    A community that no word speaks for keeps its prior, so a title that tells nothing gets the
+    commonest community with that one's share of the posts as its confidence.
+    """
     titled = posts.withColumn("_title", F.coalesce("title", F.lit("")))
+    guess, chance = F.lit(model.commonest).cast("long"), F.lit(model.its_prior).cast("double")
     scores = (
         titled.select("_title")
         .distinct()
         .select("_title", _each_word(F.col("_title")))
-        .join(model, "word")
-        .groupBy("_title", "community_id")
-        .agg(F.expr("round(max(log_prior) + sum(evidence), 9) AS score"))
+        .join(model.words, "word")
+        .groupBy("_title", "community_id", "prior")
+        .agg(F.expr("round(ln(prior) + sum(evidence), 9) AS score"))
     )
-    odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("_title")))
+    best = F.greatest(F.max("score").over(Window.partitionBy("_title")), F.log(chance))
+    unmatched = "greatest(1 - sum(prior), 0) * exp(-best)"
     answers = (
-        scores.withColumn("odds", odds)
-        .groupBy("_title")
+        scores.withColumn("best", best)
+        .groupBy("_title", "best")
         .agg(
-            F.expr("min(community_id) FILTER (WHERE odds = 1) AS suggested_community_id"),
-            F.expr("1 / sum(odds) AS confidence"),
+            F.expr("min(community_id) FILTER (WHERE score = best) AS suggested_community_id"),
+            F.expr(f"1 / (sum(exp(score - best)) + {unmatched}) AS confidence"),
         )
     )
-    return titled.join(splittable(answers), "_title", "left").drop("_title")
+    answered = titled.join(splittable(answers.drop("best")), "_title", "left").drop("_title")
+    defaults = {"suggested_community_id": guess, "confidence": chance}
+    return answered.withColumns({name: F.coalesce(name, value) for name, value in defaults.items()})
 
 
 def suggest_community(spark: SparkSession, source: str, hold_out_every: int = 5) -> DataFrame:

@@ -10,12 +10,22 @@ from threadmill.functions.values import parse_integer
 from threadmill.functions.web import path_parameter, percent_decode, route
 from threadmill.operators.feeds import visible_posts
 from threadmill.operators.names import with_holder
-from threadmill.operators.requests import LOGIN, community_page_views, decode, is_route
+from threadmill.operators.requests import (
+    CREATE_COMMENT,
+    LOGIN,
+    VOTE,
+    community_page_views,
+    decode,
+    is_route,
+)
 from threadmill.sources.dataset import Dataset
 
 # The orders that the site offers under /sort/.
 _SORT_PAGES = ("/sort/top", "/sort/hot")
 
+# These routes take a form but have no page.
+_POST_ONLY = (VOTE.path, CREATE_COMMENT.path)
+
 
 def _looked_up(requests: DataFrame, name: str, holders: DataFrame, held: str) -> DataFrame:
     asked = computed_once(requests.select("seq", name)).where(F.col(name).isNotNull()).distinct()
@@ -55,7 +65,7 @@ def missing_pages(spark: SparkSession, source: str) -> DataFrame:
     stored = known(posts, "post_id", forum.posts)
     named = with_holder(pages.where("route = '/r/'"), "requested_name", forum.communities, "name")
     by_reason = {
-        "no_route": pages.where("route = 'other'"),
+        "no_route": pages.where((F.col("route") == "other") | path.isin(*_POST_ONLY)),
         "unknown_sort": pages.where((F.col("route") == "/sort/") & ~path.isin(*_SORT_PAGES)),
         "unknown_community": named.where("holder IS NULL"),
         "unknown_post": posts.join(forum.posts, F.expr("post_id = id"), "left_anti"),

@@ -8,8 +8,8 @@ WITH answered AS (
                      IN (SELECT lower(strip_accents(rtrim(name, ' '))) FROM communities) THEN NULL
                 WHEN path LIKE '/r/%' THEN 'unknown_community'
                 WHEN path LIKE '/static/%'
-                  OR path IN ('/', '/sort/top', '/sort/hot', '/communities', '/vote', '/createPost',
-                              '/createComment', '/individualPost', '/logout', '/auth/login',
+                  OR path IN ('/', '/sort/top', '/sort/hot', '/communities', '/createPost',
+                              '/individualPost', '/logout', '/auth/login',
                               '/auth/logout', '/auth/signup') THEN NULL
                 WHEN path LIKE '/sort/%' THEN 'unknown_sort'
                 ELSE 'no_route' END AS reason
