@@ -10,6 +10,8 @@ from tests.helpers import bag
 from tests.llm.corpus import assert_matches_sql, documents, prose, tangled_rows, words_of
 from threadmill.llm import relative_lz
 from threadmill.llm.queries import repeated_passages
+from threadmill.llm.routing import Routes, unpack
+from threadmill.llm.shipping import ship_library
 from threadmill.llm.substring_dedup import remove_repeated_passages
 
 
@@ -86,3 +88,15 @@ def test_equal_hashes_alone_make_no_factor(monkeypatch):
     expected = covered()
     monkeypatch.setattr(relative_lz, "xxh3_64_intdigest", len)
     assert expected and covered() == expected
+
+
+def test_entries_reach_many_nodes_in_few_parcels(spark):
+    routes, numbers = Routes.among(1000, max_base=12), np.arange(5000)
+    fields = np.stack([routes.node_of(numbers << 32), numbers])
+    sent = pa.table(routes.pack(777, fields, numbers.astype(np.uint64)))
+    assert (routes.digits, len(sent)) == (3, 10) and np.bincount(fields[0]).max() < 20
+    ship_library(spark)
+    arrived = routes.forward(spark.createDataFrame(sent)).toArrow()
+    (destinations, carried), keys = unpack(arrived)
+    assert np.array_equal(np.repeat(arrived["node"], arrived["entries"]), destinations)
+    assert np.array_equal(carried, keys) and np.array_equal(np.sort(carried), numbers)

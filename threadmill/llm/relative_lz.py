@@ -16,7 +16,7 @@ from xxhash import xxh3_64_intdigest
 from threadmill.llm.arrays import Words, ranges, run_starts
 
 # Two arbitrary odd multipliers, which give two independent hashes of a window.
-_KEY_MULTIPLIER, _ROUTE_MULTIPLIER = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
+_KEY_MULTIPLIER, _SECOND_MULTIPLIER = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
 
 class WindowIndex:
@@ -39,10 +39,9 @@ class WindowIndex:
         self.keys, self.firsts = keys[order[groups]], np.minimum.reduceat(self._starts, groups)
         self._groups = np.append(groups, len(starts))
 
-    def routes(self, count: int) -> np.ndarray:
-        """For each group one of ``count`` places, by a hash that adds to the bits of its key."""
-        hashes = self._window_hashes(_ROUTE_MULTIPLIER)[self.firsts]
-        return (hashes >> 16).astype(np.int64) % count
+    def second_hashes(self, starts: np.ndarray) -> np.ndarray:
+        """Hashes of these windows that add to the bits of their keys."""
+        return self._window_hashes(_SECOND_MULTIPLIER)[starts]
 
     def text_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.words.bounds, positions, "right") - 1

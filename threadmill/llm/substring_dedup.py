@@ -22,18 +22,20 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.arrays import Words, cuts, offsets, ranges, run_starts
 from threadmill.llm.relative_lz import WindowIndex
+from threadmill.llm.routing import PARCELS, Routes, unpack
 from threadmill.llm.shipping import ship_library
 from threadmill.llm.tables import look_up, store
 from threadmill.llm.text import text_or_empty
 
-_PARCELS = "address long, keys binary, places binary"
+# A block's entries are split so many ways at most that a parcel covers this many bytes of text.
+_BYTES_PER_PARCEL = 2048
+
 _STRETCHES = "reader long, block long, doc_id long, first long, length long"
 _SPAN = pa.struct({"first_word": pa.int64(), "length": pa.int64(), "source_id": pa.int64()})
 _RESULT = (
@@ -65,14 +67,14 @@ def remove_repeated_passages(
     columns = "doc_id long, text string, size int, block long"
     blocks = store(rows.mapInArrow(partial(_cut_blocks, block_bytes), columns))
     shards = (blocks.agg(F.sum("size")).first()[0] or 0) // block_bytes + 1
+    routes = Routes.among(shards, max_base=max(block_bytes // _BYTES_PER_PARCEL, 16))
     blocks = blocks.drop("size")
 
     sources = blocks.where(F.isnotnull("doc_id"))
-    entries = sources.mapInArrow(partial(_index_entries, window, shards), _PARCELS)
-    answers = entries.groupBy("address").applyInArrow(_earliest_places, _PARCELS)
-    stretches = answers.groupBy("address").applyInArrow(
-        lambda parcels: _merge_places(parcels, window), _STRETCHES
-    )
+    entries = routes.forward(sources.mapInArrow(partial(_index_entries, window, routes), PARCELS))
+    answers = entries.groupBy("node").applyInArrow(lambda mail: _answer(mail, routes), PARCELS)
+    told = routes.forward(answers).groupBy("node")
+    stretches = told.applyInArrow(lambda mail: _merge_places(mail, window), _STRETCHES)
     excerpts = store(_excerpts(sources, store(stretches), words_per_task=block_bytes))
     with_reference = blocks.groupBy("block").cogroup(excerpts.groupBy("reader"))
     return with_reference.applyInArrow(lambda own, other: _parse(own, other, window), _RESULT)
@@ -87,7 +89,7 @@ def _cut_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _index_entries(
-    window: int, shards: int, batches: Iterator[pa.RecordBatch]
+    window: int, routes: Routes, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Parcels for the shards, with each distinct window's key and earliest place in a block."""
     for batch in batches:
@@ -100,32 +102,36 @@ def _index_entries(
             starts = index.firsts[order]
             text = index.text_at(starts)
             within = starts - index.words.bounds[text]
-            places = np.stack([np.full(len(text), numbers[first]), index.ids[text], within])
-            yield _pack(index.routes(shards)[order], places, index.keys[order])
+            places = [np.full(len(text), numbers[first]), index.ids[text], within]
+            fields = np.stack([routes.node_of(index.second_hashes(starts)), *places])
+            yield routes.pack(routes.node_of(numbers[[first]]).item(), fields, index.keys[order])
 
 
-def _earliest_places(parcels: pa.Table) -> pa.Table:
-    """Parcels that tell each block where its windows first occur, if that is in another block."""
-    keys, places = np.frombuffer(b"".join(parcels["keys"].to_pylist()), np.uint64), _places(parcels)
-    order = np.argsort(keys)
+def _answer(parcels: pa.Table, routes: Routes) -> pa.Table:
+    """Parcels that tell each block where its windows first occur, if that is in another block.
+
+    A place is a column of a block, a document and a word.
+    """
+    fields, keys = unpack(parcels)
+    places, order = fields[1:], np.argsort(keys)
     sizes = np.diff(np.append(run_starts(keys[order]), len(keys)))
     shared = order[np.repeat(sizes > 1, sizes)]
     shared = shared[np.lexsort((places[1, shared], keys[shared]))]
     sizes = sizes[sizes > 1]
     own, earliest = places[:, shared], places[:, np.repeat(shared[offsets(sizes)[:-1]], sizes)]
     told = np.flatnonzero((own[0] != earliest[0]) & (own[1] != earliest[1]))
-    told = told[np.lexsort(earliest[::-1, told])]
-    return pa.table(_pack(own[0, told], earliest[:, told]))
+    answers = np.vstack([routes.node_of(own[0, told]), own[0, told], earliest[:, told]])
+    return pa.table(routes.pack(fields[0, 0], answers[:, np.lexsort(answers[:0:-1])]))
 
 
 def _merge_places(parcels: pa.Table, window: int) -> pa.Table:
-    """The stretches that the windows at the places told to one block add up to."""
-    places = _places(parcels)
-    block, doc_id, start = places[:, np.lexsort(places[::-1])]
-    firsts = run_starts(block, doc_id, np.cumsum(np.diff(start, prepend=0) > window))
+    """For each block as a ``reader``, the stretches that the windows told to it add up to."""
+    answers = unpack(parcels)[0][1:]
+    reader, block, doc_id, start = answers[:, np.lexsort(answers[::-1])]
+    firsts = run_starts(reader, block, doc_id, np.cumsum(np.diff(start, prepend=0) > window))
     return pa.table(
         {
-            "reader": pa.repeat(parcels["address"][0], len(firsts)),
+            "reader": reader[firsts],
             "block": block[firsts],
             "doc_id": doc_id[firsts],
             "first": start[firsts],
@@ -195,34 +201,3 @@ def _without_factors(texts: pa.Table, window: int) -> pa.Table:
         ),
     }
     return pa.table(result).filter(own)
-
-
-def _pack(
-    addresses: np.ndarray, places: np.ndarray, keys: np.ndarray | None = None
-) -> pa.RecordBatch:
-    """One row for all entries with the same address, which costs far less than a row each.
-
-    A place is a column of a block, a document and a word. Neighbouring places are close, so they
-    are sent as differences, compressed with the bytes of equal weight side by side.
-    """
-    order = np.argsort(addresses, kind="stable")
-    addresses, places = addresses[order], places[:, order]
-    keys = np.empty(0, np.uint64) if keys is None else keys[order]
-    firsts, compressor = run_starts(addresses), zstandard.ZstdCompressor(level=1)
-    parts = [slice(first, end) for first, end in zip(firsts, [*firsts[1:], len(addresses)])]
-    steps = (np.diff(places[:, part], prepend=0).ravel().view(np.uint8) for part in parts)
-    packed = (compressor.compress(step.reshape(-1, 8).T.tobytes()) for step in steps)
-    return pa.record_batch(
-        {
-            "address": addresses[firsts],
-            "keys": pa.array((keys[part].tobytes() for part in parts), pa.binary()),
-            "places": pa.array(packed, pa.binary()),
-        }
-    )
-
-
-def _places(parcels: pa.Table) -> np.ndarray:
-    """The places in all these parcels, as the columns of one matrix."""
-    unpacked = map(zstandard.ZstdDecompressor().decompress, parcels["places"].to_pylist())
-    steps = (np.frombuffer(data, np.uint8).reshape(8, -1).T.ravel() for data in unpacked)
-    return np.hstack([step.view(np.int64).reshape(3, -1).cumsum(axis=1) for step in steps])
