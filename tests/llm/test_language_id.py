@@ -18,7 +18,7 @@ from threadmill.llm.string_kernel import KernelClassifier, Spectra
 def plain_kernel(rows, columns):
     def grams(text):
         spaced = "".join(c if c.isalpha() or not c.isascii() else " " for c in text.lower())
-        data = f" {spaced} ".encode()
+        data = f" {' '.join(spaced.split())} ".encode()
         return {data[at : at + n] for n in range(1, 5) for at in range(len(data) - n + 1)}
 
     left, right = [*map(grams, rows)], [*map(grams, columns)]

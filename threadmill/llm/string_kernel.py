@@ -37,10 +37,11 @@ class Spectra:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Spectra:
-        """The spectra of whole texts, lower-cased and with ASCII non-letters read as spaces."""
+        """The spectra of whole texts in lower case, with a space per run of ASCII non-letters."""
         lowered = pc.utf8_lower(texts).cast(pa.binary()).to_pylist()
         # Zero bytes keep the texts apart: no n-gram starts or ends with one.
-        padded = [b" %b \0\0\0" % text.translate(_BLANK_OUT) for text in lowered]
+        spaced = (b" ".join(text.translate(_BLANK_OUT).split()) for text in lowered)
+        padded = [b" %b \0\0\0" % text for text in spaced]
         data = np.frombuffer(b"".join([*padded, bytes(_LONGEST)]), np.uint8)
         owners = np.repeat(np.arange(len(padded), dtype=np.uint64), [*map(len, padded)])
         longest = np.ndarray(len(owners), ">u4", data, strides=1).astype(np.uint64)
