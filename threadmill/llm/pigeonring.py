@@ -9,6 +9,8 @@ ones prune the candidates of a bucket before the full distance is taken.
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,7 +18,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.frames import union_all
@@ -62,9 +64,14 @@ class Probes:
                     probes.append((ring, _ALL_BITS ^ ring | tight ^ part, [*accumulate(chain)]))
         return cls(*(np.array(column, np.uint64) for column in zip(*probes)), budgets)
 
-    def table(self) -> pa.Table:
-        signed = {"ring": self.rings.view(np.int64), "equal": self.equal.view(np.int64)}
-        return pa.table({"probe": np.arange(len(self.rings), dtype=np.int32), **signed})
+    def of_ring(self, ring: Column) -> Column:
+        """The number of each ``probe`` that belongs to a ring, with its ``equal`` bits."""
+        by_ring = defaultdict(list)
+        signed = zip(self.rings.view(np.int64).tolist(), self.equal.view(np.int64).tolist())
+        for probe, (bits, equal) in enumerate(signed):
+            by_ring[bits].append({"probe": probe, "equal": equal})
+        kind = "map<string, array<struct<probe: int, equal: long>>>"
+        return F.from_json(F.lit(json.dumps(by_ring)), kind)[ring.cast("string")]
 
 
 def _segment_count(distance: int) -> int:
@@ -80,12 +87,11 @@ def spanning_links(fingerprints: DataFrame, distance: int, max_bucket: int = 512
     """
     if not 0 <= distance <= MAX_DISTANCE:
         raise ValueError(f"the distance must be 0 to {MAX_DISTANCE} bits")
-    spark = fingerprints.sparkSession
-    ship_library(spark)
+    ship_library(fingerprints.sparkSession)
     pending, rings, links = fingerprints.withColumn("ring", F.lit(-1).cast("long")), [-1], []
     while rings:
         probes = Probes.of(rings, distance)
-        members = pending.join(F.broadcast(spark.createDataFrame(probes.table())), "ring")
+        members = pending.select("fingerprint", F.inline(probes.of_ring(F.col("ring"))))
         members = members.selectExpr("probe", "fingerprint & equal AS key", "fingerprint", "equal")
         sizes = members.groupBy(*_BUCKET).agg(F.count("*").alias("size"), F.max("equal"))
         sizes = sizes.withColumn("ring", F.bitwise_not("max(equal)"))
