@@ -21,7 +21,7 @@ from threadmill.llm.text import sha256
 from threadmill.llm.vocabulary import Vocabulary
 from threadmill.sources.files import read_text
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 _CHUNK_IDS = 1 << 20
 _MAX_WORD_BYTES = 64
 
@@ -77,6 +77,20 @@ class Codec:
 
         return decode(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A text's ``ids`` and their ``decoded`` text, from one Python worker instead of two."""
+        lexicon_file, vocabulary = self._lexicon_file, self._vocabulary
+
+        @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            lexicon = Lexicon(SparkFiles.get(lexicon_file))
+            for texts in chunks(batches, _CHUNK_BYTES):
+                ids = encode_texts(texts, lexicon, vocabulary.value)
+                decoded = vocabulary.value.decode(ids)
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        return round_trip(text)
+
 
 def encode_documents(docs: DataFrame, codec: Codec) -> DataFrame:
     """Add each text's ``token_ids``, ``n_tokens`` and the ``decoded_text`` of those ids.
@@ -84,9 +98,9 @@ def encode_documents(docs: DataFrame, codec: Codec) -> DataFrame:
     ``ids_sha256``, of the ids in decimal with spaces between, and ``decoded_sha256`` let a reader
     verify both. A null or blank text has no tokens and decodes to the empty text.
     """
-    ids = F.col("token_ids")
-    encoded = docs.withColumn("token_ids", codec.encode(F.col("text")))
-    return encoded.withColumn("decoded_text", codec.decode(ids)).withColumns(
+    both, ids = codec.round_trip(F.col("text")), F.col("token_ids")
+    encoded = docs.withColumns({"token_ids": both["ids"], "decoded_text": both["decoded"]})
+    return encoded.withColumns(
         {
             "n_tokens": F.size(ids).cast("long"),
             "ids_sha256": sha256(F.concat_ws(" ", ids.cast("array<string>"))),
