@@ -4,44 +4,46 @@ from __future__ import annotations
 
 import heapq
 import json
-import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from threadmill.llm.arrays import code_points, find, joined, offsets
+from threadmill.llm.arrays import find, joined, offsets
 
 # Longer pieces are merged one by one with a heap, since a matrix pass per merge is quadratic.
 _WIDEST_MATRIX = 48
-# Any piece of one symbol can hold the place of a special token, which is never merged.
-_PLACEHOLDER = "!"
+
+# Printable Latin-1, which every version of Unicode normalises, lower-cases and classifies alike.
+_PLAIN_CHARACTERS = "".join(map(chr, [*range(0x21, 0x7F), *range(0xC0, 0x100)]))
+_WORD_END = "\n"
 
 
 class Vocabulary:
     """The merges, tokens and text preparation of a ``tokenizers`` file.
 
-    The file must describe a byte-level BPE that marks word ends and drops white space. A text's
-    ids are then those of its words, one after the other.
+    The file must describe a lower-case, byte-level BPE that marks word ends and drops white space.
+    A text's ids are then those of its words, one after the other.
     """
 
     def __init__(self, definition: str) -> None:
-        tokenizer, model = Tokenizer.from_str(definition), json.loads(definition)["model"]
-        _check_supported(tokenizer, model)
-        ids, added = model["vocab"], tokenizer.get_added_tokens_decoder()
-        self._special = {token.content: number for number, token in added.items()}
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
+        _check_supported(tokenizer, settings)
+        model, added = settings["model"], tokenizer.get_added_tokens_decoder()
         self._tokens = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())))
+        self._special = {token.content: number for number, token in added.items()}
+        special = "|".join(map(regex.escape, sorted(self._special, key=len, reverse=True)))
+        self._special_pattern = regex.compile(f"({special or '(?!)'})")
+        self._unusual = regex.compile(f"[^{regex.escape(_PLAIN_CHARACTERS)}]|{special or '(?!)'}")
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer[0]
+        piece = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self._piece_or_end = regex.compile(f"{piece}|{_WORD_END}")
 
-        alphabet = ByteLevel.alphabet()
-        self._inner, self._last = np.zeros((2, ord(max(alphabet)) + 1), np.int32)
-        for symbol in alphabet:
-            self._inner[ord(symbol)] = ids[symbol]
-            self._last[ord(symbol)] = ids[symbol + model["end_of_word_suffix"]]
+        ids, symbols = model["vocab"], _byte_symbols()
+        self._inner = np.array([ids[symbol] for symbol in symbols], np.int32)
+        self._last = np.array([ids[symbol + model["end_of_word_suffix"]] for symbol in symbols])
 
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         ranks = {ids[left] << 32 | ids[right]: rank for rank, (left, right) in enumerate(merges)}
@@ -52,20 +54,14 @@ class Vocabulary:
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``words`` end to end, and how many each word has."""
-        pieces, word_ends, specials = [], [0], {}
-        for word in words:
-            for index, part in enumerate(self._special_pattern.split(word)):
-                if index % 2:
-                    specials[len(pieces)] = self._special[part]
-                    pieces.append(_PLACEHOLDER)
-                else:
-                    pieces.extend(self._pieces(part))
-            word_ends.append(len(pieces))
-        points, sizes = code_points(pieces)
-        bounds = offsets(sizes)
-        symbols = self._inner[points]
-        symbols[bounds[1:] - 1] = self._last[points[bounds[1:] - 1]]
-        symbols[bounds[list(specials)]] = list(specials.values())
+        pieces, word_ends, specials = self._split(words)
+        encoded = [*map(str.encode, pieces)]
+        data = np.frombuffer(b"".join(encoded), np.uint8)
+        sizes = np.fromiter(map(len, encoded), np.int64)
+        bounds, symbols = offsets(sizes), self._inner[data]
+        symbols[bounds[1:] - 1] = self._last[data[bounds[1:] - 1]]
+        symbols[bounds[specials]] = [self._special[pieces[piece]] for piece in specials]
+        sizes[specials] = 1
 
         merged = self._merge_short(symbols, bounds[:-1], sizes)
         for piece in np.flatnonzero(sizes > _WIDEST_MATRIX):
@@ -78,9 +74,28 @@ class Vocabulary:
         sizes = ids.value_lengths().fill_null(0).to_numpy()
         return joined(self._tokens.take(ids.flatten()), offsets(sizes))
 
-    def _pieces(self, text: str) -> Iterator[str]:
-        normalized = self._normalizer.normalize_str(text) if self._normalizer else text
-        return (piece for piece, _ in self._splitter.pre_tokenize_str(normalized))
+    def _split(self, words: list[str]) -> tuple[list[str], list[int], list[int]]:
+        """The pieces of all words, where each word's pieces end, and which are special tokens.
+
+        Plain words are lower-cased and split all at once. Any other goes through the tokenizer's
+        own text preparation, which is slower but has the Unicode tables that count.
+        """
+        unusual = [*map(self._unusual.search, words)]
+        plain = "".join(word + _WORD_END for word, odd in zip(words, unusual) if not odd)
+        next_plain = iter(self._piece_or_end.findall(plain.lower())).__next__
+        pieces, word_ends, specials = [], [0], []
+        for word, odd in zip(words, unusual):
+            if not odd:
+                pieces += iter(next_plain, _WORD_END)
+            for part in self._special_pattern.split(word) if odd else ():
+                if part in self._special:
+                    specials.append(len(pieces))
+                    pieces.append(part)
+                else:
+                    found = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part))
+                    pieces += (piece for piece, _ in found)
+            word_ends.append(len(pieces))
+        return pieces, word_ends, specials
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._ranks[find(self._pairs, np.left_shift(left, 32, dtype=np.int64) | right)]
@@ -147,17 +162,26 @@ class Vocabulary:
         return symbols
 
 
-def _check_supported(tokenizer: Tokenizer, model: dict) -> None:
-    added = tokenizer.get_added_tokens_decoder().values()
-    splitter = tokenizer.pre_tokenizer
-    pieces = [piece for piece, _ in splitter.pre_tokenize_str("a é")] if splitter else []
+def _byte_symbols() -> list[str]:
+    """The character that stands for each byte: itself if printable, else the next spare one."""
+    alphabet = sorted(ByteLevel.alphabet())
+    spare = (symbol for symbol in alphabet if ord(symbol) > 255)
+    return [chr(byte) if chr(byte) in alphabet else next(spare) for byte in range(256)]
+
+
+def _check_supported(tokenizer: Tokenizer, settings: dict) -> None:
+    model, added = settings["model"], tokenizer.get_added_tokens_decoder().values()
+    steps = [step["type"] for step in (settings["pre_tokenizer"] or {}).get("pretokenizers", ())]
     supported = (
         model["type"] == "BPE"
         and model["end_of_word_suffix"]
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
-        and pieces == ["a", "é".encode().decode("latin-1")]
+        and steps == ["Split", "ByteLevel"]
+        and [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str("a b")] == ["a", "b"]
+        and tokenizer.normalizer is not None
+        and tokenizer.normalizer.normalize_str(_PLAIN_CHARACTERS) == _PLAIN_CHARACTERS.lower()
         and not any(token.normalized or token.single_word for token in added)
         and tokenizer.decoder is None
     )
     if not supported:
-        raise ValueError("the tokenizer must be a byte-level BPE with word ends and no white space")
+        raise ValueError("the tokenizer must be a lower-case, byte-level BPE with word ends")
