@@ -66,7 +66,10 @@ def check_parents(
         span = [name for name in ("born_seq", "died_seq") if name in parent.columns]
         known = parent.select(F.col("id").alias("_parent"), *span)
         absent = "_parent IS NULL" + (" OR seq <= born_seq OR seq >= died_seq" if span else "")
-        matched = rows.join(known, F.col(column) == F.col("_parent"), "left")
+        # Rows without a reference pass whatever they match, so they are spread over all tasks.
+        anywhere = F.xxhash64("seq" if "seq" in rows.columns else "id")
+        reference = F.coalesce(column, anywhere.cast(rows.schema[column].dataType))
+        matched = rows.join(known, reference == F.col("_parent"), "left")
         dangles = F.expr(f"{column} IS NOT NULL AND ({absent})")
         rows = refuse(matched, **{reason: dangles}).drop("_parent", *span)
     return rows

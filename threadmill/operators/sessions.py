@@ -118,7 +118,8 @@ def attribute(requests: DataFrame, history: DataFrame, *details: str) -> DataFra
 
     ``details`` are further columns of the history to take along. All are null for a request
     without a live session of an existing user. Requests and history are merged along a
-    ``Timeline``, so the cost is linear even if one token sends most of the traffic.
+    ``Timeline``, so the cost is linear even if one token sends most of the traffic. Requests
+    without a token are not sorted at all.
     """
     taken = ["user_id", *details]
     changes = accepted(history).select(
@@ -127,11 +128,12 @@ def attribute(requests: DataFrame, history: DataFrame, *details: str) -> DataFra
         F.lit(True).alias("_is_change"),
         F.struct("claims", "user_since", *taken).alias("_session"),
     )
-    events = union_all([requests.distinct().withColumn("_is_change", F.lit(False)), changes])
+    once = computed_once(requests.distinct()).withColumn("_is_change", F.lit(False))
+    events = union_all([once.where("token IS NOT NULL"), changes])
     timeline = Timeline.of(union_all([requests, changes]), "token")
     merged = timeline.previous(events, {"_session": F.col("_session")}, tie="_is_change")
     signed_in = "_session.claims AND _session.user_since < seq"
-    return merged.where("NOT _is_change").selectExpr(
+    return union_all([merged.where("NOT _is_change"), once.where("token IS NULL")]).selectExpr(
         *requests.columns, *(f"IF({signed_in}, _session.{name}, NULL) AS {name}" for name in taken)
     )
 

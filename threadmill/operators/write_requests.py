@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.forum import Forum
@@ -49,6 +49,20 @@ def _check_sender(attributed: DataFrame) -> DataFrame:
     return refuse(_check_body(with_form_values(attributed)), unauthorized=F.expr("user_id IS NULL"))
 
 
+def _is_overlong(requests: DataFrame, table: Table) -> Column:
+    return F.col("overlong") if "overlong" in requests.columns else exceeds_limits(table)
+
+
+def _without_texts(requests: DataFrame) -> DataFrame:
+    """Decoded requests that tell only whether their title, link or comment is ``overlong``."""
+    form = F.col("form")
+    for text in (*POSTS.limits, *COMMENTS.limits):
+        form = form.withField(text, F.lit(None).cast("string"))
+    overlong = F.when(is_route(CREATE_POST), exceeds_limits(POSTS))
+    verdict = {"form": form, "overlong": overlong.otherwise(exceeds_limits(COMMENTS))}
+    return with_form_values(requests).withColumns(verdict).select(*requests.columns, "overlong")
+
+
 def _numbered(forum: Forum, judged: DataFrame, table: Table) -> DataFrame:
     """Assign ids without sorting the texts twice over: ``form`` still holds them."""
     return assign_ids(judged.drop(*table.limits), forum.last_id(table.name))
@@ -105,7 +119,7 @@ def judge_post_requests(forum: Forum, attributed: DataFrame) -> DataFrame:
     judged = refuse(
         _check_sender(attributed),
         missing_community=F.expr("coalesce(form.community_id, '') = ''"),
-        too_long=exceeds_limits(POSTS),
+        too_long=_is_overlong(attributed, POSTS),
         unknown_parent=F.expr("community_id IS NULL"),
     )
     judged = check_parents(judged, {"community_id": forum.communities})
@@ -116,7 +130,7 @@ def judge_comment_requests(forum: Forum, attributed: DataFrame, posts: DataFrame
     """Judge decoded comments and give the accepted ones their ``id``. The post is optional."""
     judged = refuse(
         _check_sender(attributed),
-        too_long=exceeds_limits(COMMENTS),
+        too_long=_is_overlong(attributed, COMMENTS),
         unknown_parent=F.expr("form.post_id IS NOT NULL AND post_id IS NULL"),
     )
     judged = check_parents(judged, {"post_id": posts})
@@ -150,7 +164,8 @@ def judge_all_requests(forum: Forum, request_log: DataFrame, session_log: DataFr
 
 
 def _judge_content(forum: Forum, requests: DataFrame, history: DataFrame) -> DataFrame:
-    sent = materialize(attribute(requests, history))
+    """Posts and comments are attributed, checked and numbered before their texts rejoin them."""
+    sent = materialize(attribute(_without_texts(requests), history))
     new_posts = judge_post_requests(forum, sent.where(is_route(CREATE_POST)))
     posts = lifetimes(forum.posts, new_posts)
     comments, votes = together(
@@ -158,4 +173,6 @@ def _judge_content(forum: Forum, requests: DataFrame, history: DataFrame) -> Dat
         lambda: judge_comment_requests(forum, sent.where(is_route(CREATE_COMMENT)), posts),
         lambda: judge_vote_requests(sent.where(is_route(VOTE)), posts),
     )
-    return union_all([new_posts, comments, votes])
+    forms = requests.where(is_route(CREATE_POST, CREATE_COMMENT)).select("seq", "form")
+    written = union_all([new_posts, comments]).drop("form").join(forms, "seq")
+    return union_all([materialize(written), votes])
