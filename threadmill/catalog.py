@@ -6,9 +6,12 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+Catalog = dict[str, Callable[..., DataFrame]]
+
 _PACKAGES = ("plans", "jobs", "streaming", "models")
 
 
@@ -21,11 +24,16 @@ def _is_query(function: Callable[..., DataFrame]) -> bool:
     )
 
 
-def catalog() -> dict[str, Callable[..., DataFrame]]:
+def queries_in(module: ModuleType) -> Catalog:
     """Every public function that takes ``spark`` and ``source`` and returns a DataFrame."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: function for name, function in functions if _is_query(function)}
+
+
+def catalog() -> Catalog:
+    """The queries on the forum's tables."""
     found = {}
     for package in (import_module(f"threadmill.{name}") for name in _PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
-            found.update((name, function) for name, function in functions if _is_query(function))
+            found.update(queries_in(import_module(module.name)))
     return dict(sorted(found.items()))

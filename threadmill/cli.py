@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date, datetime
 
-from threadmill.catalog import catalog
+from threadmill.catalog import Catalog, catalog
 from threadmill.session import build_session
 from threadmill.sources.scratch import scratch_scope
 from threadmill.streaming import Arrivals
@@ -33,11 +33,11 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: str, **detail
     command.add_argument(flag, **_OPTION_TYPES[kind.partition(" | ")[0]], **details)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Catalog | None = None) -> argparse.ArgumentParser:
     """One command per query, whose options are the query's own parameters."""
     parser = argparse.ArgumentParser(prog="threadmill")
     commands = parser.add_subparsers(dest="query", metavar="QUERY", required=True)
-    for name, query in catalog().items():
+    for name, query in (queries or catalog()).items():
         about = inspect.getdoc(query)
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, argument_default=argparse.SUPPRESS
@@ -56,10 +56,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(arguments: Sequence[str] | None = None, queries: Catalog | None = None) -> None:
+    queries = queries or catalog()
+    parser = build_parser(queries)
     options = vars(parser.parse_args(arguments))
-    query, output = catalog()[options.pop("query")], options.pop("output", None)
+    query, output = queries[options.pop("query")], options.pop("output", None)
     settings = [setting.name for setting in fields(Arrivals)]
     arriving = {name: options.pop(name) for name in settings if name in options}
     if arriving:

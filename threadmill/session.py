@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,9 @@ Result = TypeVar("Result")
 
 _MAX_CONCURRENT_ACTIONS = 16
 
+_overriding = Lock()
+_replaced_values: dict[tuple[SparkSession, str], list[str | None]] = {}
+
 # By default Spark leaves a join's hot partition whole if the next step groups by the same key,
 # which would put every vote on a popular post into one task.
 SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
@@ -45,18 +49,20 @@ def default_to(spark: SparkSession, settings: Mapping[str, str]) -> None:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Give the session these ``settings`` until the block is left."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Give the session these ``settings`` until the last block that asked for each is left."""
+    with _overriding:
+        for name, value in settings.items():
+            _replaced_values.setdefault((spark, name), []).append(spark.conf.get(name, None))
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _overriding:
+            for name in settings:
+                if (value := _replaced_values[spark, name].pop()) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
