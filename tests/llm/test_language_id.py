@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag
@@ -25,7 +26,9 @@ def plain_kernel(rows, columns):
     return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in right] for a in left])
 
 
-def test_scores_equal_textbook_kernel_ridge_regression():
+@pytest.mark.parametrize("bytes_at_once", [97, 1 << 20])
+def test_scores_equal_textbook_kernel_ridge_regression(monkeypatch, bytes_at_once):
+    monkeypatch.setattr("threadmill.llm.string_kernel._BYTES_AT_ONCE", bytes_at_once)
     rng, labels = random.Random(0), [*SYLLABLES] * 5
     known = [prose(rng, rng.randint(1, 30), lang) for lang in labels]
     unknown = ["", "A\0b, c!", "Ü", *(prose(rng, 3000, lang) for lang in SYLLABLES)]

@@ -15,10 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from threadmill.llm.arrays import find, ranges, run_starts
+from threadmill.llm.arrays import find, offsets, ranges, run_starts
 
 _LONGEST = 4
 _GRAMS_AT_ONCE = 8192
+_BYTES_AT_ONCE = 1 << 20
 _NO_LETTERS = bytes(code for code in range(128) if chr(code) not in string.ascii_letters)
 _BLANK_OUT = bytes.maketrans(_NO_LETTERS, b" " * len(_NO_LETTERS))
 
@@ -38,22 +39,14 @@ class Spectra:
     @classmethod
     def of(cls, texts: pa.Array) -> Spectra:
         """The spectra of whole texts in lower case, with a space per run of ASCII non-letters."""
-        lowered = pc.utf8_lower(texts).cast(pa.binary()).to_pylist()
-        # Zero bytes keep the texts apart: no n-gram starts or ends with one.
-        spaced = (b" ".join(text.translate(_BLANK_OUT).split()) for text in lowered)
-        padded = [b" %b \0\0\0" % text for text in spaced]
-        data = np.frombuffer(b"".join([*padded, bytes(_LONGEST)]), np.uint8)
-        owners = np.repeat(np.arange(len(padded), dtype=np.uint64), [*map(len, padded)])
-        longest = np.ndarray(len(owners), ">u4", data, strides=1).astype(np.uint64)
-        pairs, found = (longest << 32 | owners)[data[: len(owners)] != 0], []
+        pairs, found = np.concatenate([np.empty(0, np.uint64), *_longest_grams(texts)]), []
         for _ in range(_LONGEST):
-            pairs.sort()
-            pairs = pairs[run_starts(pairs)]
+            pairs = _distinct(pairs)
             found.append(pairs[pairs & 0xFF << 32 != 0])
             pairs = pairs >> 40 << 32 | pairs & 0xFFFFFFFF
         pairs = np.concatenate(found[::-1])
         firsts, holders = run_starts(pairs >> 32), pairs.astype(np.uint32)
-        sizes = np.bincount(holders, minlength=len(padded)).astype(np.float32)
+        sizes = np.bincount(holders, minlength=len(texts)).astype(np.float32)
         return cls(pairs[firsts] >> 32, np.append(firsts, len(pairs)), holders, sizes**-0.5)
 
     def presence(self, grams: np.ndarray) -> np.ndarray:
@@ -78,6 +71,26 @@ class Spectra:
         return counts * np.outer(self.scales, other.scales)
 
 
+def _longest_grams(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Each longest n-gram above the number of its text. A very long text sheds repeats early."""
+    lowered = pc.utf8_lower(texts).cast(pa.binary()).to_pylist()
+    spaced = (b" ".join(text.translate(_BLANK_OUT).split()) for text in lowered)
+    # Zero bytes keep the texts apart: no n-gram starts or ends with one.
+    padded = [b" %b \0\0\0" % text for text in spaced]
+    data, bounds = b"".join([*padded, bytes(_LONGEST)]), offsets([*map(len, padded)])
+    grams = np.ndarray(bounds[-1], ">u4", data, strides=1)
+    for first in range(0, len(grams), _BYTES_AT_ONCE):
+        part = grams[first : first + _BYTES_AT_ONCE].astype(np.uint64)
+        sizes = np.diff(np.clip(bounds, first, first + len(part)))
+        pairs = (part << 32 | np.arange(len(texts), dtype=np.uint64).repeat(sizes))[part >> 24 != 0]
+        yield pairs if len(part) == len(grams) else _distinct(pairs)
+
+
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    numbers.sort()
+    return numbers[run_starts(numbers)]
+
+
 @dataclass(frozen=True)
 class KernelClassifier:
     """One-versus-rest kernel ridge regression whose solution is spanned by landmark texts.
