@@ -52,11 +52,12 @@ def tangled_rows(seed: int = 0, count: int = 120) -> list[tuple]:
         other, other_lang = rng.choice(texts)
         lang, borrowed = rng.choice([*SYLLABLES]), words_of(other)
         own, cut = prose(rng, rng.choice([5, 12, 13, 60, 400]), lang), rng.randint(0, len(borrowed))
+        quote = " ".join(borrowed[cut:][: rng.randint(11, 40)])
         choices = [
             (own, lang),
             (f"{own}\n{rng.choice([footer, footer.upper()])}\n{footer}", lang),
             (f"{own} <b> {own} #", lang),
-            (f"{own} {' '.join(borrowed[cut:][: rng.randint(11, 40)])} {prose(rng, 20, lang)}", lang),
+            (f"{own} {quote} {prose(rng, 20, lang)}", lang),
             (other, other_lang),
             ("\t\n".join(borrowed), other_lang),
             (" ".join([*borrowed[:cut], "edit", *borrowed[cut:]]), other_lang),

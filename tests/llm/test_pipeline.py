@@ -29,7 +29,7 @@ OPERATORS = {
     "histogram": lambda docs: length_histogram(docs, F.length("text")),
     "quality": lambda docs: remove_frequent_lines(with_text_statistics(docs), max_documents=2),
     "mix": lambda docs: mix(docs, [Marginal(F.col("source"))]),
-    "urls": lambda docs: judge_urls(docs.withColumnRenamed("text", "url"), unwanted_content_rules()),
+    "urls": lambda docs: judge_urls(docs.withColumn("url", docs.text), unwanted_content_rules()),
     "passages": lambda docs: remove_repeated_passages(docs).drop("spans"),
     "tokens": lambda docs: encode_documents(docs, Codec(docs)),
     "shards": lambda docs: assign_shards(docs, 3),

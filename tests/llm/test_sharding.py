@@ -34,7 +34,8 @@ def test_shards_are_even_and_slots_have_no_gaps(spark, corpus, texts):
     encoded = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
     expected = [(n, len(data) + 8, zlib.crc32(data), "rows", None) for n, data in encoded.items()]
     assert bag((*row[:4], row.grown_shard) for row in rows) == bag(expected)
-    assert sorted((row.slot, row.shard) for row in rows) == [divmod(n, 24) for n in range(len(rows))]
+    places = sorted((row.slot, row.shard) for row in rows)
+    assert places == [divmod(n, 24) for n in range(len(rows))]
 
 
 def test_files_are_in_slot_order_however_the_input_is_partitioned(spark, tmp_path):

@@ -28,6 +28,7 @@ SITE_VERDICTS = {
 
 
 def read_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The documents as they are stored."""
     return spark.read.parquet(f"{source}/documents.parquet")
 
 
