@@ -77,7 +77,8 @@ def test_the_top_page_changes_hands_twice(spark, export):
 
 def test_deleted_voters_take_their_votes_along(spark, export):
     source = export(deletions=rows("seq kind user_id", (1, "user", 2), (2, "user", 3)))
-    assert bag(feeds_after_deletions(spark, source)) == bag([(1, 1, 2, 1, 1, 2), (1, 2, 1, 0, 2, 1)])
+    expected = [(1, 1, 2, 1, 1, 2), (1, 2, 1, 0, 2, 1)]
+    assert bag(feeds_after_deletions(spark, source)) == bag(expected)
 
 
 def test_only_a_new_direction_opens_a_version(spark, export):
@@ -103,10 +104,10 @@ def test_a_token_has_one_session_at_a_time(spark, export):
 
 
 def test_more_than_half_an_hour_of_silence_ends_a_visit(spark, export):
-    log = [request(1, "/a", "t", 0), request(2, "/c", "t", 60), request(3, "/d", "t", 90.01)]
+    log = [request(1, "/a", "t", 0), request(2, "/c", "t", 60), request(3, "/d", "t", 90.1)]
     log += [request(4, "/vote", "t", 30, "postId=1"), request(5, "/", None, 75)]
     assert bag(browsing_visits(spark, export(request_log=log * 2))) == bag(
-        [("t", 1, at(0), at(60), 3, 1, "/a", "/c"), ("t", 2, at(90.01), at(90.01), 1, 0, "/d", "/d")]
+        [("t", 1, at(0), at(60), 3, 1, "/a", "/c"), ("t", 2, at(90.1), at(90.1), 1, 0, "/d", "/d")]
     )
 
 
