@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.frames import MAX_BROADCAST_IDS, splittable
+from threadmill.session import shuffle_partitions
 from threadmill.sources.scratch import LatestPass, materialize
 
 _STEPS_PER_PASS = 9
@@ -101,16 +102,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pointing_down = edges.selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low")
     links, passes = pointing_down.where("high > low"), LatestPass()
     while not _are_stars(links):
-        shortened = links.join(_lowest_neighbour(links, "low"), "low", "left")
+        shortened = _with_lowest_neighbour(links, "low")
         links = passes.store(shortened.selectExpr("high", "nvl(lowest, low) AS low").distinct())
-        gathered = links.join(_lowest_neighbour(links, "high"), "high")
+        gathered = _with_lowest_neighbour(links, "high")
         rehung = gathered.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
         links = passes.store(rehung)
     return links.selectExpr("explode(array(high, low)) AS id", "low AS component").distinct()
 
 
-def _lowest_neighbour(links: DataFrame, node: str) -> DataFrame:
-    return splittable(links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest")))
+def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
+    """Add the ``lowest`` node that one end points down to. A hub's links are spread over salts."""
+    lowest = links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    salt = F.pmod(F.xxhash64("high", "low"), shuffle_partitions(links.sparkSession))
+    salted = links.withColumn("salt", salt)
+    copies = salted.select(end, "salt").distinct().join(lowest, end)
+    return salted.join(copies, [end, "salt"], "left")
 
 
 def _are_stars(links: DataFrame) -> bool:
