@@ -21,10 +21,11 @@ TOPIC_KEYWORDS = {
     "web": ("http", "www.", "@"),
 }
 
-_SWEEPS_PER_PASS = 6
 _MAX_WEIGHT = 1e12
-# A table of at most this many cells is raked in one partition, which spares it all shuffles.
-_SMALL_TABLE_CELLS = 100_000
+_PROBABILITY = "least(weight, 1)"
+_TAKEN = f"sum({_PROBABILITY} * tokens)"
+# A table of at most this many cells is raked in one partition, by several sweeps in one job.
+_SMALL_TABLE_CELLS, _SWEEPS_PER_JOB = 100_000, 6
 
 
 @dataclass(frozen=True)
@@ -144,29 +145,30 @@ def rake(
     marginals: Sequence[Marginal],
     token_share: float,
     tolerance: float = 1e-6,
-    max_passes: int = 25,
+    max_sweeps: int = 150,
 ) -> DataFrame:
     """Give each ``cell`` of a table of ``tokens`` the ``probability`` that meets the marginals.
 
     A cell is a struct of ``value_0``, ``value_1`` and so on, one for each marginal. A sweep scales
-    the weights to each marginal in turn; a weight above 1 counts as 1. Passes of several sweeps
-    are stored, until a sweep moves no probability by more than ``tolerance``.
+    the weights to each marginal in turn; a weight above 1 counts as 1. Sweeps go on until one
+    moves no probability by more than ``tolerance``.
     """
     if not marginals or not 0 < token_share <= 1:
         raise ValueError("mixing needs a marginal and a token share above 0 and at most 1")
     state = store(_with_targets(store(cells), marginals, token_share))
     small, passes = state.count() <= _SMALL_TABLE_CELLS, LatestPass()
-    state, probability = state.withColumn("weight", F.lit(token_share)), F.least("weight", F.lit(1))
-    for _ in range(max_passes):
+    state, at_once = state.withColumn("weight", F.lit(token_share)), _SWEEPS_PER_JOB if small else 1
+    for _ in range(0, max_sweeps, at_once):
         state = state.coalesce(1) if small else state
-        for _ in range(_SWEEPS_PER_PASS):
-            state = _sweep(state.withColumn("before", probability), probability, len(marginals))
+        for axis in [*range(len(marginals))] * at_once:
+            state = state if axis else state.withColumn("before", F.expr(_PROBABILITY))
+            state = _scale_in_place(state, axis) if small else _scale(passes.store(state), axis)
         state = passes.store(state)
-        if state.where(F.abs(probability - F.col("before")) > tolerance).isEmpty():
+        if state.where(F.expr(f"abs({_PROBABILITY} - before)") > tolerance).isEmpty():
             break
     else:
         warnings.warn("the targets conflict, so they are met only approximately", stacklevel=2)
-    return state.select("cell", "tokens", F.round(probability, 12).alias("probability"))
+    return state.selectExpr("cell", "tokens", f"round({_PROBABILITY}, 12) AS probability")
 
 
 def _with_targets(cells: DataFrame, marginals: Sequence[Marginal], token_share: float) -> DataFrame:
@@ -182,9 +184,17 @@ def _with_targets(cells: DataFrame, marginals: Sequence[Marginal], token_share:
     return result
 
 
-def _sweep(state: DataFrame, probability: Column, axes: int) -> DataFrame:
-    for axis in range(axes):
-        taken = F.sum(probability * F.col("tokens")).over(Window.partitionBy(f"cell.value_{axis}"))
-        scale = F.coalesce(F.try_divide(F.col(f"target_{axis}"), taken), F.lit(0.0))
-        state = state.withColumn("weight", F.least(F.col("weight") * scale, F.lit(_MAX_WEIGHT)))
-    return state
+def _scale(state: DataFrame, axis: int) -> DataFrame:
+    """Scale the weights to one marginal, without gathering the cells of any of its values."""
+    keyed = state.withColumn("value", F.struct(f"cell.value_{axis}"))
+    totals = store(keyed.groupBy("value").agg(F.expr(f"{_TAKEN} AS taken")))
+    return _scaled(look_up(keyed, totals, ["value"]), axis, F.col("taken")).drop("value", "taken")
+
+
+def _scale_in_place(state: DataFrame, axis: int) -> DataFrame:
+    return _scaled(state, axis, F.expr(_TAKEN).over(Window.partitionBy(f"cell.value_{axis}")))
+
+
+def _scaled(state: DataFrame, axis: int, taken: Column) -> DataFrame:
+    scale = F.coalesce(F.try_divide(F.col(f"target_{axis}"), taken), F.lit(0.0))
+    return state.withColumn("weight", F.least(F.col("weight") * scale, F.lit(_MAX_WEIGHT)))
