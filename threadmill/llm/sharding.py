@@ -73,8 +73,10 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     if shards < 1:
         raise ValueError("there must be at least one shard")
     ship_library(docs.sparkSession)
+    # The last key only lets the sort spread a great many repeats of one row over tasks.
+    order = [F.col("doc_id"), F.xxhash64("text"), F.spark_partition_id()]
     with overridden(docs.sparkSession, COMPACT_WRITES):
-        numbered = with_position(docs, [F.col("doc_id"), F.xxhash64("text")], "row_number")
+        numbered = with_position(docs, order, "row_number")
     permutation = FeistelPermutation(numbered.count(), seed)
 
     @F.arrow_udf("long")
