@@ -1,11 +1,13 @@
 """Exact deduplication."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tests.helpers import bag
 from tests.llm.corpus import assert_matches_sql, documents, tangled_rows
 from threadmill.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from threadmill.llm.queries import exact_duplicate_groups
+from threadmill.llm.queries import exact_duplicate_groups, read_documents
 
 VERDICT = ["doc_id", "keep_id", "group_size", "kept"]
 
@@ -33,3 +35,8 @@ def test_ties_nulls_and_repeated_rows(spark):
     )
     kept = drop_exact_duplicates(docs).select("doc_id", "text")
     assert bag(kept) == bag([(3, "a b"), (5, ""), (None, "alone")])
+
+
+def test_dropping_shuffles_the_rows_themselves_once(spark, tangled, like_a_cluster, capsys):
+    drop_exact_duplicates(read_documents(spark, tangled)).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput.*(?:first|text)#", capsys.readouterr().out)) == 1

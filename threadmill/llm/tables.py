@@ -65,8 +65,11 @@ def identity() -> Column:
 
 
 def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``identity`` that ``verdicts`` marks as ``kept``."""
+    """One row of ``docs`` for each ``identity`` that ``verdicts`` marks as ``kept``.
+
+    The key is a string because a join on structs would not reuse the shuffle that drops repeats.
+    """
     key = unused_name(docs, "identity")
-    kept = verdicts.where("kept").select(F.col("identity").alias(key)).distinct()
-    distinct = docs.withColumn(key, identity()).dropDuplicates([key])
+    kept = verdicts.where("kept").select(F.col("identity").cast("string").alias(key)).distinct()
+    distinct = docs.withColumn(key, identity().cast("string")).dropDuplicates([key])
     return distinct.join(kept, key, "left_semi").drop(key)
