@@ -99,9 +99,8 @@ def test_words_with_the_same_ending_share_their_states(lexicon_of):
 
 def test_frequent_words_stay_within_the_limit(spark):
     docs = documents(spark, [(1, "a a b c d"), (2, "a b\nc"), (3, None), (4, "x" * 99 + " ")] * 2)
-    assert frequent_words(docs, 2) == ["a"]
-    assert sorted(frequent_words(docs, 3)) == ["a", "b", "c"]
-    assert frequent_words(docs, 0) == []
+    for limit, words in ((0, ""), (2, "a"), (3, "abc")):
+        assert bag(frequent_words(docs, limit)) == bag(zip(words))
 
 
 def test_null_ids_decode_to_the_empty_text(spark):

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,13 +46,10 @@ class Codec:
         spark = corpus.sparkSession
         ship_library(spark)
         vocabulary = Vocabulary(read_text(spark, tokenizer_file or default_tokenizer_file()))
-        words = frequent_words(corpus, lexicon_words)
-        ids, counts = vocabulary.encode_words(words)
-        ids, bounds = ids.tolist(), offsets(counts).tolist()
-        entries = zip(words, bounds, bounds[1:])
-        compiled = compile_lexicon({word.encode(): (*ids[a:b],) for word, a, b in entries})
-        self._lexicon_file = ship_file(spark, compiled)
         self._vocabulary = spark.sparkContext.broadcast(vocabulary)
+        words = frequent_words(corpus, lexicon_words).repartition(1)
+        compiled = words.mapInArrow(partial(_compile, self._vocabulary), "file binary").collect()
+        self._lexicon_file = ship_file(spark, compiled[0].file if compiled else compile_lexicon({}))
 
     def encode(self, text: Column) -> Column:
         """The ids of a whole text, with no special tokens added. A null text has none."""
@@ -123,17 +121,16 @@ def encode_texts(texts: pa.Array, lexicon: Lexicon, vocabulary: Vocabulary) -> p
     return pa.ListArray.from_arrays(pa.array(offsets(counts)[words.bounds], pa.int32()), ids)
 
 
-def frequent_words(docs: DataFrame, limit: int) -> list[str]:
+def frequent_words(docs: DataFrame, limit: int) -> DataFrame:
     """The words above the lowest count that lets at most ``limit`` pass, and seen at least twice.
 
     The count is read off the number of words per count, so no task sends a top list of its own.
     """
-    partial = docs.select("text").mapInArrow(_count_words, "word string, uses long")
-    counts = store(partial.groupBy("word").agg(F.sum("uses").alias("uses")).where("uses > 1"))
+    chunked = docs.select("text").mapInArrow(_count_words, "word string, uses long")
+    counts = store(chunked.groupBy("word").agg(F.sum("uses").alias("uses")).where("uses > 1"))
     levels = counts.groupBy("uses").count().orderBy(F.desc("uses")).limit(limit + 1).toArrow()
     too_many = levels["uses"].to_numpy()[np.cumsum(levels["count"].to_numpy()) > limit]
-    frequent = counts.where(counts.uses > int(too_many.max(initial=0)))
-    return frequent.select("word").toArrow()["word"].to_pylist()
+    return counts.where(counts.uses > int(too_many.max(initial=0))).select("word")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,3 +138,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words.of(texts)
         counts = pa.record_batch({"word": words.spellings, "uses": np.bincount(words.codes)})
         yield counts.filter(pc.binary_length(words.spellings).to_numpy() <= _MAX_WORD_BYTES)
+
+
+def _compile(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries = {}
+    for batch in batches:
+        words = batch["word"].to_pylist()
+        ids, counts = vocabulary.value.encode_words(words)
+        ids, bounds = ids.tolist(), offsets(counts).tolist()
+        for word, first, end in zip(words, bounds, bounds[1:]):
+            entries[word.encode()] = tuple(ids[first:end])
+    yield pa.record_batch({"file": [compile_lexicon(entries)]})
