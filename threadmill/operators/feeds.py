@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from threadmill.defaults import PAGE_SIZE, or_now
 from threadmill.forum import Forum
-from threadmill.frames import MAX_BROADCAST_IDS, known, sent_if_few
+from threadmill.frames import MAX_BROADCAST_IDS, known
 from threadmill.functions.times import moment, seconds_between
 from threadmill.operators.ranking import top, top_per_group
 from threadmill.operators.votes import COUNTS, tallies_of, tally, with_counts
@@ -137,9 +137,8 @@ def only_posts(forum: Forum, posts: DataFrame) -> Forum:
     return Forum(tables)
 
 
-def only_authors(forum: Forum, written: DataFrame) -> Forum:
-    """The forum with its users cut down to those that ``written`` names in ``user_id``."""
-    authors = sent_if_few(materialize(written.selectExpr("user_id AS id")))
+def only_authors(forum: Forum, authors: DataFrame) -> Forum:
+    """The forum with its users cut down to the ``authors`` with these ids."""
     tables = {name: forum.table(name) for name in TABLES}
     return Forum({**tables, USERS.name: known(forum.users, "id", authors)})
 

@@ -79,4 +79,5 @@ def pages_by_id(
         ids = F.broadcast(forum.posts.select("id").where(F.col("id").isin(numbers)))
     picked = only_posts(forum, ids)
     written = union_all([picked.posts, picked.comments])
-    return thread_pages(only_authors(picked, written), tallies_of(forum, ids), emoji, size)
+    authors = sent_if_few(materialize(written.selectExpr("user_id AS id").distinct()))
+    return thread_pages(only_authors(picked, authors), tallies_of(forum, ids), emoji, size)

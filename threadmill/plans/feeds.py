@@ -104,13 +104,13 @@ def community_feed_by_name(spark: SparkSession, source: str, size: int = PAGE_SI
     spellings = community_page_views(forum.table("request_log")).select("requested_name").distinct()
     named = with_holder(spellings, "requested_name", forum.communities, "name")
     requested = materialize(named.selectExpr("requested_name", "holder.id AS community_id"))
-    posts = visible_posts(forum).select("post_id", "community_id", "created_at")
+    posts = visible_posts(forum).select("post_id", "community_id", "created_at", "user_id")
     listed = known(posts, "community_id", requested.selectExpr("community_id AS id"))
-    newest = materialize(top_per_group(listed, ["community_id"], sort_order("new"), size))
-    ids = sent_if_few(newest.selectExpr("post_id AS id"))
-    picked = only_posts(forum, ids)
-    counted = with_counts(newest, tallies_of(forum, ids))
-    views = post_views(only_authors(picked, picked.posts), counted)
+    newest = top_per_group(listed, ["community_id"], sort_order("new"), size)
+    picks = sent_if_few(materialize(newest))
+    ids, authors = (picks.selectExpr(f"{column} AS id") for column in ("post_id", "user_id"))
+    picked = only_authors(only_posts(forum, ids), authors)
+    views = with_counts(post_views(picked, picks.drop("user_id")), tallies_of(forum, ids))
     return requested.join(views, "community_id").selectExpr(
         "requested_name",
         "rank",
