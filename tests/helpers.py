@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial, update_wrapper
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from threadmill.pinned import LOG_END
 from threadmill.schema import SCHEMAS, TABLES
 from threadmill.sql import statements
 
@@ -60,6 +62,11 @@ def bag(rows) -> Counter:
     return Counter(map(_comparable, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def at_log_end(query):
+    """The query with the time that its SQL statement assumes."""
+    return update_wrapper(partial(query, as_of=LOG_END), query)
+
+
 def assert_matches_sql(result: DataFrame, export, query_name: str) -> None:
     assert bag(result) == bag(run_sql(export, statements()[query_name]))
 

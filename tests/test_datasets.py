@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, bag, frame, write_export
+from tests.helpers import assert_matches_sql, at_log_end, bag, frame, write_export
 from threadmill.jobs.datasets import compact_tables, create_dataset, jdbc_tables, load_snapshot
 from threadmill.jobs.deletions import delete_cascade, delete_users
 from threadmill.jobs.requests import login_requests
@@ -152,6 +152,12 @@ def test_a_stopped_run_leaves_the_previous_version(spark, forum):
 def test_an_export_at_the_target_is_continued_and_not_hidden(spark, awkward, tmp_path):
     export = write_export(tmp_path, sessions=[{"id": 1, "token": "never logged out"}])
     assert bag(delete_sessions(spark, awkward, export)) == bag([(1, None, "never logged out")])
+    assert Dataset.open(spark, export).unused_folders() == []
+
+
+def test_a_table_without_any_range_can_be_compacted(spark, tmp_path, target):
+    upsert_votes(spark, write_export(tmp_path / "export"), target)
+    assert ("votes", 0, 0) in bag(compact_tables(spark, target, target))
 
 
 def test_the_second_of_two_writers_fails(spark, forum):
@@ -202,7 +208,7 @@ def test_stored_tallies_are_used_only_while_they_are_current(spark, awkward, tar
 
 @pytest.mark.parametrize(
     "run",
-    [insert_posts, login_requests, upsert_votes, delete_cascade, delete_users],
+    [at_log_end(insert_posts), login_requests, upsert_votes, delete_cascade, delete_users],
     ids=lambda run: run.__name__,
 )
 def test_a_rerun_changes_nothing(spark, awkward, target, run):

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import os
 import time
-from functools import partial, update_wrapper
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import assert_matches_sql, assert_same_tables, bag, write_table
+from tests.helpers import assert_matches_sql, assert_same_tables, at_log_end, bag, write_table
 from tests.one_by_one import in_order, serve_requests
 from threadmill.jobs.publishing import (
     FRONT_PAGES,
@@ -57,10 +56,6 @@ def inbox(tmp_path):
     return Inbox(tmp_path / "inbox")
 
 
-def at_log_end(stream):
-    return update_wrapper(partial(stream, as_of=LOG_END), stream)
-
-
 def assert_no_password_under(target: str) -> None:
     for file in filter(Path.is_file, Path(target).rglob("*")):
         stored = pq.read_table(file).to_pylist() if file.suffix == ".parquet" else file.read_bytes()

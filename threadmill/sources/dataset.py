@@ -173,7 +173,7 @@ class Dataset(Forum):
         unused = []
         for name in self.own_tables:
             used = {folder for part in self._tables[name].parts for folder in part.folders}
-            around_used = {name, *(folder.rpartition("/")[0] for folder in used)}
+            around_used = {name, *(folder.rpartition("/")[0] for folder in used if "/" in folder)}
             found = {folder for parent in around_used for folder in self._folders_in(parent)}
             unused += sorted(found - used - around_used)
         return [f"{self.location}/{folder}" for folder in unused]
