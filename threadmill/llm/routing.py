@@ -13,12 +13,15 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from threadmill.llm.arrays import run_starts
+from threadmill.session import shuffle_partitions
 
-PARCELS = "node long, keys binary, fields binary, entries int"
+PARCELS = "node int, keys binary, fields binary, entries int"
 
+# An index is about twice as large as the text that a session's partitions are sized for.
+_TASKS_PER_PARTITION = 2
 _NO_KEYS = np.empty(0, np.uint64)
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -62,7 +65,7 @@ class Routes:
         packed = (compressor.compress(_byte_planes(fields[:, part])) for part in parts)
         return pa.record_batch(
             {
-                "node": nodes[bounds[:-1]],
+                "node": nodes[bounds[:-1]].astype(np.int32),
                 "keys": pa.array((keys[part].tobytes() for part in parts), pa.binary()),
                 "fields": pa.array(packed, pa.binary()),
                 "entries": np.diff(bounds).astype(np.int32),
@@ -79,7 +82,16 @@ class Routes:
         def repack(arrived: pa.Table) -> pa.Table:
             return pa.table(self.pack(arrived["node"][0].as_py(), *unpack(arrived), digit))
 
-        return parcels.groupBy("node").applyInArrow(repack, PARCELS)
+        return in_turn(parcels, "node").applyInArrow(repack, PARCELS)
+
+
+def in_turn(rows: DataFrame, number: str, *keys: str) -> GroupedData:
+    """Group ``rows``, dealing the groups out to the tasks in turn by their consecutive ``number``.
+
+    A task has room for only a few such groups, and a hash would give some tasks thrice their share.
+    """
+    tasks = _TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return rows.repartitionById(tasks, number).groupBy(number, *keys)
 
 
 def _byte_planes(fields: np.ndarray) -> bytes:

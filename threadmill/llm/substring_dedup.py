@@ -22,13 +22,12 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.arrays import Words, cuts, offsets, ranges, run_starts
 from threadmill.llm.relative_lz import WindowIndex
-from threadmill.llm.routing import PARCELS, Routes, unpack
+from threadmill.llm.routing import PARCELS, Routes, in_turn, unpack
 from threadmill.llm.shipping import ship_library
 from threadmill.llm.tables import look_up, store
 from threadmill.llm.text import text_or_empty
@@ -36,7 +35,7 @@ from threadmill.llm.text import text_or_empty
 # A block's entries are split so many ways at most that a parcel covers this many bytes of text.
 _BYTES_PER_PARCEL = 2048
 
-_STRETCHES = "reader long, block long, doc_id long, first long, length long"
+_STRETCHES = "reader int, block int, doc_id long, first long, length long"
 _SPAN = pa.struct({"first_word": pa.int64(), "length": pa.int64(), "source_id": pa.int64()})
 _RESULT = (
     "doc_id long, n_words long, n_removed long, kept_text string, "
@@ -63,29 +62,37 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("a window needs at least one word")
     ship_library(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    columns = "doc_id long, text string, size int, block long"
-    blocks = store(rows.mapInArrow(partial(_cut_blocks, block_bytes), columns))
-    shards = (blocks.agg(F.sum("size")).first()[0] or 0) // block_bytes + 1
-    routes = Routes.among(shards, max_base=max(block_bytes // _BYTES_PER_PARCEL, 16))
-    blocks = blocks.drop("size")
+    blocks, total_bytes = _store_in_blocks(docs, block_bytes)
+    max_base = max(block_bytes // _BYTES_PER_PARCEL, 16)
+    routes = Routes.among(total_bytes // block_bytes + 1, max_base)
 
     sources = blocks.where(F.isnotnull("doc_id"))
     entries = routes.forward(sources.mapInArrow(partial(_index_entries, window, routes), PARCELS))
-    answers = entries.groupBy("node").applyInArrow(lambda mail: _answer(mail, routes), PARCELS)
-    told = routes.forward(answers).groupBy("node")
+    answers = in_turn(entries, "node").applyInArrow(lambda mail: _answer(mail, routes), PARCELS)
+    told = in_turn(routes.forward(answers), "node")
     stretches = told.applyInArrow(lambda mail: _merge_places(mail, window), _STRETCHES)
     excerpts = store(_excerpts(sources, store(stretches), words_per_task=block_bytes))
-    with_reference = blocks.groupBy("block").cogroup(excerpts.groupBy("reader"))
+    with_reference = in_turn(blocks, "block").cogroup(in_turn(excerpts, "reader"))
     return with_reference.applyInArrow(lambda own, other: _parse(own, other, window), _RESULT)
 
 
+def _store_in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The documents with the number of their ``block``, and the bytes of all their texts."""
+    rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    columns = "doc_id long, text string, size int, number long"
+    cut = rows.mapInArrow(partial(_cut_blocks, block_bytes), columns)
+    stored = store(cut.withColumn("split", F.spark_partition_id()))
+    total_bytes, per_split = stored.agg(F.sum("size"), F.max("number") + 1).first()
+    block = (F.col("split") * (per_split or 1) + F.col("number")).cast("int")
+    return stored.select("doc_id", "text", block.alias("block")), total_bytes or 0
+
+
 def _cut_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    numbers = count(TaskContext.get().partitionId() << 32)
+    numbers = count()
     for batch in batches:
         batch = batch.append_column("size", pc.binary_length(batch["text"]).cast(pa.int32()))
         for cut in cuts(batch["size"], block_bytes):
-            yield batch[cut].append_column("block", pa.repeat(next(numbers), len(batch[cut])))
+            yield batch[cut].append_column("number", pa.repeat(next(numbers), len(batch[cut])))
 
 
 def _index_entries(
@@ -131,8 +138,8 @@ def _merge_places(parcels: pa.Table, window: int) -> pa.Table:
     firsts = run_starts(reader, block, doc_id, np.cumsum(np.diff(start, prepend=0) > window))
     return pa.table(
         {
-            "reader": reader[firsts],
-            "block": block[firsts],
+            "reader": reader[firsts].astype(np.int32),
+            "block": block[firsts].astype(np.int32),
             "doc_id": doc_id[firsts],
             "first": start[firsts],
             "length": np.maximum.reduceat(start, firsts) - start[firsts] + window,
@@ -147,12 +154,12 @@ def _excerpts(blocks: DataFrame, stretches: DataFrame, words_per_task: int) -> D
     supply, demand = (
         look_up(rows, popular, ["block"], "left").fillna(1, "copies").withColumn("copy", copy)
         for rows, copy in (
-            (blocks, F.expr("explode(sequence(0L, copies - 1))")),
-            (stretches, F.expr("pmod(xxhash64(reader), copies)")),
+            (blocks, F.expr("explode(sequence(block, block + int(copies) - 1))")),
+            (stretches, F.expr("block + int(pmod(xxhash64(reader), copies))")),
         )
     )
-    both = supply.groupBy("block", "copy").cogroup(demand.groupBy("block", "copy"))
-    return both.applyInArrow(_cut_excerpts, "reader long, doc_id long, text string")
+    both = in_turn(supply, "copy", "block").cogroup(in_turn(demand, "copy", "block"))
+    return both.applyInArrow(_cut_excerpts, "reader int, doc_id long, text string")
 
 
 def _cut_excerpts(block: pa.Table, stretches: pa.Table) -> pa.Table:
