@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.helpers import bag
+from tests.helpers import bag, spy_on
 from tests.llm.corpus import assert_matches_sql, documents, prose, tangled_rows, words_of
-from threadmill.llm import relative_lz
+from threadmill.llm import relative_lz, substring_dedup
 from threadmill.llm.queries import repeated_passages
 from threadmill.llm.routing import Routes, unpack
 from threadmill.llm.shipping import ship_library
@@ -78,6 +78,19 @@ def test_a_very_long_text_that_many_quote(spark):
     assert bag(result.drop("spans")) == bag(brute_force(rows, 13))
 
 
+def test_a_passage_in_every_block_does_not_gather_at_one_node(spark, monkeypatch):
+    rows = [(n, prose(random.Random(0), 13)) for n in range(250)]
+
+    def busiest(parcels):
+        loads = parcels.where("length(keys) > 0").groupBy("node").sum("entries").collect()
+        return max((load for _, load in loads), default=0)
+
+    passed_on = spy_on(monkeypatch, substring_dedup, "_answer_and_relay", busiest)
+    result = remove_repeated_passages(documents(spark, rows), block_bytes=len(rows[0][1]))
+    assert bag(result.drop("spans")) == bag(brute_force(rows, 13))
+    assert passed_on == [16, 0]
+
+
 def test_equal_hashes_alone_make_no_factor(monkeypatch):
     texts = pa.array(babble(random.Random(5), 12))
 

@@ -9,8 +9,9 @@ the others can give it a long factor:
 3. The places merge into stretches, and the blocks that hold them send their words as excerpts.
 4. A block factors its documents against its excerpts and itself, comparing the words themselves.
 
-A passage counts once per block however often it is repeated, and blocks in great demand are
-copied, so no step has a hot key.
+Any earlier place will do. So the nodes that relay a large index answer what they can and pass on
+only the earliest of equal hashes, and no node sees a passage more often than it has senders. Blocks
+in great demand are copied.
 """
 
 from __future__ import annotations
@@ -67,9 +68,10 @@ def remove_repeated_passages(
     routes = Routes.among(total_bytes // block_bytes + 1, max_base)
 
     sources = blocks.where(F.isnotnull("doc_id"))
-    entries = routes.forward(sources.mapInArrow(partial(_index_entries, window, routes), PARCELS))
-    answers = in_turn(entries, "node").applyInArrow(lambda mail: _answer(mail, routes), PARCELS)
-    told = in_turn(routes.forward(answers), "node")
+    parcels = sources.mapInArrow(partial(_index_entries, window, routes), PARCELS)
+    for digit in range(routes.digits):
+        parcels = _answer_and_relay(parcels, routes, digit + 1)
+    told = in_turn(routes.forward(parcels), "node")
     stretches = told.applyInArrow(lambda mail: _merge_places(mail, window), _STRETCHES)
     excerpts = store(_excerpts(sources, store(stretches), words_per_task=block_bytes))
     with_reference = in_turn(blocks, "block").cogroup(in_turn(excerpts, "reader"))
@@ -114,21 +116,38 @@ def _index_entries(
             yield routes.pack(routes.node_of(numbers[[first]]).item(), fields, index.keys[order])
 
 
-def _answer(parcels: pa.Table, routes: Routes) -> pa.Table:
-    """Parcels that tell each block where its windows first occur, if that is in another block.
+def _answer_and_relay(parcels: DataFrame, routes: Routes, next_digit: int) -> DataFrame:
+    """Have each node answer the entries that it can, and send the others one digit further.
 
-    A place is a column of a block, a document and a word.
+    Answers have no keys. They ride along unopened until all entries have reached their shards.
     """
-    fields, keys = unpack(parcels)
-    places, order = fields[1:], np.argsort(keys)
+
+    def sort_out(mail: pa.Table) -> pa.Table:
+        here, has_keys = mail["node"][0].as_py(), pc.binary_length(mail["keys"]).to_numpy() > 0
+        if not has_keys.any():
+            return mail
+        fields, keys = unpack(mail.filter(has_keys))
+        later, earliest = _repeats(keys, block=fields[1], doc_id=fields[2])
+        readers = fields[1, later]
+        answers = np.vstack([routes.node_of(readers), readers, fields[1:, earliest]])
+        sent = [routes.pack(here, answers[:, np.lexsort(answers[:0:-1])])]
+        if next_digit < routes.digits:
+            open_entries = np.delete(fields, later, axis=1), np.delete(keys, later)
+            sent.append(routes.pack(here, *open_entries, next_digit))
+        return pa.Table.from_batches([*sent, *mail.filter(~has_keys).to_batches()])
+
+    return in_turn(parcels, "node").applyInArrow(sort_out, PARCELS)
+
+
+def _repeats(keys: np.ndarray, block: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
+    """The entries whose key has a smaller id in another block, above those earliest entries."""
+    order = np.argsort(keys)
     sizes = np.diff(np.append(run_starts(keys[order]), len(keys)))
-    shared = order[np.repeat(sizes > 1, sizes)]
-    shared = shared[np.lexsort((places[1, shared], keys[shared]))]
-    sizes = sizes[sizes > 1]
-    own, earliest = places[:, shared], places[:, np.repeat(shared[offsets(sizes)[:-1]], sizes)]
-    told = np.flatnonzero((own[0] != earliest[0]) & (own[1] != earliest[1]))
-    answers = np.vstack([routes.node_of(own[0, told]), own[0, told], earliest[:, told]])
-    return pa.table(routes.pack(fields[0, 0], answers[:, np.lexsort(answers[:0:-1])]))
+    shared, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+    shared = shared[np.lexsort((doc_id[shared], keys[shared]))]
+    earliest = np.repeat(shared[offsets(sizes)[:-1]], sizes)
+    elsewhere = (block[shared] != block[earliest]) & (doc_id[shared] != doc_id[earliest])
+    return np.stack([shared, earliest])[:, elsewhere]
 
 
 def _merge_places(parcels: pa.Table, window: int) -> pa.Table:
