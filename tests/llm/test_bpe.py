@@ -1,5 +1,6 @@
 """The lexicon, the merges and the codec, against the tokenizers library."""
 
+import json
 import os
 from hashlib import sha256
 from pathlib import Path
@@ -15,16 +16,28 @@ from tests.helpers import bag, frame
 from tests.llm.corpus import documents
 from threadmill.llm.bpe import Codec, encode_texts, frequent_words
 from threadmill.llm.lexicon import Lexicon, compile_lexicon
-from threadmill.llm.queries import token_digests, token_length_histogram
-from threadmill.llm.vocabulary import Vocabulary
+from threadmill.llm.queries import read_documents, token_digests, token_length_histogram
+from threadmill.llm.vocabulary import load_vocabulary
 
 FRAGMENTS = ["the", "ing", "aa", "!!", "'S", "'ll", " ", "\n", "\xa0", "Σ", "İ", "\u0301", "42"]
 FRAGMENTS += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"]
+FRAGMENTS += ["  ", "\r\n", "\t", "\x1c", "\x85", "\u2003", "\u3000", "à", "é"]
+
+WORD_ENDS, LOSSLESS = "word_bpe_49k.json", "byte_bpe_50k.json"
+
+
+def tokenizer_path(name):
+    return Path(os.environ["TOKENIZER_DIR"], name)
+
+
+@pytest.fixture(scope="module", params=[WORD_ENDS, LOSSLESS])
+def tokenizer_file(request):
+    return str(tokenizer_path(request.param))
 
 
 @pytest.fixture(scope="module")
-def definition():
-    return Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+def definition(tokenizer_file):
+    return Path(tokenizer_file).read_text(encoding="utf-8")
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +47,7 @@ def library(definition):
 
 @pytest.fixture(scope="module")
 def vocabulary(definition):
-    return Vocabulary(definition)
+    return load_vocabulary(definition)
 
 
 @pytest.fixture(scope="module")
@@ -51,18 +64,18 @@ def encode(library, text):
     return library.encode(text or "", add_special_tokens=False).ids
 
 
-def test_digests_equal_the_librarys(spark, corpus, texts, library):
+def test_digests_equal_the_librarys(spark, corpus, texts, library, tokenizer_file):
     expected = []
     for doc_id, text in texts.items():
         ids = encode(library, text)
         spelled = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
         expected.append((doc_id, len(ids), *(sha256(s.encode()).hexdigest() for s in spelled)))
-    assert bag(token_digests(spark, str(corpus))) == bag(expected)
+    assert bag(token_digests(spark, str(corpus), tokenizer_file)) == bag(expected)
 
 
-def test_the_histogram_counts_the_librarys_lengths(spark, corpus, texts, library):
+def test_the_histogram_counts_the_librarys_lengths(spark, corpus, texts, library, tokenizer_file):
     lengths = bag((len(encode(library, text)),) for text in texts.values())
-    histogram = token_length_histogram(spark, str(corpus)).collect()
+    histogram = token_length_histogram(spark, str(corpus), tokenizer_file).collect()
     assert {(row.n_tokens,): row.documents for row in histogram} == lengths
 
 
@@ -70,7 +83,8 @@ def test_the_histogram_counts_the_librarys_lengths(spark, corpus, texts, library
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)))
 @example(["a" * 47, "a" * 48, "a" * 49, "thing" * 20_000, "!?" * 999 + " é" * 9, "😀" * 500])
 def test_any_text_encodes_as_in_the_library(library, vocabulary, lexicon_of, texts):
-    lexicon = lexicon_of({word: encode(library, word) for word in ("the", "theing", "aa", "Σ")})
+    frequent = ("the", " the", "theing", "aa", "Σ")
+    lexicon = lexicon_of({word: encode(library, word) for word in frequent})
     ids = encode_texts(pa.array(texts, pa.string()), lexicon, vocabulary)
     assert ids.to_pylist() == [encode(library, text) for text in texts]
     decoded = library.decode_batch(ids.to_pylist(), skip_special_tokens=False)
@@ -108,6 +122,31 @@ def test_null_ids_decode_to_the_empty_text(spark):
     assert bag(ids.select(codec.decode(F.col("ids")))) == bag([("",), ('! "',)])
 
 
-def test_a_tokenizer_that_keeps_white_space_is_refused():
-    with pytest.raises(ValueError, match="word ends"):
-        Vocabulary(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text("utf-8"))
+def test_a_lossless_vocabulary_gives_every_text_back(spark, corpus, texts):
+    docs = read_documents(spark, str(corpus))
+    codec = Codec(docs, str(tokenizer_path(LOSSLESS)))
+    restored = docs.select("doc_id", codec.decode(codec.encode(F.col("text"))))
+    assert dict(restored.collect()) == {doc_id: text or "" for doc_id, text in texts.items()}
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 300), max_size=8)))
+def test_ids_that_break_characters_decode_as_in_the_library(library, vocabulary, ids):
+    decoded = vocabulary.decode(pa.array(ids, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == library.decode_batch(ids, skip_special_tokens=False)
+
+
+@pytest.mark.parametrize(
+    "name, section, change",
+    [
+        (WORD_ENDS, "model", {"dropout": 0.1}),
+        (LOSSLESS, "model", {"ignore_merges": True}),
+        (LOSSLESS, "pre_tokenizer", {"add_prefix_space": True}),
+        (LOSSLESS, "pre_tokenizer", {"use_regex": False}),
+    ],
+)
+def test_a_tokenizer_that_cannot_be_followed_exactly_is_refused(name, section, change):
+    altered = json.loads(tokenizer_path(name).read_text("utf-8"))
+    altered[section].update(change)
+    with pytest.raises(ValueError, match="byte-level BPE"):
+        load_vocabulary(json.dumps(altered))

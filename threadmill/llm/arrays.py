@@ -9,6 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Every white-space character, as the number that its one to three UTF-8 bytes spell.
+_BLANKS = [
+    int.from_bytes(blank.encode(), "big") for blank in filter(str.isspace, map(chr, range(0x3001)))
+]
+
 
 def cuts(sizes: pa.Array, max_size: int, max_rows: int = 10_000) -> Iterator[slice]:
     """Consecutive stretches of rows of these ``sizes`` within both limits, or of a single row."""
@@ -62,10 +67,10 @@ def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return points, np.fromiter(map(len, texts), np.int64, len(texts))
 
 
-def joined(items: pa.Array, bounds: np.ndarray) -> pa.Array:
-    """The strings between every two consecutive ``bounds``, joined by single spaces."""
+def joined(items: pa.Array, bounds: np.ndarray, separator: str | bytes = " ") -> pa.Array:
+    """The items between every two consecutive ``bounds``, joined by ``separator``."""
     lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), items)
-    return pc.binary_join(lists, pa.scalar(" ", items.type))
+    return pc.binary_join(lists, pa.scalar(separator, items.type))
 
 
 @dataclass(frozen=True)
@@ -86,6 +91,22 @@ class Words:
         bounds = ends - np.searchsorted(np.flatnonzero(~is_word), ends)
         return cls(coded.dictionary, coded.indices.to_numpy(), bounds)
 
+    @classmethod
+    def with_spaces(cls, texts: pa.Array) -> Words:
+        """Words that add up to the texts, cut where a run of white space begins in ASCII."""
+        encoded = texts.fill_null("").cast(pa.binary()).to_pylist()
+        content, text_bounds = b"".join(encoded), offsets([*map(len, encoded)])
+        data = np.frombuffer(content, np.uint8)
+        blanks = np.flatnonzero((data == 0x20) | (data >= 0x09) & (data <= 0x0D))
+        before = np.ndarray(len(data), ">u4", bytes(4) + content, strides=1)[blanks]
+        in_run = np.isin([before & 0xFF, before & 0xFFFF, before & 0xFFFFFF], _BLANKS).any(axis=0)
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[blanks[~in_run]] = is_bound[text_bounds] = True
+        bounds = np.flatnonzero(is_bound).astype(np.int32)
+        buffers = map(pa.py_buffer, (bounds, content))
+        coded = pa.StringArray.from_buffers(len(bounds) - 1, *buffers).dictionary_encode()
+        return cls(coded.dictionary, coded.indices.to_numpy(), bounds.searchsorted(text_bounds))
+
     def spell(self, positions: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """Texts of the words at ``positions``, which ``bounds`` divides among them."""
         return joined(self.spellings.take(self.codes[positions]), bounds)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -19,7 +19,7 @@ from threadmill.llm.lexicon import Lexicon, compile_lexicon
 from threadmill.llm.shipping import ship_file, ship_library
 from threadmill.llm.tables import store
 from threadmill.llm.text import sha256
-from threadmill.llm.vocabulary import Vocabulary
+from threadmill.llm.vocabulary import Vocabulary, load_vocabulary
 from threadmill.sources.files import read_text
 
 _CHUNK_BYTES = 2 << 20
@@ -38,6 +38,8 @@ class Codec:
     Spark counts the words of ``corpus``, and up to ``lexicon_words`` of the commonest are compiled
     with their ids into a ``Lexicon``. Every other word is merged when it is met, so the corpus
     decides only the speed. Neither direction shuffles, and equal rows give equal results.
+
+    The file may hold a lossless byte-level BPE, or a lower-case one that marks word ends.
     """
 
     def __init__(
@@ -45,9 +47,9 @@ class Codec:
     ) -> None:
         spark = corpus.sparkSession
         ship_library(spark)
-        vocabulary = Vocabulary(read_text(spark, tokenizer_file or default_tokenizer_file()))
+        vocabulary = load_vocabulary(read_text(spark, tokenizer_file or default_tokenizer_file()))
         self._vocabulary = spark.sparkContext.broadcast(vocabulary)
-        words = frequent_words(corpus, lexicon_words).repartition(1)
+        words = frequent_words(corpus, lexicon_words, vocabulary.words).repartition(1)
         compiled = words.mapInArrow(partial(_compile, self._vocabulary), "file binary").collect()
         self._lexicon_file = ship_file(spark, compiled[0].file if compiled else compile_lexicon({}))
 
@@ -94,7 +96,7 @@ def encode_documents(docs: DataFrame, codec: Codec) -> DataFrame:
     """Add each text's ``token_ids``, ``n_tokens`` and the ``decoded_text`` of those ids.
 
     ``ids_sha256``, of the ids in decimal with spaces between, and ``decoded_sha256`` let a reader
-    verify both. A null or blank text has no tokens and decodes to the empty text.
+    verify both. A null or empty text has no tokens and decodes to the empty text.
     """
     both, ids = codec.round_trip(F.col("text")), F.col("token_ids")
     encoded = docs.withColumns({"token_ids": both["ids"], "decoded_text": both["decoded"]})
@@ -109,7 +111,7 @@ def encode_documents(docs: DataFrame, codec: Codec) -> DataFrame:
 
 def encode_texts(texts: pa.Array, lexicon: Lexicon, vocabulary: Vocabulary) -> pa.ListArray:
     """Each text's ids. A distinct word is looked up once, and merged if the lexicon lacks it."""
-    words = Words.of(texts)
+    words = vocabulary.words(texts)
     known, known_ids, known_counts = lexicon.look_up(words.spellings)
     unseen = words.spellings.filter(~known).to_numpy(zero_copy_only=False).tolist()
     merged_ids, merged_counts = vocabulary.encode_words(unseen)
@@ -121,21 +123,25 @@ def encode_texts(texts: pa.Array, lexicon: Lexicon, vocabulary: Vocabulary) -> p
     return pa.ListArray.from_arrays(pa.array(offsets(counts)[words.bounds], pa.int32()), ids)
 
 
-def frequent_words(docs: DataFrame, limit: int) -> DataFrame:
+def frequent_words(
+    docs: DataFrame, limit: int, split: Callable[[pa.Array], Words] = Words.of
+) -> DataFrame:
     """The words above the lowest count that lets at most ``limit`` pass, and seen at least twice.
 
     The count is read off the number of words per count, so no task sends a top list of its own.
     """
-    chunked = docs.select("text").mapInArrow(_count_words, "word string, uses long")
+    chunked = docs.select("text").mapInArrow(partial(_count_words, split), "word string, uses long")
     counts = store(chunked.groupBy("word").agg(F.sum("uses").alias("uses")).where("uses > 1"))
     levels = counts.groupBy("uses").count().orderBy(F.desc("uses")).limit(limit + 1).toArrow()
     too_many = levels["uses"].to_numpy()[np.cumsum(levels["count"].to_numpy()) > limit]
     return counts.where(counts.uses > int(too_many.max(initial=0))).select("word")
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(
+    split: Callable[[pa.Array], Words], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for texts in chunks((batch["text"] for batch in batches), 2 * _CHUNK_BYTES):
-        words = Words.of(texts)
+        words = split(texts)
         counts = pa.record_batch({"word": words.spellings, "uses": np.bincount(words.codes)})
         yield counts.filter(pc.binary_length(words.spellings).to_numpy() <= _MAX_WORD_BYTES)
 

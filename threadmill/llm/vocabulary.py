@@ -1,9 +1,10 @@
-"""A published BPE vocabulary, and the exact merging of many words at once."""
+"""Published byte-level BPE vocabularies: how they split texts, number them and spell them again."""
 
 from __future__ import annotations
 
-import heapq
 import json
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,46 +12,59 @@ import regex
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from threadmill.llm.arrays import find, joined, offsets
-
-# Longer pieces are merged one by one with a heap, since a matrix pass per merge is quadratic.
-_WIDEST_MATRIX = 48
+from threadmill.llm.arrays import Words, joined, offsets
+from threadmill.llm.merges import Merges
 
 # Printable Latin-1, which every version of Unicode normalises, lower-cases and classifies alike.
 _PLAIN_CHARACTERS = "".join(map(chr, [*range(0x21, 0x7F), *range(0xC0, 0x100)]))
 _WORD_END = "\n"
+# The pieces that the ``ByteLevel`` pre-tokenizer cuts a text into.
+_SPACED_PIECE = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 
 
-class Vocabulary:
-    """The merges, tokens and text preparation of a ``tokenizers`` file.
+def load_vocabulary(definition: str) -> Vocabulary:
+    """The vocabulary that the content of a ``tokenizers`` file describes."""
+    tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
+    for kind in (WordEndVocabulary, LosslessVocabulary):
+        if _is_plain_bpe(settings) and kind.fits(tokenizer, settings):
+            return kind(tokenizer, settings)
+    raise ValueError("the tokenizer must be a byte-level BPE, either lossless or with word ends")
 
-    The file must describe a lower-case, byte-level BPE that marks word ends and drops white space.
-    A text's ids are then those of its words, one after the other.
-    """
 
-    def __init__(self, definition: str) -> None:
-        tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
-        _check_supported(tokenizer, settings)
-        model, added = settings["model"], tokenizer.get_added_tokens_decoder()
-        self._tokens = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())))
+class Vocabulary(ABC):
+    """A vocabulary under which a text's ids are those of its ``words``, one after the other."""
+
+    def __init__(self, tokenizer: Tokenizer, model: dict, plain_characters: str) -> None:
+        added = tokenizer.get_added_tokens_decoder()
         self._special = {token.content: number for number, token in added.items()}
         special = "|".join(map(regex.escape, sorted(self._special, key=len, reverse=True)))
         self._special_pattern = regex.compile(f"({special or '(?!)'})")
-        self._unusual = regex.compile(f"[^{regex.escape(_PLAIN_CHARACTERS)}]|{special or '(?!)'}")
-        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer[0]
-        piece = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self._piece_or_end = regex.compile(f"{piece}|{_WORD_END}")
+        self._unusual = regex.compile(f"[^{regex.escape(plain_characters)}]|{special or '(?!)'}")
 
-        ids, symbols = model["vocab"], _byte_symbols()
+        ids, symbols, end = model["vocab"], _byte_symbols(), model.get("end_of_word_suffix") or ""
         self._inner = np.array([ids[symbol] for symbol in symbols], np.int32)
-        self._last = np.array([ids[symbol + model["end_of_word_suffix"]] for symbol in symbols])
+        self._last = np.array([ids[symbol + end] for symbol in symbols], np.int32)
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        self._merges = Merges(pairs, ids)
+
+    @staticmethod
+    @abstractmethod
+    def words(texts: pa.Array) -> Words:
+        """The texts cut at places that no token spans."""
 
-        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        ranks = {ids[left] << 32 | ids[right]: rank for rank, (left, right) in enumerate(merges)}
-        self._never = len(merges)
-        self._pairs = np.array(sorted(ranks), np.int64)
-        self._ranks = np.array([*map(ranks.get, sorted(ranks)), self._never], np.int32)
-        self._merged = np.array([ids[left + right] for left, right in merges], np.int32)
+    @abstractmethod
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids, special tokens included. A null list has the empty text."""
+
+    @abstractmethod
+    def _plain_pieces(self, words: list[str]) -> Iterator[Iterable[str]]:
+        """The pieces of each of these words, which have only plain characters."""
+
+    @abstractmethod
+    def _pieces(self, text: str) -> Iterable[str]:
+        """The pieces of any text that holds no special token."""
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``words`` end to end, and how many each word has."""
@@ -62,104 +76,109 @@ class Vocabulary:
         symbols[bounds[1:] - 1] = self._last[data[bounds[1:] - 1]]
         symbols[bounds[specials]] = [self._special[pieces[piece]] for piece in specials]
         sizes[specials] = 1
-
-        merged = self._merge_short(symbols, bounds[:-1], sizes)
-        for piece in np.flatnonzero(sizes > _WIDEST_MATRIX):
-            whole = slice(bounds[piece], bounds[piece + 1])
-            merged[whole] = self._merge_long(symbols[whole].tolist())
+        merged = self._merges.apply(symbols, bounds[:-1], sizes)
         return merged[merged >= 0], np.diff(offsets(merged >= 0)[bounds[word_ends]])
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The tokens of each list of ids, special ones included, joined by single spaces."""
-        sizes = ids.value_lengths().fill_null(0).to_numpy()
-        return joined(self._tokens.take(ids.flatten()), offsets(sizes))
-
     def _split(self, words: list[str]) -> tuple[list[str], list[int], list[int]]:
         """The pieces of all words, where each word's pieces end, and which are special tokens.
 
-        Plain words are lower-cased and split all at once. Any other goes through the tokenizer's
-        own text preparation, which is slower but has the Unicode tables that count.
+        Plain words are split by a pattern. Any other goes through the tokenizer's own text
+        preparation, which is slower but has the Unicode tables that count.
         """
         unusual = [*map(self._unusual.search, words)]
-        plain = "".join(word + _WORD_END for word, odd in zip(words, unusual) if not odd)
-        next_plain = iter(self._piece_or_end.findall(plain.lower())).__next__
+        plain = self._plain_pieces([word for word, odd in zip(words, unusual) if not odd])
         pieces, word_ends, specials = [], [0], []
         for word, odd in zip(words, unusual):
             if not odd:
-                pieces += iter(next_plain, _WORD_END)
+                pieces += next(plain)
             for part in self._special_pattern.split(word) if odd else ():
                 if part in self._special:
                     specials.append(len(pieces))
                     pieces.append(part)
                 else:
-                    found = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part))
-                    pieces += (piece for piece, _ in found)
+                    pieces += self._pieces(part)
             word_ends.append(len(pieces))
         return pieces, word_ends, specials
 
-    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self._ranks[find(self._pairs, np.left_shift(left, 32, dtype=np.int64) | right)]
 
-    def _merge_short(
-        self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray
-    ) -> np.ndarray:
-        """Put each short piece's ids at its start, and -1 everywhere else.
+class WordEndVocabulary(Vocabulary):
+    """Lower-cases, drops white space and marks word ends. Ids decode to tokens between spaces."""
 
-        Pieces of one width are the rows of a matrix. Every row merges its leftmost pair of lowest
-        rank and joins the matrix that is one narrower, until it has no pair left to merge.
-        """
-        result = np.full(len(symbols), -1, np.int32)
-        widest = int(sizes[sizes <= _WIDEST_MATRIX].max(initial=0))
-        places = np.empty(0, np.int64)
-        rows, ranks = np.empty((2, 0, widest), np.int32)
-        for width in range(widest, 0, -1):
-            columns, fresh = np.arange(width), starts[sizes == width]
-            added = symbols[fresh[:, None] + columns]
-            added_ranks = np.full_like(added, self._never)
-            added_ranks[:, :-1] = self._rank(added[:, :-1], added[:, 1:])
-            places = np.append(places, fresh)
-            rows, ranks = np.vstack([rows, added]), np.vstack([ranks, added_ranks])
-
-            done = ranks.min(axis=1) == self._never
-            result[places[done, None] + columns] = rows[done]
-            places = places[~done]
-            rows, ranks = self._merge_best_pairs(rows[~done], ranks[~done])
-        return result
-
-    def _merge_best_pairs(self, rows: np.ndarray, ranks: np.ndarray) -> list[np.ndarray]:
-        """``ranks`` holds each symbol's rank with the next one; both come back one narrower."""
-        count, width = rows.shape
-        each, at = np.arange(count), ranks.argmin(axis=1)
-        rows[each, at + 1] = self._merged[ranks[each, at]]
-        staying = np.arange(width) != at[:, None]
-        rows, ranks = (matrix[staying].reshape(count, width - 1) for matrix in (rows, ranks))
-        for left in (at - 1, at):
-            row = np.flatnonzero((left >= 0) & (left < width - 2))
-            ranks[row, left[row]] = self._rank(rows[row, left[row]], rows[row, left[row] + 1])
-        return [rows, ranks]
-
-    def _merge_long(self, symbols: list[int]) -> list[int]:
-        """Merge one piece in O(n log n). Symbols that were merged away become -1."""
-        size = len(symbols)
-        before, after = list(range(-1, size)), list(range(1, size + 1))
-
-        def rank_at(left: int) -> int:
-            if left < 0 or symbols[left] < 0 or after[left] == size:
-                return self._never
-            pair = symbols[left] << 32 | symbols[after[left]]
-            at = min(self._pairs.searchsorted(pair), len(self._pairs) - 1)
-            return int(self._ranks[at]) if self._pairs[at] == pair else self._never
-
-        heap = sorted((rank_at(left), left) for left in range(size))
-        while heap and heap[0][0] < self._never:
-            rank, left = heapq.heappop(heap)
-            if rank == rank_at(left):
-                right = after[left]
-                symbols[left], symbols[right] = int(self._merged[rank]), -1
-                after[left], before[after[right]] = after[right], left
-                for changed in (before[left], left):
-                    heapq.heappush(heap, (rank_at(changed), changed))
-        return symbols
+    words = staticmethod(Words.of)
+
+    def __init__(self, tokenizer: Tokenizer, settings: dict) -> None:
+        super().__init__(tokenizer, settings["model"], _PLAIN_CHARACTERS)
+        self._tokens = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())))
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer[0]
+        piece = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self._piece_or_end = regex.compile(f"{piece}|{_WORD_END}")
+
+    @staticmethod
+    def fits(tokenizer: Tokenizer, settings: dict) -> bool:
+        steps = (settings["pre_tokenizer"] or {}).get("pretokenizers", ())
+        return (
+            bool(settings["model"].get("end_of_word_suffix"))
+            and [step["type"] for step in steps] == ["Split", "ByteLevel"]
+            and [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str("a b")] == ["a", "b"]
+            and tokenizer.normalizer is not None
+            and tokenizer.normalizer.normalize_str(_PLAIN_CHARACTERS) == _PLAIN_CHARACTERS.lower()
+            and tokenizer.decoder is None
+        )
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        return _spelled(ids, self._tokens, " ")
+
+    def _plain_pieces(self, words: list[str]) -> Iterator[Iterable[str]]:
+        lowered = _WORD_END.join([*words, ""]).lower()
+        next_piece = iter(self._piece_or_end.findall(lowered)).__next__
+        return (iter(next_piece, _WORD_END) for _ in words)
+
+    def _pieces(self, text: str) -> Iterable[str]:
+        found = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(text))
+        return (piece for piece, _ in found)
+
+
+class LosslessVocabulary(Vocabulary):
+    """Keeps every byte, so a text's ids decode to that text. Broken characters give U+FFFD."""
+
+    words = staticmethod(Words.with_spaces)
+
+    def __init__(self, tokenizer: Tokenizer, settings: dict) -> None:
+        super().__init__(tokenizer, settings["model"], _PLAIN_CHARACTERS + " \t\r\n")
+        self._splitter = tokenizer.pre_tokenizer
+        byte_of = {symbol: byte for byte, symbol in enumerate(_byte_symbols())}
+        self._tokens = pa.array(
+            bytes(map(byte_of.get, token)) if set(token) <= byte_of.keys() else token.encode()
+            for token in map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        )
+
+    @staticmethod
+    def fits(tokenizer: Tokenizer, settings: dict) -> bool:
+        splitter = tokenizer.pre_tokenizer
+        return (
+            not settings["model"].get("end_of_word_suffix")
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and tokenizer.normalizer is None
+            and (settings["decoder"] or {}).get("type") == "ByteLevel"
+            and not any(token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
+        )
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        texts = _spelled(ids, self._tokens, b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+    def _plain_pieces(self, words: list[str]) -> Iterator[Iterable[str]]:
+        return map(_SPACED_PIECE.findall, words)
+
+    def _pieces(self, text: str) -> Iterable[str]:
+        return (text[first:end] for _, (first, end) in self._splitter.pre_tokenize_str(text))
+
+
+def _spelled(ids: pa.ListArray, tokens: pa.Array, separator: str | bytes) -> pa.Array:
+    sizes = ids.value_lengths().fill_null(0).to_numpy()
+    return joined(tokens.take(ids.flatten()), offsets(sizes), separator)
 
 
 def _byte_symbols() -> list[str]:
@@ -169,19 +188,14 @@ def _byte_symbols() -> list[str]:
     return [chr(byte) if chr(byte) in alphabet else next(spare) for byte in range(256)]
 
 
-def _check_supported(tokenizer: Tokenizer, settings: dict) -> None:
-    model, added = settings["model"], tokenizer.get_added_tokens_decoder().values()
-    steps = [step["type"] for step in (settings["pre_tokenizer"] or {}).get("pretokenizers", ())]
-    supported = (
+def _is_plain_bpe(settings: dict) -> bool:
+    """Whether merges alone decide the ids, and special tokens are found as written within words."""
+    model = settings["model"]
+    return (
         model["type"] == "BPE"
-        and model["end_of_word_suffix"]
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
-        and steps == ["Split", "ByteLevel"]
-        and [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str("a b")] == ["a", "b"]
-        and tokenizer.normalizer is not None
-        and tokenizer.normalizer.normalize_str(_PLAIN_CHARACTERS) == _PLAIN_CHARACTERS.lower()
-        and not any(token.normalized or token.single_word for token in added)
-        and tokenizer.decoder is None
+        and not any(
+            token["normalized"] or token["single_word"] or regex.search(r"\s", token["content"])
+            for token in settings["added_tokens"]
+        )
     )
-    if not supported:
-        raise ValueError("the tokenizer must be a lower-case, byte-level BPE with word ends")
