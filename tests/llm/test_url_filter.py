@@ -49,3 +49,23 @@ def test_own_rules_and_default(spark):
     assert bag(judged.select("rule", "verdict")) == bag(
         [("A.org/x*", "allow"), *[("pdf", "review"), (None, "block")] * 2]
     )
+
+
+def test_resolving_sees_through_other_spellings_of_a_blocked_site(spark):
+    # The addresses, and the credentials in one of them, are made up for the test.
+    expected = [
+        ("http://a.org:8080/x/", "a.org", "/x/", "block"),
+        ("http://b.com:secret@A.org./x/", "a.org", "/x/", "block"),
+        ("http://%41.org/%78/%7e", "a.org", "/x/~", "block"),
+        ("http://a.org/y/%2E%2e/./x/z/..", "a.org", "/x/", "block"),
+        ("http://a.org/../../x/.hidden", "a.org", "/x/.hidden", "block"),
+        ("http://a.org@b.com/x/", "b.com", "/x/", "allow"),
+        ("http://a.org/x/../y", "a.org", "/y", "allow"),
+        ("http://a.org/x%2F+é%2578%C3%", "a.org", "/x%2F+é%2578%C3%", "allow"),
+        ("http://[::1]:80?/x/", "[::1]", "/", "allow"),
+        ("a.org/x/", "", "", "allow"),
+        (None, "", "", "allow"),
+    ]
+    pages = frame(spark, "url string", [row[:1] for row in expected])
+    judged = judge_urls(pages, site_rules({"a.org/x/": "block"}), resolve=True)
+    assert bag(judged.drop("rule")) == bag(expected)

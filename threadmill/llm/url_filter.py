@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,10 +12,9 @@ from pyspark.sql import functions as F
 
 from threadmill.llm.arrays import chunks
 from threadmill.llm.shipping import ship_library
+from threadmill.llm.urls import host_and_path, resolved_host_and_path
 from threadmill.llm.wildcards import GlobAutomaton, literal
 
-# A URL's host and path, which follow its first "://".
-_URL_PARTS = r"://([^/?#]*)([^?#]*)"
 _CHUNK_BYTES = 1 << 20
 
 # Host name patterns of gambling, drug, adult, spam and advertising sites.
@@ -54,11 +52,15 @@ def unwanted_content_rules() -> list[Rule]:
     return [Rule("unwanted host", "block", (*hosts,)), Rule("download", "block", (*downloads,))]
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule], default: str = "allow", resolve: bool = False
+) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the first ``rule`` to fit and its ``verdict``.
 
     Rules see the canonical URL: the host in ASCII lower case and the path, without scheme, query
-    and fragment. Where none fits, ``rule`` is null and the verdict is ``default``.
+    and fragment. With ``resolve`` it is also rid of user name, port, needless escapes and dot
+    segments. Where no rule fits, ``rule`` is null and the verdict is ``default``.
+
     A null URL or one without ``://`` has an empty host and path. Rows are judged one by one and
     without a shuffle, so repeats get the same verdict.
     """
@@ -76,9 +78,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow")
         for urls in chunks(batches, _CHUNK_BYTES):
             yield by_pattern.take(np.mod(matcher.first_match(urls.to_pylist()), len(by_pattern)))
 
-    url = F.coalesce("url", F.lit(""))
-    host, path = (F.regexp_extract(url, _URL_PARTS, part) for part in (1, 2))
-    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    host, path = (resolved_host_and_path if resolve else host_and_path)(F.col("url"))
     outcome = judge(F.concat(host, path))
     return pages.withColumns(
         {"host": host, "path": path, "rule": outcome["rule"], "verdict": outcome["verdict"]}
