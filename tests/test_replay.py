@@ -76,6 +76,24 @@ def test_passes_over_a_reused_name_leave_the_other_names_alone(spark, tmp_path,
     assert [size for size in judged if size > len(turns)] == [len(names)] * 2
 
 
+def test_passes_over_a_reused_token_leave_the_other_tokens_alone(spark, tmp_path, monkeypatch):
+    users = (1, 2, 3)
+    logins = [
+        dict(seq=100 * user + n, kind="login", token=f"{user}/{n}" if n else "t", user_id=user)
+        for user in users
+        for n in range(40)
+    ]
+    source = write_export(
+        tmp_path,
+        submissions=[dict(seq=user, kind="user", username=f"u{user}") for user in users],
+        session_log=logins,
+        deletions=[dict(seq=100 * user + 50, kind="user", user_id=user) for user in users],
+    )
+    settled = spy_on(monkeypatch, change_logs, "settle_claims", lambda rows: rows.count())
+    assert bag(replay_change_logs(spark, source)) == bag(apply_change_logs(read_export(source))[1])
+    assert sum(size >= len(logins) for size in settled) == 1
+
+
 def test_submissions_may_refer_to_earlier_ones(spark, awkward, awkward_rows, target):
     site = Site(awkward_rows)
     known_kinds = [row for row in in_order(awkward_rows["submissions"]) if row["kind"] != "poll"]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.forum import Forum
-from threadmill.frames import union_all
+from threadmill.frames import splittable, union_all
 from threadmill.functions.values import name_key
 from threadmill.operators.constraints import accepted, assign_ids, lifetimes, refuse, settle_claims
 from threadmill.operators.deletes import DELETABLE_KINDS, deletion_orders
@@ -185,12 +185,16 @@ def _name_claims(stored: DataFrame, rows: DataFrame, orders: DataFrame, kind: st
 
 
 def _judge_sessions(forum: Forum, session_log: DataFrame, users: DataFrame) -> DataFrame:
-    """Judge logins and logouts, where deleting a user also ends that user's live sessions."""
+    """Judge logins and logouts, where deleting a user also ends that user's live sessions.
+
+    The passes see only the tokens that are used again after a user who claimed them was deleted.
+    All other events are judged once, at the end.
+    """
     events = materialize(unsettled_history(forum.sessions, logged_events(session_log), users))
-    timeline = Timeline.of(events, "token")
+    timeline, reused = Timeline.of(events, "token"), materialize(_reused_tokens(accepted(events)))
 
-    def judge(*releases: DataFrame) -> DataFrame:
-        return materialize(_settled(events, timeline, *releases))
+    def judge_reused(*releases: DataFrame) -> DataFrame:
+        return materialize(_settled(reused, timeline, *releases))
 
     def releases_of(history: DataFrame) -> DataFrame:
         spans = timeline.following(accepted(history), {"closed_seq": F.col("seq")})
@@ -198,8 +202,16 @@ def _judge_sessions(forum: Forum, session_log: DataFrame, users: DataFrame) -> D
         ended = spans.where(F.col("claims") & (F.col("user_until") < AFTER_ALL) & cut_short)
         return ended.selectExpr("token", "user_until AS seq")
 
-    history = _until_stable(judge, releases_of)
-    return number_sessions(history.where("kind IS NOT NULL"), forum.last_id(SESSIONS.name))
+    releases = [] if reused.isEmpty() else [releases_of(_until_stable(judge_reused, releases_of))]
+    logged = materialize(_settled(events, timeline, *releases).where("kind IS NOT NULL"))
+    return number_sessions(logged, forum.last_id(SESSIONS.name))
+
+
+def _reused_tokens(events: DataFrame) -> DataFrame:
+    """All events of the tokens that still have one when a user who claimed them is gone."""
+    outlives = F.expr("max(seq) >= min(user_until) FILTER (WHERE claims) AS outlives")
+    tokens = events.groupBy("token").agg(outlives).where("outlives")
+    return events.join(splittable(tokens), "token", "left_semi")
 
 
 def _judge_deletions(deletions: DataFrame, deleted: DataFrame) -> DataFrame:
