@@ -36,11 +36,15 @@ class Ranges:
 
     def widened_for(self, rows: DataFrame) -> Ranges:
         """These ranges or, if the values are so sparse that folders would be tiny, wider ones."""
-        choices = [replace(self, bits=bits) for bits in range(self.bits, 64, 4)]
-        counts = (F.approx_count_distinct(choice.number(rows), 0.2) for choice in choices)
-        size, *folders = rows.agg(F.count("*"), *counts).first()
-        allowed = _FREE_RANGES + size // _ROWS_PER_RANGE
-        return next(choice for choice, count in zip(choices, folders) if count <= allowed)
+        wider = [replace(self, bits=bits) for bits in range(self.bits + 4, 64, 4)]
+        return _first_well_filled([self], rows) or _first_well_filled(wider, rows)
+
+
+def _first_well_filled(choices: list[Ranges], rows: DataFrame) -> Ranges | None:
+    counts = (F.approx_count_distinct(choice.number(rows), 0.2) for choice in choices)
+    size, *folders = rows.agg(F.count("*"), *counts).first()
+    allowed = _FREE_RANGES + size // _ROWS_PER_RANGE
+    return next((choice for choice, count in zip(choices, folders) if count <= allowed), None)
 
 
 def range_of(folder: str) -> int:
