@@ -79,3 +79,14 @@ def test_without_labels_nothing_is_learned(spark):
     predicted = identify_languages(docs, model).select("lang_pred", "score")
     assert bag(predicted) == bag([("und", 0.0)] * 2)
     assert [row.doc_id for row in drop_unidentified(docs, model).collect()] == [1]
+
+
+def test_a_mass_of_copies_does_not_change_the_model(spark):
+    rng = random.Random(3)
+    rows = [(n, prose(rng, 30, lang), lang) for n, lang in enumerate(["en", "de"] * 40)]
+    copies = [(1000 + n, *rows[0][1:]) for n in range(3000)]
+    plain, flooded = (
+        train_language_model(documents(spark, each), sample_size=60, landmarks=20)
+        for each in (rows, rows + copies)
+    )
+    assert plain.weights.tolist() == flooded.weights.tolist()

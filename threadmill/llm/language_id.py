@@ -30,8 +30,9 @@ def train_language_model(
     """Learn ``lang`` from ``text`` on at most ``sample_size`` whole documents.
 
     The sample and the ``landmarks`` among it are drawn by hash and shared evenly among the
-    languages, of which there may be as many as landmarks. Rows with a null language or without a
-    letter teach nothing; if there are no others, the model knows no language.
+    languages, of which there may be as many as landmarks. Copies of a text count once, so they
+    crowd nothing out. Rows with a null language or without a letter teach nothing; if there are no
+    others, the model knows no language.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -76,17 +77,17 @@ def drop_unidentified(
 
 
 def _balanced_sample(docs: DataFrame, size: int, max_languages: int) -> DataFrame:
-    """Labelled texts with a ``priority``, which is about their rank in their language's draw."""
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2**53
+    """Distinct labelled texts with a ``priority``: about their rank in their language's draw."""
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
     labelled = docs.where(F.isnotnull("lang")).select("lang", "text", draw.alias("draw"))
-    counts = store(labelled.groupBy("lang").count())
+    counts = store(labelled.groupBy("lang").agg(F.count_distinct("draw").alias("count")))
     languages = counts.count()
     if languages > max_languages:
         raise ValueError(f"{languages} languages need at least as many landmarks")
     priority = F.col("draw") * F.col("count")
     drawn = look_up(labelled, counts, ["lang"]).select("lang", "text", priority.alias("priority"))
     usable = drawn.where((drawn.priority * languages < size) & drawn.text.rlike(_LETTER))
-    return usable.orderBy("priority", "lang").limit(size)
+    return usable.distinct().orderBy("priority", "lang").limit(size)
 
 
 def _landmark_texts(sample: DataFrame, landmarks: int) -> pa.Array:
