@@ -1,7 +1,12 @@
 """Text statistics and the removal of frequent lines."""
 
+import random
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from tests.helpers import bag
-from tests.llm.corpus import assert_matches_sql, documents
+from tests.llm.corpus import assert_matches_sql, documents, prose
 from threadmill.llm.quality import remove_frequent_lines, with_text_statistics
 from threadmill.llm.queries import quality_verdicts
 
@@ -49,3 +54,20 @@ def test_frequent_lines_by_hand(spark):
     )
     by_share = remove_frequent_lines(docs, max_documents=2, max_share=0.7)
     assert {row.doc_id for row in by_share.where("n_removed_lines > 0").collect()} == {7, 8, 9}
+
+
+def test_template_pages_get_the_same_verdict_in_a_small_and_a_large_host(spark, tmp_path):
+    rng = random.Random(1)
+    template = "\n".join(prose(rng, 20) for _ in range(4))
+    pages = [f"{template}\n{prose(rng, 20)}" for _ in range(100)]
+    texts = [*pages, *pages, *(f"unrelated {number}" for number in range(100_000))]
+    hosts = ["small"] * 100 + ["large"] * 100_100
+    table = pa.table({"doc_id": range(len(texts)), "text": texts, "source": hosts})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"page_id": [0], "url": [""]}), tmp_path / "pages.parquet")
+
+    changed = quality_verdicts(spark, str(tmp_path)).where("doc_id < 200 OR n_removed_lines > 0")
+    verdicts = changed.orderBy("doc_id").drop("doc_id").collect()
+    assert verdicts[:100] == verdicts[100:]
+    assert {(v.base_failed, v.n_removed_lines, v.kept) for v in verdicts} == {(False, 4, False)}
+    assert_matches_sql(quality_verdicts, spark, tmp_path)

@@ -85,16 +85,19 @@ def remove_frequent_lines(
     docs: DataFrame,
     host: str = "source",
     max_documents: int = 10,
-    max_share: float = 0.002,
+    max_share: float = 0.0,
     min_share_left: float = 0.3,
 ) -> DataFrame:
     """Remove a host's boilerplate from its documents, and mark those that were little else.
 
     Lines are compared without case and white space. A line goes if it occurs in more than
-    ``max_documents`` distinct documents of a host and in more than ``max_share`` of them. Adds
+    ``max_documents`` distinct documents of a host, however large the host is. Adds
     ``clean_text``, ``n_removed_lines``, the ``share_left`` of the characters other than white
     space, and ``depleted``, which says that this share is below ``min_share_left``.
 
+    A ``max_share`` above 0 spares the lines that at most this share of a host's documents have,
+    and so lets a large host keep templates that a small one loses.
+
     Rows with the same text are one document whatever their ids, so repeated rows and whole copies
     never turn a text into boilerplate. Null hosts form one host. Blank lines always stay, and a
     null or empty text stays as it is and is not depleted.
@@ -125,11 +128,13 @@ def remove_frequent_lines(
 def _frequent_lines(outlines: DataFrame, max_documents: int, max_share: float) -> DataFrame:
     """The ``site`` and hash of every ``line`` that is above both limits."""
     texts = outlines.select("page.site", "page.digest", "lines").dropDuplicates(["site", "digest"])
-    totals = store(texts.groupBy("site").agg(F.count("*").alias("total")))
     hashes = F.array_distinct(F.filter("lines", lambda line: line["size"] > 0)["line"])
     counts = texts.select("site", F.explode(hashes).alias("line")).groupBy("site", "line").count()
-    common = look_up(counts.where(F.col("count") > max_documents), totals, ["site"])
-    return common.where(F.col("count") > F.col("total") * max_share).select("site", "line")
+    common = counts.where(F.col("count") > max_documents)
+    if max_share > 0:
+        limits = store(texts.groupBy("site").agg((F.count("*") * max_share).alias("limit")))
+        common = look_up(common, limits, ["site"]).where(F.col("count") > F.col("limit"))
+    return common.select("site", "line")
 
 
 def _removals(outlines: DataFrame, frequent: DataFrame) -> DataFrame:

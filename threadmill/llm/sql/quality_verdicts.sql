@@ -1,8 +1,7 @@
 WITH texts AS (
     SELECT doc_id, source, coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines,
-           count(DISTINCT coalesce(text, '')) OVER (PARTITION BY source) AS host_texts
+           [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), windows AS (
     SELECT doc_id, place FROM (
@@ -17,11 +16,11 @@ WITH texts AS (
     GROUP BY doc_id
 ), boilerplate AS (
     SELECT doc_id, line FROM (
-        SELECT doc_id, source, md5(body) AS digest, host_texts,
+        SELECT doc_id, source, md5(body) AS digest,
                lower(regexp_replace(unnest(lines), '[\x20\x09-\x0D]', '', 'g')) AS line
         FROM texts
     )
-    QUALIFY count(DISTINCT digest) OVER (PARTITION BY source, line) > greatest(10, host_texts * 0.002)
+    QUALIFY count(DISTINCT digest) OVER (PARTITION BY source, line) > 10
 ), removals AS (
     SELECT doc_id, count(*) AS removed, sum(length(line)) AS lost FROM boilerplate GROUP BY doc_id
 ), counted AS (
