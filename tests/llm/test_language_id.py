@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag
+from tests.helpers import bag, frame
 from tests.llm.corpus import SYLLABLES, documents, prose
+from threadmill.llm import language_id
 from threadmill.llm.language_id import drop_unidentified, identify_languages, train_language_model
 from threadmill.llm.queries import language_predictions, read_documents
 from threadmill.llm.string_kernel import KernelClassifier, Spectra
@@ -90,3 +92,27 @@ def test_a_mass_of_copies_does_not_change_the_model(spark):
         for each in (rows, rows + copies)
     )
     assert plain.weights.tolist() == flooded.weights.tolist()
+
+
+def landmarks_among(spark, sizes, landmarks):
+    """How many landmarks have each language and size, given each language's text sizes."""
+    rows = [
+        (lang, f"{lang} {rank}".ljust(size), float(rank))
+        for lang, own in sizes.items()
+        for rank, size in enumerate(own)
+    ]
+    sample = frame(spark, "lang string, text string, priority double", rows)
+    chosen = language_id._landmark_texts(sample, landmarks).to_pylist()
+    return Counter((text[:2], len(text)) for text in chosen)
+
+
+def test_a_language_of_long_texts_gets_its_share_of_landmarks(spark):
+    sizes = {"de": [9000, 50] * 20, "en": [50] * 20, "fr": [5000] * 20, "ru": [50]}
+    expected = {("de", 50): 4, ("en", 50): 4, ("fr", 5000): 4, ("ru", 50): 1}
+    assert landmarks_among(spark, sizes, 13) == expected
+
+
+def test_huge_texts_cost_no_other_language_its_landmarks(spark):
+    sizes = {"de": [5 << 20] * 2, "en": [50] * 20, "fr": [5 << 20], "ru": [5000] * 20}
+    expected = {("de", 5 << 20): 1, ("en", 50): 5, ("fr", 5 << 20): 1, ("ru", 5000): 5}
+    assert landmarks_among(spark, sizes, 13) == expected

@@ -19,7 +19,7 @@ UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _CHUNK_BYTES, _CHUNK_ROWS = 1 << 17, 256
-# Texts up to this size are preferred as landmarks, which together stop at the second size.
+# Each language prefers texts up to this size as landmarks, which together stop at the second size.
 _LANDMARK_BYTES, _ALL_LANDMARK_BYTES = 4096, 4 << 20
 _TRAINING_TASKS = 8
 
@@ -91,12 +91,19 @@ def _balanced_sample(docs: DataFrame, size: int, max_languages: int) -> DataFram
 
 
 def _landmark_texts(sample: DataFrame, landmarks: int) -> pa.Array:
-    size = F.octet_length("text")
+    """The languages take turns to give a text, each its short ones first.
+
+    If the texts are too large together, the languages that take the most bytes give up their last
+    ones, but every language keeps its first.
+    """
+    size, so_far = F.octet_length("text"), (Window.unboundedPreceding, Window.currentRow)
     order = [F.greatest(size, F.lit(_LANDMARK_BYTES)), "priority", "text"]
-    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    first = sample.orderBy(*order).limit(landmarks).withColumn("end", F.sum(size).over(so_far))
-    chosen = first.where(first.end - size < _ALL_LANDMARK_BYTES).select("end", "text")
-    return chosen.toArrow().sort_by("end")["text"].combine_chunks()
+    own = Window.partitionBy("lang").orderBy(*order).rowsBetween(*so_far)
+    ranked = sample.withColumns({"turn": F.row_number().over(own), "taken": F.sum(size).over(own)})
+    end = F.sum(size).over(Window.orderBy("taken", "lang").rowsBetween(*so_far))
+    first = ranked.orderBy("turn", "priority", "lang").limit(landmarks).withColumn("end", end)
+    chosen = first.where((first.turn == 1) | (first.end - size < _ALL_LANDMARK_BYTES))
+    return chosen.select("end", "text").toArrow().sort_by("end")["text"].combine_chunks()
 
 
 def _guess(spark: SparkSession, model: KernelClassifier) -> Column:
