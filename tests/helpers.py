@@ -90,6 +90,20 @@ def spy_on(monkeypatch, module, name: str, measure) -> list:
     return measured
 
 
+def shuffled_by(spark, action) -> Counter:
+    """How many ``rows`` and ``bytes`` Spark shuffles while ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    shuffled = Counter()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            shuffled.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+    return shuffled
+
+
 def rows_scanned(filtered: DataFrame) -> int:
     """How many rows a filtered table reads from its files."""
     filtered.collect()

@@ -64,6 +64,22 @@ def named_in(table: DataFrame, key: str, batch: DataFrame, column: str) -> DataF
     return splittable(known(table, key, batch.selectExpr(f"{column} AS id").distinct()))
 
 
+def sifted(table: DataFrame, key: Sequence[str], batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``table``, unshuffled, into the rows whose ``key`` may be in ``batch`` and the rest.
+
+    Only the first part needs an exact join. The batch's keys reach the table as a Bloom filter of
+    bounded size, which lets more rows into that part once there are many millions of them.
+    """
+    typed = (f"try_cast({name} AS {table.schema[name].dataType.simpleString()})" for name in key)
+    hashed = f"xxhash64({', '.join(typed)})"
+    word = f"pmod({hashed}, {MAX_BROADCAST_IDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (46, 52, 58))
+    words = batch.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    sent = F.broadcast(words)
+    return table.join(sent, passes, "left_semi"), table.join(sent, passes, "left_anti")
+
+
 def tiled_pairs(rows: DataFrame, group: Sequence[str], item: str, block_size: int) -> DataFrame:
     """Set every two rows of a group side by side once, as the structs ``a`` and ``b``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.forum import Forum
-from threadmill.frames import known
+from threadmill.frames import known, sifted
 from threadmill.functions.times import whole_seconds
 from threadmill.functions.values import parse_direction
 from threadmill.operators.constraints import check_parents, refuse
@@ -97,10 +97,10 @@ def merge_votes(votes: DataFrame, valid: DataFrame) -> DataFrame:
 
     The greater seq decides the direction, the stored row on a tie, and the times only widen.
     Merging is thus indifferent to order, repeats and batching. The stored votes are first cut
-    down to the touched keys.
+    down to about the touched keys, so that the others are not shuffled.
     """
     latest = latest_votes(valid)
-    wanted = votes.join(latest, VOTE_KEY, "left_semi")
+    wanted, _ = sifted(votes, VOTE_KEY, valid)
     old = F.struct("vote_direction", "seq", "created_at", "updated_at").alias("old")
     paired = latest.join(wanted.select(*VOTE_KEY, old), VOTE_KEY, "left")
     return paired.selectExpr(

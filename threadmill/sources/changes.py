@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.frames import splittable
+from threadmill.frames import sifted, splittable
 from threadmill.sources.ranges import Ranges
 
 
@@ -85,6 +85,19 @@ def apply_changes(stored: DataFrame, stepped: Sequence[Change]) -> DataFrame:
     return rows.drop("_step")
 
 
+def apply_sifted(stored: DataFrame, stepped: Sequence[Change]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``apply_changes`` in two parts, the second of which is never shuffled.
+
+    That part holds nearly all of the stored rows that no change names.
+    """
+    reached = stored.limit(0)
+    for change in stepped:
+        if change.key:
+            named, stored = sifted(stored, change.key, change.rows)
+            reached = reached.unionByName(named)
+    return apply_changes(reached, stepped), stored
+
+
 def surviving(rows: DataFrame, change: Change) -> DataFrame:
     """Those of ``rows`` whose key no later step of ``change`` names."""
     removed = change.rows.selectExpr(

@@ -23,6 +23,7 @@ from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill.forum import Forum, greatest_id
@@ -30,7 +31,15 @@ from threadmill.frames import no_rows, union_all
 from threadmill.schema import SCHEMAS, TABLES
 from threadmill.session import SPLIT_SKEWED_JOINS, concurrently, default_to, together
 from threadmill.sources import files
-from threadmill.sources.changes import Change, apply_changes, in_steps, replace, rewrite, surviving
+from threadmill.sources.changes import (
+    Change,
+    apply_changes,
+    apply_sifted,
+    in_steps,
+    replace,
+    rewrite,
+    surviving,
+)
 from threadmill.sources.ranges import RANGE, Ranges, range_of
 from threadmill.sources.scratch import new_folder
 
@@ -38,6 +47,9 @@ from threadmill.sources.scratch import new_folder
 # the logarithm of the number of changes, and the table's base is never written again.
 FOLDERS_PER_MERGE = 16
 
+# When a range is written anew, its smaller files are gathered with the changed rows.
+SMALL_FILE_BYTES = 4 * 2**20
+
 _NUMBERED = {name for name, table in TABLES.items() if table.key == ("id",)}
 
 
@@ -279,7 +291,10 @@ class Dataset(Forum):
             raise KeyError(f"{self.location} has no table {name}")
         if wanted and not ranges:
             ranges = wanted.widened_for(union_all(c.rows for c in changes[start:] if c.adds))
-        rows = apply_changes(first.rows, in_steps(rest))
+        if ranges:
+            rows = union_all(apply_sifted(first.rows, in_steps(rest)))
+        else:
+            rows = apply_changes(first.rows, in_steps(rest))
         return [self._write(replace(name, rows, first.partition_by), ranges)], ranges
 
     def _replace_ranges(self, name: str, changes: list[Change], ranges: Ranges) -> _Part:
@@ -290,8 +305,12 @@ class Dataset(Forum):
             for change in changes
         )
         touched = ranges.touched_by(union_all(reached))
-        rows = apply_changes(self._within(name, touched), in_steps(changes))
-        written, (part,) = self._write(replace(name, rows), ranges), self._tables[name].parts
+        stored, (part,) = self._within(name, touched), self._tables[name].parts
+        changed, unchanged = apply_sifted(stored, in_steps(changes))
+        file_size = F.col("_metadata.file_size") if stored.inputFiles() else F.lit(0)
+        gathered = changed.unionByName(unchanged.where(file_size < SMALL_FILE_BYTES))
+        copied = unchanged.where(file_size >= SMALL_FILE_BYTES)
+        written = self._write(replace(name, gathered), ranges, copied)
         untouched = [folder for folder in part.folders if range_of(folder) not in touched]
         return _Part(untouched + written.folders, part.schema)
 
@@ -318,11 +337,16 @@ class Dataset(Forum):
         folders = part.folders[:-due] + self._write(Change(name, rows)).folders
         return _Part(folders, part.schema, part.key, part.adds, part.merged + due - 1)
 
-    def _write(self, change: Change, ranges: Ranges | None = None) -> _Part:
+    def _write(
+        self, change: Change, ranges: Ranges | None = None, copied: DataFrame | None = None
+    ) -> _Part:
+        """``copied`` are further rows that lie in ``ranges`` already, and so need no shuffle."""
         folder, rows = f"{change.table}/{self.version + 1}-{files.unique_name()}", change.rows
         schema, split_by = rows.schema.toNullable().jsonValue(), change.partition_by
         if ranges:
             dealt = rows.withColumn(RANGE, ranges.number(rows)).hint("rebalance", RANGE)
+            if copied is not None:
+                dealt = dealt.unionByName(copied.withColumn(RANGE, ranges.number(copied)))
             rows, split_by = dealt.sortWithinPartitions(RANGE, ranges.column), [RANGE]
         rows.write.partitionBy(*split_by).parquet(f"{self.location}/{folder}")
         folders = self._folders_in(folder) if ranges else [folder]
