@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tests.helpers import bag, shuffled_by, write_export
+from tests.helpers import assert_matches_sql, bag, shuffled_by, write_export
 from threadmill import frames
-from threadmill.jobs.votes import stage_tallied_votes
+from threadmill.jobs.votes import stage_tallied_votes, stage_votes
 from threadmill.operators.votes import COUNTS, TALLIES, tally
 from threadmill.pinned import EXPORT_TIME
 from threadmill.sources import dataset
@@ -50,6 +50,16 @@ def rows_shuffled_per_batch(spark, stage, export, target):
     return commit("seq <= 15"), commit("seq > 15")
 
 
+def test_stored_votes_are_shuffled_once_in_all(
+    spark, busy_forum, target, monkeypatch, like_a_cluster
+):
+    monkeypatch.setattr(dataset, "SMALL_FILE_BYTES", 0, raising=False)
+    first, second = rows_shuffled_per_batch(spark, stage_votes, busy_forum, target)
+    assert STORED_VOTES <= first < 1.1 * STORED_VOTES
+    assert second < 0.1 * STORED_VOTES
+    assert_matches_sql(Dataset.open(spark, target).votes, busy_forum, "stream_votes")
+
+
 def test_a_full_filter_loses_no_row_and_small_files_do_not_pile_up(
     spark, awkward, target, monkeypatch
 ):
