@@ -10,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from tests.helpers import bag, frame, rows_scanned, run_sql, spy_on
+from tests.helpers import bag, frame, rows_scanned, run_sql, shuffled_by, spy_on
 from threadmill.operators import graphs, similarity
 from threadmill.operators.graphs import bipartite_core, connected_components, page_rank
 from threadmill.operators.similarity import similar_posts
@@ -63,6 +63,20 @@ def test_page_rank_down_a_long_chain_behind_a_hub(spark):
     assert dict(ranks.collect()) == pytest.approx(exact_page_rank(range(301), edges), rel=0.001)
 
 
+def test_a_page_rank_step_shuffles_only_its_own_term(spark, like_a_cluster):
+    chance, nodes, ranks = random.Random(3), range(1500), {}
+    edges = [(src, dst, chance.randint(1, 99)) for src in nodes for dst in chance.sample(nodes, 3)]
+    rows = frame(spark, "src long, dst long, weight long", edges)
+
+    def rank():
+        ranks.update(page_rank(spark.range(len(nodes)), rows, 0.85, 0.001).collect())
+
+    shuffled = shuffled_by(spark, rank)
+    # Room for an id and one number in each row.
+    assert 0 < shuffled["bytes"] < 20 * shuffled["rows"]
+    assert ranks == pytest.approx(exact_page_rank(nodes, edges), rel=0.001)
+
+
 def test_voting_rings(spark, source):
     given = {(src, dst) for src, dst, _ in run_sql(source, ENDORSEMENTS)}
     mutual = [edge for edge in given if edge[::-1] in given]

@@ -37,9 +37,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
     state = passes.store(received.withColumn("value", F.lit(1.0)))
 
     # A node that receives nothing stays at 1, so its edges have done their work already.
-    inner = shares.join(state.selectExpr("id AS src"), "src", "left_semi")
-    loops = state.selectExpr("id AS src", "id AS dst", "double(NULL) AS share")
-    links = materialize(inner.unionByName(loops))
+    links = materialize(shares.join(state.selectExpr("id AS src"), "src", "left_semi"))
     worst = float("inf")
     while worst > tolerance / (2 + tolerance):
         state, worst = _best_correction(passes.store(_spread_residual(state, links)), damping)
@@ -51,15 +49,19 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
 def _spread_residual(state: DataFrame, links: DataFrame) -> DataFrame:
     """Pass the residual ``r0`` along the links again and again, as ``r1``, ``r2`` and so on.
 
-    A node's own columns travel over its loop, the link without a share.
+    A step shuffles its own term only, and hashes it so that the links are never sorted. All steps
+    share one shuffle of the links, and the terms are set side by side where their sums end up.
     """
-    terms = state.selectExpr("id", "value", "residual AS r0")
+    # Joins would add this filter to some uses of a step only, which then could not share a shuffle.
+    links = links.where("src IS NOT NULL AND dst IS NOT NULL")
+    terms = latest = state.selectExpr("id", "value", "residual AS r0")
     for step in range(_STEPS_PER_PASS):
-        kept = [f"sum(IF(share IS NULL, {name}, 0)) AS {name}" for name in terms.columns[1:]]
-        passed = f"coalesce(sum(share * r{step}), 0) AS r{step + 1}"
-        sent = links.join(splittable(terms).withColumnRenamed("id", "src"), "src")
-        terms = sent.groupBy(F.col("dst").alias("id")).agg(*map(F.expr, [*kept, passed]))
-    return terms
+        held = splittable(latest.selectExpr("id AS src", f"r{step} AS held"))
+        sent = links.join(held.hint("shuffle_hash"), "src")
+        passed = F.expr(f"sum(share * held) AS r{step + 1}")
+        latest = sent.groupBy(F.col("dst").alias("id")).agg(passed)
+        terms = terms.join(latest.hint("merge"), "id", "left")
+    return terms.fillna(0.0, terms.columns[3:])
 
 
 def _best_correction(terms: DataFrame, damping: float) -> tuple[DataFrame, float]:
