@@ -39,7 +39,8 @@ def render_markdown(text: Column) -> Column:
     # Escaped text holds no double quote, which leaves it free to fence off the code spans.
     fenced = F.regexp_replace(escape_html(lines), _CODE_SPAN, '"<code>$1</code>"')
     inline = F.array_join(F.transform(F.split(fenced, '"'), _render_stretch), "")
-    paragraphs = F.regexp_replace(inline, _PARAGRAPH_BREAK, "</p>\n<p>")
+    broken = F.regexp_replace(inline, _PARAGRAPH_BREAK, "</p>\n<p>")
+    paragraphs = F.when(lines.contains("\n\n"), broken).otherwise(inline)
     return F.when(lines == "", "").otherwise(F.concat(F.lit("<p>"), paragraphs, F.lit("</p>\n")))
 
 

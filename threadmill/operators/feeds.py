@@ -18,7 +18,7 @@ from threadmill.frames import MAX_BROADCAST_IDS, known
 from threadmill.functions.times import moment, seconds_between
 from threadmill.operators.ranking import top, top_per_group
 from threadmill.operators.votes import COUNTS, tallies_of, tally, with_counts
-from threadmill.schema import COMMENTS, COMMUNITIES, POSTS, TABLES, USERS, VOTES
+from threadmill.schema import COMMENTS, COMMUNITIES, POSTS, TABLES, USERS, VOTES, Table
 from threadmill.sources.scratch import materialize
 
 # The sort keys of each order. Remaining ties go to the greater post id.
@@ -111,20 +111,28 @@ def post_views(forum: Forum, picks: DataFrame, one_page: bool = False) -> DataFr
 
 
 def all_post_views(forum: Forum, tallies: DataFrame) -> DataFrame:
-    """The view of every visible post, with its counts from ``tallies``."""
-    counted = with_counts(_keyed_posts(forum), tallies.select("post_id", *COUNTS))
-    return _with_parents(forum, counted, one_page=False)
+    """The view of every visible post, with its counts from ``tallies``.
+
+    Authors are joined before counts, so that a further join by ``post_id`` moves no text again.
+    """
+    authored = _keyed_posts(forum).join(_nested(forum, "user", USERS), "user_id")
+    counted = with_counts(authored, tallies.select("post_id", *COUNTS))
+    return counted.join(_nested(forum, "community", COMMUNITIES), "community_id")
 
 
 def _keyed_posts(forum: Forum) -> DataFrame:
     return forum.posts.withColumn("post_id", F.col("id"))
 
 
+def _nested(forum: Forum, name: str, table: Table) -> DataFrame:
+    return forum.table(table.name).selectExpr(
+        f"id AS {name}_id", f"struct({', '.join(table.columns)}) AS `{name}`"
+    )
+
+
 def _with_parents(forum: Forum, posts: DataFrame, one_page: bool) -> DataFrame:
     for name, table in (("community", COMMUNITIES), ("user", USERS)):
-        nested = forum.table(table.name).selectExpr(
-            f"id AS {name}_id", f"struct({', '.join(table.columns)}) AS `{name}`"
-        )
+        nested = _nested(forum, name, table)
         posts = (F.broadcast(posts) if one_page else posts).join(nested, f"{name}_id")
     return posts
 

@@ -15,10 +15,14 @@ def with_holder(rows: DataFrame, name: str, holders: DataFrame, held: str) -> Da
     The names in column ``held`` match regardless of case, accents and trailing spaces, and the
     lowest ``id`` wins. Rows without a holder get null.
     """
-    rows = computed_once(rows)
-    key = name_key(F.col(f"holder.{held}"))
-    matches = key == name_key(F.col(name))
+    rows = _with_key(rows, name)
     candidates = holders.select(F.struct(*holders.columns).alias("holder"))
-    wanted = candidates.join(rows.select(name).distinct(), matches, "left_semi")
-    winners = wanted.groupBy(key).agg(F.min_by("holder", "holder.id").alias("holder"))
-    return rows.join(splittable(winners.select("holder")), matches, "left")
+    candidates = _with_key(candidates, f"holder.{held}")
+    wanted = candidates.join(rows.select("_name").distinct(), "_name", "left_semi")
+    winners = wanted.groupBy("_name").agg(F.min_by("holder", "holder.id").alias("holder"))
+    return rows.join(splittable(winners), "_name", "left").drop("_name")
+
+
+def _with_key(rows: DataFrame, name: str) -> DataFrame:
+    """Fold each name once. A join on the expression would fold it in each comparison of a sort."""
+    return computed_once(rows.withColumn("_name", name_key(F.col(name))))

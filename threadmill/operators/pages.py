@@ -41,12 +41,15 @@ def front_pages(
     """One post view per ``page``, ``sort_method`` and ``rank``, for the site and each community.
 
     A post on the site's page is also on its community's, so the site's pages are ranked from
-    those few rows rather than from all posts.
+    those few rows rather than from all posts. Only their texts and authors are shuffled.
     """
-    leaders = rank_feeds(scored, sort_methods, size, per=["community_id"])
+    leaders = materialize(rank_feeds(scored, sort_methods, size, per=["community_id"]))
+    picked = only_posts(forum, sent_if_few(leaders.selectExpr("post_id AS id")))
+    authors = sent_if_few(materialize(picked.posts.selectExpr("user_id AS id")))
     scopes = leaders.withColumn("scope", F.expr("explode(array(community_id, NULL))"))
     picks = top_per_group(scopes, ["scope", "sort_method"], order_by_method(sort_methods), size)
-    views = emoji.render(post_views(forum, picks), "title", "title_html", ["id"])
+    views = post_views(only_authors(picked, authors), picks)
+    views = emoji.render(views, "title", "title_html", ["id"])
     page = F.when(F.col("scope").isNull(), "/").otherwise(community_link(F.col("community.name")))
     return views.select(
         page.alias("page"), "sort_method", "rank", *POST_VIEW, "title_html", _score_line()

@@ -47,6 +47,9 @@ FORM_FIELDS = {
     "text": "text",
 }
 _MALFORMED_BODY = "%"
+# A body with only the fields of votes, posts and comments, and no broken escape.
+_CONTENT_FIELD = "|".join(key for name, key in FORM_FIELDS.items() if name != "username")
+_CONTENT_BODY = rf"\A(?:(?:{_CONTENT_FIELD})=(?:[^&%]++|%[0-9A-Fa-f]{{2}})*+&?)*+\z"
 
 
 def is_route(*routes: Route) -> Column:
@@ -69,12 +72,21 @@ def decode(request_log: DataFrame) -> DataFrame:
 
 
 def without_secrets(request_log: DataFrame) -> DataFrame:
-    """Cut each body down to ``FORM_FIELDS``, so that it may be stored and still decodes alike."""
-    fields = F.col("body")
+    """Cut each body down to ``FORM_FIELDS``, so that it may be stored and still decodes alike.
+
+    Most bodies have nothing to lose, and are not taken apart.
+    """
+    fields, is_clean = F.col("_fields"), F.col("_is_clean")
     kept = F.filter(fields, lambda pair: pair["key"].isin(*FORM_FIELDS.values()))
     pairs = F.transform(kept, lambda pair: F.concat_ws("=", pair.key, F.url_encode(pair.value)))
     body = F.when(form_map(fields).isNull(), _MALFORMED_BODY).otherwise(F.array_join(pairs, "&"))
-    return request_log.withColumn("body", form_fields(fields)).withColumn("body", body)
+    given = F.coalesce("body", F.lit(""))
+    return (
+        request_log.withColumn("_is_clean", given.rlike(_CONTENT_BODY))
+        .withColumn("_fields", F.when(~is_clean, form_fields(given)))
+        .withColumn("body", F.when(is_clean, given).otherwise(body))
+        .drop("_is_clean", "_fields")
+    )
 
 
 def with_form_values(decoded: DataFrame) -> DataFrame:

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.defaults import PAGE_SIZE
 from threadmill.forum import Forum
-from threadmill.frames import known, union_all
+from threadmill.frames import known, sifted, union_all
 from threadmill.jobs.publishing import FRONT_PAGES, PUBLISHED_ORDERS, THREAD_PAGES, front_page_lines
 from threadmill.jobs.requests import judge_new_requests, request_changes
 from threadmill.operators.constraints import accepted
-from threadmill.operators.feeds import only_posts, scores_from_table, tally_table
+from threadmill.operators.feeds import scores_from_table, tally_table
 from threadmill.operators.pages import front_pages, thread_pages
 from threadmill.operators.rendering import EmojiDictionary
 from threadmill.operators.requests import CREATE_COMMENT, CREATE_POST, SIGNUP, VOTE, is_route
 from threadmill.operators.votes import TALLIES, TALLY_INPUTS
-from threadmill.schema import COMMENTS
+from threadmill.schema import COMMENTS, POSTS, TABLES, VOTES
 from threadmill.sources.changes import replace, upsert
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.ranges import BY_POST
@@ -50,7 +50,7 @@ def stream_site(
         judged = judge_new_requests(forum, request_log, session_log)
         site = forum.stage(request_changes(forum, judged))
         if all(forum.is_current(table, _PAGE_INPUTS) for table in (TALLIES, THREAD_PAGES)):
-            touched = only_posts(site, _touched_posts(forum, accepted(judged)))
+            touched = _around(site, _touched_posts(forum, accepted(judged)))
             tallies = materialize(tally_table(touched))
             threads = upsert(THREAD_PAGES, thread_pages(touched, tallies, emoji, size), ["id"])
             site = site.stage([upsert(TALLIES, tallies, ["post_id"]).kept_in(BY_POST)])
@@ -64,6 +64,17 @@ def stream_site(
     return front_page_lines(stream.run_in_step(serve).table(FRONT_PAGES))
 
 
+def _around(forum: Forum, posts: DataFrame) -> Forum:
+    """The forum with only these ``posts``, and few votes and comments besides theirs.
+
+    Votes and comments are cut down without a shuffle. The few others join no post, so do no harm.
+    """
+    tables = {name: forum.table(name) for name in TABLES}
+    for table, column in ((POSTS, "id"), (VOTES, "post_id"), (COMMENTS, "post_id")):
+        tables[table.name], _ = sifted(tables[table.name], [column], posts.toDF(column))
+    return Forum({**tables, POSTS.name: known(tables[POSTS.name], "id", posts)})
+
+
 def _touched_posts(forum: Forum, served: DataFrame) -> DataFrame:
     """The ids of the posts whose page the accepted requests change.
 
