@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from tests.helpers import assert_matches_sql, bag, shuffled_by, write_export
+from tests.helpers import assert_matches_sql, bag, frame, shuffled_by, write_export
 from threadmill import frames
 from threadmill.jobs.votes import stage_tallied_votes, stage_votes
-from threadmill.operators.votes import COUNTS, TALLIES, tally
+from threadmill.operators.constraints import check_parents, check_parents_sifted
+from threadmill.operators.timeline import AFTER_ALL, BEFORE_ALL
+from threadmill.operators.votes import COUNTS, TALLIES, judge_votes, tally
 from threadmill.pinned import EXPORT_TIME
 from threadmill.sources import dataset
 from threadmill.sources.changes import append, delete, upsert
@@ -83,3 +85,38 @@ def test_tallies_follow_a_batch_without_a_shuffle_of_the_stored_votes(
     assert 0 < second < 0.1 * STORED_VOTES
     forum = Dataset.open(spark, target)
     assert bag(forum.table(TALLIES).select("post_id", *COUNTS)) == bag(tally(forum.votes))
+
+
+def test_a_batch_is_shuffled_once_to_be_judged(spark, like_a_cluster):
+    logged, ids = 20_000, spark.range(100)
+    vote_log = spark.range(logged).selectExpr(
+        "id AS seq",
+        "CASE id WHEN 1 THEN 100 WHEN 2 THEN NULL ELSE id % 100 END AS user_id",
+        "CASE id WHEN 3 THEN 100 WHEN 4 THEN NULL ELSE id % 97 END AS post_id",
+        "'1' AS vote_direction",
+    )
+    judged = []
+    shuffled = shuffled_by(spark, lambda: judged.extend(judge_votes(vote_log, ids, ids).collect()))
+    assert shuffled["rows"] < 1.1 * logged
+    assert sorted(row.seq for row in judged) == list(range(logged))
+    assert {row.seq: row.reason for row in judged if row.reason} == {
+        1: "unknown_parent",
+        2: "missing_value",
+        3: "unknown_parent",
+        4: "missing_value",
+    }
+
+
+@pytest.mark.parametrize("filter_words", [1, frames.MAX_BROADCAST_IDS])
+def test_sifting_changes_no_verdict(spark, monkeypatch, like_a_cluster, filter_words):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", filter_words)
+    rows = spark.range(600).selectExpr(
+        "id AS seq", "int(id % 59) AS user_id", "nullif(id % 61, 0) AS post_id"
+    )
+    lives = [(id_, BEFORE_ALL, AFTER_ALL) for id_ in range(30)]
+    lives += [(30, 200, AFTER_ALL), (31, BEFORE_ALL, 400), (32, 200, 400)]
+    parents = {
+        "post_id": frame(spark, "id long, born_seq long, died_seq long", lives),
+        "user_id": frame(spark, "id long", [(id_,) for id_ in (*range(30), 7, None, 2**40)]),
+    }
+    assert bag(check_parents_sifted(rows, parents)) == bag(check_parents(rows, parents))

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.frames import computed_once
+from threadmill.frames import computed_once, sifted, union_all
 from threadmill.operators.ranking import with_position
 from threadmill.operators.timeline import AFTER_ALL, BEFORE_ALL, Timeline
 from threadmill.schema import Table
@@ -75,6 +75,32 @@ def check_parents(
     return rows
 
 
+def check_parents_sifted(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """``check_parents`` for rows that are cheaper to read again than to shuffle for each parent.
+
+    Only the distinct references meet a whole parent. The rows that may name a doubtful id go on
+    to the exact check, and the others stay where they are.
+    """
+    judged = rows
+    for column, parent in parents.items():
+        doubtful = _doubtful_ids(rows, column, parent)
+        named, sound = sifted(judged, [column], doubtful)
+        # With the same type, a sound id that slips through the filter does so on both sides.
+        typed = parent.withColumn(column, F.col("id").try_cast(rows.schema[column].dataType))
+        candidates, _ = sifted(typed, [column], doubtful)
+        judged = union_all([check_parents(named, {column: candidates}), sound])
+    return judged
+
+
+def _doubtful_ids(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """The values of ``column`` that ``parent`` does not hold once and at all times."""
+    is_sure = F.count("*") == 1
+    if "born_seq" in parent.columns:
+        is_sure &= (F.max("born_seq") == BEFORE_ALL) & (F.min("died_seq") == AFTER_ALL)
+    sure = parent.groupBy(F.col("id").alias(column)).agg(is_sure.alias("_sure")).where("_sure")
+    return rows.select(column).dropna().distinct().join(sure, column, "left_anti")
+
+
 def check_first_claim(
     judged: DataFrame, key: Column, stored: DataFrame | None = None, order: str = "seq"
 ) -> DataFrame:

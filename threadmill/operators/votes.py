@@ -9,7 +9,7 @@ from threadmill.forum import Forum
 from threadmill.frames import known, sifted
 from threadmill.functions.times import whole_seconds
 from threadmill.functions.values import parse_direction
-from threadmill.operators.constraints import check_parents, refuse
+from threadmill.operators.constraints import check_parents_sifted, refuse
 from threadmill.schema import COMMUNITIES, POSTS, USERS, VOTES
 
 VOTE_KEY = list(VOTES.key)
@@ -72,7 +72,7 @@ def judge_votes(vote_log: DataFrame, users: DataFrame, posts: DataFrame) -> Data
         bad_direction=F.expr("direction IS NULL"),
         missing_value=F.expr("user_id IS NULL OR post_id IS NULL"),
     )
-    return check_parents(judged, {"post_id": posts, "user_id": users})
+    return check_parents_sifted(judged, {"post_id": posts, "user_id": users})
 
 
 def valid_votes(vote_log: DataFrame, users: DataFrame, posts: DataFrame) -> DataFrame:
