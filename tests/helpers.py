@@ -90,20 +90,31 @@ def spy_on(monkeypatch, module, name: str, measure) -> list:
     return measured
 
 
-def shuffled_by(spark, action) -> Counter:
-    """How many ``rows`` and ``bytes`` Spark shuffles while ``action`` runs."""
+def _stages_of(spark, action) -> list:
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
+    return [
+        context.statusStore().lastStageAttempt(number)
+        for number in range(first, context.dagScheduler().nextStageId())
+        if spark.sparkContext.statusTracker().getStageInfo(number)
+    ]
+
+
+def shuffled_by(spark, action) -> Counter:
+    """How many ``rows`` and ``bytes`` Spark shuffles while ``action`` runs."""
     shuffled = Counter()
-    for number in range(first, context.dagScheduler().nextStageId()):
-        if spark.sparkContext.statusTracker().getStageInfo(number):
-            stage = context.statusStore().lastStageAttempt(number)
-            shuffled.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+    for stage in _stages_of(spark, action):
+        shuffled.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
     return shuffled
 
 
+def rows_read_by(spark, action) -> int:
+    """How many rows Spark reads from files while ``action`` runs."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
 def rows_scanned(filtered: DataFrame) -> int:
     """How many rows a filtered table reads from its files."""
     filtered.collect()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.helpers import assert_matches_sql, bag, frame, shuffled_by, write_export
+from tests.helpers import assert_matches_sql, bag, frame, rows_read_by, shuffled_by, write_export
 from threadmill import frames
 from threadmill.jobs.votes import stage_tallied_votes, stage_votes
 from threadmill.operators.constraints import check_parents, check_parents_sifted
@@ -87,6 +87,42 @@ def test_tallies_follow_a_batch_without_a_shuffle_of_the_stored_votes(
     assert bag(forum.table(TALLIES).select("post_id", *COUNTS)) == bag(tally(forum.votes))
 
 
+def test_a_batch_reads_the_stored_votes_twice(spark, busy_forum, target, like_a_cluster):
+    origin = Dataset.open(spark, busy_forum)
+    first, second = (origin.table("vote_log").where(f"seq % 2 = {half}") for half in (0, 1))
+    forum = stage_tallied_votes(origin.continued_at(target), first).commit()
+    read = rows_read_by(spark, lambda: stage_tallied_votes(forum, second).commit())
+    assert STORED_VOTES <= read < 2.2 * STORED_VOTES
+
+
+@pytest.mark.parametrize("filter_words", [1, frames.MAX_BROADCAST_IDS])
+def test_untouched_votes_stay_as_they_are_whatever_the_filter_lets_through(
+    spark, tmp_path, target, monkeypatch, like_a_cluster, filter_words
+):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", filter_words)
+    columns = ("user_id", "post_id", "vote_direction", "seq")
+    untouched = [(user, 2, 1, 0) for user in range(40)]
+    untouched += [(50, 2, None, None), (None, 2, 1, 0), (51, 2, -1, 0), (51, 2, -1, 0)]
+    stored = [*untouched, *((user, 1, 1, 0) for user in range(10))]
+    logged = [(user, 1, "-1", user + 1) for user in range(60)]
+    export = write_export(
+        tmp_path / "export",
+        users=[{"id": id_} for id_ in range(60)],
+        posts=[{"id": 1}, {"id": 2}],
+        votes=[dict(zip(columns, vote)) for vote in stored],
+        vote_log=[dict(zip(columns, vote)) for vote in logged],
+    )
+    origin = Dataset.open(spark, export)
+    forum = origin.continued_at(target)
+    for batch in ("seq < 0", "seq % 2 = 0", "seq % 2 = 1"):
+        forum = stage_tallied_votes(forum, origin.table("vote_log").where(batch)).commit()
+    cast = [(user, 1, -1, user + 1) for user in range(60)]
+    assert bag(forum.votes.select(*columns)) == bag([*untouched, *cast])
+    tallies = forum.table(TALLIES).select("post_id", *COUNTS)
+    assert bag(tallies) == bag([(1, -60, 0, 60), (2, 39, 41, 2)])
+    assert bag(forum.table("tally_changes")) == bag([(1, -25, -60, 0, 60, 30)])
+
+
 def test_a_batch_is_shuffled_once_to_be_judged(spark, like_a_cluster):
     logged, ids = 20_000, spark.range(100)
     vote_log = spark.range(logged).selectExpr(

@@ -68,7 +68,8 @@ def sifted(table: DataFrame, key: Sequence[str], batch: DataFrame) -> tuple[Data
     """Split ``table``, unshuffled, into the rows whose ``key`` may be in ``batch`` and the rest.
 
     Only the first part needs an exact join. The batch's keys reach the table as a Bloom filter of
-    bounded size, which lets more rows into that part once there are many millions of them.
+    bounded size, which lets more rows into that part once there are many millions of them. Adding
+    that part's keys to ``batch`` leaves the split as it is.
     """
     typed = (f"try_cast({name} AS {table.schema[name].dataType.simpleString()})" for name in key)
     hashed = f"xxhash64({', '.join(typed)})"

@@ -17,7 +17,7 @@ from threadmill.operators.votes import (
     merge_votes,
 )
 from threadmill.schema import VOTES
-from threadmill.sources.changes import Change, replace, upsert
+from threadmill.sources.changes import Change, replace, upsert, upsert_sifted
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.ranges import BY_POST
 from threadmill.sources.scratch import materialize
@@ -39,7 +39,8 @@ def _merged(forum: Dataset, judged: DataFrame) -> DataFrame:
 
 
 def vote_upsert(merged: DataFrame) -> Change:
-    return upsert(VOTES.name, merged.select(VOTES.columns), VOTES.key).kept_in(BY_POST)
+    """Store what ``merge_votes`` gave, with all of its rows."""
+    return upsert_sifted(VOTES.name, merged.select(VOTES.columns), VOTES.key).kept_in(BY_POST)
 
 
 def _judge_new_votes(forum: Dataset, vote_log: DataFrame) -> DataFrame:

@@ -97,12 +97,13 @@ def merge_votes(votes: DataFrame, valid: DataFrame) -> DataFrame:
 
     The greater seq decides the direction, the stored row on a tie, and the times only widen.
     Merging is thus indifferent to order, repeats and batching. The stored votes are first cut
-    down to about the touched keys, so that the others are not shuffled.
+    down to about the touched keys, so that the others are not shuffled. The untouched ones that
+    this leaves come back as they are, with ``is_touched`` false.
     """
-    latest = latest_votes(valid)
+    latest = latest_votes(valid).withColumn("is_touched", F.lit(True))
     wanted, _ = sifted(votes, VOTE_KEY, valid)
     old = F.struct("vote_direction", "seq", "created_at", "updated_at").alias("old")
-    paired = latest.join(wanted.select(*VOTE_KEY, old), VOTE_KEY, "left")
+    paired = latest.join(wanted.select(*VOTE_KEY, old), VOTE_KEY, "full")
     return paired.selectExpr(
         *VOTE_KEY,
         "IF(old IS NULL OR seq > old.seq, vote_direction, old.vote_direction) AS vote_direction",
@@ -111,6 +112,7 @@ def merge_votes(votes: DataFrame, valid: DataFrame) -> DataFrame:
         "greatest(old.updated_at, updated_at) AS updated_at",
         "old IS NULL AS is_new",
         "old.vote_direction AS old_direction",
+        "is_touched IS NOT NULL AS is_touched",
     )
 
 
@@ -120,7 +122,8 @@ def adjust_tallies(tallies: DataFrame, merged: DataFrame) -> DataFrame:
     Each also gets its ``old_score`` and its number of ``changed_votes``.
     """
     changed = F.expr("IF(is_new OR NOT vote_direction <=> old_direction, 1L, 0L) AS changed_votes")
-    moves = merged.select("post_id", *count_changes("old_direction", "vote_direction"), changed)
+    touched = merged.where("is_touched")
+    moves = touched.select("post_id", *count_changes("old_direction", "vote_direction"), changed)
     per_post = moves.groupBy("post_id").agg(
         *(F.sum(name).alias(f"{name}_change") for name in COUNTS),
         F.sum("changed_votes").alias("changed_votes"),

@@ -25,6 +25,7 @@ class Change:
     partition_by: tuple[str, ...] = ()
     ids_given: DataFrame | None = None
     ranges: Ranges | None = None
+    holds_sifted: bool = False
 
     def kept_in(self, ranges: Ranges) -> Change:
         """The same change, after which the table is kept in ``ranges`` if it is not yet."""
@@ -44,6 +45,15 @@ def upsert(table: str, rows: DataFrame, key: Sequence[str]) -> Change:
     return Change(table, rows, key=tuple(key))
 
 
+def upsert_sifted(table: str, rows: DataFrame, key: Sequence[str]) -> Change:
+    """An ``upsert`` whose ``rows`` hold, changed or not, all that ``sifted`` finds for their keys.
+
+    The table then needs no second scan for the rows that the filter lets through by chance.
+    ``rows`` must come from the table as this change finds it.
+    """
+    return Change(table, rows, key=tuple(key), holds_sifted=True)
+
+
 def delete(table: str, keys: DataFrame) -> Change:
     """Drop the stored rows that equal a row of ``keys`` in all of its columns."""
     return Change(table, keys, key=tuple(keys.columns), adds=False)
@@ -94,7 +104,8 @@ def apply_sifted(stored: DataFrame, stepped: Sequence[Change]) -> tuple[DataFram
     for change in stepped:
         if change.key:
             named, stored = sifted(stored, change.key, change.rows)
-            reached = reached.unionByName(named)
+            if not change.holds_sifted:
+                reached = reached.unionByName(named)
     return apply_changes(reached, stepped), stored
 
 
