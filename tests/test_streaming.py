@@ -10,7 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import assert_matches_sql, assert_same_tables, at_log_end, bag, write_table
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_tables,
+    at_log_end,
+    bag,
+    rows_read_by,
+    write_export,
+    write_table,
+)
 from tests.one_by_one import in_order, serve_requests
 from threadmill.jobs.publishing import (
     FRONT_PAGES,
@@ -161,6 +169,44 @@ def test_requests_wait_for_a_lagging_session_log(spark, awkward, awkward_rows, t
     assert attributed() == bag((row["seq"],) for row in requests)
 
 
+def test_a_batch_of_requests_is_read_four_times(spark, tmp_path, target, inbox):
+    arrived = 20_000
+    export = write_export(tmp_path / "export", users=[{"id": 1}])
+    # The token is made up for the test.
+    request = {"method": "GET", "path": "/", "cookie": "SESSION=t"}
+    inbox.deliver("request_log", [{"seq": seq, **request} for seq in range(1, arrived + 1)])
+    inbox.deliver("session_log", [{"seq": 10, "kind": "login", "token": "t", "user_id": 1}])
+    with pytest.warns(RowsHeldBack):
+        read = rows_read_by(
+            spark, lambda: stream_attribute_requests(spark, export, target, inbox.arrivals())
+        )
+    # Nearly all of the requests wait, and are read once more to be counted.
+    assert arrived <= read < 5.5 * arrived
+    backlog = Dataset.open(spark, target).table("attribution_backlog")
+    assert bag(backlog) == bag([("request_log", arrived - 10, 11)])
+
+
+def test_odd_requests_are_attributed_once_each(spark, tmp_path, target, inbox):
+    # The tokens are made up for the test.
+    stored = [{"id": 1, "user_id": 1, "token": "a"}, {"id": 2, "user_id": 1}]
+    export = write_export(tmp_path / "export", users=[{"id": 1}, {"id": 2}], sessions=stored)
+    cookies = {1: "SESSION=a", 2: None, 3: "SESSION=", 5: "SESSION=b", 7: "SESSION=%", 9: ""}
+    requests = [{"seq": seq, "cookie": cookie} for seq, cookie in cookies.items()]
+    logins = [
+        {"seq": 4, "kind": "login", "token": "b"},
+        {"seq": 6, "kind": "login", "token": "%", "user_id": 2},
+        {"seq": 8, "kind": "login", "user_id": 2},
+    ]
+    for rows in (requests[:3] * 2, [], requests):
+        inbox.deliver("request_log", rows)
+    for rows in (logins * 2, [], logins):
+        inbox.deliver("session_log", rows)
+    traffic = stream_attribute_requests(spark, export, target, inbox.arrivals(complete=True))
+    assert bag(traffic) == bag([(1, 1, 0, 1, 1, None), (2, 1, 0, 7, 7, None)])
+    attributed = Dataset.open(spark, target).table(ATTRIBUTED).select("seq", "user_id")
+    assert bag(attributed) == bag([(1, 1), (2, None), (3, None), (5, None), (7, 2), (9, None)])
+
+
 def test_an_empty_inbox_gives_empty_tables(spark, awkward, target, inbox):
     (inbox.folder / "post_comments").mkdir(parents=True)
     assert stream_threads(spark, awkward, target, inbox.arrivals()).isEmpty()

stream_attribute_requests: stop reading each batch a dozen times

Symptom: stream_attribute_requests read the files of each batch 11 to 13 times and parsed every cookie three times.
Evidence: Spark recomputes a streaming batch for each action and cannot prune it, so even counting the logins read all request bodies. With 905,000 log rows in three batches, these reads made up about 11 of the 19.3 million rows read.
Fix: Store the parsed requests, without bodies, and the logins once per batch and work from those. Count the backlog from the waiting rows just written, not from the batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1137 -> 1000 s, shuffle 1.65 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 2.96 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2552 -> 2148 s, shuffle 10.38 -> 10.38 GB, spill 0.00 -> 0.00 GB, read 29.17 -> 17.29 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 983 -> 1018 s, shuffle 1.63 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 2.92 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -115,8 +115,10 @@ class LogStream:
             held = storable(rows.where(~is_ready))
             staying = [forum.table(backlog)] if forum.has(backlog) and not releases else []
             keep = replace if releases else append
-            changes = [keep(waiting, held), replace(backlog, _backlog(held, *staying))]
-            staged = step(forum, *ready).stage(changes)
+            staged = step(forum, *ready).stage([keep(waiting, held)])
+            # Unless older rows stay, the table holds just these, and is cheaper than the batch.
+            counted = held if staying else staged.table(waiting)
+            staged = staged.stage([replace(backlog, _backlog(counted, *staying))])
             lagging = staged.table(backlog).collect()
             if self._arrivals.interval:
                 _warn_of(lagging)

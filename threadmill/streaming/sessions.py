@@ -10,7 +10,7 @@ from threadmill.jobs.sessions import history_changes, new_history, stage_session
 from threadmill.operators.inserts import of_kind
 from threadmill.operators.requests import with_token
 from threadmill.operators.sessions import attribute
-from threadmill.session import together
+from threadmill.session import concurrently, together
 from threadmill.sources.changes import append, upsert
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.scratch import materialize
@@ -43,7 +43,9 @@ def stream_attribute_requests(
 
 
 def _stage_attribution(forum: Dataset, request_log: DataFrame, session_log: DataFrame) -> Dataset:
-    requests = with_token(request_log).drop("body")
+    # Each use of a batch reads all columns of both logs again, so what is needed is stored first.
+    needed = [with_token(request_log).drop("body"), session_log]
+    requests, session_log = concurrently(forum.spark, materialize, needed)
     if forum.has(ATTRIBUTED):
         requests = without_seen(requests, forum.table(ATTRIBUTED))
     history = new_history(forum, session_log, requests)
